@@ -1,0 +1,29 @@
+"""Equi-joins for keys that may be null or hot."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on `keys` the way `groupBy` compares them, null equalling null. The left keys are kept."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_keys = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, lane_rows: int = 10_000
+) -> DataFrame:
+    """An inner many-to-many join in which no task gets much over `lane_rows` left rows of one key.
+
+    Adaptive execution splits a join by the size of its input, and so overlooks a key whose output is
+    huge. Here a key's left rows are dealt into as many lanes as they need, by the hash of `spread_by`,
+    and its right rows are repeated in each lane. A quiet key has one lane and repeats nothing.
+    """
+    keys = list(keys)
+    lanes = left.groupBy(*keys).agg(F.ceil(F.count("*") / lane_rows).alias("_lanes"))
+    dealt = left.join(lanes, keys).withColumn("_lane", F.pmod(F.xxhash64(spread_by), "_lanes"))
+    repeated = right.join(lanes, keys).withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    return dealt.join(repeated, [*keys, "_lanes", "_lane"]).drop("_lanes", "_lane")
