@@ -20,8 +20,7 @@ from tillroll.functions.instants import HALF_HOUR, from_micros
 from tillroll.operators.retention import RETENTION_DAYS, purge_cutoff
 from tillroll.operators.shapes import SummaryShape
 from tillroll.operators.windows import Backlog
-from tillroll.plans.stores import CHECKPOINT
-from tillroll.schema import INSTANT, LONG, TEXT, record
+from tillroll.schema import CHECKPOINT, INSTANT, LONG, TEXT, record
 from tillroll.sources.store import Store
 from tillroll.sources.tables import literal_table
 

@@ -3,12 +3,9 @@
 from pyspark.sql import SparkSession
 
 from tillroll.operators.shapes import SummaryShape
-from tillroll.schema import INSTANT, JOB_RECORD, TRANSACTION, record
+from tillroll.schema import CHECKPOINT, TRANSACTION
 from tillroll.sources.store import DayStore
 
-# `purge_due` is the cutoff of a purge that the job has earned but not yet carried out.
-CHECKPOINT = record(JOB_RECORD, purge_due=INSTANT)
-
 
 def transaction_store(spark: SparkSession, path: str, file_format: str = "parquet") -> DayStore:
     """Transactions, by the day of `ts`."""
@@ -20,6 +17,6 @@ def summary_store(spark: SparkSession, path: str, shape: SummaryShape, file_form
     return DayStore(spark, path, shape.schema, "startTime", file_format)
 
 
-def checkpoint_store(spark: SparkSession, path: str) -> DayStore:
+def checkpoint_store(spark: SparkSession, path: str, file_format: str = "parquet") -> DayStore:
     """The checkpoint records of one job."""
-    return DayStore(spark, path, CHECKPOINT)
+    return DayStore(spark, path, CHECKPOINT, file_format=file_format)

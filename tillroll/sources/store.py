@@ -14,7 +14,7 @@ import json
 import time
 import uuid
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
 from typing import NamedTuple, Protocol
 
@@ -70,6 +70,7 @@ class Batch(NamedTuple):
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
+    layout: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
@@ -103,6 +104,19 @@ class DayStore:
         self._made_here: set[str] = set()
         self._replaced_at: dict[str, float] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "DayStore":
+        """Open an existing store with the layout that it was made with."""
+        commit = _last_commit(Folder(spark, path))
+        if not commit.version:
+            raise ValueError(f"{path} holds no store")
+        layout = commit.layout
+        return cls(spark, path, StructType.fromDDL(layout["schema"]), layout["time_column"], layout["format"])
+
+    def exists(self) -> bool:
+        """Whether anything was ever stored here, if only an empty result."""
+        return self.version() > 0 or (self._root.exists() and not self._root.names())
+
     def version(self) -> int:
         """How many changes the store has taken. Fails if it was made with another layout."""
         return self._latest().version
@@ -146,9 +160,13 @@ class DayStore:
         base = self._latest()
         if base.has(batch):
             return
+        if self.time_column is None and base.folders:
+            others = join_on(self._load(base.folders), rows.select(*keys), keys, "left_anti")
+            self._commit(base, self._write(others.union(conform(rows, self.schema))), base.folders, batch)
+            return
         added = self._write(rows)
         incoming = self._load(added).select(*keys).distinct()
-        if self.time_column is None or self.time_column in keys or not base.folders:
+        if self.time_column in keys or not base.folders:
             days = _days_of(added)
         else:
             replaced = join_on(self._load(base.folders), incoming, keys, "left_semi")
@@ -213,7 +231,7 @@ class DayStore:
         return at >= instant(since) if until is None else at.between(instant(since), instant(until))
 
     def _layout(self) -> dict:
-        return {"format": self.file_format, "columns": self.schema.names, "time_column": self.time_column}
+        return {"format": self.file_format, "schema": self.schema.simpleString(), "time_column": self.time_column}
 
     def _load(self, folders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).options(**FILE_FORMATS[self.file_format])
@@ -258,25 +276,21 @@ class DayStore:
         return stale, survivors, sum(day.lost for day in days)
 
     def _latest(self) -> _Commit:
-        names = [name for name in self._root.names(_COMMITS) if name.endswith(".json")]
-        if not names:
-            return _Commit()
-        stored = json.loads(self._root.read_text(f"{_COMMITS}/{names[-1]}"))
-        if stored["layout"] != self._layout():
-            raise ValueError(f"{self.path} holds {stored['layout']}, not {self._layout()}")
-        return _Commit(stored["version"], stored["folders"], stored["batches"])
+        commit = _last_commit(self._root)
+        if commit.version and commit.layout != self._layout():
+            raise ValueError(f"{self.path} holds {commit.layout}, not {self._layout()}")
+        return commit
 
     def _commit(self, base: _Commit, added: list[str], removed: list[str], batch: Batch | None = None) -> None:
         if not added and not removed:
             return
-        version = base.version + 1
-        content = {
-            "version": version,
-            "layout": self._layout(),
-            "folders": sorted({*base.folders, *added} - {*removed}),
-            "batches": base.batches | ({batch.stream: batch.number} if batch else {}),
-        }
-        self._root.publish_text(f"{_COMMITS}/{version:010d}.json", json.dumps(content))
+        commit = _Commit(
+            version=base.version + 1,
+            layout=self._layout(),
+            folders=sorted({*base.folders, *added} - {*removed}),
+            batches=base.batches | ({batch.stream: batch.number} if batch else {}),
+        )
+        self._root.publish_text(f"{_COMMITS}/{commit.version:010d}.json", json.dumps(asdict(commit)))
         self._replaced_at.update(dict.fromkeys(self._made_here.intersection(removed), time.monotonic()))
         self._erase_replaced(_READER_GRACE)
 
@@ -289,6 +303,11 @@ class DayStore:
             del self._replaced_at[folder]
 
 
+def _last_commit(root: Folder) -> _Commit:
+    names = [name for name in root.names(_COMMITS) if name.endswith(".json")]
+    return _Commit(**json.loads(root.read_text(f"{_COMMITS}/{names[-1]}"))) if names else _Commit()
+
+
 def _day_of(folder: str) -> int | None:
     """A folder's day since the epoch; None for undated rows and in unsplit stores."""
     value = folder.partition("=")[2]
