@@ -4,6 +4,8 @@
 type, which lets the callers tell a wrong value from a right one.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,9 +31,9 @@ def sole_object(sealed: Column | str, text: Column | str) -> Column:
     return F.when(is_alone & F.rlike(text, F.lit(r"^\s*\{")), F.variant_get(sealed, "$[0]", "variant"))
 
 
-def member(document: Column | str, key: str) -> Column:
-    """The value under a top-level key, as a variant; SQL null if the key is absent."""
-    return F.variant_get(document, f"$['{key}']", "variant")
+def members(document: Column, keys: Iterable[str], kind: str) -> Column:
+    """A struct of the values under top-level keys, as `kind`. Case matters, and an absent key gives null."""
+    return document.cast(f"struct<{', '.join(f'`{key}`: {kind}' for key in keys)}>")
 
 
 def json_type(value: Column | str) -> Column:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +20,9 @@ def count_combinations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def nest_combinations(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gather combination counts into a sorted list of labelled `filters` per keys."""
-    item = count_item(combination_label(), F.col("row_count"))
-    return counts.select(*keys, item.alias("item")).groupBy(*keys).agg(sorted_list(F.col("item")).alias("filters"))
+    items = counts.select(*keys, count_item(combination_label(), F.col("row_count")).alias("item"))
+    in_order = items.repartition(*keys).sortWithinPartitions(*keys)
+    return in_order.groupBy(*keys).agg(sorted_list(F.col("item")).alias("filters"))
 
 
 def summarise_combinations(windowed: DataFrame, length: timedelta) -> DataFrame:
@@ -34,15 +34,18 @@ def summarise_combinations(windowed: DataFrame, length: timedelta) -> DataFrame:
 def weekly_subtotals(transactions: DataFrame) -> DataFrame:
     """Each outlet's weekly counts for all 32 subsets of the dimensions, named in `grouped_by`.
 
-    The subsets are expanded from the weekly combination counts rather than from the raw rows.
+    The subsets are expanded from the weekly combination counts, and only after those were shuffled by
+    outlet and week. A `cube` would lose that partitioning and shuffle all 32 copies.
     """
     keys = ["outlet_id", "week_start"]
     dated = transactions.where("ts IS NOT NULL").withColumn("week_start", utc_week("ts"))
-    subsets = [[*keys, *subset] for size in range(len(DIMENSIONS) + 1) for subset in combinations(DIMENSIONS, size)]
-    grouped_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
+    chosen = {name: F.bit_get("subset", F.lit(place)) == 1 for place, name in enumerate(DIMENSIONS)}
+    grouped_by = F.concat_ws(",", *(F.when(chosen[name], name) for name in DIMENSIONS))
     return (
         count_combinations(dated, keys)
-        .groupingSets(subsets, *keys, *DIMENSIONS)
-        .agg(grouped_by.alias("grouped_by"), F.sum("row_count").alias("row_count"))
-        .select(*keys, "grouped_by", *DIMENSIONS, "row_count")
+        .repartition(*keys)
+        .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(DIMENSIONS) - 1))))
+        .groupBy(*keys, "subset", *(F.when(chosen[name], F.col(name)).alias(name) for name in DIMENSIONS))
+        .agg(F.sum("row_count").alias("row_count"))
+        .select(*keys, grouped_by.alias("grouped_by"), *DIMENSIONS, "row_count")
     )

@@ -1,11 +1,13 @@
 """From lines of raw JSON to typed transactions, and a profile of what such lines hold."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.documents import json_type, member, parse_instant, parse_sealed, sole_object
+from tillroll.functions.documents import json_type, members, parse_instant, parse_sealed, sole_object
 from tillroll.schema import DIMENSIONS, DOCUMENT_KEYS
 from tillroll.sources.scratch import materialise
 
@@ -26,18 +28,18 @@ def decode(lines: DataFrame) -> DataFrame:
     Keys are case-sensitive, unknown ones are ignored and absent ones give null. The body is kept only
     for rejected lines.
     """
-    members = with_document(lines).withColumns({name: member("document", key) for name, key in DOCUMENT_KEYS.items()})
-    typed = members.withColumns(
-        {f"{name}_type": json_type(name) for name in DOCUMENT_KEYS}
-        | {name: F.col(name).cast("string") for name in DOCUMENT_KEYS}
-    ).withColumn("ts", parse_instant(F.col("ts")))
-    wrong_field = " OR ".join(f"{name}_type NOT IN ('string', 'null')" for name in ("outlet_id", *DIMENSIONS))
-    judged = typed.withColumn(
+    opened = with_document(lines).withColumns(
+        {kind: members(F.col("document"), DOCUMENT_KEYS.values(), kind) for kind in ("variant", "string")}
+    )
+    types = {name: json_type(F.col("variant")[key]) for name, key in DOCUMENT_KEYS.items()}
+    values = {name: F.col("string")[key] for name, key in DOCUMENT_KEYS.items()}
+    wrong_field = reduce(or_, (~types[name].isin("string", "null") for name in ("outlet_id", *DIMENSIONS)))
+    judged = opened.withColumns(values | {"ts": parse_instant(values["ts"])}).withColumn(
         "verdict",
         F.when(F.isnull("document"), "bad_json")
-        .when(F.col("order_id_type") != "string", "bad_id")
-        .when((F.col("ts_type") != "null") & F.isnull("ts"), "bad_ts")
-        .when(F.expr(wrong_field), "bad_field")
+        .when(types["order_id"] != "string", "bad_id")
+        .when(F.isnull("ts") & (types["ts"] != "null"), "bad_ts")
+        .when(wrong_field, "bad_field")
         .otherwise(OK),
     )
     is_ok = F.col("verdict") == OK

@@ -7,6 +7,7 @@ a hot outlet is already small when it is shuffled, and no list is longer than th
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,19 +50,26 @@ def merge_histograms(histograms: Sequence[DataFrame], keys: Sequence[str], null_
 
     Without `null_safe` a null key matches nothing, so its histograms stay in separate rows.
     """
-    has_null_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
-    stays_apart = has_null_key & F.lit(not null_safe)
-    tagged = [table.withColumn("_part", F.when(stays_apart, place)) for place, table in enumerate(histograms)]
+    stays_apart = F.lit(False) if null_safe else _has_null(keys)
+    tagged = [table.withColumn("part", F.when(stays_apart, place)) for place, table in enumerate(histograms)]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    lists = [name for name in stacked.columns if name not in (*keys, "_part")]
-    merged = stacked.groupBy(*keys, "_part").agg(*(F.first(name, ignorenulls=True).alias(name) for name in lists))
-    return merged.drop("_part")
+    lists = [F.first(name, ignorenulls=True).alias(name) for name in stacked.drop(*keys, "part").columns]
+    return stacked.groupBy(*keys, "part").agg(*lists).drop("part")
 
 
 def split_channels(windowed: DataFrame) -> DataFrame:
-    """The histograms per window, outlet, currency and channel, in one row each where a key is null."""
+    """The three histograms per window, outlet, currency and channel; one row each where a key is null.
+
+    This is what `merge_histograms` gives without `null_safe`, but from one scan instead of three.
+    """
     keys = ["window_start", *CHANNEL_KEYS]
-    return merge_histograms([facet_histogram(windowed, keys, facet) for facet in FACETS], keys, null_safe=False)
+    counts = count_facets(windowed, keys).withColumn("part", F.when(_has_null(keys), F.col("facet")))
+    in_order = counts.repartition(*keys).sortWithinPartitions(*keys, "part")
+    return in_order.groupBy(*keys, "part").agg(*histogram_columns()).drop("part")
+
+
+def _has_null(keys: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, keys))
 
 
 def nest_channels(channels: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,9 +79,9 @@ def nest_channels(channels: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def nest_facets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Build `paymentTransactions` from facet counts. Both levels of nesting share one shuffle."""
-    channels = counts.repartition(*keys, "cur").groupBy(*keys, "cur", "cha").agg(*histogram_columns())
-    return nest_channels(channels, keys)
+    """Build `paymentTransactions` from facet counts. Both levels of nesting share one shuffle and sort."""
+    in_order = counts.repartition(*keys, "cur").sortWithinPartitions(*keys, "cur", "cha")
+    return nest_channels(in_order.groupBy(*keys, "cur", "cha").agg(*histogram_columns()), keys)
 
 
 def summarise_facets(windowed: DataFrame, length: timedelta) -> DataFrame:
@@ -101,19 +109,22 @@ def window_totals(summaries: DataFrame) -> DataFrame:
 def multi_grain_counts(transactions: DataFrame) -> DataFrame:
     """Flat facet counts per outlet, currency and channel by half hour, day, week and month.
 
-    Days are summed from half hours and the longer periods from days, so raw rows are shuffled once.
+    All grains are summed from the half-hour counts, within one shuffle by series. A series has at most
+    one row per half hour, however busy its outlet is.
     """
     series = [*CHANNEL_KEYS, "facet", "name"]
-    total = F.sum("row_count").alias("row_count")
-    half_hours = count_facets(HALF_HOURS.assign(transactions), ["window_start", *CHANNEL_KEYS])
-    days = half_hours.groupBy(utc_day("window_start").alias("day"), *series).agg(total)
-    longer = (
-        days.withColumns({"week": monday_of("day"), "month": first_of_month("day")})
-        .unpivot([*series, "row_count"], ["day", "week", "month"], "grain", "first_day")
-        .groupBy("grain", midnight("first_day").alias("period_start"), *series)
-        .agg(total)
-    )
-    finest = half_hours.select(
-        F.lit("half_hour").alias("grain"), F.col("window_start").alias("period_start"), *series, "row_count"
+    day = utc_day("window_start")
+    starts = {
+        "half_hour": F.col("window_start"),
+        "day": midnight(day),
+        "week": midnight(monday_of(day)),
+        "month": midnight(first_of_month(day)),
+    }
+    periods = (F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items())
+    return (
+        count_facets(HALF_HOURS.assign(transactions), ["window_start", *CHANNEL_KEYS])
+        .repartition(*series)
+        .select(F.inline(F.array(*periods)), *series, "row_count")
+        .groupBy("grain", "period_start", *series)
+        .agg(F.sum("row_count").alias("row_count"))
     )
-    return finest.unionByName(longer)

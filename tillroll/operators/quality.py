@@ -1,6 +1,9 @@
 """How usable and how complete stored transactions are."""
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,27 +18,37 @@ PROBLEMS = ArrayType(record(field=TEXT, problem=TEXT, bad_value=TEXT))
 MAX_INLINE_CODES = 2_000
 
 
-def with_problems(
+def split_faulty(
     transactions: DataFrame, codes: DataFrame, now: datetime, max_inline_codes: int = MAX_INLINE_CODES
-) -> DataFrame:
-    """Add the list of each transaction's `problems`, which is empty for a clean one.
+) -> tuple[DataFrame, DataFrame]:
+    """The clean transactions, and the others with the list of their `problems`.
 
     A time or outlet may be 'missing', a time may lie in the 'future', and a non-null dimension that
     `codes` (`dim`, `code`) does not list is an 'unknown_code'.
     """
     checks = [
-        _problem(F.isnull("ts"), "ts", "missing"),
-        _problem(F.col("ts") > instant(now), "ts", "future"),
-        _problem(F.isnull("outlet_id"), "outlet_id", "missing"),
-        *(_problem(F.isnotnull(dim) & ~F.col(f"{dim}_known"), dim, "unknown_code", dim) for dim in DIMENSIONS),
+        _Check(F.isnull("ts"), "ts", "missing"),
+        _Check(F.isnotnull("ts") & (F.col("ts") > instant(now)), "ts", "future"),
+        _Check(F.isnull("outlet_id"), "outlet_id", "missing"),
+        *(_Check(F.isnotnull(dim) & ~F.col(f"{dim}_known"), dim, "unknown_code") for dim in DIMENSIONS),
     ]
     marked = _mark_known_codes(transactions, codes, max_inline_codes)
-    return marked.select(*transactions.columns, F.concat(*checks).alias("problems"))
+    is_faulty = reduce(or_, (check.fails for check in checks))
+    problems = F.array_compact(F.array(*(check.finding() for check in checks))).cast(PROBLEMS)
+    return (
+        marked.where(~is_faulty).select(*transactions.columns),
+        marked.where(is_faulty).select(*transactions.columns, problems.alias("problems")),
+    )
+
 
+class _Check(NamedTuple):
+    fails: Column
+    field: str
+    problem: str
 
-def _problem(found: Column, field: str, problem: str, value_from: str | None = None) -> Column:
-    value = F.col(value_from) if value_from else F.lit(None)
-    return F.when(found, F.array(F.struct(F.lit(field), F.lit(problem), value))).otherwise(F.array()).cast(PROBLEMS)
+    def finding(self) -> Column:
+        bad_value = F.col(self.field) if self.field in DIMENSIONS else F.lit(None).cast(TEXT)
+        return F.when(self.fails, F.struct(F.lit(self.field), F.lit(self.problem), bad_value.alias("bad_value")))
 
 
 def _mark_known_codes(transactions: DataFrame, codes: DataFrame, max_inline_codes: int) -> DataFrame:

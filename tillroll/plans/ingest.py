@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.documents import OK, decode, first_versions
-from tillroll.operators.quality import PROBLEMS, with_problems
+from tillroll.operators.quality import PROBLEMS, split_faulty
 from tillroll.operators.shapes import SummaryShape
 from tillroll.operators.windows import HALF_HOURS, WindowGrid
 from tillroll.plans.backfill import backfill
@@ -82,9 +82,9 @@ def split_by_validity(
     transactions: DataFrame, codes: DataFrame, now: datetime, clean: DayStore, quarantine: DayStore
 ) -> None:
     """Rebuild `clean` from the faultless transactions, and `quarantine` from the rest with their problems."""
-    checked = with_problems(transactions, codes, now)
-    clean.replace_all(checked.where(F.size("problems") == 0))
-    quarantine.replace_all(checked.where(F.size("problems") > 0))
+    faultless, faulty = split_faulty(transactions, codes, now)
+    clean.replace_all(faultless)
+    quarantine.replace_all(faulty)
 
 
 def _usable(decoded: DataFrame) -> DataFrame:

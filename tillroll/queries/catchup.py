@@ -57,12 +57,17 @@ def catchup_restart_after_stop(
 
     Returns the totals per window in the target, which show that each window is there exactly once.
     """
-    source, target, checkpoints = working_copy(spark, data_dir), new_target(spark, FACET), _stored_checkpoints(spark, data_dir)
-    interrupted = CatchupJob(FACET, target, checkpoints)
+    source = working_copy(spark, data_dir)
+    target, checkpoints = new_target(spark, FACET), _stored_checkpoints(spark, data_dir)
+
+    def restarted() -> CatchupJob:
+        return CatchupJob(FACET, summary_store(spark, target.path, FACET), checkpoint_store(spark, checkpoints.path))
+
+    interrupted = restarted()
     interrupted.write(source, interrupted.backlog(interrupted.position(), interrupted_at))
-    run_catchup(FACET, source, target, checkpoints, now)
+    run_jobs(source, [restarted()], now)
     recovered = target.version(), checkpoints.version()
-    run_catchup(FACET, source, target, checkpoints, now)
+    run_jobs(source, [restarted()], now)
     if (target.version(), checkpoints.version()) != recovered:
         raise RuntimeError("a run without new windows changed the target or the checkpoint")
     return window_totals(target.read())

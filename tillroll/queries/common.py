@@ -32,6 +32,6 @@ def new_target(spark: SparkSession, shape: SummaryShape, file_format: str = "par
     return summary_store(spark, scratch_path(spark, shape.name), shape, file_format)
 
 
-def with_json_entries(summaries: DataFrame) -> DataFrame:
-    """Give the doubly nested `paymentTransactions` as JSON text, which any client can take."""
-    return summaries.withColumn("paymentTransactions", compact_json("paymentTransactions"))
+def with_json_entries(summaries: DataFrame, column: str = "paymentTransactions") -> DataFrame:
+    """Give the doubly nested channel entries as JSON text, which any client can take."""
+    return summaries.withColumn(column, compact_json(column))

@@ -14,8 +14,8 @@ def range_facet_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with the stored summaries of its outlet and time range."""
-    archive = read_table(spark, data_dir, "summary_archive")
-    return with_json_entries(requests.documents_for(_requests(spark, data_dir), archive))
+    archive = with_json_entries(read_table(spark, data_dir, "summary_archive"), "payment_transactions")
+    return requests.documents_for(_requests(spark, data_dir), archive)
 
 
 def summary_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that are already sorted are gathered into lists in one pass, without a hash table.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
     # A few months of day folders are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every column takes longer than building the column.

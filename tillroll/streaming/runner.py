@@ -40,7 +40,7 @@ def start_stream(
     def apply_numbered(rows: DataFrame, number: int) -> None:
         # The id lives and dies with the progress folder, as do the batch numbers.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(rows, Batch(stream_id or progress, number))
+        apply(rows, Batch(stream_id, number))
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
     if every is None:
