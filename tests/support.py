@@ -1,14 +1,88 @@
 """Build small tables and compare results."""
 
 import math
-from datetime import UTC, datetime
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
+from itertools import count
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tillroll.schema import ORDER_EVENT, TRANSACTION
+from tillroll.sources.folders import Folder
 from tillroll.sources.tables import TABLES
 
+T0 = datetime(2024, 1, 31, 11, tzinfo=UTC)
+TICK = timedelta(microseconds=1)
+
+_order_numbers = count()
+
+
+class StoppedError(Exception):
+    """Stands for the sudden end of a process."""
+
+
+def at(minutes: float = 0, **more: float) -> datetime:
+    """An instant relative to T0."""
+    return T0 + timedelta(minutes=minutes, **more)
+
+
+def iso(moment: datetime) -> str:
+    precision = "microseconds" if moment.microsecond % 1000 else "milliseconds" if moment.microsecond else "seconds"
+    return moment.isoformat(timespec=precision).replace("+00:00", "Z")
+
+
+def payment(ts: datetime | None, **fields: str | None) -> dict:
+    """A transaction with a new order id and a value in every column, but for those given."""
+    usual = {"outlet_id": "shop", "cur": "INR", "cha": "ECOM", "sloc": "IN", "cic": "IN", "sty": "RETURNING"}
+    return {"order_id": f"order-{next(_order_numbers)}", "ts": ts} | usual | fields
+
+
+def event(event_id: int, arrived_at: datetime, order_id: str | None, ts: datetime | None, **fields) -> dict:
+    return {"event_id": event_id, "arrived_at": arrived_at} | payment(ts, order_id=order_id, **fields)
+
+
+def arrow_table(schema: StructType, content: Iterable[dict | tuple]) -> pa.Table:
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in content]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
+
+
+def table(spark: SparkSession, schema: StructType, content: Iterable[dict | tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, content), schema)
+
+
+def transactions(spark: SparkSession, content: Iterable[dict]) -> DataFrame:
+    return table(spark, TRANSACTION, content)
+
+
+def events(spark: SparkSession, content: Iterable[dict]) -> DataFrame:
+    return table(spark, ORDER_EVENT, content)
+
+
+def data_files(path: str | Path) -> set[Path]:
+    return set(Path(path).rglob("part-*"))
+
+
+@contextmanager
+def stop_before_commit(number: int = 1, under: str = "") -> Iterator[None]:
+    """Expect the code inside to die just before its `number`th change to a store below `under` takes effect."""
+    publish, commits = Folder.publish_text, count(1)
+
+    def failing(folder: Folder, name: str, text: str) -> None:
+        if folder.path.startswith(under) and next(commits) >= number:
+            raise StoppedError("stopped for the test")
+        publish(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(Folder, "publish_text", failing)
+        yield
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -26,7 +100,7 @@ def rows(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(map(_plain, records(table)), key=_sort_key)
 
 
-def assert_rows(table: DataFrame, expected: list[tuple]) -> None:
+def assert_rows(table: DataFrame, expected: Iterable[dict | tuple]) -> None:
     actual, expected = rows(table), sorted(map(_plain, expected), key=_sort_key)
     for got, wanted in zip(actual, expected, strict=False):
         assert got == wanted or (len(got) == len(wanted) and all(map(_close, got, wanted))), f"{got} != {wanted}"
