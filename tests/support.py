@@ -92,12 +92,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def records(table: DataFrame | pa.Table) -> list[dict]:
-    return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
+    """All rows by column name, with nested values as tuples and times in UTC."""
+    content = (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
+    return [{name: _plain(value) for name, value in row.items()} for row in content]
 
 
 def rows(table: DataFrame | pa.Table) -> list[tuple]:
-    """All rows as plain, sorted tuples, with times in UTC."""
-    return sorted(map(_plain, records(table)), key=_sort_key)
+    """The same as sorted tuples."""
+    return sorted((tuple(row.values()) for row in records(table)), key=_sort_key)
 
 
 def assert_rows(table: DataFrame, expected: Iterable[dict | tuple]) -> None:

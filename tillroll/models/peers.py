@@ -1,27 +1,30 @@
 """Find each outlet's most similar peers without comparing all pairs.
 
-Similarity is the cosine of two outlets' counts per dimension value. Candidates come in two passes:
+Similarity is the cosine of two outlets' counts per dimension value. The search has two parts:
 
 1. Outlets are sorted by the sides of random hyperplanes on which they lie (Charikar, 2002), in several
    independent orders. Like outlets end up close together, and each meets its neighbours in every order.
-2. Each outlet meets the best peers of its best peers (Dong, Charikar and Li, 2011).
+2. Each outlet meets the best peers of its best peers (Dong, Charikar and Li, 2011). This is repeated
+   with ever longer lists of peers until it no longer finds better ones, so hard data gets more work.
 
-The work is linear in the number of outlets, even if a third of them have the same profile. The choice
+Each pass is linear in the number of outlets, even if a third of them have the same profile. The choice
 of peers is approximate; every similarity that is reported is exact.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.schema import DIMENSIONS
 from tillroll.sources.scratch import materialise
 
+_ORDERS = 12
 _HYPERPLANES = 32
 
 
 def outlet_profiles(transactions: DataFrame) -> DataFrame:
     """Each outlet's `profile`, a map from `dimension:value` to its count, and that vector's `norm`."""
     count = F.col("count").cast("double")
+    entry = F.struct(F.concat_ws(":", "dimension", "value"), count)
     return (
         transactions.where("outlet_id IS NOT NULL")
         .unpivot("outlet_id", list(DIMENSIONS), "dimension", "value")
@@ -29,35 +32,42 @@ def outlet_profiles(transactions: DataFrame) -> DataFrame:
         .groupBy("outlet_id", "dimension", "value")
         .count()
         .groupBy("outlet_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "dimension", "value"), count))).alias("profile"),
-            F.sqrt(F.sum(count * count)).alias("norm"),
-        )
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("profile"), F.sqrt(F.sum(count * count)).alias("norm"))
     )
 
 
-def nearest_peers(transactions: DataFrame, peers: int = 5, orders: int = 12) -> DataFrame:
-    """For each outlet its `peers` most similar others, or all others if there are fewer, by `place`."""
-    profiles = materialise(outlet_profiles(transactions))
-    first_pass = materialise(_best(_sorted_neighbours(profiles, peers, orders), profiles, 2 * peers))
-    return (
-        _best(_peers_of_peers(first_pass), profiles, peers)
-        .select("outlet_id", F.posexplode("best").alias("position", "peer"))
-        .select("outlet_id", (F.col("position") + 1).alias("place"), "peer.peer_id", "peer.similarity")
-    )
+def nearest_peers(
+    transactions: DataFrame, peers: int = 5, tolerance: float = 0.01, settled_share: float = 0.97
+) -> DataFrame:
+    """For each outlet its `peers` most similar others, or all others if there are fewer, by `place`.
 
-
-def _sorted_neighbours(profiles: DataFrame, reach: int, orders: int) -> DataFrame:
+    The search ends when a pass leaves `settled_share` of all places within `tolerance` of the last pass.
+    """
+    profiles = materialise(outlet_profiles(transactions))
+    length = 2 * peers
+    is_reported = F.col("place") <= peers
+    best = materialise(_best(_sorted_neighbours(profiles, peers), profiles, length))
+    while True:
+        length += length // 2
+        previous, best = best, materialise(_best(_peers_of_peers(best), profiles, length))
+        if _unchanged_share(previous.where(is_reported), best, tolerance) >= settled_share:
+            return best.where(is_reported)
+
+
+def _sorted_neighbours(profiles: DataFrame, reach: int) -> DataFrame:
+    """Pair each outlet with the `reach` outlets on either side of it in every order."""
     # The bits of one hash say which way each hyperplane leans along this feature's axis.
-    sides = (f"if(sum(if(bit_get(leans, {bit}) = 1, count, -count)) > 0, {1 << bit}L, 0L)" for bit in range(_HYPERPLANES))
+    sides = (
+        f"if(sum(if(bit_get(leans, {bit}) = 1, count, -count)) > 0, {1 << bit}L, 0L)" for bit in range(_HYPERPLANES)
+    )
     nearby = Window.partitionBy("stretch", "order").orderBy("signature", "outlet_id").rowsBetween(-reach, reach)
     # Stand-ins for an outlet that lands in a very short stretch of every order.
     stand_ins = [row.outlet_id for row in profiles.select("outlet_id").orderBy("outlet_id").take(reach + 1)]
-    found = _union_of("candidates")
+    found = F.array_distinct(F.flatten(F.collect_list("candidates")))
     topped_up = F.array_union(found, F.lit(stand_ins).cast("array<string>"))
     return (
         profiles.select("outlet_id", F.explode("profile").alias("feature", "count"))
-        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(_ORDERS))))
         .withColumn("leans", F.xxhash64("feature", "order"))
         .groupBy("order", "outlet_id")
         .agg(F.expr(" + ".join(sides)).alias("signature"))
@@ -66,34 +76,35 @@ def _sorted_neighbours(profiles: DataFrame, reach: int, orders: int) -> DataFram
         .withColumn("candidates", F.collect_list("outlet_id").over(nearby))
         .groupBy("outlet_id")
         .agg(F.when(F.size(found) > reach, found).otherwise(topped_up).alias("candidates"))
+        .select("outlet_id", F.explode("candidates").alias("peer_id"))
     )
 
 
 def _peers_of_peers(best: DataFrame) -> DataFrame:
-    lists = best.select(F.col("outlet_id").alias("via"), F.col("best.peer_id").alias("candidates"))
-    return (
-        best.select("outlet_id", F.explode(F.array_append("best.peer_id", F.col("outlet_id"))).alias("via"))
-        .join(lists, "via")
-        .groupBy("outlet_id")
-        .agg(_union_of("candidates").alias("candidates"))
-    )
+    pairs = best.select("outlet_id", "peer_id")
+    return pairs.union(pairs.toDF("outlet_id", "via").join(pairs.toDF("via", "peer_id"), "via").drop("via"))
 
 
-def _best(candidates: DataFrame, profiles: DataFrame, keep: int) -> DataFrame:
-    """Score each outlet's `candidates` and keep the `best`, most similar first."""
-    products = F.map_zip_with("profile", "peer_profile", lambda _, own, other: F.zeroifnull(own * other))
+def _best(pairs: DataFrame, profiles: DataFrame, length: int) -> DataFrame:
+    """Score each pair once, offer it to both its outlets, and keep the `length` best of each outlet."""
+    products = F.map_zip_with("profile", "other_profile", lambda _, own, other: F.zeroifnull(own * other))
     dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
-    similarity = F.least(dot / (F.col("norm") * F.col("peer_norm")), F.lit(1.0))
+    # Breaking ties by a hash keeps equal outlets from all choosing the same few peers.
+    ranking = Window.partitionBy("outlet_id").orderBy(F.desc("similarity"), F.xxhash64("outlet_id", "peer_id"))
     return (
-        candidates.join(profiles, "outlet_id")
-        .withColumn("peer_id", F.explode("candidates"))
-        .where("peer_id != outlet_id")
-        .join(profiles.toDF("peer_id", "peer_profile", "peer_norm"), "peer_id")
-        .select("outlet_id", F.struct(similarity.alias("similarity"), "peer_id").alias("peer"))
-        .groupBy("outlet_id")
-        .agg(F.slice(F.sort_array(F.collect_list("peer"), asc=False), 1, keep).alias("best"))
+        pairs.where("outlet_id != peer_id")
+        .selectExpr("least(outlet_id, peer_id) AS one", "greatest(outlet_id, peer_id) AS other")
+        .distinct()
+        .join(profiles.toDF("one", "profile", "norm"), "one")
+        .join(profiles.toDF("other", "other_profile", "other_norm"), "other")
+        .withColumn("similarity", F.least(dot / (F.col("norm") * F.col("other_norm")), F.lit(1.0)))
+        .selectExpr("stack(2, one, other, other, one) AS (outlet_id, peer_id)", "similarity")
+        .select("outlet_id", F.row_number().over(ranking).alias("place"), "peer_id", "similarity")
+        .where(F.col("place") <= length)
     )
 
 
-def _union_of(lists: str) -> Column:
-    return F.array_distinct(F.flatten(F.collect_list(lists)))
+def _unchanged_share(before: DataFrame, after: DataFrame, tolerance: float) -> float:
+    places = before.withColumnRenamed("similarity", "before").join(after, ["outlet_id", "place"])
+    share = places.agg(F.avg((F.col("similarity") - F.col("before") <= tolerance).cast("double"))).first()[0]
+    return 1.0 if share is None else share

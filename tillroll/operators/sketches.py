@@ -89,6 +89,8 @@ def frequent_combinations(transactions: DataFrame, one_in: int = 1_000) -> DataF
         transactions.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("row_count"))
+        # Spark cannot merge zero sketches, which an aggregate without any key would ask of it.
+        .groupBy(F.lit("everything"))
         .agg(merged.alias("sketch"), F.sum("row_count").alias("total_count"))
         .select(F.inline(top), "total_count")
         .where(F.col("count") * one_in >= F.col("total_count"))
