@@ -134,7 +134,8 @@ def test_the_source_is_purged_only_after_both_jobs_have_saved(site):
 
 
 RECORDS = [("kept", at(1)), ("moved", at(9))]
-SAVES = [(4, "moved", None), (3, "moved", at(3)), (5, None, at(9)), (6, None, None), (8, "new", at(2)), (7, "new", at(7))]
+SAVES = [(4, "moved", None), (3, "moved", at(3)), (5, None, at(9)), (6, None, None)]
+SAVES += [(8, "new", at(2)), (7, "new", at(7))]
 
 
 def test_the_last_save_of_an_id_wins_and_a_stop_leaves_the_old_store(spark, tmp_path):

@@ -38,8 +38,10 @@ def test_both_jobs_run_with_their_own_stores(spark, tmp_path, command, capsys):
 
     facet, combination = map(json.loads, capsys.readouterr().out.splitlines())
     assert (facet["job"], facet["summaries"], facet["new_checkpoint"]) == ("facet", 2, at(60).isoformat())
-    assert (combination["summaries"], combination["purged"], combination["new_checkpoint"]) == (1, 1, at(90).isoformat())
-    assert_rows(DayStore.open(spark, str(tmp_path / "facets")).read().select("endTime"), [(iso(at(15)),), (iso(at(60)),)])
+    assert (combination["summaries"], combination["new_checkpoint"]) == (1, at(90).isoformat())
+    assert facet["purged"] == combination["purged"] == 1
+    summaries = DayStore.open(spark, str(tmp_path / "facets")).read()
+    assert_rows(summaries.select("endTime"), [(iso(at(15)),), (iso(at(60)),)])
 
     assert command("unused @/source") == 0
     unused = capsys.readouterr().out.split()

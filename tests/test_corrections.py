@@ -2,7 +2,19 @@
 
 import pytest
 
-from tests.support import TICK, assert_rows, at, event, events, iso, payment, rows, stop_before_commit, table, transactions
+from tests.support import (
+    TICK,
+    assert_rows,
+    at,
+    event,
+    events,
+    iso,
+    payment,
+    rows,
+    stop_before_commit,
+    table,
+    transactions,
+)
 from tillroll.operators.archive import compact_combinations
 from tillroll.operators.orders import deduplicate, lateness_report
 from tillroll.operators.shapes import COMBINATION, FACET

@@ -9,7 +9,13 @@ from tests.support import assert_rows, at, iso, payment, records, rows, table, t
 from tillroll.operators.documents import decode, schema_profile
 from tillroll.operators.quality import split_faulty
 from tillroll.operators.shapes import COMBINATION
-from tillroll.plans.ingest import FAULTY_TRANSACTION, REJECTED_LINE, DocumentTables, split_by_validity, summarise_exports
+from tillroll.plans.ingest import (
+    FAULTY_TRANSACTION,
+    REJECTED_LINE,
+    DocumentTables,
+    split_by_validity,
+    summarise_exports,
+)
 from tillroll.plans.stores import summary_store, transaction_store
 from tillroll.schema import DIMENSION_CODE, EXPORT_LINE, TRANSACTION
 from tillroll.sources.exports import ExportFolder, write_exports
@@ -34,7 +40,10 @@ STATUSES = {
         '{"_id":"x","_ts":"never","cur":978}',
     ],
     "bad_field": ['{"_id":"x","cur":978}', '{"_id":"x","or":{}}', '{"_id":"x","sty":true}', '{"_id":"x","cic":["DE"]}'],
-    "ok": ['{"_id":""}', ' \t{ "_ts" : null, "_id" : "x" } ', '{"_id":"x","CUR":1,"big":1e400}', dated("2024-02-29T00:00:00Z")],
+    "ok": [
+        *('{"_id":""}', ' \t{ "_ts" : null, "_id" : "x" } ', '{"_id":"x","CUR":1,"big":1e400}'),
+        dated("2024-02-29T00:00:00Z"),
+    ],
 }
 
 
@@ -49,8 +58,8 @@ def test_each_line_gets_the_status_of_its_first_fault(spark):
 
 
 def test_values_are_unescaped_but_otherwise_unchanged(spark):
-    note = "x" * 200_000
-    body = f'{{"note":"{note}","\\u005fid":" A\\"\\u00e9 ","_ts":"2024-03-01T05:30:00.1234569+05:30","or":"null","cur":"978"}}'
+    fields = '"\\u005fid":" A\\"\\u00e9 ","_ts":"2024-03-01T05:30:00.1234569+05:30","or":"null","cur":"978"'
+    body = f'{{"note":"{"x" * 200_000}",{fields}}}'
     ts = datetime(2024, 3, 1, 0, 0, 0, 123_456, tzinfo=UTC)
     decoded = decode(lines(spark, [body, '{"_id":"x","or":"shop","cur":1}'])).select(*TRANSACTION.names)
     assert_rows(decoded, [(' A"é ', ts, "null", "978", None, None, None, None), (None,) * 8])

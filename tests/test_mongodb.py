@@ -14,8 +14,10 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
-from tests.support import at, iso
+from tests.odd_tables import write_tables
+from tests.support import assert_rows, at, iso, payment
 from tillroll.cli import main
+from tillroll.queries.catchup import live_store_catchup_run
 from tillroll.sources import mongodb
 
 
@@ -32,7 +34,8 @@ class StandInCollection(DataSourceReader, DataSourceWriter):
 
     def delete_many(self, condition):
         [(key, bound)] = condition.items()
-        expired = [document for document in self.documents() if key in document and document[key] <= bound["$lte"]]
+        dated = [document for document in self.documents() if document.get(key)]
+        expired = [document for document in dated if document[key].astimezone() <= bound["$lte"]]
         for document in expired:
             (self.folder / document["_id"]).unlink()
         return SimpleNamespace(deleted_count=len(expired))
@@ -52,7 +55,8 @@ class StandInConnector(DataSource):
         return "mongodb"
 
     def reader(self, schema):
-        return StandInCollection(Path(*map(self.options.get, ("connection.uri", "database", "collection"))), schema.names)
+        folder = Path(*map(self.options.get, ("connection.uri", "database", "collection")))
+        return StandInCollection(folder, schema.names)
 
     def writer(self, schema, overwrite):
         if overwrite or (self.options["operationType"], self.options["idFieldList"]) != ("replace", "_id"):
@@ -60,15 +64,21 @@ class StandInConnector(DataSource):
         return self.reader(schema)
 
 
+def stand_in_client(uri):
+    def collections(database):
+        return {folder.name: StandInCollection(folder) for folder in database.iterdir()}
+
+    return nullcontext({database.name: collections(database) for database in Path(uri).glob("*/")})
+
+
 @pytest.fixture
 def database(spark, tmp_path, monkeypatch, session_settings):
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(StandInConnector)
     session_settings({mongodb.URI_SETTING: str(tmp_path)})
-    collections = {name: StandInCollection(tmp_path / "shop" / name) for name in ("orders", "summaries", "jobs")}
-    client = SimpleNamespace(MongoClient=lambda uri: nullcontext({"shop": collections}))
-    monkeypatch.setitem(sys.modules, "pymongo", client)
-    return SimpleNamespace(**collections)
+    monkeypatch.setitem(sys.modules, "pymongo", SimpleNamespace(MongoClient=stand_in_client))
+    names = ("orders", "summaries", "jobs")
+    return SimpleNamespace(**{name: StandInCollection(tmp_path / "shop" / name) for name in names})
 
 
 def test_a_run_reads_writes_saves_and_deletes_and_a_retry_repeats_nothing(spark, database):
@@ -91,3 +101,12 @@ def test_a_run_reads_writes_saves_and_deletes_and_a_retry_repeats_nothing(spark,
     assert (summaries[None]["outletId"], summaries[None]["startTime"]) == ("shop", iso(at()))
     assert [job["endTime"].timestamp() for job in database.jobs.documents()] == [at(60).timestamp()]
     assert [order["_id"] for order in database.orders.documents()] == ["a", "b", "undated"]
+
+
+def test_the_ready_made_run_uses_the_server_that_the_session_names(spark, tmp_path, database):
+    sparse = {"order_id": "a", "ts": at(1), "outlet_id": "shop", "cha": "POS"}
+    data_dir = write_tables(tmp_path, transactions=[sparse, payment(at(days=-30))], job_details=[("earlier", at())])
+    summaries = live_store_catchup_run(spark, data_dir, now=at(31))
+    assert_rows(summaries, [("shop", iso(at()), iso(at(30)), [("cha:POS", 1)])])
+    [source] = (tmp_path / "tillroll").glob("*_transactions")
+    assert [(order["_id"], order["or"]) for order in StandInCollection(source).documents()] == [("a", "shop")]

@@ -6,7 +6,18 @@ import pytest
 
 from tests.support import at
 from tillroll.models import anomalies, country_tables
-from tillroll.operators import archive, combinations, documents, facets, mix, orders, rankings, requests, sketches, volume
+from tillroll.operators import (
+    archive,
+    combinations,
+    documents,
+    facets,
+    mix,
+    orders,
+    rankings,
+    requests,
+    sketches,
+    volume,
+)
 from tillroll.operators.shapes import COMBINATION, FACET
 from tillroll.operators.windows import Backlog
 from tillroll.sources.tables import read_table

@@ -23,7 +23,7 @@ def feed(request, spark, sample_dir):
         "timestamp_seconds(id * 10) AS arrived_at",
         "if(id % 3 = 1, '', string(id % 40000)) AS order_id",
         "timestamp_seconds(id * 10 - hash(id) % 5000) AS ts",
-        "CASE WHEN id % 3 = 0 THEN '' WHEN id % 3 = 1 THEN string(int(sqrt(id % 9973))) ELSE string(id) END AS outlet_id",
+        "CASE id % 3 WHEN 0 THEN '' WHEN 1 THEN string(int(sqrt(id % 9973))) ELSE string(id) END AS outlet_id",
         *(f"nullif(string(id % 2), '0') AS {dimension}" for dimension in DIMENSIONS),
     )
 
@@ -55,7 +55,8 @@ def orders_by_outlet_and_day(feed):
 
 
 def test_distinct_orders(feed):
-    assert_distinct_counts(sketches.distinct_orders(sketches.daily_order_sketches(feed)), orders_by_outlet_and_day(feed))
+    result = sketches.distinct_orders(sketches.daily_order_sketches(feed))
+    assert_distinct_counts(result, orders_by_outlet_and_day(feed))
 
 
 def test_distinct_orders_from_stored_sketches(spark, sample_dir):

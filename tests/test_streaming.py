@@ -114,11 +114,12 @@ def test_every_export_line_is_taken_exactly_once(spark, tmp_path, feed):
     assert_rows(tables.quarantine.read().select("line_id", "body"), [(2, ""), (3, '{"_id":'), (1, "{}")])
 
 
-def test_a_correction_moves_its_order_and_an_emptied_group_disappears(spark, tmp_path, feed):
+@pytest.mark.parametrize("fold_every", [50, 1])
+def test_a_correction_moves_its_order_and_an_emptied_group_disappears(spark, tmp_path, feed, fold_every):
     counts = counters.daily_count_store(spark, str(tmp_path / "counts"))
 
     def run():
-        await_all([counters.start_corrected_counts(feed.stream, counts, feed.progress)])
+        await_all([counters.start_corrected_counts(feed.stream, counts, feed.progress, fold_every=fold_every)])
         return counts.read().drop("cur", "cha")
 
     today, tomorrow = at().date(), at(days=1).date()

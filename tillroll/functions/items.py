@@ -1,6 +1,8 @@
 """Lists of `{name, count}` items, of which both summary shapes are made."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +17,11 @@ def sorted_list(element: Column) -> Column:
     return F.when(F.size(elements) > 0, F.sort_array(elements))
 
 
+def gather(rows: DataFrame, keys: Sequence[str], *lists: Column) -> DataFrame:
+    """Aggregate `lists` per keys. Sorting first lets Spark finish each group before it begins the next."""
+    return rows.sortWithinPartitions(*keys).groupBy(*keys).agg(*lists)
+
+
 def compact_json(nested: Column | str) -> Column:
     """Render a nested value as JSON text that spells out null fields."""
     return F.to_json(nested, {"ignoreNullFields": "false"})

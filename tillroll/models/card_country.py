@@ -59,8 +59,13 @@ def split_for_training(transactions: DataFrame, before: datetime) -> tuple[DataF
 
 def learn_rules(training: DataFrame) -> DataFrame:
     """The rules that rows with a known card country support. Confidence is the winner's smoothed share."""
-    counts = training.groupBy(*FEATURES, "cic").count()
-    votes = counts.select(_contexts(), "cic", "count").groupBy("level", *FEATURES, "cic").agg(F.sum("count").alias("votes"))
+    votes = (
+        training.groupBy(*FEATURES, "cic")
+        .count()
+        .select(_contexts(), "cic", "count")
+        .groupBy("level", *FEATURES, "cic")
+        .agg(F.sum("count").alias("votes"))
+    )
     ranking = F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("rank"), "cic", "votes")))
     winner, runner_up = F.col("ranking")[0], F.zeroifnull(F.get("ranking", 1)["votes"])
     is_clear = winner["votes"] - runner_up > _CLEAR_LEAD * F.sqrt(winner["votes"] + runner_up)

@@ -6,11 +6,13 @@ counted from the outlet's opening. Since bursts skew the counts, the forecast is
 negative binomial with the outlet's own dispersion, which is what minimises the absolute error.
 """
 
+from collections.abc import Iterable
 from datetime import date
 from itertools import accumulate
+from operator import mul
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.instants import utc_day
@@ -45,7 +47,7 @@ def forecast_week(counts: DataFrame, first_day: date) -> DataFrame:
     history = counts.withColumn("age", F.datediff(F.lit(first_day), "utc_day")).where(age > 0)
     factors = _weekday_factors(history)
 
-    def by_age(values, days_back=age):
+    def by_age(values: Iterable[float], days_back: Column = age) -> Column:
         return F.try_element_at(F.lit(list(values)), days_back)
 
     ages = range(1, HISTORY_DAYS + 1)
@@ -54,7 +56,7 @@ def forecast_week(counts: DataFrame, first_day: date) -> DataFrame:
     # Days without rows add only to these two sums, which depend on nothing but the outlet's age.
     days_open = F.least(F.max(age), F.lit(HISTORY_DAYS))
     total_weight = by_age(accumulate(weights), days_open)
-    exposure = by_age(accumulate(weight * factor for weight, factor in zip(weights, past_factors, strict=True)), days_open)
+    exposure = by_age(accumulate(map(mul, weights, past_factors)), days_open)
     outlets = history.groupBy("outlet_id").agg(
         F.zeroifnull(F.sum(count * by_age(weights))).alias("volume"),
         F.sum(count * count * by_age(weights) / by_age(past_factors)).alias("squares"),

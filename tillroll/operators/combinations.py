@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.instants import utc_week
-from tillroll.functions.items import count_item, sorted_list
+from tillroll.functions.items import count_item, gather, sorted_list
 from tillroll.functions.labels import combination_label
 from tillroll.operators.windows import summary_header
 from tillroll.schema import DIMENSIONS
@@ -21,8 +21,7 @@ def count_combinations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def nest_combinations(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gather combination counts into a sorted list of labelled `filters` per keys."""
     items = counts.select(*keys, count_item(combination_label(), F.col("row_count")).alias("item"))
-    in_order = items.repartition(*keys).sortWithinPartitions(*keys)
-    return in_order.groupBy(*keys).agg(sorted_list(F.col("item")).alias("filters"))
+    return gather(items.repartition(*keys), keys, sorted_list(F.col("item")).alias("filters"))
 
 
 def summarise_combinations(windowed: DataFrame, length: timedelta) -> DataFrame:

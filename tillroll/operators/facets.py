@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.instants import first_of_month, midnight, monday_of, utc_day
-from tillroll.functions.items import count_item, sorted_list
+from tillroll.functions.items import count_item, gather, sorted_list
+from tillroll.operators.combinations import count_combinations
 from tillroll.operators.windows import HALF_HOURS, summary_header
 from tillroll.schema import FACETS
 
@@ -21,8 +22,12 @@ CHANNEL_KEYS = ("outlet_id", "cur", "cha")
 
 
 def facet_values(rows: DataFrame, keep: Sequence[str], facets: Sequence[str] = tuple(FACETS)) -> DataFrame:
-    """Turn each row into one (`facet`, `name`) row per facet that it has a value for."""
-    return rows.unpivot(list(keep), list(facets), "facet", "name").where("name IS NOT NULL")
+    """Turn each row into one (`facet`, `name`) row per facet that it has a value for.
+
+    Unlike `unpivot`, this keeps the rows' partitioning, so grouping them again may need no shuffle.
+    """
+    pairs = ", ".join(f"'{facet}', {facet}" for facet in facets)
+    return rows.selectExpr(*keep, f"stack({len(facets)}, {pairs}) AS (facet, name)").where("name IS NOT NULL")
 
 
 def count_facets(
@@ -63,31 +68,24 @@ def split_channels(windowed: DataFrame) -> DataFrame:
     This is what `merge_histograms` gives without `null_safe`, but from one scan instead of three.
     """
     keys = ["window_start", *CHANNEL_KEYS]
-    counts = count_facets(windowed, keys).withColumn("part", F.when(_has_null(keys), F.col("facet")))
-    in_order = counts.repartition(*keys).sortWithinPartitions(*keys, "part")
-    return in_order.groupBy(*keys, "part").agg(*histogram_columns()).drop("part")
-
-
-def _has_null(keys: Sequence[str]) -> Column:
-    return reduce(or_, map(F.isnull, keys))
+    counts = _window_counts(windowed).withColumn("part", F.when(_has_null(keys), F.col("facet")))
+    return gather(counts, [*keys, "part"], *histogram_columns()).drop("part")
 
 
 def nest_channels(channels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gather per-channel histograms into `paymentTransactions`, one row per keys and currency."""
     entry = F.struct(F.col("cur").alias("currency"), F.col("cha").alias("channel"), *FACETS.values())
-    return channels.groupBy(*keys, "cur").agg(sorted_list(entry).alias("paymentTransactions"))
+    return gather(channels, [*keys, "cur"], sorted_list(entry).alias("paymentTransactions"))
 
 
 def nest_facets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Build `paymentTransactions` from facet counts. Both levels of nesting share one shuffle and sort."""
-    in_order = counts.repartition(*keys, "cur").sortWithinPartitions(*keys, "cur", "cha")
-    return nest_channels(in_order.groupBy(*keys, "cur", "cha").agg(*histogram_columns()), keys)
+    """Build `paymentTransactions` from facet counts. If they are partitioned by `keys`, nothing is shuffled."""
+    return nest_channels(gather(counts, [*keys, "cur", "cha"], *histogram_columns()), keys)
 
 
 def summarise_facets(windowed: DataFrame, length: timedelta) -> DataFrame:
     """One facet summary per window, outlet and currency that has any facet value."""
-    counts = count_facets(windowed, ["window_start", *CHANNEL_KEYS])
-    nested = nest_facets(counts, ["window_start", "outlet_id"])
+    nested = nest_facets(_window_counts(windowed), ["window_start", "outlet_id"])
     return nested.select(*summary_header(length), "paymentTransactions")
 
 
@@ -128,3 +126,18 @@ def multi_grain_counts(transactions: DataFrame) -> DataFrame:
         .groupBy("grain", "period_start", *series)
         .agg(F.sum("row_count").alias("row_count"))
     )
+
+
+def _window_counts(windowed: DataFrame) -> DataFrame:
+    """Facet counts per window and channel, partitioned by window and outlet.
+
+    Whole combinations are counted first. That takes one lookup per raw row instead of three, and the
+    facets are taken apart only after the last shuffle.
+    """
+    summary = ["window_start", "outlet_id"]
+    combinations = count_combinations(windowed, summary).repartition(*summary)
+    return count_facets(combinations, ["window_start", *CHANNEL_KEYS], weight="row_count")
+
+
+def _has_null(keys: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, keys))

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on `keys` the way `groupBy` compares them, null equalling null. The left keys are kept."""
+    """Join on `keys` the way `groupBy` compares them, null equalling null. The left keys are kept.
+
+    Adaptive execution can split a hot key of this join even if one side was just grouped by the same
+    keys. A plain join would reuse that side's partitioning, which rules the split out.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
@@ -22,8 +26,8 @@ def salted_join(
     huge. Here a key's left rows are dealt into as many lanes as they need, by the hash of `spread_by`,
     and its right rows are repeated in each lane. A quiet key has one lane and repeats nothing.
     """
-    keys = list(keys)
-    lanes = left.groupBy(*keys).agg(F.ceil(F.count("*") / lane_rows).alias("_lanes"))
-    dealt = left.join(lanes, keys).withColumn("_lane", F.pmod(F.xxhash64(spread_by), "_lanes"))
-    repeated = right.join(lanes, keys).withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    lanes = left.dropna(subset=keys).groupBy(*keys).agg(F.ceil(F.count("*") / lane_rows).alias("_lanes"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+    dealt = join_on(left, lanes, keys).withColumn("_lane", F.pmod(F.xxhash64(spread_by), "_lanes"))
+    repeated = join_on(right, lanes, keys).withColumn("_lane", every_lane)
     return dealt.join(repeated, [*keys, "_lanes", "_lane"]).drop("_lanes", "_lane")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.instants import DAY, micros
+from tillroll.operators.joins import join_on
 
 DAY_WIDTH = micros(DAY)
 
@@ -31,9 +32,9 @@ def day_slices(ranges: DataFrame, rows: DataFrame) -> DataFrame:
 
     Going by those days keeps open ranges finite. An outlet's list of days is bounded by the calendar.
     """
-    calendars = rows.groupBy("outlet_id").agg(F.collect_set("day").alias("days"))
+    calendars = rows.where("outlet_id IS NOT NULL").groupBy("outlet_id").agg(F.collect_set("day").alias("days"))
     return (
-        ranges.join(calendars, "outlet_id")
+        join_on(ranges, calendars, ["outlet_id"])
         .select(*ranges.columns, F.explode("days").alias("day"))
         .withColumns({"start": F.greatest("start", "day"), "end": F.least("end", F.col("day") + DAY_WIDTH)})
         .where("start < end")

@@ -1,6 +1,7 @@
 """The scheduled catch-up jobs, their checkpoints and their purge."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
@@ -10,15 +11,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.instants import instant
 from tillroll.operators.facets import window_totals
-from tillroll.operators.job_records import mark_latest, resume_point
+from tillroll.operators.job_records import mark_latest
 from tillroll.operators.orders import first_events
 from tillroll.operators.retention import purge_cutoff, purge_preview
 from tillroll.operators.shapes import COMBINATION, FACET, SummaryShape
-from tillroll.operators.windows import Backlog
 from tillroll.plans.catchup import RUN_REPORT, CatchupJob, Position, run_catchup, run_jobs
 from tillroll.plans.job_log import LOGGED_RECORD, insert_records, upsert_checkpoints
 from tillroll.plans.stores import checkpoint_store, summary_store, transaction_store
-from tillroll.queries.common import AS_OF, new_target, scratch_path, with_json_entries, working_copy
+from tillroll.queries.common import AS_OF, new_target, scratch_path, stored_backlog, with_json_entries, working_copy
+from tillroll.sources import mongodb
 from tillroll.sources.scratch import materialise
 from tillroll.sources.store import DayStore
 from tillroll.sources.tables import literal_table, read_table
@@ -102,6 +103,30 @@ def run_both_rollups(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     return literal_table(spark, [asdict(report) for report in reports], RUN_REPORT)
 
 
+def live_store_catchup_run(
+    spark: SparkSession, data_dir: str, shape: SummaryShape = COMBINATION, now: datetime = AS_OF
+) -> DataFrame:
+    """Run a catch-up job on document collections, and return the summaries that it wrote.
+
+    If the session names a MongoDB server, the tables are copied into new collections of its database
+    `tillroll`. If it names none, no database is involved: the collections are stores of JSON files.
+    """
+    if spark.conf.get(mongodb.URI_SETTING, None):
+        prefix = f"tillroll.{uuid.uuid4().hex}"
+        source = mongodb.Collection.of_transactions(spark, f"{prefix}_transactions")
+        checkpoints = mongodb.Collection.of_checkpoints(spark, f"{prefix}_checkpoints")
+        target = mongodb.Collection(spark, f"{prefix}_summaries", shape.schema)
+    else:
+        log.warning("%s is not set, so JSON files take the place of the database", mongodb.URI_SETTING)
+        source = transaction_store(spark, scratch_path(spark, "transactions"), "json")
+        checkpoints = checkpoint_store(spark, scratch_path(spark, "checkpoints"), "json")
+        target = new_target(spark, shape, "json")
+    source.upsert(read_table(spark, data_dir, "transactions"), ["order_id"])
+    checkpoints.upsert(read_table(spark, data_dir, "job_details"), ["job_id"])
+    run_catchup(shape, source, target, checkpoints, now)
+    return target.read()
+
+
 def pending_windows(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """List the windows that the next run would handle, with the rows and outlets that each holds."""
     return stored_backlog(spark, data_dir, now).workload(read_table(spark, data_dir, "transactions"))
@@ -134,12 +159,9 @@ def job_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_latest(records.read())
 
 
-def stored_backlog(spark: SparkSession, data_dir: str, now: datetime) -> Backlog:
-    """The windows between the data folder's latest checkpoint and `now`."""
-    return Backlog.since(resume_point(read_table(spark, data_dir, "job_details")), now)
-
-
-def _catch_up(shape: SummaryShape, spark: SparkSession, data_dir: str, checkpoints: DayStore, now: datetime) -> DataFrame:
+def _catch_up(
+    shape: SummaryShape, spark: SparkSession, data_dir: str, checkpoints: DayStore, now: datetime
+) -> DataFrame:
     target = new_target(spark, shape)
     run_catchup(shape, working_copy(spark, data_dir), target, checkpoints, now)
     return target.read()

@@ -20,7 +20,7 @@ _PENDING_ROWS = in_finished_windows(CHECKPOINT)
 _PURGE_CUTOFF = f"(SELECT max(w) - 30 * {DAY} FROM ({_PENDING_ROWS}))"
 _HAS_FACET = "coalesce(sloc, cic, sty) IS NOT NULL"
 _NAMED_SAVES = "(SELECT save_id, coalesce(job_id, 'save-' || save_id) AS id, job_id, end_time FROM job_saves)"
-_START_BEFORE_STOP = "(SELECT coalesce(epoch_us(max(end_time)), epoch_us(TIMESTAMP '2024-04-04 23:00')) FROM job_details)"
+_START_BEFORE_STOP = "(SELECT epoch_us(coalesce(max(end_time), '2024-04-04 23:00:00Z')) FROM job_details)"
 
 PENDING_FACET_SUMMARIES = facet_summaries(_PENDING_ROWS)
 

@@ -5,7 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.items import compact_json
+from tillroll.operators.job_records import resume_point
 from tillroll.operators.shapes import SummaryShape
+from tillroll.operators.windows import HALF_HOURS, Backlog, WindowGrid
+from tillroll.plans.backfill import backfill
 from tillroll.plans.stores import summary_store, transaction_store
 from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.store import DayStore
@@ -32,6 +35,18 @@ def new_target(spark: SparkSession, shape: SummaryShape, file_format: str = "par
     return summary_store(spark, scratch_path(spark, shape.name), shape, file_format)
 
 
+def backfilled(shape: SummaryShape, spark: SparkSession, data_dir: str, grid: WindowGrid = HALF_HOURS) -> DayStore:
+    """A new store with the summaries of all transactions."""
+    target = new_target(spark, shape)
+    backfill(shape, read_table(spark, data_dir, "transactions"), target, grid)
+    return target
+
+
+def stored_backlog(spark: SparkSession, data_dir: str, now: datetime) -> Backlog:
+    """The windows between the data folder's latest checkpoint and `now`."""
+    return Backlog.since(resume_point(read_table(spark, data_dir, "job_details")), now)
+
+
 def with_json_entries(summaries: DataFrame, column: str = "paymentTransactions") -> DataFrame:
     """Give the doubly nested channel entries as JSON text, which any client can take."""
     return summaries.withColumn(column, compact_json(column))

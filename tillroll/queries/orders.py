@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.orders import deduplicate, lateness_report
 from tillroll.operators.shapes import COMBINATION
 from tillroll.plans.corrections import merge_events, repair_windows
-from tillroll.queries.common import scratch_path, working_copy
-from tillroll.queries.rollups import backfilled
+from tillroll.queries.common import backfilled, scratch_path, working_copy
 from tillroll.schema import ORDER_EVENT
 from tillroll.sources.store import DayStore
 from tillroll.sources.tables import read_table

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.combinations import weekly_subtotals
 from tillroll.operators.facets import multi_grain_counts, split_channels
-from tillroll.operators.shapes import COMBINATION, FACET, SummaryShape
+from tillroll.operators.shapes import COMBINATION, FACET
 from tillroll.operators.windows import HALF_HOURS, WindowGrid, boundary_differences
-from tillroll.plans.backfill import backfill
-from tillroll.queries.common import new_target, scratch_path, with_json_entries
+from tillroll.queries.common import backfilled, scratch_path, with_json_entries
 from tillroll.sources.store import DayStore
 from tillroll.sources.tables import read_table
 
@@ -28,7 +27,7 @@ def boundary_double_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facet_outer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the three histograms separately and merge them by plain equality, where null keys stay apart."""
+    """Merge each half hour's three histograms into channel records; those with a null key stay apart."""
     merged = split_channels(HALF_HOURS.assign(read_table(spark, data_dir, "transactions")))
     return merged.withColumnsRenamed({"outlet_id": "outletId", "cur": "currency", "cha": "channel"})
 
@@ -44,10 +43,3 @@ def multi_grain_facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def combination_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute each outlet's weekly count for every filter that a dashboard can set."""
     return weekly_subtotals(read_table(spark, data_dir, "transactions"))
-
-
-def backfilled(shape: SummaryShape, spark: SparkSession, data_dir: str, grid: WindowGrid = HALF_HOURS) -> DayStore:
-    """A new store with the summaries of all transactions."""
-    target = new_target(spark, shape)
-    backfill(shape, read_table(spark, data_dir, "transactions"), target, grid)
-    return target

@@ -10,8 +10,8 @@ from tillroll.functions.labels import combination_label
 from tillroll.operators import combinations, facets
 from tillroll.operators.retention import RETENTION_DAYS
 from tillroll.operators.windows import HALF_HOURS, WindowGrid, iso_bounds, summary_header, within
-from tillroll.queries.catchup import stored_backlog
-from tillroll.queries.common import AS_OF, with_json_entries
+from tillroll.queries.common import AS_OF, stored_backlog, with_json_entries
+from tillroll.schema import FACETS
 from tillroll.sources.tables import read_table
 
 
@@ -82,6 +82,12 @@ def shopper_type_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return facets.facet_histogram(_transactions(spark, data_dir), facets.CHANNEL_KEYS, "sty")
 
 
+def channel_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those three histograms side by side, for every outlet, currency and channel that has any of them."""
+    transactions, keys = _transactions(spark, data_dir), facets.CHANNEL_KEYS
+    return facets.merge_histograms([facets.facet_histogram(transactions, keys, facet) for facet in FACETS], keys)
+
+
 def split_entry_summaries(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The backlog's facet summaries as the archive has them: a channel with a null key is split by facet."""
     backlog = stored_backlog(spark, data_dir, now)

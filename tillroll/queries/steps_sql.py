@@ -4,6 +4,7 @@ from tillroll.queries.common_sql import (
     CHANNEL_ENTRY,
     CHECKPOINT,
     HALF_HOUR,
+    HISTOGRAMS,
     LABEL,
     TRANSACTION_COLUMNS,
     TS_HALF_HOUR,
@@ -68,6 +69,11 @@ CARD_COUNTRIES = _one_histogram("cic", "cardIssuingCountries")
 
 SHOPPER_TYPES = _one_histogram("sty", "shopperTypes")
 
+CHANNEL_HISTOGRAMS = f"""
+SELECT outlet_id, cur, cha, {HISTOGRAMS}
+FROM (SELECT *, row_count AS n FROM ({FACET_COUNTS}))
+GROUP BY outlet_id, cur, cha"""
+
 SPLIT_ENTRY_SUMMARIES = f"""
 SELECT {summary_header()},
        to_json(list(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.schema import EXPORT_LINE
+from tillroll.sources.scratch import materialise
 
 EXPORT_FOLDER = "export"
 
@@ -66,7 +67,8 @@ def write_exports(lines: DataFrame, path: str) -> ExportFolder:
 def _number_lines(files: DataFrame) -> DataFrame:
     """Number lines without sorting them: count each block's lines, then offset its rows by those before."""
     block = ["file_name", "file_path", "file_block_start"]
-    rows = files.withColumn("row", F.monotonically_increasing_id())
+    # Written down once, because a second scan might cut the files into other blocks.
+    rows = materialise(files.withColumn("row", F.monotonically_increasing_id()))
     up_to_block = Window.partitionBy("file_name").orderBy("file_path", "file_block_start")
     offsets = (
         rows.groupBy(*block)

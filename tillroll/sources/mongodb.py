@@ -101,5 +101,5 @@ class Collection:
         return {"connection.uri": self.spark.conf.get(URI_SETTING, ""), "database": database, "collection": collection}
 
     def _replace(self, documents: DataFrame, keys: Sequence[str]) -> None:
-        options = self._options() | {"operationType": "replace", "upsertDocument": "true", "idFieldList": ",".join(keys)}
-        documents.write.format(FORMAT).options(**options).mode("append").save()
+        as_upsert = {"operationType": "replace", "upsertDocument": "true", "idFieldList": ",".join(keys)}
+        documents.write.format(FORMAT).options(**self._options(), **as_upsert).mode("append").save()

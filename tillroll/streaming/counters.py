@@ -67,12 +67,13 @@ def start_sliding_volume(
 
 
 def start_corrected_counts(
-    events: DataFrame, counts: DayStore, progress: str, every: timedelta | None = None
+    events: DataFrame, counts: DayStore, progress: str, every: timedelta | None = None, fold_every: int = 50
 ) -> StreamingQuery:
     """Keep daily order counts per outlet, currency and channel, with each order counted by its last event.
 
     A ledger in the progress folder notes every version of an order that was counted, and the version
     it replaces. The counts follow from a micro-batch's entries, so a retry finds the same changes.
+    After each `fold_every` micro-batches, the ledger is cut down to the last version of each order.
     """
     ledger = DayStore(events.sparkSession, f"{progress}/ledger", _LEDGER_ENTRY)
 
@@ -86,12 +87,18 @@ def start_corrected_counts(
             ledger.append(_newer_versions(versions, ledger.read()).withColumn("batch", F.lit(batch.number)), batch)
         entries = ledger.read().where(F.col("batch") == batch.number)
         counts.add_counts(_count_changes(entries), _DAILY_KEY.names, batch)
+        if (batch.number + 1) % fold_every == 0:
+            ledger.replace_all(_last_versions(ledger.read()))
 
     return start_stream(events, apply, f"{progress}/stream", every)
 
 
+def _last_versions(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("order_id").agg(F.max("version").alias("version"))
+
+
 def _newer_versions(versions: DataFrame, ledger: DataFrame) -> DataFrame:
-    counted = ledger.join(versions, "order_id", "left_semi").groupBy("order_id").agg(F.max("version").alias("replaces"))
+    counted = _last_versions(ledger.join(versions, "order_id", "left_semi")).toDF("order_id", "replaces")
     return versions.join(counted, "order_id", "left").where("replaces IS NULL OR version > replaces")
 
 

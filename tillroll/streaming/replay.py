@@ -24,8 +24,7 @@ def replay_in_order(rows: DataFrame, time_column: str, deliveries: int = DELIVER
 def replay(rows: DataFrame, delivery: Column) -> Iterator[DataFrame]:
     """Land the rows in ascending order of their `delivery` number, yielding their stream after each."""
     folder = scratch_folder(rows.sparkSession, "replay")
-    numbered = rows.withColumn("delivery", delivery).hint("rebalance", "delivery")
-    numbered.write.partitionBy("delivery").parquet(folder / "waiting")
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder / "waiting")
     for landing in _land(folder):
         yield read_landing(rows.sparkSession, landing, rows.schema)
 
