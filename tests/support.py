@@ -102,17 +102,17 @@ def rows(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(table)), key=_sort_key)
 
 
-def assert_rows(table: DataFrame, expected: Iterable[dict | tuple]) -> None:
+def assert_rows(table: DataFrame | pa.Table, expected: Iterable[dict | tuple]) -> None:
     actual, expected = rows(table), sorted(map(_plain, expected), key=_sort_key)
     for got, wanted in zip(actual, expected, strict=False):
         assert got == wanted or (len(got) == len(wanted) and all(map(_close, got, wanted))), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, expect_rows: bool = False) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names, f"{result.columns} != {expected.column_names}"
-    assert expected.num_rows or not expect_rows, "the statement returns nothing, so nothing is checked"
+    assert result.column_names == expected.column_names, f"{result.column_names} != {expected.column_names}"
+    assert expected.num_rows, "the statement returns nothing, so nothing is checked"
     assert_rows(result, rows(expected))
 
 

@@ -43,7 +43,7 @@ def test_both_jobs_run_with_their_own_stores(spark, tmp_path, command, capsys):
     summaries = DayStore.open(spark, str(tmp_path / "facets")).read()
     assert_rows(summaries.select("endTime"), [(iso(at(15)),), (iso(at(60)),)])
 
-    assert command("unused @/source") == 0
+    assert [command("compact @/source"), command("unused @/source")] == [0, 0]
     unused = capsys.readouterr().out.split()
     assert unused
     assert all(Path(folder).exists() for folder in unused)

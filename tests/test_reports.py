@@ -40,7 +40,7 @@ def test_the_pieces_of_a_range_hold_each_of_its_rows_once(spark, peak_rows_per_d
 def test_finer_buckets_do_not_change_the_answers(spark, tmp_path):
     data_dir = write_odd_tables(tmp_path, seed=11)
     requests, payments = (read_table(spark, data_dir, name) for name in ("summary_requests", "transactions"))
-    assert_matches_sql(histograms_for(requests, payments, rows_per_bucket=1), REQUESTED_HISTOGRAMS, data_dir)
+    assert_matches_sql(histograms_for(requests, payments, rows_per_bucket=1).toArrow(), REQUESTED_HISTOGRAMS, data_dir)
 
 
 def test_a_salted_join_equals_a_plain_one(spark):

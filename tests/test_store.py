@@ -111,6 +111,18 @@ def test_files_of_earlier_runs_are_reported_but_never_removed(spark, store):
     assert later_run.unused_folders() == [str(expired.parent)]
 
 
+def test_compacting_merges_only_scattered_days_and_remembers_batches(spark, store):
+    payments = [payment(at()), payment(at(1)), payment(at(days=1))]
+    for number, row in enumerate(payments):
+        store.append(transactions(spark, [row]), Batch("stream", number))
+    untouched = store.read(at(days=1)).inputFiles()
+    store.compact()
+    assert_rows(store.read(), payments)
+    assert len(store.read().inputFiles()) == 2
+    assert store.read(at(days=1)).inputFiles() == untouched
+    assert store.has(Batch("stream", 2))
+
+
 def test_a_store_of_another_kind_is_refused(spark, store):
     fill(store, [payment(at())])
     with pytest.raises(ValueError, match="holds"):

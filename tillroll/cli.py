@@ -103,6 +103,10 @@ def _prepare_query(spark: SparkSession, settings: argparse.Namespace) -> Work:
     return work
 
 
+def _prepare_compact(spark: SparkSession, settings: argparse.Namespace) -> Work:
+    return DayStore.open(spark, settings.store).compact
+
+
 def _prepare_unused(spark: SparkSession, settings: argparse.Namespace) -> Work:
     store = DayStore.open(spark, settings.store)
     return lambda: print(*store.unused_folders(), sep="\n")
@@ -204,6 +208,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a new folder for the result; without one its first rows are shown")
     query.add_argument("--format", choices=list(FILE_FORMATS), default="parquet")
 
-    unused = command("unused", _prepare_unused, "list the folders that a store no longer needs")
-    unused.add_argument("store")
+    command("compact", _prepare_compact, "merge the small files of a store").add_argument("store")
+    command("unused", _prepare_unused, "list the folders that a store no longer needs").add_argument("store")
     return parser

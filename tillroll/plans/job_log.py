@@ -19,7 +19,7 @@ def upsert_checkpoints(store: Store, saves: DataFrame) -> DataFrame:
     """Set end times by id, the last save winning, and return all records with their `outcome`."""
     records = materialise(apply_saves(store.read(), saves))
     store.upsert(records.where("outcome != 'untouched'"), ["job_id"])
-    return records
+    return store.read().select(*JOB_RECORD.names).join(records.select("job_id", "outcome"), "job_id")
 
 
 def insert_records(job_log: DayStore, saves: DataFrame) -> DataFrame:

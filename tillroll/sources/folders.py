@@ -30,6 +30,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name among the entries that match a glob, which may be very many."""
+        in_order = self._files.globStatus(self._at(pattern))
+        return in_order[len(in_order) - 1].getPath().getName() if in_order else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._at(name))

@@ -13,6 +13,7 @@ A store has one writer at a time. All row work is done by Spark, and only on the
 import json
 import time
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
@@ -204,6 +205,14 @@ class DayStore:
         self._erase_replaced(timedelta(0))
         return deleted
 
+    def compact(self) -> None:
+        """Rewrite each day that is spread over several folders, as frequent appends leave it."""
+        base = self._latest()
+        folders_per_day = Counter(map(_day_of, base.folders))
+        scattered = _on_days(base.folders, {day for day, count in folders_per_day.items() if count > 1})
+        if scattered:
+            self._commit(base, self._write(self._load(scattered)), scattered)
+
     def unused_folders(self) -> list[str]:
         """The paths that are no part of the table and may be removed while no writer is running."""
         in_use = set(self._latest().folders)
@@ -304,8 +313,8 @@ class DayStore:
 
 
 def _last_commit(root: Folder) -> _Commit:
-    names = [name for name in root.names(_COMMITS) if name.endswith(".json")]
-    return _Commit(**json.loads(root.read_text(f"{_COMMITS}/{names[-1]}"))) if names else _Commit()
+    name = root.last_name(f"{_COMMITS}/*.json")
+    return _Commit(**json.loads(root.read_text(f"{_COMMITS}/{name}"))) if name else _Commit()
 
 
 def _day_of(folder: str) -> int | None:

@@ -1,5 +1,6 @@
 """Start streams whose micro-batches are applied to stores, and wait for them."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
@@ -18,6 +19,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 def read_landing(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Stream the files that land at or below `path`, with a fixed schema."""
@@ -76,11 +79,12 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are needed only for that moment."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
