@@ -1,9 +1,11 @@
 """Score each outlet's half hours by how unusual their volume and their mix are.
 
-Both scores are roots of likelihood-ratio statistics, so they read like standard deviations. What is
-usual is learned per outlet, always leaving out what is being scored, so an event cannot hide itself.
-Card testing shows as a surge together with one dominant value; a broken feed shows as a drop, or as a
-dimension that is suddenly null.
+All scores are roots of likelihood-ratio statistics, so they read like standard deviations. What is
+usual is learned per outlet, in ways that a single event cannot sway. Card testing shows as a surge
+together with one dominant value; a broken feed as a shortfall, or as a dimension that is suddenly null.
+
+Most outlets are too quiet for a few silent hours to stand out. The volume of the whole feed is therefore
+scored too, as one more series, which has a null `outlet_id`.
 """
 
 from datetime import datetime
@@ -11,34 +13,44 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.functions.instants import HALF_HOUR, floor_div, floor_to, instant, micros, period_number
+from tillroll.functions.instants import HALF_HOUR, floor_div, floor_to, instant, period_number
 from tillroll.operators.volume import SLOTS_PER_DAY, fill_days, slot_counts, slot_start
 from tillroll.schema import DIMENSIONS
 
 # An outlet that resumes within this many days was out of order in between, not closed.
 MAX_OUTAGE_DAYS = 3
 
+# A shortfall is measured over this many half hours, up to and including the one that is scored.
+SHORTFALL_SLOTS = 6
+
+# The profiles over hours and weekdays start out flat, with the weight of this many transactions each.
+_PRIOR_ROWS = 10
+
 
 def score_windows(transactions: DataFrame, now: datetime) -> DataFrame:
-    """One row per outlet and half hour finished by `now`, on the days it trades; empty ones too.
+    """One row per series and half hour finished by `now`, on the days it trades; empty ones too.
 
-    `volume_score` is positive for a surge and negative for a drop. `mix_score` belongs to the most
-    over-represented value, which `unusual_dimension` and `unusual_value` name. `score` combines the two.
+    `volume_score` is positive for a surge and negative for a drop, and `shortfall_score` grows while a
+    drop lasts. `mix_score` belongs to the most over-represented value, which `unusual_dimension` and
+    `unusual_value` name. `score` combines all three.
     """
-    finished = transactions.where(F.isnotnull("outlet_id") & (F.col("ts") < floor_to(instant(now), HALF_HOUR)))
-    slots = fill_days(slot_counts(finished).repartition("outlet_id"), MAX_OUTAGE_DAYS)
-    volumes = _volume_scores(slots.where(F.col("slot") < micros(now) // micros(HALF_HOUR)))
+    finished = transactions.where(F.col("ts") < floor_to(instant(now), HALF_HOUR))
+    outlet_and_feed = F.explode(F.array_distinct(F.array("outlet_id", F.lit(None))))
+    counts = slot_counts(finished.withColumn("outlet_id", outlet_and_feed)).repartition("outlet_id")
+    slots = fill_days(counts, MAX_OUTAGE_DAYS).where(F.col("slot") < period_number(instant(now), HALF_HOUR))
     mix_score = F.zeroifnull("mix.score")
-    return volumes.join(_mix_scores(finished), ["outlet_id", "slot"], "left").select(
+    scored = _volume_scores(slots).join(_mix_scores(finished), ["outlet_id", "slot"], "left")
+    return scored.select(
         "outlet_id",
         slot_start(),
         "row_count",
         "expected_count",
         "volume_score",
+        "shortfall_score",
         mix_score.alias("mix_score"),
         F.col("mix.dimension").alias("unusual_dimension"),
         F.col("mix.value").alias("unusual_value"),
-        F.hypot("volume_score", mix_score).alias("score"),
+        F.hypot(F.greatest(F.abs("volume_score"), "shortfall_score"), mix_score).alias("score"),
     )
 
 
@@ -50,43 +62,73 @@ def _log_ratio_term(observed: Column, expected: Column) -> Column:
     return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
 
-def _volume_scores(slots: DataFrame) -> DataFrame:
-    """Expect the outlet's mean for the hour of day times its weekday factor; score by Poisson deviance."""
-    count, expected, mean = F.col("row_count"), F.col("expected_count"), F.col("mean")
+def _poisson_deviance(observed: Column, expected: Column) -> Column:
+    return F.greatest(2 * (_log_ratio_term(observed, expected) - observed + expected), F.lit(0.0))
 
-    def mean_of_others(window: WindowSpec, prior: Column, prior_slots: int) -> Column:
-        return (F.sum(count).over(window) - count + prior * prior_slots) / (F.count("*").over(window) - 1 + prior_slots)
 
-    hourly_mean = mean_of_others(_same("hour"), mean, 2)
-    weekday_factor = mean_of_others(_same("weekday"), mean, SLOTS_PER_DAY) / mean
-    # Bursty outlets vary more than a Poisson count; their own mean deviance says by how much.
-    dispersion = F.greatest(F.avg("deviance").over(_same()), F.lit(1.0))
+def _expected_counts(slots: DataFrame) -> DataFrame:
+    """Expect the series' mean for the hour of day, times its weekday factor."""
+    count, mean = F.col("row_count"), F.col("mean")
+
+    def mean_without_peak(window: WindowSpec, prior: Column, prior_rows: int) -> Column:
+        total = F.sum(count).over(window) - F.max(count).over(window)
+        return (total + prior_rows) / (F.count("*").over(window) - 1 + prior_rows / prior)
+
+    hourly_mean, weekday_mean = (mean_without_peak(_same(unit), mean, _PRIOR_ROWS) for unit in ("hour", "weekday"))
     return (
         slots.withColumns({"hour": F.pmod(floor_div(F.col("slot"), 2), 24), "weekday": F.pmod("day", 7)})
-        .withColumn("mean", mean_of_others(_same(), F.lit(1.0), 1))
-        .withColumn("expected_count", hourly_mean * weekday_factor)
-        .withColumn("deviance", F.greatest(2 * (_log_ratio_term(count, expected) - count + expected), F.lit(0.0)))
-        .withColumn("volume_score", F.signum(count - expected) * F.sqrt(F.col("deviance") / dispersion))
+        .withColumn("mean", mean_without_peak(_same(), F.lit(1.0), 1))
+        .withColumn("expected_count", hourly_mean * weekday_mean / mean)
+    )
+
+
+def _volume_scores(slots: DataFrame) -> DataFrame:
+    """Score counts by their Poisson deviance, scaled down for a series that is bursty anyway.
+
+    The first day after a closure may be an opening day, or just a stray timestamp's. On it, drops are
+    scored only while the day so far has at least half its expected volume.
+    """
+    timeline = _same().orderBy("day", "slot")
+    today = _same("day").orderBy("slot")
+    lately = timeline.rowsBetween(1 - SHORTFALL_SLOTS, Window.currentRow)
+    ever = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    count, expected, was_open = F.col("row_count"), F.col("expected_count"), F.col("was_open")
+
+    def score(observed: Column, usual: Column) -> Column:
+        size = F.sqrt(_poisson_deviance(observed, usual) / F.greatest("dispersion", F.lit(1.0)))
+        return F.when(observed >= usual, size).when(was_open, -size).otherwise(0.0)
+
+    follows_a_day = F.lag("day", SLOTS_PER_DAY).over(timeline) == F.col("day") - 1
+    return (
+        _expected_counts(slots)
+        .withColumn("was_open", follows_a_day | (2 * F.sum(count).over(today) >= F.sum(expected).over(today)))
+        .withColumns(
+            {
+                "dispersion": F.avg(F.when(was_open, _poisson_deviance(count, expected))).over(ever),
+                "recent": F.sum(count).over(lately),
+                "recently_expected": F.sum(expected).over(lately),
+            }
+        )
+        .withColumn("volume_score", score(count, expected))
+        .withColumn("shortfall_score", F.abs(F.least(score(F.col("recent"), F.col("recently_expected")), F.lit(0.0))))
     )
 
 
 def _mix_scores(transactions: DataFrame) -> DataFrame:
     """Per slot, the value whose share most exceeds its share in all other slots, by binomial deviance."""
     count, size, expected = F.col("count"), F.col("size"), F.col("expected")
-    counts = (
+    elsewhere = F.sum(count).over(_same("dimension", "value")) - count
+    usual_share = (elsewhere + 0.5) / (F.sum(count).over(_same("dimension")) - size + 1)
+    deviance = 2 * (_log_ratio_term(count, expected) + _log_ratio_term(size - count, size - expected))
+    score = F.sqrt(F.greatest(deviance, F.lit(0.0)))
+    return (
         transactions.withColumn("slot", period_number("ts", HALF_HOUR))
         .unpivot(["outlet_id", "slot"], list(DIMENSIONS), "dimension", "value")
         .groupBy("outlet_id", "dimension", "value", "slot")
         .count()
         .repartition("outlet_id", "dimension")
         .withColumn("size", F.sum(count).over(_same("dimension", "slot")))
-    )
-    elsewhere = F.sum(count).over(_same("dimension", "value")) - count
-    usual_share = (elsewhere + 0.5) / (F.sum(count).over(_same("dimension")) - size + 1)
-    deviance = 2 * (_log_ratio_term(count, expected) + _log_ratio_term(size - count, size - expected))
-    score = F.sqrt(F.greatest(deviance, F.lit(0.0)))
-    return (
-        counts.withColumn("expected", size * usual_share)
+        .withColumn("expected", size * usual_share)
         .where(count > expected)
         .groupBy("outlet_id", "slot")
         .agg(F.max(F.struct(score.alias("score"), "dimension", "value")).alias("mix"))
