@@ -139,6 +139,14 @@ def test_a_published_name_cannot_be_claimed_again(spark, tmp_path):
     assert folder.read_text("note") == "first"
 
 
+def test_a_folder_refuses_to_erase_what_it_did_not_make(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    for name in ("theirs", ""):
+        with pytest.raises(PermissionError):
+            Folder(spark, str(tmp_path)).erase(name)
+    assert (tmp_path / "theirs").exists()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     result = materialise(spark.range(3))
     assert result.count() == 3

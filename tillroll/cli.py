@@ -10,17 +10,22 @@ from itertools import permutations
 
 from pyspark.sql import SparkSession
 
-from tillroll.functions.instants import EPOCH, HALF_HOUR, as_utc
+from tillroll.functions.instants import EPOCH, HALF_HOUR, HOUR, as_utc
 from tillroll.operators.retention import RETENTION_DAYS
 from tillroll.operators.shapes import SHAPES, SummaryShape
 from tillroll.operators.windows import WindowGrid
 from tillroll.plans.backfill import backfill
 from tillroll.plans.catchup import CatchupJob, run_jobs
+from tillroll.plans.ingest import REJECTED_LINE, load_exports
 from tillroll.plans.stores import checkpoint_store, summary_store, transaction_store
 from tillroll.queries.catalog import all_queries
+from tillroll.schema import ORDER_EVENT
 from tillroll.session import build_session
 from tillroll.sources import mongodb
+from tillroll.sources.exports import ExportFolder
 from tillroll.sources.store import FILE_FORMATS, DayStore, Store
+from tillroll.streaming.rollups import REFUSED_EVENT, start_rollup
+from tillroll.streaming.runner import await_all, read_landing
 
 log = logging.getLogger(__name__)
 
@@ -92,6 +97,27 @@ def _prepare_load(spark: SparkSession, settings: argparse.Namespace) -> Work:
     return lambda: store.upsert(reader.load(settings.input), keys=store.schema.names[:1])
 
 
+def _prepare_ingest(spark: SparkSession, settings: argparse.Namespace) -> Work:
+    _require_apart([settings.exports, settings.store, settings.quarantine])
+    store = _checked(transaction_store(spark, settings.store, settings.store_format))
+    quarantine = _checked(DayStore(spark, settings.quarantine, REJECTED_LINE))
+    return lambda: load_exports(ExportFolder(spark, settings.exports), store, quarantine)
+
+
+def _prepare_stream(spark: SparkSession, settings: argparse.Namespace) -> Work:
+    _require_apart([settings.events, settings.target, settings.refused, settings.progress])
+    shape = SHAPES[settings.shape]
+    target = _checked(summary_store(spark, settings.target, shape, settings.target_format))
+    refused = _checked(DayStore(spark, settings.refused, REFUSED_EVENT))
+
+    def work() -> None:
+        events = read_landing(spark, settings.events, ORDER_EVENT)
+        timing = (settings.window, settings.wait, settings.every)
+        await_all(start_rollup(shape, events, target, refused, settings.progress, *timing))
+
+    return work
+
+
 def _prepare_query(spark: SparkSession, settings: argparse.Namespace) -> Work:
     def work() -> None:
         result = all_queries()[settings.name](spark, settings.data)
@@ -174,12 +200,17 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(prepare=prepare)
         return subparser
 
-    windowed = argparse.ArgumentParser(add_help=False)
-    windowed.add_argument("--source", required=True, help="the transaction store: a path, or database.collection")
-    windowed.add_argument("--source-format", choices=_STORE_FORMATS, default="parquet")
-    windowed.add_argument("--window-minutes", dest="window", type=_minutes, default=HALF_HOUR, metavar="N")
-
-    run = command("run", _prepare_run, "summarise all windows since the checkpoint, then purge", windowed)
+    source, window, target, store = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source.add_argument("--source", required=True, help="the transaction store: a path, or database.collection")
+    source.add_argument("--source-format", choices=_STORE_FORMATS, default="parquet")
+    window.add_argument("--window-minutes", dest="window", type=_minutes, default=HALF_HOUR, metavar="N")
+    target.add_argument("shape", choices=list(SHAPES))
+    target.add_argument("--target", required=True, help="the summary store")
+    target.add_argument("--target-format", choices=list(FILE_FORMATS), default="parquet")
+    store.add_argument("--store", required=True, help="the store to fill")
+    store.add_argument("--store-format", choices=list(FILE_FORMATS), default="parquet")
+
+    run = command("run", _prepare_run, "summarise all windows since the checkpoint, then purge", source, window)
     for shape in SHAPES:
         run.add_argument(f"--{shape}", nargs=2, metavar=("TARGET", "CHECKPOINTS"), help=f"run the {shape} job")
     run.add_argument("--target-format", choices=_STORE_FORMATS, default="parquet")
@@ -189,18 +220,24 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--no-purge", action="store_true", help="leave the source as it is")
     run.add_argument("--exclude-end", action="store_true", help="count a row on a bound in the later window only")
 
-    fill = command("backfill", _prepare_backfill, "summarise the whole source", windowed)
-    fill.add_argument("shape", choices=list(SHAPES))
-    fill.add_argument("--target", required=True)
-    fill.add_argument("--target-format", choices=list(FILE_FORMATS), default="parquet")
+    fill = command("backfill", _prepare_backfill, "summarise the whole source", source, window, target)
     fill.add_argument("--origin", type=_instant, default=EPOCH, help="an instant at which a window starts")
 
-    load = command("load", _prepare_load, "upsert plain files into a store, by id")
+    stream = command("stream", _prepare_stream, "summarise order events as they land", window, target)
+    stream.add_argument("--events", required=True, help="the folder in which Parquet files of events land")
+    stream.add_argument("--refused", required=True, help="the store for events that cannot be counted")
+    stream.add_argument("--progress", required=True, help="the folder for the stream's state")
+    stream.add_argument("--wait-minutes", dest="wait", type=_minutes, default=HOUR, metavar="N", help="for late events")
+    stream.add_argument("--every-minutes", dest="every", type=_minutes, metavar="N", help="keep running")
+
+    load = command("load", _prepare_load, "upsert plain files into a store, by id", store)
     load.add_argument("kind", choices=["transactions", "checkpoints"])
     load.add_argument("--input", required=True)
     load.add_argument("--input-format", choices=list(FILE_FORMATS), default="parquet")
-    load.add_argument("--store", required=True)
-    load.add_argument("--store-format", choices=list(FILE_FORMATS), default="parquet")
+
+    ingest = command("ingest", _prepare_ingest, "decode raw JSON exports into a transaction store", store)
+    ingest.add_argument("--exports", required=True, help="the folder of JSON-lines files")
+    ingest.add_argument("--quarantine", required=True, help="the store for unusable lines")
 
     query = command("query", _prepare_query, "run a ready-made query over a data folder")
     query.add_argument("name", choices=list(all_queries()), metavar="NAME", help="one of: %(choices)s")

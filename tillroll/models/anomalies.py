@@ -98,6 +98,7 @@ def _volume_scores(slots: DataFrame) -> DataFrame:
         size = F.sqrt(_poisson_deviance(observed, usual) / F.greatest("dispersion", F.lit(1.0)))
         return F.when(observed >= usual, size).when(was_open, -size).otherwise(0.0)
 
+    is_unbroken = F.col("slot") - F.min("slot").over(lately) < SHORTFALL_SLOTS
     follows_a_day = F.lag("day", SLOTS_PER_DAY).over(timeline) == F.col("day") - 1
     return (
         _expected_counts(slots)
@@ -106,7 +107,7 @@ def _volume_scores(slots: DataFrame) -> DataFrame:
             {
                 "dispersion": F.avg(F.when(was_open, _poisson_deviance(count, expected))).over(ever),
                 "recent": F.sum(count).over(lately),
-                "recently_expected": F.sum(expected).over(lately),
+                "recently_expected": F.when(is_unbroken, F.sum(expected).over(lately)),
             }
         )
         .withColumn("volume_score", score(count, expected))

@@ -34,7 +34,7 @@ def decode(lines: DataFrame) -> DataFrame:
     types = {name: json_type(F.col("variant")[key]) for name, key in DOCUMENT_KEYS.items()}
     values = {name: F.col("string")[key] for name, key in DOCUMENT_KEYS.items()}
     wrong_field = reduce(or_, (~types[name].isin("string", "null") for name in ("outlet_id", *DIMENSIONS)))
-    judged = opened.withColumns(values | {"ts": parse_instant(values["ts"])}).withColumn(
+    checked = opened.withColumns(values | {"ts": parse_instant(values["ts"])}).withColumn(
         "verdict",
         F.when(F.isnull("document"), "bad_json")
         .when(types["order_id"] != "string", "bad_id")
@@ -49,7 +49,7 @@ def decode(lines: DataFrame) -> DataFrame:
         F.when(~is_ok, F.col("body")).alias("body"),
     )
     # A filter cannot sink below a generator. Without one, it would parse the body again for every field.
-    return judged.select(*(name for name in lines.columns if name != "body"), F.inline(F.array(outcome)))
+    return checked.select(*(name for name in lines.columns if name != "body"), F.inline(F.array(outcome)))
 
 
 def first_versions(transactions: DataFrame, line_order: Sequence[str] = ("line_id",)) -> DataFrame:

@@ -1,5 +1,7 @@
 """Load and check raw input. Whatever cannot be used goes to a quarantine instead of being lost."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,6 +22,8 @@ DECODED_LINE = record(record(line_id=LONG, export_name=TEXT), TRANSACTION)
 REJECTED_LINE = record(EXPORT_LINE, status=TEXT)
 FAULTY_TRANSACTION = record(TRANSACTION, problems=PROBLEMS)
 
+_LINE_KEY = ("export_name", "line_id")
+
 
 @dataclass(frozen=True)
 class DocumentTables:
@@ -38,10 +42,9 @@ class DocumentTables:
 
     def load(self, lines: DataFrame) -> None:
         """Decode and store lines. One that was loaded before replaces itself."""
-        line = ["export_name", "line_id"]
         with cached(decode(lines)) as decoded:
-            self.transactions.upsert(_usable(decoded), line)
-            self.quarantine.upsert(_rejected(decoded), line)
+            self.transactions.upsert(_usable(decoded), _LINE_KEY)
+            self.quarantine.upsert(_rejected(decoded), _LINE_KEY)
 
     def append(self, lines: DataFrame, batch: Batch) -> None:
         """Decode and store one micro-batch of lines, unless that was done already."""
@@ -69,13 +72,18 @@ class DocumentTables:
         )
 
 
+def load_exports(exports: ExportFolder, store: DayStore, quarantine: DayStore) -> None:
+    """Upsert the orders of export files into a transaction store, each by its first usable line."""
+    with _exported_orders(exports, quarantine) as orders:
+        store.upsert(orders, ["order_id"])
+
+
 def summarise_exports(
     shape: SummaryShape, exports: ExportFolder, target: DayStore, quarantine: DayStore, grid: WindowGrid = HALF_HOURS
 ) -> None:
     """Summarise export files. An order that was exported again counts once, by its first usable line."""
-    with cached(decode(exports.read())) as decoded:
-        quarantine.upsert(_rejected(decoded), ["export_name", "line_id"])
-        backfill(shape, first_versions(_usable(decoded), exports.line_order), target, grid)
+    with _exported_orders(exports, quarantine) as orders:
+        backfill(shape, orders, target, grid)
 
 
 def split_by_validity(
@@ -87,6 +95,13 @@ def split_by_validity(
     quarantine.replace_all(faulty)
 
 
+@contextmanager
+def _exported_orders(exports: ExportFolder, quarantine: DayStore) -> Iterator[DataFrame]:
+    with cached(decode(exports.read())) as decoded:
+        quarantine.upsert(_rejected(decoded), _LINE_KEY)
+        yield first_versions(_usable(decoded), exports.line_order)
+
+
 def _usable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") == OK)
 

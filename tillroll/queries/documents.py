@@ -12,13 +12,14 @@ from tillroll.plans.ingest import (
     FAULTY_TRANSACTION,
     REJECTED_LINE,
     DocumentTables,
+    load_exports,
     split_by_validity,
     summarise_exports,
 )
 from tillroll.plans.stores import transaction_store
 from tillroll.queries.common import AS_OF, new_target, scratch_path, with_json_entries
 from tillroll.schema import TRANSACTION
-from tillroll.sources.exports import write_exports
+from tillroll.sources.exports import ExportFolder, write_exports
 from tillroll.sources.store import DayStore
 from tillroll.sources.tables import read_table
 
@@ -30,6 +31,13 @@ def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.lines().select("line_id", "status", *TRANSACTION.names)
 
 
+def document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load JSON-lines export files of sparse documents into a transaction store, one row per order."""
+    store = transaction_store(spark, scratch_path(spark, "transactions"))
+    load_exports(_export_files(spark, data_dir), store, _line_quarantine(spark))
+    return store.read()
+
+
 def document_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys each export holds, with which JSON types, and where the types conflict."""
     return schema_profile(read_table(spark, data_dir, "transaction_docs"))
@@ -60,7 +68,14 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summaries_of_exports(shape: SummaryShape, spark: SparkSession, data_dir: str) -> DataFrame:
-    exports = write_exports(read_table(spark, data_dir, "transaction_docs"), scratch_path(spark, "exports"))
     target = new_target(spark, shape, "json")
-    summarise_exports(shape, exports, target, DayStore(spark, scratch_path(spark, "quarantine"), REJECTED_LINE))
+    summarise_exports(shape, _export_files(spark, data_dir), target, _line_quarantine(spark))
     return target.read()
+
+
+def _export_files(spark: SparkSession, data_dir: str) -> ExportFolder:
+    return write_exports(read_table(spark, data_dir, "transaction_docs"), scratch_path(spark, "exports"))
+
+
+def _line_quarantine(spark: SparkSession) -> DayStore:
+    return DayStore(spark, scratch_path(spark, "quarantine"), REJECTED_LINE)

@@ -15,7 +15,7 @@ WITH timed AS (
               ) THEN make_timestamp(epoch_us(try_cast(doc ->> '_ts' AS TIMESTAMPTZ))) END AS instant
     FROM {_LINES}
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN doc IS NULL THEN 'bad_json'
         WHEN json_type(doc, '_id') IS DISTINCT FROM 'VARCHAR' THEN 'bad_id'
@@ -30,13 +30,15 @@ judged AS (
 )
 SELECT line_id, status, doc ->> '_id' AS order_id, instant AS ts, doc ->> 'or' AS outlet_id, doc ->> 'cur' AS cur,
        doc ->> 'cha' AS cha, doc ->> 'sloc' AS sloc, doc ->> 'cic' AS cic, doc ->> 'sty' AS sty
-FROM judged WHERE status = 'ok'
+FROM checked WHERE status = 'ok'
 UNION ALL BY NAME
-SELECT line_id, status FROM judged WHERE status != 'ok'"""
+SELECT line_id, status FROM checked WHERE status != 'ok'"""
 
-_FIRST_VERSIONS = in_half_hours(f"""(
-    SELECT * FROM ({DECODED_LINES}) WHERE status = 'ok' QUALIFY line_id = min(line_id) OVER (PARTITION BY order_id)
-)""")
+EXPORTED_ORDERS = f"""
+SELECT * EXCLUDE (line_id, status) FROM ({DECODED_LINES}) WHERE status = 'ok'
+QUALIFY line_id = min(line_id) OVER (PARTITION BY order_id)"""
+
+_FIRST_VERSIONS = in_half_hours(f"({EXPORTED_ORDERS})")
 
 EXPORTED_FACET_SUMMARIES = facet_summaries(_FIRST_VERSIONS)
 

@@ -20,6 +20,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by `settings`."""
     builder = SparkSession.builder.appName("tillroll").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})

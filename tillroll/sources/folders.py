@@ -12,6 +12,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_names: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -58,10 +59,20 @@ class Folder:
         if self.exists(new) or not self._files.rename(self._at(old), self._at(new)):
             raise FileExistsError(f"could not claim {self / new}; is another writer running?")
 
+    def new_name(self, prefix: str) -> str:
+        """A name for a new entry, which this object then owns."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own_names.add(name)
+        return name
+
+    def owns(self, name: str) -> bool:
+        """Whether `name` is, or lies in, an entry that `new_name` of this very object named."""
+        return name.partition("/")[0] in self._own_names
+
     def erase(self, name: str) -> None:
-        """Remove an entry that the caller made earlier in this run."""
-        if not name:
-            raise ValueError("only an entry of the folder can be erased")
+        """Remove something that this object owns. Anything else, such as an earlier run's files, is refused."""
+        if not self.owns(name):
+            raise PermissionError(f"{self / name} was not made by this run")
         self._files.delete(self._at(name), True)
 
     def _at(self, name: str):

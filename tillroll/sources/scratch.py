@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import is_local
 from tillroll.sources.folders import Folder
 
 
@@ -36,7 +37,7 @@ def _shared_space(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
     return context.getCheckpointDir()

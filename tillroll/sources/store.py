@@ -5,14 +5,13 @@ ever writes to new folders. A change takes effect when one small file appears th
 now in use; until then readers see the old table, and a restart simply does the change again.
 
     <path>/_commits/0000000007.json
-    <path>/<write id>/epoch_day=19783/part-....parquet
+    <path>/write-<id>/epoch_day=19783/part-....parquet
 
 A store has one writer at a time. All row work is done by Spark, and only on the days it concerns.
 """
 
 import json
 import time
-import uuid
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -41,6 +40,7 @@ FILE_FORMATS = {
 }
 
 _COMMITS = "_commits"
+_WRITE_PREFIX = "write-"
 _DAY_COLUMN = "epoch_day"
 
 # How long replaced files stay in place for readers that are still at work on them.
@@ -102,7 +102,6 @@ class DayStore:
         self.time_column = time_column
         self.file_format = file_format
         self._root = Folder(spark, path)
-        self._made_here: set[str] = set()
         self._replaced_at: dict[str, float] = {}
 
     @classmethod
@@ -221,7 +220,7 @@ class DayStore:
         for write in self._root.names():
             if write in writes_in_use:
                 unused += [folder for folder in self._folders_of(write) if folder not in in_use]
-            elif write.startswith("write-"):
+            elif write.startswith(_WRITE_PREFIX):
                 unused.append(write)
         return [self._root / folder for folder in unused]
 
@@ -251,7 +250,7 @@ class DayStore:
 
         Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks.
         """
-        write = f"write-{uuid.uuid4().hex}"
+        write = self._root.new_name(_WRITE_PREFIX)
         rows = conform(rows, self.schema)
         if self.time_column is None:
             writer = rows.hint("rebalance").write
@@ -261,7 +260,6 @@ class DayStore:
         folders = self._folders_of(write)
         if not folders:
             self._root.erase(write)
-        self._made_here.update(folders)
         return folders
 
     def _folders_of(self, write: str) -> list[str]:
@@ -300,7 +298,7 @@ class DayStore:
             batches=base.batches | ({batch.stream: batch.number} if batch else {}),
         )
         self._root.publish_text(f"{_COMMITS}/{commit.version:010d}.json", json.dumps(asdict(commit)))
-        self._replaced_at.update(dict.fromkeys(self._made_here.intersection(removed), time.monotonic()))
+        self._replaced_at.update(dict.fromkeys(filter(self._root.owns, removed), time.monotonic()))
         self._erase_replaced(_READER_GRACE)
 
     def _erase_replaced(self, grace: timedelta) -> None:
@@ -308,7 +306,6 @@ class DayStore:
         deadline = time.monotonic() - grace.total_seconds()
         for folder in [folder for folder, at in self._replaced_at.items() if at <= deadline]:
             self._root.erase(folder)
-            self._made_here.remove(folder)
             del self._replaced_at[folder]
 
 

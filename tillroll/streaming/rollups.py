@@ -19,7 +19,7 @@ REFUSED_EVENT = record(ORDER_EVENT, reason=TEXT)
 def refusal_reason(wait: timedelta) -> Column:
     """Why an event cannot be counted, or null if it can.
 
-    Lateness is judged by the event's own times and not by the watermark. The outcome thus does not
+    Lateness is decided by the event's own times and not by the watermark. The outcome thus does not
     depend on how the stream is batched, and a wrong clock cannot push the watermark into the future.
     """
     return (
@@ -46,9 +46,9 @@ def start_rollup(
     closes a window, all its orders leave the state in the same micro-batch, and the batch operators
     summarise them. Events that cannot be counted go to `refused`, with the reason.
     """
-    judged = events.withColumn("reason", refusal_reason(wait))
+    checked = events.withColumn("reason", refusal_reason(wait))
     closed_orders = (
-        judged.where("reason IS NULL")
+        checked.where("reason IS NULL")
         .withColumn("event_time", F.col("ts"))
         .withWatermark("event_time", f"{micros(wait)} microseconds")
         .groupBy(F.window("event_time", f"{micros(window_length)} microseconds"), "order_id")
@@ -61,5 +61,5 @@ def start_rollup(
 
     return [
         start_stream(closed_orders, publish, f"{progress}/summaries", every),
-        start_stream(judged.where("reason IS NOT NULL"), refused.append, f"{progress}/refused", every),
+        start_stream(checked.where("reason IS NOT NULL"), refused.append, f"{progress}/refused", every),
     ]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillroll.session import is_local
 from tillroll.sources.store import Batch, DayStore
 
 # Used unless the session chooses otherwise: state is kept on disk, and only its changes are uploaded.
@@ -79,10 +80,14 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are needed only for that moment."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged, and a single machine gains nothing from more than its cores.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:
