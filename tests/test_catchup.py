@@ -93,6 +93,18 @@ def test_window_length_and_retention_are_settings(site):
         site.run(retention_days=-1)
 
 
+def test_a_long_backlog_takes_no_more_spark_jobs_than_a_short_one(spark, tmp_path):
+    def jobs_for(windows):
+        site = Installation(spark, tmp_path / str(windows))
+        site.receive(*(payment(at(30 * window + 1)) for window in range(windows)))
+        site.job().save(Position(T0))
+        spark.sparkContext.setJobGroup(f"backlog of {windows}", "")
+        assert site.run(at(30 * windows + 1)).summaries == windows
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"backlog of {windows}"))
+
+    assert 0 < jobs_for(500) <= jobs_for(2)
+
+
 def test_later_runs_leave_earlier_summaries_alone(site):
     site.receive(payment(at(90)))
     site.run()

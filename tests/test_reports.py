@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql, assert_rows, at, payment, rows, table, transactions
+from tillroll.functions.joins import salted_join
 from tillroll.operators import mix, ranges, volume
-from tillroll.operators.joins import salted_join
 from tillroll.operators.rankings import top_shares
 from tillroll.operators.requests import histograms_for
 from tillroll.queries.dashboards_sql import REQUESTED_HISTOGRAMS

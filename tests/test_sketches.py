@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import TICK, rows, transactions
+from tests.support import TICK, at, event, events, rows, transactions
 from tillroll.operators import sketches
 from tillroll.queries.estimates import approx_distinct_orders
 from tillroll.schema import DIMENSIONS, FACETS
@@ -84,6 +84,12 @@ def test_arrival_delays(feed):
             assert bisect_right(ordered, value) >= (fraction - 0.002) * count
 
 
+def test_a_delay_of_millennia_is_returned_to_the_microsecond(spark):
+    far_ahead = at(days=2_000_000) + TICK
+    result = sketches.arrival_delays(events(spark, [event(1, at(), "a", far_ahead)] * 2))
+    assert rows(result) == [(at().date(), "ECOM", 1, *[(at() - far_ahead) // TICK] * 4)]
+
+
 def test_frequent_combinations(feed):
     exact = Counter(rows(feed.select("outlet_id", *DIMENSIONS)))
     total = exact.total()

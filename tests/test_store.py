@@ -102,6 +102,30 @@ def test_a_stopped_purge_loses_nothing_and_a_restart_finishes_it(spark, store):
     assert_rows(restarted.read(), [survivor])
 
 
+def test_an_append_may_overlap_with_a_purge_but_a_rewrite_of_its_day_may_not(spark, store, monkeypatch):
+    survivor, newcomer = payment(at(2)), payment(at(3))
+    fill(store, [payment(at()), payment(at(1)), survivor])
+    rival, write = DayStore.open(spark, store.path), store._write
+    interruptions = [lambda: fill(rival, [newcomer]), rival.compact, lambda: None]
+
+    def interrupted_write(content):
+        interruptions.pop(0)()
+        return write(content)
+
+    monkeypatch.setattr(store, "_write", interrupted_write)
+    assert store.delete_through(at()) == 1
+    with pytest.raises(RuntimeError, match="another writer"):
+        store.delete_through(at(1))
+    assert store.delete_through(at(1)) == 1
+    assert_rows(store.read(), [survivor, newcomer])
+
+
+def test_plain_files_are_not_mistaken_for_an_empty_store(spark, store):
+    transactions(spark, [payment(at())]).write.parquet(store.path)
+    with pytest.raises(ValueError, match="no store"):
+        store.read()
+
+
 def test_files_of_earlier_runs_are_reported_but_never_removed(spark, store):
     fill(store, [payment(at()), payment(at(days=1))])
     expired, kept = sorted(data_files(store.path))

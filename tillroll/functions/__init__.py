@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions and small DataFrame helpers, all built from Spark's own functions."""

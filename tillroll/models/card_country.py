@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.instants import instant
-from tillroll.operators.joins import join_on
+from tillroll.functions.joins import join_on
 from tillroll.schema import DOUBLE, INT, TEXT, record
 from tillroll.sources.store import DayStore
 

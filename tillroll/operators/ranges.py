@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.instants import DAY, micros
-from tillroll.operators.joins import join_on
+from tillroll.functions.joins import join_on
 
 DAY_WIDTH = micros(DAY)
 

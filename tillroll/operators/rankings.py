@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.instants import utc_day
+from tillroll.functions.joins import join_on
 from tillroll.operators.combinations import count_combinations
-from tillroll.operators.joins import join_on
 from tillroll.schema import DIMENSIONS
 
 

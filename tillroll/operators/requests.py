@@ -7,10 +7,10 @@ so requests never meet rows by outlet alone; see `ranges`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.joins import salted_join
 from tillroll.operators.archive import SUMMARY_NAMES, combination_items, newest_combination_documents
 from tillroll.operators.combinations import count_combinations
 from tillroll.operators.facets import histogram_columns
-from tillroll.operators.joins import salted_join
 from tillroll.operators.ranges import DAY_WIDTH, bucket_start, bucket_widths, day_slices, into_buckets, into_pieces
 from tillroll.schema import DIMENSIONS, FACETS
 from tillroll.sources.scratch import materialise

@@ -13,8 +13,8 @@ ORDER_SKETCH = record(outlet_id=TEXT, arrival_day=DATE, deliveries=LONG, orders=
 # 2^13 registers: at most 8 KB per sketch, and a standard error of about 1.2 percent.
 _LOG_REGISTERS = 13
 
-# The rank of an estimated quantile is off by at most the row count divided by this.
-_QUANTILE_ACCURACY = 10_000
+# A quantile sketch of this size is off by under 0.1 percent of the ranks, and exact for fewer values.
+_QUANTILE_SKETCH_SIZE = 4096
 
 # Task sketches are merged in this many groups first, so that no task has to merge them all.
 _MERGE_GROUPS = 256
@@ -60,7 +60,9 @@ def arrival_delays(events: DataFrame) -> DataFrame:
     """Estimate quantiles of the delay between order and arrival, in microseconds, per day and channel."""
     percents = (50, 90, 99)
     delay = F.unix_micros("arrived_at") - F.unix_micros("ts")
-    quantiles = F.percentile_approx("delay", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    # Unlike `percentile_approx`, which works in doubles, this sketch returns even huge delays unchanged.
+    sketch = F.kll_sketch_agg_bigint("delay", _QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit([percent / 100 for percent in percents]))
     return (
         events.where("ts IS NOT NULL")
         .select("event_id", utc_day("arrived_at").alias("arrival_day"), "cha", delay.alias("delay"))

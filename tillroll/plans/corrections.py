@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_on
+from tillroll.functions.joins import join_on
 from tillroll.operators.orders import late_orders, order_changes
 from tillroll.operators.shapes import SummaryShape
 from tillroll.operators.windows import HALF_HOURS, WindowGrid, summary_header

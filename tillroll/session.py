@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows that are already sorted are gathered into lists in one pass, without a hash table.
     "spark.sql.execution.replaceHashWithSortAgg": "true",
+    # Sketches are small, so thousands of them may be built side by side before Spark resorts to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A few months of day folders are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every column takes longer than building the column.

@@ -7,7 +7,8 @@ now in use; until then readers see the old table, and a restart simply does the
     <path>/_commits/0000000007.json
     <path>/write-<id>/epoch_day=19783/part-....parquet
 
-A store has one writer at a time. All row work is done by Spark, and only on the days it concerns.
+All row work is done by Spark, and only on the days it concerns. Appends may overlap with each other, a
+purge or a compaction. Any other change fails, and changes nothing, if another was published meanwhile.
 """
 
 import json
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tillroll.functions.instants import DAY, HOUR, MICROSECOND, instant, micros, midnight, period_number
-from tillroll.operators.joins import join_on
+from tillroll.functions.joins import join_on
 from tillroll.sources.folders import Folder
 from tillroll.sources.tables import conform
 
@@ -121,7 +122,7 @@ class DayStore:
         """How many changes the store has taken. Fails if it was made with another layout."""
         return self._latest().version
 
-    def has(self, batch: Batch) -> bool:
+    def has(self, batch: Batch | None) -> bool:
         """Whether that micro-batch was applied already."""
         return self._latest().has(batch)
 
@@ -134,9 +135,9 @@ class DayStore:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
-        base = self._latest()
-        if not base.has(batch):
-            self._commit(base, self._write(rows), [], batch)
+        if not self.has(batch):
+            added = self._write(rows)
+            self._commit(self._latest(), added, [], batch)
 
     def replace_all(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
@@ -198,19 +199,18 @@ class DayStore:
         Expired days are dropped whole and only the cutoff's own day is rewritten. Files that this
         object wrote are erased at once; those of earlier runs show up in `unused_folders`.
         """
-        base = self._latest()
-        stale, survivors, deleted = self._cut_out(base, None, cutoff)
-        self._commit(base, survivors, stale)
+        stale, survivors, deleted = self._cut_out(self._latest(), None, cutoff)
+        self._commit(self._latest(), survivors, stale)
         self._erase_replaced(timedelta(0))
         return deleted
 
     def compact(self) -> None:
         """Rewrite each day that is spread over several folders, as frequent appends leave it."""
-        base = self._latest()
-        folders_per_day = Counter(map(_day_of, base.folders))
-        scattered = _on_days(base.folders, {day for day, count in folders_per_day.items() if count > 1})
+        folders = self._latest().folders
+        scattered = _on_days(folders, {day for day, count in Counter(map(_day_of, folders)).items() if count > 1})
         if scattered:
-            self._commit(base, self._write(self._load(scattered)), scattered)
+            merged = self._write(self._load(scattered))
+            self._commit(self._latest(), merged, scattered)
 
     def unused_folders(self) -> list[str]:
         """The paths that are no part of the table and may be removed while no writer is running."""
@@ -286,11 +286,16 @@ class DayStore:
         commit = _last_commit(self._root)
         if commit.version and commit.layout != self._layout():
             raise ValueError(f"{self.path} holds {commit.layout}, not {self._layout()}")
+        if not commit.version and any(not name.startswith((_COMMITS, _WRITE_PREFIX)) for name in self._root.names()):
+            raise ValueError(f"{self.path} holds files that are no store")
         return commit
 
     def _commit(self, base: _Commit, added: list[str], removed: list[str], batch: Batch | None = None) -> None:
+        """Publish the version that follows `base`. This fails if another writer has published it first."""
         if not added and not removed:
             return
+        if not {*removed} <= {*base.folders, *added}:
+            raise RuntimeError(f"another writer has changed the same days of {self.path}")
         commit = _Commit(
             version=base.version + 1,
             layout=self._layout(),
