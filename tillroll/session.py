@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Counts are small for the work that follows them, so keep all cores busy down to small shuffles.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Rows that are already sorted are gathered into lists in one pass, without a hash table.
     "spark.sql.execution.replaceHashWithSortAgg": "true",
     # Sketches are small, so thousands of them may be built side by side before Spark resorts to sorting.

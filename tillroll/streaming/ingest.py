@@ -1,7 +1,6 @@
 """Fill transaction tables continuously, from the order feed or from export files."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from tillroll.operators.orders import in_arrival_order, order_identity
 from tillroll.plans.ingest import DocumentTables
 from tillroll.sources.exports import ExportFolder
 from tillroll.sources.store import Batch, DayStore
-from tillroll.streaming.runner import append_once, start_stream
+from tillroll.streaming.runner import after_saving_state, start_stream
 
 
 def start_unique_orders(
@@ -34,7 +33,7 @@ def start_unique_orders(
         .where("only_in_this_batch")
         .select("order_id", "first.*")
     )
-    return start_stream(new_orders, partial(append_once, store), progress, every, output_mode="update")
+    return start_stream(new_orders, after_saving_state(store.append), progress, every, output_mode="update")
 
 
 def start_document_ingest(

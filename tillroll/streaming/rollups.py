@@ -11,7 +11,7 @@ from tillroll.operators.orders import in_arrival_order
 from tillroll.operators.shapes import SummaryShape
 from tillroll.schema import ORDER_EVENT, TEXT, record
 from tillroll.sources.store import Batch, DayStore
-from tillroll.streaming.runner import append_once, start_stream
+from tillroll.streaming.runner import after_saving_state, start_stream
 
 REFUSED_EVENT = record(ORDER_EVENT, reason=TEXT)
 
@@ -57,9 +57,9 @@ def start_rollup(
     )
 
     def publish(orders: DataFrame, batch: Batch) -> None:
-        append_once(target, shape.summarise(orders, window_length), batch)
+        target.append(shape.summarise(orders, window_length), batch)
 
     return [
-        start_stream(closed_orders, publish, f"{progress}/summaries", every),
+        start_stream(closed_orders, after_saving_state(publish), f"{progress}/summaries", every),
         start_stream(checked.where("reason IS NOT NULL"), refused.append, f"{progress}/refused", every),
     ]

@@ -10,7 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.session import is_local
-from tillroll.sources.store import Batch, DayStore
+from tillroll.sources.scratch import cached
+from tillroll.sources.store import Batch
+
+Handler = Callable[[DataFrame, Batch], None]
 
 # Used unless the session chooses otherwise: state is kept on disk, and only its changes are uploaded.
 _STATE_SETTINGS = {
@@ -30,7 +33,7 @@ def read_landing(spark: SparkSession, path: str, schema: StructType, file_format
 
 def start_stream(
     stream: DataFrame,
-    apply: Callable[[DataFrame, Batch], None],
+    apply: Handler,
     progress: str,
     every: timedelta | None = None,
     output_mode: str = "append",
@@ -55,15 +58,18 @@ def start_stream(
         return writer.foreachBatch(apply_numbered).start()
 
 
-def append_once(store: DayStore, rows: DataFrame, batch: Batch) -> None:
-    """Append the output of a stateful stream, unless an earlier attempt at this micro-batch did.
+def after_saving_state(apply: Handler) -> Handler:
+    """Wrap the handler of a stateful stream, whose state is saved only when all its output is computed.
 
-    Even then the rows are computed, because that is what saves the stream's state.
+    The handler is then free to skip a batch that it has seen, and is not called for one without output.
     """
-    if store.has(batch):
-        rows.write.format("noop").mode("append").save()
-    else:
-        store.append(rows, batch)
+
+    def apply_computed(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            if rows.count():
+                apply(rows, batch)
+
+    return apply_computed
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
