@@ -33,12 +33,12 @@ def histograms_for(requests: DataFrame, transactions: DataFrame, rows_per_bucket
     bucket = ["outlet_id", "level", "bucket"]
     question = [*bucket, "start", "end", "wanted"]
     total = F.sum("row_count").alias("row_count")
-    cells = count_combinations(into_buckets(rows, widths), [*bucket, "at"])
     pieces = into_pieces(day_slices(_as_ranges(requests), days), widths)
+    questions = materialise(pieces.select(*question).distinct())
+    # If the questions turn out to be few, Spark moves this filter ahead of the counting.
+    cells = count_combinations(into_buckets(rows, widths), [*bucket, "at"]).join(questions, bucket, "left_semi")
     answers = (
-        pieces.select(*question)
-        .distinct()
-        .join(cells, bucket)
+        questions.join(cells, bucket)
         .where((F.col("at") >= F.col("start")) & (F.col("at") < F.col("end")) & _is_wanted())
         .unpivot([*question, "row_count"], list(FACETS), "facet", "name")
         .groupBy(*question, "facet", "name")
