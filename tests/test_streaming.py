@@ -2,19 +2,32 @@
 
 import json
 from datetime import timedelta
-from itertools import count
+from itertools import chain, count, pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import TICK, arrow_table, assert_rows, at, event, iso, payment, stop_before_commit
+from tests.support import (
+    TICK,
+    arrow_table,
+    assert_rows,
+    at,
+    event,
+    iso,
+    payment,
+    rows,
+    stop_before_commit,
+    transactions,
+)
 from tillroll.operators.shapes import COMBINATION
 from tillroll.plans.ingest import DocumentTables
 from tillroll.plans.stores import summary_store
 from tillroll.schema import ORDER_EVENT
 from tillroll.sources.exports import ExportFolder
+from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.store import DayStore
 from tillroll.streaming import counters, ingest, rollups, silence
+from tillroll.streaming.replay import replay_in_order
 from tillroll.streaming.runner import await_all, read_landing, start_stream
 
 
@@ -27,9 +40,9 @@ class Feed:
         self.stream = read_landing(spark, str(self.landing), ORDER_EVENT)
         self._deliveries = count()
 
-    def deliver(self, *rows):
+    def deliver(self, *content):
         draft = self.path / "draft"
-        pq.write_table(arrow_table(ORDER_EVENT, rows), draft)
+        pq.write_table(arrow_table(ORDER_EVENT, content), draft)
         draft.rename(self.landing / f"{next(self._deliveries)}.parquet")
 
     def forget_last_batch(self):
@@ -171,13 +184,25 @@ def test_an_alert_opens_during_the_silence_and_closes_after_it(spark, tmp_path,
     assert_rows(run(), [("shop", at(), at(hours=13)), ("kiosk", at(hours=6), None)])
 
 
+def test_a_replay_lands_every_row_once_and_in_order(spark):
+    times = [None, at(days=-9000), *(at(minute // 2) for minute in range(500)), at(days=9000)]
+    source = transactions(spark, map(payment, times))
+    progress, batches = scratch_folder(spark, "progress").path, []
+    for stream in replay_in_order(source, "ts", size=120):
+        await_all([start_stream(stream, lambda batch, _: batches.append(rows(batch)), progress)])
+    assert len(batches) == 5
+    assert_rows(source, chain.from_iterable(batches))
+    dated = [[ts for _, ts, *_ in batch if ts] for batch in batches]
+    assert all(max(earlier) < min(later) for earlier, later in pairwise(dated))
+
+
 def test_a_running_stream_picks_up_files_and_leaves_the_session_as_it_was(spark, tmp_path, feed):
     store = DayStore(spark, str(tmp_path / "store"), ORDER_EVENT)
     batches = []
 
-    def apply(rows, batch):
+    def apply(content, batch):
         batches.append(batch)
-        store.append(rows, batch)
+        store.append(content, batch)
 
     query = start_stream(feed.stream, apply, feed.progress, every=timedelta(milliseconds=100))
     try:

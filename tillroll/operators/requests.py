@@ -24,7 +24,7 @@ def histograms_for(requests: DataFrame, transactions: DataFrame, rows_per_bucket
     Both ends of the range are included. Each distinct piece of a question is answered once, however
     many requests share it. `rows_per_bucket` affects only the speed.
     """
-    rows = transactions.dropna(subset=["outlet_id", "ts"]).select(
+    rows = transactions.where("outlet_id IS NOT NULL AND ts IS NOT NULL").select(
         "outlet_id", *DIMENSIONS, F.unix_micros("ts").alias("at")
     )
     days = materialise(_with_day(rows).groupBy("outlet_id", "day").count())

@@ -4,8 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column takes longer than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -19,8 +24,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A few months of day folders are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    # Recording the Python call site of every column takes longer than building the column.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -30,6 +33,16 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by `settings`."""
-    builder = SparkSession.builder.appName("tillroll").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session with `settings`. The recommended ones apply wherever nobody has chosen otherwise."""
+    builder = SparkSession.builder.appName("tillroll").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has no value for, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

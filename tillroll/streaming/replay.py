@@ -1,5 +1,6 @@
 """Feed a stored table through a streaming job, to rebuild that job's state and output from history."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -10,15 +11,19 @@ from tillroll.sources.folders import Folder
 from tillroll.sources.scratch import scratch_folder
 from tillroll.streaming.runner import read_landing
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
 
+# A delivery becomes one micro-batch, all of whose rows a stateful job may hold at once.
+ROWS_PER_DELIVERY = 1_000_000_000
 
-def replay_in_order(rows: DataFrame, time_column: str, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
-    """Replay in deliveries of similar size that follow each other in time; equal times stay together."""
+
+def replay_in_order(rows: DataFrame, time_column: str, size: int = ROWS_PER_DELIVERY) -> Iterator[DataFrame]:
+    """Replay in equal stretches of time, of about `size` rows at most. Stray times join the outer ones."""
     at = F.unix_micros(time_column)
-    fractions = [(place + 1) / deliveries for place in range(deliveries)]
-    ends = rows.agg(F.percentile_approx(at, fractions, 100)).first()[0] or []
-    return replay(rows, sum((F.when(at > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0)))
+    count, first, last = rows.agg(F.count("*"), *(F.percentile_approx(at, end, 1000) for end in (0.01, 0.99))).first()
+    deliveries = max(MIN_DELIVERIES, math.ceil(count / size))
+    stretch = F.width_bucket(at, F.lit(first), F.lit(last), deliveries)
+    return replay(rows, F.least(F.greatest(stretch, F.lit(1)), F.lit(deliveries)))
 
 
 def replay(rows: DataFrame, delivery: Column) -> Iterator[DataFrame]:
@@ -29,7 +34,7 @@ def replay(rows: DataFrame, delivery: Column) -> Iterator[DataFrame]:
         yield read_landing(rows.sparkSession, landing, rows.schema)
 
 
-def replay_exports(lines: DataFrame, deliveries: int = DELIVERIES) -> Iterator[ExportFolder]:
+def replay_exports(lines: DataFrame, deliveries: int = MIN_DELIVERIES) -> Iterator[ExportFolder]:
     """Land export lines as JSON-lines files, some whole exports at a time, yielding their folder after each."""
     folder = scratch_folder(lines.sparkSession, "replay")
     numbered = lines.select("*", F.pmod(F.hash("export_name"), deliveries).alias("delivery"), export_folder_name())

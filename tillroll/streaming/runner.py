@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillroll.session import is_local
+from tillroll.session import is_local, set_defaults
 from tillroll.sources.store import Batch, DayStore
 
 # Used unless the session chooses otherwise: state is kept on disk, and only its changes are uploaded.
@@ -85,9 +85,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         # State partitions are never merged, and a single machine gains nothing from more than its cores.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        unset = set_defaults(spark, defaults)
         try:
             yield
         finally:
