@@ -20,7 +20,7 @@ from tillroll.operators.orders import deduplicate, lateness_report
 from tillroll.operators.shapes import COMBINATION, FACET
 from tillroll.plans.archive import CleanArchive
 from tillroll.plans.backfill import backfill, publish_windows
-from tillroll.plans.corrections import merge_events, repair_windows
+from tillroll.plans.corrections import merge_and_refresh, merge_events, repair_windows
 from tillroll.plans.stores import summary_store, transaction_store
 from tillroll.schema import ARCHIVED_SUMMARY, ORDER_EVENT, TRANSACTION
 from tillroll.sources.store import DayStore
@@ -78,6 +78,31 @@ def test_a_repaired_target_equals_one_that_had_all_orders_from_the_start(spark,
         assert_rows(target.read(), rows(shape.rollup(transactions(spark, stored + [*map(as_order, late)]))))
 
 
+def test_a_refresh_removes_an_emptied_window_even_if_it_is_stopped(spark, tmp_path):
+    store = transaction_store(spark, str(tmp_path / "store"))
+    target = summary_store(spark, str(tmp_path / "target"), FACET)
+    quiet = [payment(at(40)), payment(at(days=5))]
+    store.append(transactions(spark, [*quiet, payment(at(1), order_id="moved"), payment(at(41), order_id="cleared")]))
+    backfill(FACET, store.read(), target)
+    feed = [event(1, at(99), "moved", at(42), sloc="US"), event(2, at(99), "cleared", None)]
+    with stop_before_commit(2):
+        merge_and_refresh(FACET, store, events(spark, feed), target)
+    merge_and_refresh(FACET, store, events(spark, feed), target)
+    assert_rows(store.read(), [*quiet, *map(as_order, feed)])
+    assert_rows(target.read(), rows(FACET.rollup(store.read())))
+
+
+def test_the_summaries_of_purged_windows_are_not_rebuilt(spark, tmp_path):
+    store = transaction_store(spark, str(tmp_path / "store"))
+    target = summary_store(spark, str(tmp_path / "target"), COMBINATION)
+    backfill(COMBINATION, transactions(spark, [payment(at()), payment(at())]), target)
+    before = rows(target.read())
+    feed = events(spark, [event(1, at(days=40), "very late", at(1))])
+    assert repair_windows(COMBINATION, store.read(), feed, target, purged_through=at()).isEmpty()
+    merge_and_refresh(COMBINATION, store, feed, target, purged_through=at())
+    assert_rows(target.read(), before)
+
+
 def document(summary_id, **content):
     return {"summary_id": summary_id, "outlet_id": None, "start_time": iso(at()), "end_time": iso(at(30))} | content
 

@@ -54,13 +54,39 @@ def _one_per_order(events: DataFrame, winner: Column) -> DataFrame:
 
 
 def order_changes(transactions: DataFrame, events: DataFrame) -> DataFrame:
-    """The orders whose last event differs from the stored row, with the outcome 'inserted' or 'updated'."""
+    """The orders whose last event differs from their `stored` fields, as 'inserted' or 'updated'."""
     stored = transactions.select("order_id", F.struct(*ORDER_FIELDS).alias("stored"))
+    outcome = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     return (
         last_events(events)
         .join(stored, "order_id", "left")
         .where(~F.struct(*ORDER_FIELDS).eqNullSafe(F.col("stored")))
-        .select(*TRANSACTION.names, F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("outcome"))
+        .select(*TRANSACTION.names, "stored", outcome.alias("outcome"))
+    )
+
+
+def correction_report(events: DataFrame, grid: WindowGrid = HALF_HOURS) -> DataFrame:
+    """Per outlet and field, how many orders' last event fills, clears or changes what their first said.
+
+    An order belongs to the outlet of its first event. A time counts as changed only if its window does.
+    """
+
+    def first_and_last(field: str) -> Column:
+        values = [F.col(event)[field] for event in ("first", "last")]
+        old, new = (grid.start_of(value) for value in values) if field == "ts" else values
+        change = F.when(old.eqNullSafe(new), None).when(old.isNull(), "filled").when(new.isNull(), "cleared")
+        return F.struct(F.lit(field).alias("field"), change.otherwise("changed").alias("change"))
+
+    return (
+        events.where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(F.min(in_arrival_order()).alias("first"), F.max(in_arrival_order()).alias("last"))
+        .select("first.outlet_id", F.inline(F.array(*map(first_and_last, ORDER_FIELDS))))
+        .groupBy("outlet_id", "field")
+        .agg(
+            F.count("*").alias("order_count"),
+            *(F.count_if(F.col("change") == change).alias(change) for change in ("filled", "cleared", "changed")),
+        )
     )
 
 

@@ -1,8 +1,15 @@
-"""Bring stored transactions and summaries up to date with what the order feed delivered later."""
+"""Bring stored transactions and summaries up to date with what the order feed delivered later.
+
+Summaries are rebuilt from the rows. If the source has been purged, pass its cutoff as `purged_through`:
+windows that begin by then keep their summaries, as too few rows are left to count them again.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.instants import instant
 from tillroll.functions.joins import join_on
 from tillroll.operators.orders import late_orders, order_changes
 from tillroll.operators.shapes import SummaryShape
@@ -10,6 +17,8 @@ from tillroll.operators.windows import HALF_HOURS, WindowGrid, summary_header
 from tillroll.sources.scratch import materialise
 from tillroll.sources.store import DayStore
 
+_OUTLET_WINDOW = ("window_start", "outlet_id")
+
 
 def merge_events(store: DayStore, events: DataFrame, quarantine: DayStore) -> DataFrame:
     """Upsert each order's last event, and return the merged store with each order's `outcome`.
@@ -19,23 +28,60 @@ def merge_events(store: DayStore, events: DataFrame, quarantine: DayStore) -> Da
     """
     quarantine.upsert(events.where("order_id IS NULL").distinct(), ["event_id"])
     changes = materialise(order_changes(store.read(), events))
-    store.upsert(changes, ["order_id"])
+    _apply(changes, store)
     merged = store.read().join(changes.select("order_id", "outcome"), "order_id", "left")
     return merged.fillna({"outcome": "unchanged"})
 
 
+def merge_and_refresh(
+    shape: SummaryShape,
+    store: DayStore,
+    events: DataFrame,
+    target: DayStore,
+    grid: WindowGrid = HALF_HOURS,
+    purged_through: datetime | None = None,
+) -> None:
+    """Upsert each order's last event, and rebuild the outlet windows that an order has entered or left.
+
+    A window that is left empty loses its summaries. The target changes first: after a stop in between,
+    the store still differs from the feed in the same orders, so a restart finds the same windows.
+    """
+    stored = store.read()
+    changes = materialise(order_changes(stored, events))
+    old_and_new = changes.select("ts", "outlet_id").union(changes.select("stored.ts", "stored.outlet_id"))
+    touched = materialise(_in_whole_windows(old_and_new, grid, purged_through).select(*_OUTLET_WINDOW).distinct())
+    neighbours = join_on(grid.assign(stored), touched, _OUTLET_WINDOW, "left_semi")
+    arrivals = _in_whole_windows(changes.select(stored.columns), grid, purged_through)
+    current = neighbours.join(changes, "order_id", "left_anti").unionByName(arrivals)
+    target.replace_matching(shape.summarise(current, grid.length), touched.select(*summary_header(grid.length)))
+    _apply(changes, store)
+
+
 def repair_windows(
-    shape: SummaryShape, transactions: DataFrame, events: DataFrame, target: DayStore, grid: WindowGrid = HALF_HOURS
+    shape: SummaryShape,
+    transactions: DataFrame,
+    events: DataFrame,
+    target: DayStore,
+    grid: WindowGrid = HALF_HOURS,
+    purged_through: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the outlet windows that late orders fall in, and return them with their `late_count`.
 
     They are recounted from the rows, not added to, so a second repair gives the same summaries.
     """
-    window = ["window_start", "outlet_id"]
-    late = materialise(grid.assign(late_orders(transactions, events)))
-    touched = late.groupBy(*window).agg(F.count("*").alias("late_count"))
-    on_time = join_on(grid.assign(transactions), touched, window, "left_semi")
+    late = materialise(_in_whole_windows(late_orders(transactions, events), grid, purged_through))
+    touched = late.groupBy(*_OUTLET_WINDOW).agg(F.count("*").alias("late_count"))
+    on_time = join_on(grid.assign(transactions), touched, _OUTLET_WINDOW, "left_semi")
     summary_key = ["startTime", "outletId"]
     target.upsert(shape.summarise(on_time.unionByName(late), grid.length), summary_key)
     late_counts = touched.select(*summary_header(grid.length), "late_count").drop("endTime")
     return join_on(target.read(), late_counts, summary_key)
+
+
+def _in_whole_windows(rows: DataFrame, grid: WindowGrid, purged_through: datetime | None) -> DataFrame:
+    windowed = grid.assign(rows)
+    return windowed.where(F.col("window_start") > instant(purged_through)) if purged_through else windowed
+
+
+def _apply(changes: DataFrame, store: DayStore) -> None:
+    store.replace_matching(changes, changes.where("stored IS NOT NULL").select("order_id", "stored.ts"))

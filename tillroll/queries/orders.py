@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.orders import deduplicate, lateness_report
+from tillroll.operators.orders import correction_report, deduplicate, lateness_report
 from tillroll.operators.shapes import COMBINATION
-from tillroll.plans.corrections import merge_events, repair_windows
+from tillroll.plans.corrections import merge_and_refresh, merge_events, repair_windows
 from tillroll.queries.common import backfilled, scratch_path, working_copy
 from tillroll.schema import ORDER_EVENT
 from tillroll.sources.store import DayStore
@@ -31,3 +31,15 @@ def late_window_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the transactions, then repair and return the outlet windows that late orders fall in."""
     transactions, events = read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "order_events")
     return repair_windows(COMBINATION, transactions, events, backfilled(COMBINATION, spark, data_dir))
+
+
+def corrected_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the transactions, merge the feed into them, and return the summaries brought up to date."""
+    target = backfilled(COMBINATION, spark, data_dir)
+    merge_and_refresh(COMBINATION, working_copy(spark, data_dir), read_table(spark, data_dir, "order_events"), target)
+    return target.read()
+
+
+def order_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per outlet which fields get corrected, and so how far summaries of first events are off."""
+    return correction_report(read_table(spark, data_dir, "order_events"))

@@ -6,6 +6,7 @@ from tillroll.queries.common_sql import (
     HALF_HOUR,
     LAST_EVENTS,
     TRANSACTION_COLUMNS,
+    TS_HALF_HOUR,
     combination_summaries,
     in_half_hours,
     iso,
@@ -39,3 +40,21 @@ touched AS (SELECT w, outlet_id, count(*) AS late_count FROM ({in_half_hours("la
 SELECT summaries.*, late_count
 FROM ({combination_summaries(in_half_hours("everything"))}) summaries
 JOIN touched ON startTime = {iso("w")} AND outletId IS NOT DISTINCT FROM outlet_id"""
+
+REFRESHED_SUMMARIES = combination_summaries(in_half_hours(f"({MERGED_TRANSACTIONS})"))
+
+
+def _fields_of(events: str) -> str:
+    return f"""(
+    FROM (SELECT * REPLACE ({TS_HALF_HOUR}::VARCHAR AS ts), outlet_id AS outlet FROM {events})
+    UNPIVOT INCLUDE NULLS (value FOR field IN (ts, outlet_id, cur, cha, sloc, cic, sty))
+)"""
+
+
+CORRECTED_FIELDS = f"""
+SELECT old.outlet AS outlet_id, field, count(*) AS order_count,
+       count(new.value) FILTER (old.value IS NULL) AS filled,
+       count(old.value) FILTER (new.value IS NULL) AS cleared,
+       count(*) FILTER (old.value != new.value) AS changed
+FROM {_fields_of(FIRST_EVENTS)} old JOIN {_fields_of(LAST_EVENTS)} new USING (order_id, field)
+GROUP BY old.outlet, field"""

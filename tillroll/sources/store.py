@@ -170,11 +170,15 @@ class DayStore:
         if self.time_column in keys or not base.folders:
             days = _days_of(added)
         else:
-            replaced = join_on(self._load(base.folders), incoming, keys, "left_semi")
-            days = {day for (day,) in replaced.select(self._day()).distinct().collect()}
-        stale = _on_days(base.folders, days)
-        survivors = self._write(join_on(self._load(stale), incoming, keys, "left_anti")) if stale else []
-        self._commit(base, added + survivors, stale, batch)
+            days = self._days_in(join_on(self._load(base.folders), incoming, keys, "left_semi"))
+        self._swap(base, added, incoming, days, batch)
+
+    def replace_matching(self, rows: DataFrame, outdated: DataFrame) -> None:
+        """Add `rows`, and delete the stored rows that equal a row of `outdated` in all of its columns.
+
+        Those have to include the time column, which tells the days to rewrite without a search.
+        """
+        self._swap(self._latest(), self._write(rows), outdated, self._days_in(outdated))
 
     def add_counts(self, changes: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Add `changes` to the counts, which are all columns but `keys`. A row of zeros is removed."""
@@ -267,6 +271,16 @@ class DayStore:
             return [write]
         return [f"{write}/{name}" for name in self._root.names(write) if name.startswith(_DAY_COLUMN)]
 
+    def _days_in(self, rows: DataFrame) -> set[int | None]:
+        return {day for (day,) in rows.select(self._day()).distinct().collect()}
+
+    def _swap(
+        self, base: _Commit, added: list[str], outdated: DataFrame, days: set[int | None], batch: Batch | None = None
+    ) -> None:
+        stale = _on_days(base.folders, days)
+        survivors = self._write(join_on(self._load(stale), outdated, outdated.columns, "left_anti")) if stale else []
+        self._commit(base, added + survivors, stale, batch)
+
     def _cut_out(
         self, base: _Commit, since: datetime | None, until: datetime
     ) -> tuple[list[str], list[str], int]:
