@@ -15,7 +15,7 @@ OUTLETS = ["hot", "hot", "hot", "a", "A", " a", "", "ｚ", "😀", None]
 CODES = {
     "cha": ["ECOM", "POS", "", None],
     "cur": ["EUR", "EUR", "EUR,sloc:DE", "iso:GBP", None],
-    "sloc": ["DE", "DE", "UK", "Île", "Île", 'a"\\\t', None, None],
+    "sloc": ["DE", "DE", "UK", "Île", "I\u0302le", 'a"\\\t', None, None],
     "sty": ["NEW", "RETURNING", "null", None],
     "cic": ["DE", "GB", "ｚ", "😀", "", None, None],
 }

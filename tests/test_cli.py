@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_tables
-from tests.support import assert_rows, at, event, events, iso, payment, transactions
+from tests.support import assert_rows, at, data_files, event, events, iso, payment, transactions
 from tillroll.cli import BAD_SETTINGS, FAILED, main
 from tillroll.sources.store import DayStore
 
@@ -71,6 +71,14 @@ def test_bad_settings_are_refused_before_anything_is_written(tmp_path, command,
     assert set(tmp_path.rglob("*")) == before
 
 
+def test_a_failed_run_ends_with_an_error_and_does_not_advance(spark, tmp_path, command):
+    command(LOAD)
+    for file in data_files(tmp_path / "source"):
+        file.write_text("damage that is made up for the test")
+    assert command(f"{RUN} --now {iso(at(100))}") == FAILED
+    assert_rows(DayStore.open(spark, str(tmp_path / "saved")).read(), [("facet", at(), None)])
+
+
 def test_a_backfill_fills_a_target_that_the_other_shape_then_refuses(spark, tmp_path, command):
     command(LOAD)
     assert command(f"backfill combination --source @/source --target @/facets --origin {iso(at(10))}") == 0

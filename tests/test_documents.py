@@ -83,7 +83,7 @@ def test_loading_twice_stores_each_line_once(spark, tmp_path):
 
 
 def test_numbered_exports_read_back_equal(spark, tmp_path):
-    content = [(1, "", None), (2, "a/b=%", ""), (3, "_" + "x" * 400, '{"cut off'), (4, "é", "﻿{}")]
+    content = [(1, "", None), (2, "a/b=%", ""), (3, "_" + "x" * 400, '{"cut off'), (4, "é", "\ufeff{}")]
     assert_rows(write_exports(table(spark, EXPORT_LINE, content), str(tmp_path / "out")).read(), content)
 
 

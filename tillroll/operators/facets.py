@@ -89,6 +89,12 @@ def summarise_facets(windowed: DataFrame, length: timedelta) -> DataFrame:
     return nested.select(*summary_header(length), "paymentTransactions")
 
 
+def summarise_split_facets(windowed: DataFrame, length: timedelta) -> DataFrame:
+    """The same, but a channel with a null outlet, currency or channel code gets one entry per facet."""
+    nested = nest_channels(split_channels(windowed), ["window_start", "outlet_id"])
+    return nested.select(*summary_header(length), "paymentTransactions")
+
+
 def window_totals(summaries: DataFrame) -> DataFrame:
     """Audit facet summaries: per window, how many there are and what each facet's counts add up to."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tillroll.operators.combinations import summarise_combinations
-from tillroll.operators.facets import summarise_facets
+from tillroll.operators.facets import summarise_facets, summarise_split_facets
 from tillroll.operators.windows import HALF_HOURS, WindowGrid
 from tillroll.schema import COMBINATION_SUMMARY, FACET_SUMMARY, TRANSACTION
 from tillroll.sources.tables import conform
@@ -30,3 +30,6 @@ class SummaryShape:
 FACET = SummaryShape("facet", FACET_SUMMARY, summarise_facets)
 COMBINATION = SummaryShape("combination", COMBINATION_SUMMARY, summarise_combinations)
 SHAPES = {shape.name: shape for shape in (FACET, COMBINATION)}
+
+# Takes the place of FACET for readers that expect entries to be split as they are in the archive.
+SPLIT_FACET = SummaryShape("facet", FACET_SUMMARY, summarise_split_facets)

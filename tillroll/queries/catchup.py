@@ -155,7 +155,8 @@ def job_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the waiting saves into the job log, and list it with the record that a run would resume from."""
     records = DayStore(spark, scratch_path(spark, "job-log"), LOGGED_RECORD)
     records.append(read_table(spark, data_dir, "job_details"))
-    insert_records(records, read_table(spark, data_dir, "job_saves"))
+    rejected = insert_records(records, read_table(spark, data_dir, "job_saves"))
+    rejected.write.parquet(scratch_path(spark, "rejected-inserts"))
     return mark_latest(records.read())
 
 

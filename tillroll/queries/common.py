@@ -1,5 +1,6 @@
 """What the ready-made queries share."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,17 @@ from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.store import DayStore
 from tillroll.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # The clock that queries run at unless they are given another, so that their results are repeatable.
 AS_OF = datetime(2024, 4, 11, 12, 40, 0, 250_000, tzinfo=UTC)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in shared scratch space."""
-    return scratch_folder(spark, purpose).path
+    """A new path in shared scratch space. It is logged, so that side outputs can be found."""
+    path = scratch_folder(spark, purpose).path
+    log.info("%s: %s", purpose, path)
+    return path
 
 
 def working_copy(spark: SparkSession, data_dir: str) -> DayStore:

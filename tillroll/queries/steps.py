@@ -9,7 +9,8 @@ from tillroll.functions.instants import DAY, instant, shift
 from tillroll.functions.labels import combination_label
 from tillroll.operators import combinations, facets
 from tillroll.operators.retention import RETENTION_DAYS
-from tillroll.operators.windows import HALF_HOURS, WindowGrid, iso_bounds, summary_header, within
+from tillroll.operators.shapes import SPLIT_FACET
+from tillroll.operators.windows import HALF_HOURS, WindowGrid, iso_bounds, within
 from tillroll.queries.common import AS_OF, stored_backlog, with_json_entries
 from tillroll.schema import FACETS
 from tillroll.sources.tables import read_table
@@ -91,9 +92,8 @@ def channel_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_entry_summaries(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The backlog's facet summaries as the archive has them: a channel with a null key is split by facet."""
     backlog = stored_backlog(spark, data_dir, now)
-    channels = facets.split_channels(backlog.assign(_transactions(spark, data_dir)))
-    nested = facets.nest_channels(channels, ["window_start", "outlet_id"])
-    return with_json_entries(nested.select(*summary_header(backlog.grid.length), "paymentTransactions"))
+    windowed = backlog.assign(_transactions(spark, data_dir))
+    return with_json_entries(SPLIT_FACET.summarise(windowed, backlog.grid.length))
 
 
 def transaction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
