@@ -59,6 +59,8 @@ def test_both_jobs_run_with_their_own_stores(spark, tmp_path, command, capsys):
         f"{RUN} --combination @/combinations @/saved",
         "run --source @/source --facet @/source/facets @/saved",
         "run --source @/misspelled --facet @/facets @/saved",
+        "run --source @/misspelled --plain-source --facet @/facets @/saved",
+        "run --source @/transactions.parquet --facet @/facets @/saved",
         "run --source @/source",
         f"{RUN} --target-format mongodb",
         "unused @/source",
@@ -87,10 +89,11 @@ def test_a_backfill_fills_a_target_that_the_other_shape_then_refuses(spark, tmp_
     assert command(RUN) == BAD_SETTINGS
 
 
-def test_columns_that_the_source_files_lack_count_as_null(spark, tmp_path, command):
+@pytest.mark.parametrize("source", ["@/source --no-purge", "@/sparse --plain-source"])
+def test_columns_that_the_source_files_lack_count_as_null(spark, tmp_path, command, source):
     transactions(spark, [payment(at(29))]).drop("cic", "sty").write.parquet(str(tmp_path / "sparse"))
     assert command("load transactions --input @/sparse --store @/source") == 0
-    assert command(f"{RUN} --now {iso(at(100))} --no-purge") == 0
+    assert command(f"run --source {source} --facet @/facets @/saved --now {iso(at(100))}") == 0
     entries = DayStore.open(spark, str(tmp_path / "facets")).read().selectExpr("inline(paymentTransactions)")
     assert_rows(entries, [("INR", "ECOM", [("IN", 1)], None, None)])
 

@@ -23,7 +23,10 @@ from tillroll.schema import ORDER_EVENT
 from tillroll.session import build_session
 from tillroll.sources import mongodb
 from tillroll.sources.exports import ExportFolder
-from tillroll.sources.store import FILE_FORMATS, DayStore, Store
+from tillroll.sources.folders import Folder
+from tillroll.sources.interfaces import Source, Store
+from tillroll.sources.store import FILE_FORMATS, DayStore
+from tillroll.sources.tables import PlainTransactions
 from tillroll.streaming.rollups import REFUSED_EVENT, start_rollup
 from tillroll.streaming.runner import await_all, read_landing
 
@@ -61,7 +64,7 @@ def _prepare_run(spark: SparkSession, settings: argparse.Namespace) -> Work:
     if not places:
         raise ValueError("choose a job with --facet, --combination or both")
     _require_apart([settings.source, *(place for pair in places.values() for place in pair)])
-    source = _source(spark, settings.source, settings.source_format)
+    source = _source(spark, settings)
     jobs = [
         CatchupJob(
             SHAPES[shape],
@@ -74,7 +77,7 @@ def _prepare_run(spark: SparkSession, settings: argparse.Namespace) -> Work:
     ]
 
     def work() -> None:
-        retention_days = None if settings.no_purge else settings.retention_days
+        retention_days = None if settings.no_purge or settings.plain_source else settings.retention_days
         for report in run_jobs(source, jobs, settings.now or datetime.now(UTC), retention_days):
             print(json.dumps(asdict(report), default=datetime.isoformat))
 
@@ -84,7 +87,7 @@ def _prepare_run(spark: SparkSession, settings: argparse.Namespace) -> Work:
 def _prepare_backfill(spark: SparkSession, settings: argparse.Namespace) -> Work:
     _require_apart([settings.source, settings.target])
     shape, grid = SHAPES[settings.shape], WindowGrid(settings.window, settings.origin)
-    source = _source(spark, settings.source, settings.source_format)
+    source = _source(spark, settings)
     target = _checked(summary_store(spark, settings.target, shape, settings.target_format))
     return lambda: backfill(shape, source.read(), target, grid)
 
@@ -138,7 +141,12 @@ def _prepare_unused(spark: SparkSession, settings: argparse.Namespace) -> Work:
     return lambda: print(*store.unused_folders(), sep="\n")
 
 
-def _source(spark: SparkSession, place: str, store_format: str) -> Store:
+def _source(spark: SparkSession, settings: argparse.Namespace) -> Source:
+    place, store_format = settings.source, settings.source_format
+    if settings.plain_source:
+        if store_format not in FILE_FORMATS or not Folder(spark, place).exists():
+            raise ValueError(f"there are no {store_format} files at {place}")
+        return PlainTransactions(spark, place, store_format)
     if store_format == mongodb.FORMAT:
         return mongodb.Collection.of_transactions(spark, place)
     store = transaction_store(spark, place, store_format)
@@ -203,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     source, window, target, store = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--source", required=True, help="the transaction store: a path, or database.collection")
     source.add_argument("--source-format", choices=_STORE_FORMATS, default="parquet")
+    source.add_argument("--plain-source", action="store_true", help="the source is plain files, never to be purged")
     window.add_argument("--window-minutes", dest="window", type=_minutes, default=HALF_HOUR, metavar="N")
     target.add_argument("shape", choices=list(SHAPES))
     target.add_argument("--target", required=True, help="the summary store")

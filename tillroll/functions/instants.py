@@ -42,6 +42,12 @@ def instant(moment: datetime | None) -> Column:
     return F.timestamp_micros(F.lit(None if moment is None else micros(moment)).cast("long"))
 
 
+def is_between(ts: Column, since: datetime | None, until: datetime | None) -> Column:
+    """Whether `ts` lies within the bounds that are given, both included."""
+    from_since = F.lit(True) if since is None else ts >= instant(since)
+    return from_since if until is None else from_since & (ts <= instant(until))
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Exact integer division towards minus infinity."""
     return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))

@@ -15,7 +15,7 @@ from tillroll.functions.instants import (
     as_utc,
     floor_to,
     from_micros,
-    instant,
+    is_between,
     iso_text,
     period_start,
     shift,
@@ -66,7 +66,7 @@ def summary_header(length: timedelta) -> list[Column]:
 
 def within(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The rows with start <= ts <= end."""
-    return rows.where(F.col("ts").between(instant(start), instant(end)))
+    return rows.where(is_between(F.col("ts"), start, end))
 
 
 def default_start(now: datetime) -> datetime:
@@ -110,7 +110,7 @@ class Backlog:
         """Like `WindowGrid.assign`, for these windows only. The time filter reaches the scan."""
         windowed = self.grid.assign(within(rows, self.start, self.end))
         last_start = self.end - self.grid.length
-        return windowed.where(F.col("window_start").between(instant(self.start), instant(last_start)))
+        return windowed.where(is_between(F.col("window_start"), self.start, last_start))
 
     def activity(self, rows: DataFrame) -> Activity:
         """Find the windows with rows. This runs one job, which reads nothing but `ts`."""

@@ -21,7 +21,7 @@ from tillroll.operators.retention import RETENTION_DAYS, purge_cutoff
 from tillroll.operators.shapes import SummaryShape
 from tillroll.operators.windows import Backlog
 from tillroll.schema import CHECKPOINT, INSTANT, LONG, TEXT, record
-from tillroll.sources.store import Store
+from tillroll.sources.interfaces import Source, Store
 from tillroll.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -87,13 +87,13 @@ class CatchupJob:
             self.save(Position(backlog.start))
         return backlog
 
-    def write(self, source: Store, backlog: Backlog) -> int:
+    def write(self, source: Source, backlog: Backlog) -> int:
         """Write the backlog's summaries, leaving the checkpoint alone, and return their number."""
         windowed = backlog.assign(source.read(backlog.start, backlog.end))
         summaries = self.shape.summarise(windowed, self.window_length)
         return self.target.replace_range(summaries, backlog.start, backlog.end)
 
-    def advance(self, source: Store, now: datetime, retention_days: int | None) -> RunReport:
+    def advance(self, source: Source, now: datetime, retention_days: int | None) -> RunReport:
         """Write the summaries and save the checkpoint. The purge is left to the caller."""
         position = self.position()
         backlog = self.backlog(position, now)
@@ -109,13 +109,13 @@ class CatchupJob:
 
 
 def run_jobs(
-    source: Store, jobs: Sequence[CatchupJob], now: datetime, retention_days: int | None = RETENTION_DAYS
+    source: Source | Store, jobs: Sequence[CatchupJob], now: datetime, retention_days: int | None = RETENTION_DAYS
 ) -> list[RunReport]:
     """Run several jobs over one source, and purge it only after all have saved their checkpoints.
 
     The cutoff lies `retention_days` before the start of the last window that held transactions. If no
     window did, nothing is purged, unless an earlier run stopped before its purge. With
-    `retention_days` None the source is never changed.
+    `retention_days` None the source is only read.
     """
     if retention_days is not None and retention_days < 0:
         raise ValueError(f"retention_days must not be negative, but is {retention_days}")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from tillroll.operators.job_records import accepted_inserts, apply_saves, with_job_ids
 from tillroll.schema import JOB_RECORD, LONG, record
+from tillroll.sources.interfaces import Store
 from tillroll.sources.scratch import materialise
-from tillroll.sources.store import DayStore, Store
+from tillroll.sources.store import DayStore
 
 log = logging.getLogger(__name__)
 

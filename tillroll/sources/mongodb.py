@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.instants import instant
+from tillroll.functions.instants import is_between
 from tillroll.schema import CHECKPOINT, DOCUMENT_KEYS, TRANSACTION, record
 from tillroll.sources.scratch import cached
 from tillroll.sources.tables import conform
@@ -57,11 +57,7 @@ class Collection:
         """The documents, with absent keys as null. The server applies the bounds, both included."""
         stored = record(**{self._key(column.name): column.dataType for column in self.schema})
         rows = self.spark.read.format(FORMAT).options(**self._options()).schema(stored).load().toDF(*self.schema.names)
-        if since is not None:
-            rows = rows.where(F.col(self.time_column) >= instant(since))
-        if until is not None:
-            rows = rows.where(F.col(self.time_column) <= instant(until))
-        return rows
+        return rows.where(is_between(F.col(self.time_column), since, until)) if self.time_column else rows
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace or insert one document per row, matched on `keys`."""

@@ -17,13 +17,13 @@ from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from tillroll.functions.instants import DAY, HOUR, MICROSECOND, instant, micros, midnight, period_number
+from tillroll.functions.instants import DAY, HOUR, MICROSECOND, is_between, micros, midnight, period_number
 from tillroll.functions.joins import join_on
 from tillroll.sources.folders import Folder
 from tillroll.sources.tables import conform
@@ -48,20 +48,6 @@ _DAY_COLUMN = "epoch_day"
 _READER_GRACE = HOUR
 
 
-class Store(Protocol):
-    """What the catch-up jobs need of a source, a target or a checkpoint store."""
-
-    spark: SparkSession
-
-    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame: ...
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None: ...
-
-    def replace_range(self, rows: DataFrame, start: datetime, end: datetime) -> int: ...
-
-    def delete_through(self, cutoff: datetime) -> int: ...
-
-
 class Batch(NamedTuple):
     """One micro-batch of one stream. A store ignores a change whose batch it has seen."""
 
@@ -131,7 +117,7 @@ class DayStore:
         folders = self._latest().folders
         if since is None and until is None:
             return self._load(folders)
-        return self._load(_between(folders, since, until)).where(self._is_between(since, until))
+        return self._load(_between(folders, since, until)).where(is_between(self._time(), since, until))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
@@ -236,12 +222,6 @@ class DayStore:
     def _day(self) -> Column:
         return period_number(self._time(), DAY).alias(_DAY_COLUMN)
 
-    def _is_between(self, since: datetime | None, until: datetime | None) -> Column:
-        at = self._time()
-        if since is None:
-            return at <= instant(until)
-        return at >= instant(since) if until is None else at.between(instant(since), instant(until))
-
     def _layout(self) -> dict:
         return {"format": self.file_format, "schema": self.schema.simpleString(), "time_column": self.time_column}
 
@@ -288,7 +268,7 @@ class DayStore:
         candidates = _between(base.folders, since, until)
         if not candidates:
             return [], [], 0
-        inside = self._is_between(since, until)
+        inside = is_between(self._time(), since, until)
         per_day = self._load(candidates).groupBy(self._day())
         days = per_day.agg(F.count_if(inside).alias("lost"), F.count_if(~inside).alias("kept")).collect()
         stale = _on_days(candidates, {day[_DAY_COLUMN] for day in days if day.lost})

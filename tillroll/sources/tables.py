@@ -1,12 +1,15 @@
-"""The input tables of a data folder, read with fixed schemas."""
+"""Input tables in plain files, read with fixed schemas."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillroll import schema
+from tillroll.functions.instants import is_between
 
 TABLES = {
     "transactions": schema.TRANSACTION,
@@ -25,6 +28,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+@dataclass(frozen=True)
+class PlainTransactions:
+    """Transactions in files that another system maintains, as a source that is read but never purged."""
+
+    spark: SparkSession
+    path: str
+    file_format: str = "parquet"
+
+    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """The rows within the bounds that are given, both included. An absent column reads as null."""
+        rows = self.spark.read.load(self.path, self.file_format, schema.TRANSACTION, mode="FAILFAST")
+        return conform(rows, schema.TRANSACTION).where(is_between(F.col("ts"), since, until))
+
+
 def conform(rows: DataFrame, wanted: StructType) -> DataFrame:
     """Select exactly the columns of `wanted`, with their types; an absent one becomes null."""
     absent = {field.name: F.lit(None).cast(field.dataType) for field in wanted if field.name not in rows.columns}
