@@ -114,6 +114,12 @@ def test_a_stream_takes_the_landed_events_and_ends(spark, tmp_path, command):
     assert_rows(DayStore.open(spark, str(tmp_path / "live")).read().select("endTime"), [(iso(at(10)),)])
 
 
+def test_a_purge_reports_what_it_deleted(command, capsys):
+    command(LOAD)
+    assert command(f"purge @/source --through {iso(at(-20))}") == 0
+    assert json.loads(capsys.readouterr().out) == {"purged": 2}
+
+
 def test_a_query_writes_its_result_but_never_over_another(spark, tmp_path, command):
     line = "query field_completeness --data @ --output @/report"
     assert [command(line), command(line)] == [0, FAILED]

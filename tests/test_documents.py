@@ -1,6 +1,8 @@
 """Decoding and loading JSON exports. The broken lines here are made up for the tests."""
 
 import json
+import random
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -17,7 +19,7 @@ from tillroll.plans.ingest import (
     summarise_exports,
 )
 from tillroll.plans.stores import summary_store, transaction_store
-from tillroll.schema import DIMENSION_CODE, EXPORT_LINE, TRANSACTION
+from tillroll.schema import DIMENSION_CODE, DOCUMENT_KEYS, EXPORT_LINE, TRANSACTION
 from tillroll.sources.exports import ExportFolder, write_exports
 from tillroll.sources.store import DayStore
 
@@ -65,6 +67,42 @@ def test_values_are_unescaped_but_otherwise_unchanged(spark):
     assert_rows(decoded, [(' A"é ', ts, "null", "978", None, None, None, None), (None,) * 8])
 
 
+def decode_in_python(body):
+    try:
+        document = json.loads(body)
+    except ValueError:
+        document = None
+    if not isinstance(document, dict):
+        return ("bad_json",)
+    order_id, ts, *fields = map(document.get, DOCUMENT_KEYS.values())
+    if not isinstance(order_id, str):
+        return ("bad_id",)
+    if ts is not None:
+        match = re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-](0\d|1[0-7]):[0-5]\d)", str(ts), re.ASCII)
+        try:
+            ts = datetime.fromisoformat(ts if match else "")
+        except ValueError:
+            return ("bad_ts",)
+    return ("ok", order_id, ts, *fields) if all(isinstance(value, str | None) for value in fields) else ("bad_field",)
+
+
+def test_randomly_damaged_lines_decode_as_in_python(spark):
+    chance = random.Random(1)
+    intact = '{"_id":"a\\n1","_ts":"2024-02-29T19:30:07.25+05:30","or":"é","cur":null,"n":[-1.5e3,{"cha":true}]}'
+
+    def damaged():
+        body = intact
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randint(0, len(body))
+            noise = chance.choice(["", *'{}[]",:.+-eEZT0139 \t\\/٣😀'])
+            body = body[:place] + noise + body[place + chance.choice([0, 1, 1, 4]) :]
+        return body
+
+    bodies = [damaged() for _ in range(20_000)]
+    expected = [(number, *decode_in_python(body), *[None] * 8)[:10] for number, body in enumerate(bodies)]
+    assert_rows(decode(lines(spark, bodies)).select("line_id", "status", *TRANSACTION.names), expected)
+
+
 def test_the_profile_counts_top_level_keys_of_objects(spark):
     first = lines(spark, ['{"a":1,"b":null}', '{"a":2.5,"B":{"c":1}}', "{}", "[1]", None], "first")
     profile = schema_profile(first.union(lines(spark, ['{"a":"1","b":[]}'], "second")))

@@ -61,7 +61,7 @@ def feed(spark, tmp_path, session_settings):
 
 def test_a_window_is_emitted_once_when_it_closes(spark, tmp_path, feed):
     target = summary_store(spark, str(tmp_path / "target"), COMBINATION)
-    refused = DayStore(spark, str(tmp_path / "refused"), rollups.REFUSED_EVENT)
+    refused = rollups.refused_store(spark, str(tmp_path / "refused"))
 
     def run():
         queries = rollups.start_rollup(COMBINATION, feed.stream, target, refused, feed.progress)

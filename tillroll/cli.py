@@ -27,7 +27,7 @@ from tillroll.sources.folders import Folder
 from tillroll.sources.interfaces import Source, Store
 from tillroll.sources.store import FILE_FORMATS, DayStore
 from tillroll.sources.tables import PlainTransactions
-from tillroll.streaming.rollups import REFUSED_EVENT, start_rollup
+from tillroll.streaming.rollups import refused_store, start_rollup
 from tillroll.streaming.runner import await_all, read_landing
 
 log = logging.getLogger(__name__)
@@ -111,7 +111,7 @@ def _prepare_stream(spark: SparkSession, settings: argparse.Namespace) -> Work:
     _require_apart([settings.events, settings.target, settings.refused, settings.progress])
     shape = SHAPES[settings.shape]
     target = _checked(summary_store(spark, settings.target, shape, settings.target_format))
-    refused = _checked(DayStore(spark, settings.refused, REFUSED_EVENT))
+    refused = _checked(refused_store(spark, settings.refused))
 
     def work() -> None:
         events = read_landing(spark, settings.events, ORDER_EVENT)
@@ -132,6 +132,13 @@ def _prepare_query(spark: SparkSession, settings: argparse.Namespace) -> Work:
     return work
 
 
+def _prepare_purge(spark: SparkSession, settings: argparse.Namespace) -> Work:
+    store = DayStore.open(spark, settings.store)
+    if store.time_column is None:
+        raise ValueError(f"the rows of {settings.store} have no time to purge them by")
+    return lambda: print(json.dumps({"purged": store.delete_through(settings.through)}))
+
+
 def _prepare_compact(spark: SparkSession, settings: argparse.Namespace) -> Work:
     return DayStore.open(spark, settings.store).compact
 
@@ -254,6 +261,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a new folder for the result; without one its first rows are shown")
     query.add_argument("--format", choices=list(FILE_FORMATS), default="parquet")
 
+    purge = command("purge", _prepare_purge, "delete the old rows of any store")
+    purge.add_argument("store")
+    purge.add_argument("--through", type=_instant, required=True, help="the last instant to delete")
+
     command("compact", _prepare_compact, "merge the small files of a store").add_argument("store")
     command("unused", _prepare_unused, "list the folders that a store no longer needs").add_argument("store")
     return parser

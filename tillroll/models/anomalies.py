@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions.instants import HALF_HOUR, floor_div, floor_to, instant, period_number
-from tillroll.operators.volume import SLOTS_PER_DAY, fill_days, slot_counts, slot_start
+from tillroll.operators.volume import SLOTS_PER_DAY, active_days, every_slot, slot_counts, slot_start
 from tillroll.schema import DIMENSIONS
 
 # An outlet that resumes within this many days was out of order in between, not closed.
@@ -37,7 +37,7 @@ def score_windows(transactions: DataFrame, now: datetime) -> DataFrame:
     finished = transactions.where(F.col("ts") < floor_to(instant(now), HALF_HOUR))
     outlet_and_feed = F.explode(F.array_distinct(F.array("outlet_id", F.lit(None))))
     counts = slot_counts(finished.withColumn("outlet_id", outlet_and_feed)).repartition("outlet_id")
-    slots = fill_days(counts, MAX_OUTAGE_DAYS).where(F.col("slot") < period_number(instant(now), HALF_HOUR))
+    slots = _expected_counts(_trading_days(counts), end_slot=period_number(instant(now), HALF_HOUR))
     mix_score = F.zeroifnull("mix.score")
     scored = _volume_scores(slots).join(_mix_scores(finished), ["outlet_id", "slot"], "left")
     return scored.select(
@@ -66,19 +66,43 @@ def _poisson_deviance(observed: Column, expected: Column) -> Column:
     return F.greatest(2 * (_log_ratio_term(observed, expected) - observed + expected), F.lit(0.0))
 
 
-def _expected_counts(slots: DataFrame) -> DataFrame:
-    """Expect the series' mean for the hour of day, times its weekday factor."""
-    count, mean = F.col("row_count"), F.col("mean")
+def _trading_days(counts: DataFrame) -> DataFrame:
+    """The active days of each series, and the empty days of the short gaps between them."""
+    gap = F.lead("day").over(_same().orderBy("day")) - F.col("day") - 1
+    days_later = F.col("days_later")
+    return (
+        active_days(counts)
+        .withColumn("outage_days", F.when(gap <= MAX_OUTAGE_DAYS, gap).otherwise(0))
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), "outage_days")))
+        .select(
+            "outlet_id",
+            (F.col("day") + days_later).alias("day"),
+            *(F.when(days_later == 0, F.col(name)).otherwise(0).alias(name) for name in ("total", "peak")),
+            "counts",
+        )
+        .withColumn("follows_a_day", F.lag("day").over(_same().orderBy("day")) == F.col("day") - 1)
+    )
+
+
+def _expected_counts(days: DataFrame, end_slot: Column) -> DataFrame:
+    """For each slot before `end_slot`, expect the series' mean for that hour times its weekday factor."""
+    mean = F.col("mean")
+    of_days = ("total", "peak", F.least(end_slot - F.col("day") * SLOTS_PER_DAY, F.lit(SLOTS_PER_DAY)))
+    of_slots = ("row_count", "row_count", F.lit(1))
 
-    def mean_without_peak(window: WindowSpec, prior: Column, prior_rows: int) -> Column:
-        total = F.sum(count).over(window) - F.max(count).over(window)
-        return (total + prior_rows) / (F.count("*").over(window) - 1 + prior_rows / prior)
+    def mean_without_peak(measures: tuple, window: WindowSpec, prior: Column, prior_rows: int) -> Column:
+        total, peak, slots = measures
+        rows = F.sum(total).over(window) - F.max(peak).over(window)
+        return (rows + prior_rows) / (F.sum(slots).over(window) - 1 + prior_rows / prior)
 
-    hourly_mean, weekday_mean = (mean_without_peak(_same(unit), mean, _PRIOR_ROWS) for unit in ("hour", "weekday"))
+    series = days.withColumns({"mean": mean_without_peak(of_days, _same(), F.lit(1.0), 1), "weekday": F.pmod("day", 7)})
+    profiled = series.withColumn("weekday_mean", mean_without_peak(of_days, _same("weekday"), mean, _PRIOR_ROWS))
+    hourly_mean = mean_without_peak(of_slots, _same("hour"), mean, _PRIOR_ROWS)
     return (
-        slots.withColumns({"hour": F.pmod(floor_div(F.col("slot"), 2), 24), "weekday": F.pmod("day", 7)})
-        .withColumn("mean", mean_without_peak(_same(), F.lit(1.0), 1))
-        .withColumn("expected_count", hourly_mean * weekday_mean / mean)
+        every_slot(profiled)
+        .where(F.col("slot") < end_slot)
+        .withColumn("hour", F.pmod(floor_div(F.col("slot"), 2), 24))
+        .withColumn("expected_count", hourly_mean * F.col("weekday_mean") / mean)
     )
 
 
@@ -89,7 +113,7 @@ def _volume_scores(slots: DataFrame) -> DataFrame:
     scored only while the day so far has at least half its expected volume.
     """
     timeline = _same().orderBy("day", "slot")
-    today = _same("day").orderBy("slot")
+    today = _same("day").orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lately = timeline.rowsBetween(1 - SHORTFALL_SLOTS, Window.currentRow)
     ever = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     count, expected, was_open = F.col("row_count"), F.col("expected_count"), F.col("was_open")
@@ -99,10 +123,9 @@ def _volume_scores(slots: DataFrame) -> DataFrame:
         return F.when(observed >= usual, size).when(was_open, -size).otherwise(0.0)
 
     is_unbroken = F.col("slot") - F.min("slot").over(lately) < SHORTFALL_SLOTS
-    follows_a_day = F.lag("day", SLOTS_PER_DAY).over(timeline) == F.col("day") - 1
+    is_busy_enough = 2 * F.sum(count).over(today) >= F.sum(expected).over(today)
     return (
-        _expected_counts(slots)
-        .withColumn("was_open", follows_a_day | (2 * F.sum(count).over(today) >= F.sum(expected).over(today)))
+        slots.withColumn("was_open", F.col("follows_a_day") | is_busy_enough)
         .withColumns(
             {
                 "dispersion": F.avg(F.when(was_open, _poisson_deviance(count, expected))).over(ever),

@@ -35,40 +35,41 @@ def slot_start() -> Column:
     return period_start(F.col("slot"), HALF_HOUR).alias("window_start")
 
 
-def fill_days(counts: DataFrame, bridged_days: int = 0) -> DataFrame:
-    """Give all slots, empty ones as 0, of each `day` on which an outlet has slot counts.
-
-    Gaps of up to `bridged_days` between two such days are filled as well.
-    """
-    day = floor_div(F.col("slot"), SLOTS_PER_DAY).alias("day")
-    days = counts.groupBy("outlet_id", day).agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "row_count"))).alias("counts")
-    )
-    until = F.col("day") + 1
-    if bridged_days:
-        next_day = F.lead("day").over(Window.partitionBy("outlet_id").orderBy("day"))
-        until = F.when(next_day <= until + bridged_days, next_day).otherwise(until)
-    return (
-        days.withColumn("last_slot", until * SLOTS_PER_DAY - 1)
-        .withColumn("slot", F.explode(F.sequence(F.col("day") * SLOTS_PER_DAY, "last_slot")))
-        .select("outlet_id", day, "slot", F.zeroifnull(F.try_element_at("counts", "slot")).alias("row_count"))
+def active_days(counts: DataFrame) -> DataFrame:
+    """One row per outlet and `day` with slot counts: their `total`, their `peak`, and all of them as a map."""
+    return counts.groupBy("outlet_id", floor_div(F.col("slot"), SLOTS_PER_DAY).alias("day")).agg(
+        F.sum("row_count").alias("total"),
+        F.max("row_count").alias("peak"),
+        F.map_from_entries(F.collect_list(F.struct("slot", "row_count"))).alias("counts"),
     )
 
 
+def every_slot(days: DataFrame) -> DataFrame:
+    """Spread each day over all its slots, with their `row_count`, which is 0 for an empty one."""
+    first = F.col("day") * SLOTS_PER_DAY
+    slots = days.withColumn("slot", F.explode(F.sequence(first, first + (SLOTS_PER_DAY - 1))))
+    return slots.withColumn("row_count", F.zeroifnull(F.try_element_at("counts", "slot"))).drop("counts")
+
+
 def volume_series(transactions: DataFrame) -> DataFrame:
     """A half-hour series for each outlet's active days, with totals for the day and the last 24 hours."""
-    timeline = Window.partitionBy("outlet_id").orderBy("day", "slot")
-    today = Window.partitionBy("outlet_id", "day").orderBy("slot")
-    # What yesterday had after this time of day; it lies a day's rows back, if the outlet was active then.
-    was_active = F.lag("day", SLOTS_PER_DAY).over(timeline) == F.col("day") - 1
-    yesterdays_rest = F.when(was_active, F.lag("rest_of_day", SLOTS_PER_DAY).over(timeline)).otherwise(0)
-    day_total = F.sum("row_count").over(today.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    day_to_date = F.sum("row_count").over(today.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    yesterday = Window.partitionBy("outlet_id").orderBy("day").rangeBetween(-1, -1)
+    so_far = Window.partitionBy("outlet_id", "day").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
+    # Each half hour pushes the same half hour of yesterday out of the trailing day.
+    pushed_out = F.zeroifnull(F.try_element_at("old_counts", F.col("slot") - SLOTS_PER_DAY))
+    days = active_days(slot_counts(transactions).repartition("outlet_id")).withColumns(
+        {f"old_{name}": F.first(name).over(yesterday) for name in ("total", "counts")}
+    )
     return (
-        fill_days(slot_counts(transactions).repartition("outlet_id"))
-        .withColumns({"day_to_date": day_to_date, "rest_of_day": day_total - day_to_date})
-        .withColumn("trailing_day", F.col("day_to_date") + yesterdays_rest)
-        .select("outlet_id", slot_start(), "row_count", "day_to_date", "trailing_day")
+        every_slot(days)
+        .withColumn("change", F.col("row_count") - pushed_out)
+        .select(
+            "outlet_id",
+            slot_start(),
+            "row_count",
+            F.sum("row_count").over(so_far).alias("day_to_date"),
+            (F.zeroifnull("old_total") + F.sum("change").over(so_far)).alias("trailing_day"),
+        )
     )
 
 

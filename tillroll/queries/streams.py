@@ -74,7 +74,7 @@ def stream_outlet_silence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _streamed_summaries(shape: SummaryShape, spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_target(spark, shape)
-    refused = DayStore(spark, scratch_path(spark, "refused"), rollups.REFUSED_EVENT)
+    refused = rollups.refused_store(spark, scratch_path(spark, "refused"))
     progress = scratch_path(spark, "progress")
     for events in replay_in_order(read_table(spark, data_dir, "order_events"), "arrived_at"):
         await_all(rollups.start_rollup(shape, events, target, refused, progress))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,10 @@ from tillroll.schema import ORDER_EVENT, TEXT, record
 from tillroll.sources.store import Batch, DayStore
 from tillroll.streaming.runner import append_once, start_stream
 
-REFUSED_EVENT = record(ORDER_EVENT, reason=TEXT)
+
+def refused_store(spark: SparkSession, path: str) -> DayStore:
+    """The events that could not be counted, with the reason, by their day of arrival."""
+    return DayStore(spark, path, record(ORDER_EVENT, reason=TEXT), "arrived_at")
 
 
 def refusal_reason(wait: timedelta) -> Column:
