@@ -114,6 +114,12 @@ def test_a_stream_takes_the_landed_events_and_ends(spark, tmp_path, command):
     assert_rows(DayStore.open(spark, str(tmp_path / "live")).read().select("endTime"), [(iso(at(10)),)])
 
 
+def test_a_backfill_since_a_time_leaves_out_the_window_that_it_cuts(spark, tmp_path, command):
+    source = "--source @/transactions.parquet --plain-source"
+    assert command(f"backfill facet {source} --target @/facets --since {iso(at(-25))}") == 0
+    assert_rows(DayStore.open(spark, str(tmp_path / "facets")).read().select("startTime"), [(iso(at(30)),)])
+
+
 def test_a_purge_reports_what_it_deleted(command, capsys):
     command(LOAD)
     assert command(f"purge @/source --through {iso(at(-20))}") == 0

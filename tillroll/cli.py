@@ -89,7 +89,8 @@ def _prepare_backfill(spark: SparkSession, settings: argparse.Namespace) -> Work
     shape, grid = SHAPES[settings.shape], WindowGrid(settings.window, settings.origin)
     source = _source(spark, settings)
     target = _checked(summary_store(spark, settings.target, shape, settings.target_format))
-    return lambda: backfill(shape, source.read(), target, grid)
+    since = grid.next_start(settings.since) if settings.since else None
+    return lambda: backfill(shape, source.read(since), target, grid)
 
 
 def _prepare_load(spark: SparkSession, settings: argparse.Namespace) -> Work:
@@ -238,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
 
     fill = command("backfill", _prepare_backfill, "summarise the whole source", source, window, target)
     fill.add_argument("--origin", type=_instant, default=EPOCH, help="an instant at which a window starts")
+    fill.add_argument("--since", type=_instant, help="skip the windows that begin earlier, such as half-purged ones")
 
     stream = command("stream", _prepare_stream, "summarise order events as they land", window, target)
     stream.add_argument("--events", required=True, help="the folder in which Parquet files of events land")

@@ -42,6 +42,10 @@ class WindowGrid:
         """The start of the latest window that holds `ts`."""
         return floor_to(ts, self.length, self.origin)
 
+    def next_start(self, moment: datetime) -> datetime:
+        """The start of the first window that begins at or after `moment`."""
+        return as_utc(moment) + (as_utc(self.origin) - as_utc(moment)) % self.length
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Give each dated row once per window that holds it, with its `window_start`."""
         start = self.start_of()
