@@ -184,3 +184,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session.sparkContext.master = master
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(session, "test")
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = Mock()
+    context = session.sparkContext
+    session.conf.get.return_value = context.getCheckpointDir.return_value = None
+    context.master = "local[2]"
+    context.setCheckpointDir = lambda path: context.getCheckpointDir.configure_mock(return_value=path)
+    first, second = (Path(scratch_folder(session, "test").path) for _ in range(2))
+    assert first != second
+    assert [first.parent] == [second.parent] == list(tmp_path.iterdir())
