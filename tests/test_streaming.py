@@ -196,7 +196,8 @@ def test_a_replay_lands_every_row_once_and_in_order(spark):
     assert all(max(earlier) < min(later) for earlier, later in pairwise(dated))
 
 
-def test_a_running_stream_picks_up_files_and_leaves_the_session_as_it_was(spark, tmp_path, feed):
+def test_a_running_stream_picks_up_files_and_leaves_the_session_as_it_was(spark, tmp_path, feed, session_settings):
+    session_settings({"spark.sql.shuffle.partitions": "999"})
     store = DayStore(spark, str(tmp_path / "store"), ORDER_EVENT)
     batches = []
 
@@ -214,3 +215,4 @@ def test_a_running_stream_picks_up_files_and_leaves_the_session_as_it_was(spark,
     assert batches == [(query.id, 0), (query.id, 1)]
     assert store.read().count() == 2
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "999"

@@ -20,6 +20,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _STARTING = threading.Lock()
 
 
@@ -51,7 +53,7 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-    with _state_defaults(stream.sparkSession):
+    with _stream_settings(stream.sparkSession):
         return writer.foreachBatch(apply_numbered).start()
 
 
@@ -78,16 +80,19 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are needed only for that moment."""
-    defaults = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        # State partitions are never merged, and a single machine gains nothing from more than its cores.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        unset = set_defaults(spark, defaults)
+        before = {key: spark.conf.get(key, None) for key in (*_STATE_SETTINGS, _PARTITIONS)}
+        set_defaults(spark, _STATE_SETTINGS)
+        if is_local(spark):
+            # State partitions are never merged, and a single machine gains nothing from more than its cores.
+            spark.conf.set(_PARTITIONS, min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
