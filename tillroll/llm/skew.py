@@ -1,0 +1,16 @@
+"""A join for keys of which one may hold a large share of all rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: str, *spread_by: str, how: str = "left") -> DataFrame:
+    """Join `rows` with the rows of `table` that have their `key`, dealing each key over all tasks.
+
+    Rows go into lanes by the hash of `spread_by`, and a row of `table` is repeated only in the lanes that its key
+    really uses. So a rare key repeats nothing. `rows` is read twice and should be cheap to compute.
+    """
+    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.lit(lanes)))
+    repeated = dealt.select(key, "_lane").distinct().join(table, key)
+    return dealt.join(repeated, [key, "_lane"], how).drop("_lane")
