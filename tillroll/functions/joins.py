@@ -31,3 +31,16 @@ def salted_join(
     dealt = join_on(left, lanes, keys).withColumn("_lane", F.pmod(F.xxhash64(spread_by), "_lanes"))
     repeated = join_on(right, lanes, keys).withColumn("_lane", every_lane)
     return dealt.join(repeated, [*keys, "_lanes", "_lane"]).drop("_lanes", "_lane")
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: str, *spread_by: str, how: str = "left") -> DataFrame:
+    """Join `rows` with the rows of `table` that have their `key`, dealing each key over many tasks.
+
+    Rows go into lanes by the hash of `spread_by`, and a row of `table` is repeated only in the lanes that its key
+    really uses. So a rare key repeats nothing. `rows` is read twice and should be cheap to compute.
+    """
+    # So many lanes make those of a key with a third of the rows about as large as an average task.
+    lanes = max(8, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 3)
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.lit(lanes)))
+    repeated = dealt.select(key, "_lane").distinct().join(table, key)
+    return dealt.join(repeated, [key, "_lane"], how).drop("_lane")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillroll.functions.instants import instant, utc_day
+from tillroll.functions.joins import spread_join
 from tillroll.schema import DIMENSIONS, FACETS, TEXT, record
+from tillroll.sources.scratch import materialise
 
 PROBLEMS = ArrayType(record(field=TEXT, problem=TEXT, bad_value=TEXT))
 
@@ -58,7 +60,8 @@ def _mark_known_codes(transactions: DataFrame, codes: DataFrame, max_inline_code
         return transactions.withColumns({f"{dim}_known": F.col(dim).isin(allowed[dim]) for dim in DIMENSIONS})
     for dim in DIMENSIONS:
         known = codes.where(F.col("dim") == dim).select(F.col("code").alias(dim), F.lit(True).alias(f"{dim}_known"))
-        transactions = transactions.join(known.distinct(), dim, "left").fillna({f"{dim}_known": False})
+        marked = spread_join(materialise(transactions), known.distinct(), dim, "order_id")
+        transactions = marked.fillna({f"{dim}_known": False})
     return transactions
 
 
