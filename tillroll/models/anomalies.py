@@ -4,8 +4,8 @@ All scores are roots of likelihood-ratio statistics, so they read like standard
 usual is learned per outlet, in ways that a single event cannot sway. Card testing shows as a surge
 together with one dominant value; a broken feed as a shortfall, or as a dimension that is suddenly null.
 
-Most outlets are too quiet for a few silent hours to stand out. The volume of the whole feed is therefore
-scored too, as one more series, which has a null `outlet_id`.
+Most outlets are too quiet for a few silent hours to stand out. The whole feed is therefore
+scored too, as one more series, marked by `whole_feed`. Rows without an outlet are a series of their own.
 """
 
 from datetime import datetime
@@ -13,13 +13,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.functions.instants import HALF_HOUR, floor_div, floor_to, instant, period_number
-from tillroll.operators.volume import SLOTS_PER_DAY, active_days, every_slot, slot_counts, slot_start
+from tillroll.functions.instants import HALF_HOUR, floor_div, floor_to, instant, period_number, period_start
+from tillroll.operators.volume import SLOTS_PER_DAY, SLOTS_PER_WEEK, active_days, every_slot, slot_counts, slot_start
 from tillroll.schema import DIMENSIONS
 
-# An outlet that resumes within this many days was out of order in between, not closed.
-MAX_OUTAGE_DAYS = 3
-
 # A shortfall is measured over this many half hours, up to and including the one that is scored.
 SHORTFALL_SLOTS = 6
 
@@ -30,19 +27,24 @@ _PRIOR_ROWS = 10
 def score_windows(transactions: DataFrame, now: datetime) -> DataFrame:
     """One row per series and half hour finished by `now`, on the days it trades; empty ones too.
 
+    Days without any row, up to the next or to `now`, are one row per silent stretch, however long that is.
     `volume_score` is positive for a surge and negative for a drop, and `shortfall_score` grows while a
     drop lasts. `mix_score` belongs to the most over-represented value, which `unusual_dimension` and
     `unusual_value` name. `score` combines all three.
     """
     finished = transactions.where(F.col("ts") < floor_to(instant(now), HALF_HOUR))
-    outlet_and_feed = F.explode(F.array_distinct(F.array("outlet_id", F.lit(None))))
-    counts = slot_counts(finished.withColumn("outlet_id", outlet_and_feed)).repartition("outlet_id")
-    slots = _expected_counts(_trading_days(counts), end_slot=period_number(instant(now), HALF_HOUR))
+    own = F.struct("outlet_id", F.lit(False).alias("whole_feed"))
+    feed = F.struct(F.lit(None).cast("string").alias("outlet_id"), F.lit(True).alias("whole_feed"))
+    in_series = finished.withColumn("outlet_id", F.explode(F.array(own, feed)))
+    counts = slot_counts(in_series).repartition("outlet_id")
+    end_slot = period_number(instant(now), HALF_HOUR)
+    slots = _expected_counts(_with_silences(active_days(counts), end_slot), end_slot)
     mix_score = F.zeroifnull("mix.score")
-    scored = _volume_scores(slots).join(_mix_scores(finished), ["outlet_id", "slot"], "left")
+    scored = _volume_scores(slots).join(_mix_scores(in_series), ["outlet_id", "slot"], "left")
     return scored.select(
-        "outlet_id",
+        "outlet_id.*",
         slot_start(),
+        period_start(F.coalesce("silent_until", F.col("slot") + 1), HALF_HOUR).alias("window_end"),
         "row_count",
         "expected_count",
         "volume_score",
@@ -66,21 +68,36 @@ def _poisson_deviance(observed: Column, expected: Column) -> Column:
     return F.greatest(2 * (_log_ratio_term(observed, expected) - observed + expected), F.lit(0.0))
 
 
-def _trading_days(counts: DataFrame) -> DataFrame:
-    """The active days of each series, and the empty days of the short gaps between them."""
-    gap = F.lead("day").over(_same().orderBy("day")) - F.col("day") - 1
-    days_later = F.col("days_later")
-    return (
-        active_days(counts)
-        .withColumn("outage_days", F.when(gap <= MAX_OUTAGE_DAYS, gap).otherwise(0))
-        .withColumn("days_later", F.explode(F.sequence(F.lit(0), "outage_days")))
-        .select(
-            "outlet_id",
-            (F.col("day") + days_later).alias("day"),
-            *(F.when(days_later == 0, F.col(name)).otherwise(0).alias(name) for name in ("total", "peak")),
-            "counts",
-        )
-        .withColumn("follows_a_day", F.lag("day").over(_same().orderBy("day")) == F.col("day") - 1)
+def _with_silences(days: DataFrame, end_slot: Column) -> DataFrame:
+    """Give each active day the `silence` that follows it, if any: its end, and the rows that are missing from it.
+
+    Each weekday is expected to bring what it does in an average active week, so regular closing days cost nothing.
+    A silence is held against a series only if that `was_trading` before, and not just hit by stray timestamps.
+    """
+    day, total, in_time = F.col("day"), F.col("total"), _same().orderBy("day")
+    start, end = (day + 1) * SLOTS_PER_DAY, F.col("next_slot")
+
+    def missing_on(weekday: int) -> Column:
+        def slots_before(slot: Column) -> Column:
+            this_week = F.greatest(F.pmod(slot, SLOTS_PER_WEEK) - weekday * SLOTS_PER_DAY, F.lit(0))
+            return floor_div(slot, SLOTS_PER_WEEK) * SLOTS_PER_DAY + F.least(this_week, F.lit(SLOTS_PER_DAY))
+
+        volume = F.sum(F.when(F.pmod(day, 7) == weekday, total).otherwise(0)).over(_same())
+        return volume / SLOTS_PER_DAY * (slots_before(end) - slots_before(start))
+
+    weeks = F.count_if(~floor_div(day, 7).eqNullSafe(floor_div(F.col("previous"), 7))).over(_same())
+    is_usual = 2 * F.max(total).over(in_time.rangeBetween(-6, 0)) >= F.avg(total).over(_same())
+    silence = F.struct(
+        end.alias("until"),
+        (sum(map(missing_on, range(7))) / weeks).alias("expected"),
+        (F.isnotnull("previous") & is_usual).alias("was_trading"),
+    )
+    neighbours = {
+        "previous": F.lag(day).over(in_time),
+        "next_slot": F.coalesce(F.lead(day).over(in_time) * SLOTS_PER_DAY, end_slot),
+    }
+    return days.withColumns(neighbours).withColumns(
+        {"silence": F.when(start < end, silence), "follows_a_day": F.col("previous") == day - 1}
     )
 
 
@@ -97,12 +114,23 @@ def _expected_counts(days: DataFrame, end_slot: Column) -> DataFrame:
 
     series = days.withColumns({"mean": mean_without_peak(of_days, _same(), F.lit(1.0), 1), "weekday": F.pmod("day", 7)})
     profiled = series.withColumn("weekday_mean", mean_without_peak(of_days, _same("weekday"), mean, _PRIOR_ROWS))
-    hourly_mean = mean_without_peak(of_slots, _same("hour"), mean, _PRIOR_ROWS)
+    usual = mean_without_peak(of_slots, _same("hour"), mean, _PRIOR_ROWS) * F.col("weekday_mean") / mean
+    # A silence becomes one more row after the last slot of its day.
+    ends_day = F.isnotnull("silence") & (F.pmod(F.col("slot") + 1, SLOTS_PER_DAY) == 0)
+    silent = F.col("extra") == 1
     return (
         every_slot(profiled)
         .where(F.col("slot") < end_slot)
-        .withColumn("hour", F.pmod(floor_div(F.col("slot"), 2), 24))
-        .withColumn("expected_count", hourly_mean * F.col("weekday_mean") / mean)
+        .withColumn("extra", F.explode(F.sequence(F.lit(0), ends_day.cast("int"))))
+        .withColumns(
+            {
+                "slot": F.col("slot") + F.col("extra"),
+                "row_count": F.when(silent, 0).otherwise(F.col("row_count")),
+                "silent_until": F.when(silent, F.col("silence.until")),
+                "hour": F.when(~silent, F.pmod(floor_div(F.col("slot"), 2), 24)),
+            }
+        )
+        .withColumn("expected_count", F.when(silent, F.col("silence.expected") + mean).otherwise(usual))
     )
 
 
@@ -124,11 +152,13 @@ def _volume_scores(slots: DataFrame) -> DataFrame:
 
     is_unbroken = F.col("slot") - F.min("slot").over(lately) < SHORTFALL_SLOTS
     is_busy_enough = 2 * F.sum(count).over(today) >= F.sum(expected).over(today)
+    is_slot = F.isnull("silent_until")
+    in_business = F.when(is_slot, F.col("follows_a_day") | is_busy_enough).otherwise(F.col("silence.was_trading"))
     return (
-        slots.withColumn("was_open", F.col("follows_a_day") | is_busy_enough)
+        slots.withColumn("was_open", in_business)
         .withColumns(
             {
-                "dispersion": F.avg(F.when(was_open, _poisson_deviance(count, expected))).over(ever),
+                "dispersion": F.avg(F.when(was_open & is_slot, _poisson_deviance(count, expected))).over(ever),
                 "recent": F.sum(count).over(lately),
                 "recently_expected": F.when(is_unbroken, F.sum(expected).over(lately)),
             }

@@ -1,15 +1,12 @@
 """Forecast each outlet's daily volume for the coming week.
 
 A day's expected count is the outlet's level times a weekday factor. The factors are pooled over all
-outlets, as most have too few rows for their own. The level is a weighted mean of the last four weeks,
-counted from the outlet's opening. Since bursts skew the counts, the forecast is the median of a
+outlets, as most have too few rows for their own. The level is a mean of all days since the outlet's opening,
+with weights that fade. Since bursts skew the counts, the forecast is the median of a
 negative binomial with the outlet's own dispersion, which is what minimises the absolute error.
 """
 
-from collections.abc import Iterable
 from datetime import date
-from itertools import accumulate
-from operator import mul
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +15,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.instants import utc_day
 
 HORIZON_DAYS = 7
-HISTORY_DAYS = 28
 HALF_LIFE_DAYS = 14
 
+_DAILY_DECAY = 0.5 ** (1 / HALF_LIFE_DAYS)
+
 # Rows added to every weekday, which keeps the factors near 1 while there is little data.
 _WEEKDAY_PRIOR = 200
 
@@ -47,21 +45,19 @@ def forecast_week(counts: DataFrame, first_day: date) -> DataFrame:
     history = counts.withColumn("age", F.datediff(F.lit(first_day), "utc_day")).where(age > 0)
     factors = _weekday_factors(history)
 
-    def by_age(values: Iterable[float], days_back: Column = age) -> Column:
-        return F.try_element_at(F.lit(list(values)), days_back)
+    def weight_of_weekday(days_back: int) -> Column:
+        """The summed weights of that day and every seventh before it, since the outlet's opening."""
+        weeks = F.floor((F.max(age) - days_back) / 7) + 1
+        return (1 - F.pow(_DAILY_DECAY**7, weeks)) * (_DAILY_DECAY**days_back / (1 - _DAILY_DECAY**7))
 
-    ages = range(1, HISTORY_DAYS + 1)
-    weights = [0.5 ** (days / HALF_LIFE_DAYS) for days in ages]
-    past_factors = [factors[-days % 7] for days in ages]
-    # Days without rows add only to these two sums, which depend on nothing but the outlet's age.
-    days_open = F.least(F.max(age), F.lit(HISTORY_DAYS))
-    total_weight = by_age(accumulate(weights), days_open)
-    exposure = by_age(accumulate(map(mul, weights, past_factors)), days_open)
+    # Days without rows add only to these sums, which depend on nothing but the outlet's age.
+    weekdays = [(weight_of_weekday(days_back), factors[-days_back % 7]) for days_back in range(1, 8)]
+    weighted, own_factor = count * F.pow(_DAILY_DECAY, age), F.get(F.lit(factors), F.pmod(-age, 7))
     outlets = history.groupBy("outlet_id").agg(
-        F.zeroifnull(F.sum(count * by_age(weights))).alias("volume"),
-        F.sum(count * count * by_age(weights) / by_age(past_factors)).alias("squares"),
-        total_weight.alias("total_weight"),
-        exposure.alias("exposure"),
+        F.sum(weighted).alias("volume"),
+        F.sum(count * weighted / own_factor).alias("squares"),
+        sum(weight for weight, _ in weekdays).alias("total_weight"),
+        sum(weight * factor for weight, factor in weekdays).alias("exposure"),
         (F.min(age) - 1).alias("silent_days"),
     )
 
@@ -93,8 +89,16 @@ def errors(compared: DataFrame) -> Errors:
 
 
 def _weekday_factors(history: DataFrame) -> list[float]:
-    """The relative volume of each of the days ahead, from the same weekdays of the recent past."""
-    recent = history.where(F.col("age") <= HISTORY_DAYS)
-    totals = dict(recent.groupBy(F.pmod(-F.col("age"), 7)).sum("row_count").collect())
-    volumes = [totals.get(days_ahead, 0) + _WEEKDAY_PRIOR for days_ahead in range(HORIZON_DAYS)]
-    return [volume * len(volumes) / sum(volumes) for volume in volumes]
+    """The relative volume of each of the days ahead: the fading mean of the days observed on its weekday."""
+    weight = F.pow(_DAILY_DECAY, "age")
+    days = history.groupBy("age").agg(F.sum("row_count").alias("row_count"))
+    sums = days.groupBy(F.pmod(-F.col("age"), 7)).agg(F.sum(F.col("row_count") * weight), F.sum(weight)).collect()
+    observed = {days_ahead: (volume, weights) for days_ahead, volume, weights in sums if volume > 0}
+    if not observed:
+        return [1.0] * HORIZON_DAYS
+    usual = sum(volume for volume, _ in observed.values()) / sum(weights for _, weights in observed.values())
+    means = [
+        (volume + _WEEKDAY_PRIOR) / (weights + _WEEKDAY_PRIOR / usual)
+        for volume, weights in (observed.get(days_ahead, (0, 0)) for days_ahead in range(HORIZON_DAYS))
+    ]
+    return [mean * len(means) / sum(means) for mean in means]

@@ -4,8 +4,8 @@ Similarity is the cosine of two outlets' counts per dimension value. The search
 
 1. Outlets are sorted by the sides of random hyperplanes on which they lie (Charikar, 2002), in several
    independent orders. Like outlets end up close together, and each meets its neighbours in every order.
-2. Each outlet meets the best peers of its best peers (Dong, Charikar and Li, 2011). This is repeated
-   with ever longer lists of peers until it no longer finds better ones, so hard data gets more work.
+2. Each outlet meets the best peers of its best peers (Dong, Charikar and Li, 2011). The lists keep their
+   length, and the passes repeat until they no longer find better peers.
 
 Each pass is linear in the number of outlets, even if a third of them have the same profile. The choice
 of peers is approximate; every similarity that is reported is exact.
@@ -14,11 +14,14 @@ of peers is approximate; every similarity that is reported is exact.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.joins import spread_join
 from tillroll.schema import DIMENSIONS
 from tillroll.sources.scratch import materialise
 
 _ORDERS = 12
 _HYPERPLANES = 32
+# Outlets are sorted within stretches of no more than about this many.
+_STRETCH = 4096
 
 
 def outlet_profiles(transactions: DataFrame) -> DataFrame:
@@ -44,11 +47,10 @@ def nearest_peers(
     The search ends when a pass leaves `settled_share` of all places within `tolerance` of the last pass.
     """
     profiles = materialise(outlet_profiles(transactions))
-    length = 2 * peers
+    length = 4 * peers
     is_reported = F.col("place") <= peers
     best = materialise(_best(_sorted_neighbours(profiles, peers), profiles, length))
     while True:
-        length += length // 2
         previous, best = best, materialise(_best(_peers_of_peers(best), profiles, length))
         if _unchanged_share(previous.where(is_reported), best, tolerance) >= settled_share:
             return best.where(is_reported)
@@ -60,19 +62,23 @@ def _sorted_neighbours(profiles: DataFrame, reach: int) -> DataFrame:
     sides = (
         f"if(sum(if(bit_get(leans, {bit}) = 1, count, -count)) > 0, {1 << bit}L, 0L)" for bit in range(_HYPERPLANES)
     )
-    nearby = Window.partitionBy("stretch", "order").orderBy("signature", "outlet_id").rowsBetween(-reach, reach)
+    nearby = Window.partitionBy("region", "stretch").orderBy("signature", "outlet_id").rowsBetween(-reach, reach)
     # Stand-ins for an outlet that lands in a very short stretch of every order.
     stand_ins = [row.outlet_id for row in profiles.select("outlet_id").orderBy("outlet_id").take(reach + 1)]
     found = F.array_distinct(F.flatten(F.collect_list("candidates")))
     topped_up = F.array_union(found, F.lit(stand_ins).cast("array<string>"))
-    return (
+    leading_bits = (profiles.count() // _STRETCH).bit_length()
+    signatures = materialise(
         profiles.select("outlet_id", F.explode("profile").alias("feature", "count"))
         .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(_ORDERS))))
         .withColumn("leans", F.xxhash64("feature", "order"))
         .groupBy("order", "outlet_id")
         .agg(F.expr(" + ".join(sides)).alias("signature"))
-        .repartitionByRange("order", "signature", "outlet_id")
-        .withColumn("stretch", F.spark_partition_id())
+        .withColumn("region", F.xxhash64("order", F.shiftright("signature", _HYPERPLANES - leading_bits)))
+    )
+    return (
+        spread_join(signatures, signatures.groupBy("region").count(), "region", "outlet_id")
+        .withColumn("stretch", F.pmod(F.xxhash64("outlet_id", "order"), F.ceil(F.col("count") / _STRETCH)))
         .withColumn("candidates", F.collect_list("outlet_id").over(nearby))
         .groupBy("outlet_id")
         .agg(F.when(F.size(found) > reach, found).otherwise(topped_up).alias("candidates"))
