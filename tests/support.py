@@ -15,7 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.schema import ORDER_EVENT, TRANSACTION
+from tillroll.sources import folders
 from tillroll.sources.folders import Folder
+from tillroll.sources.staging import PENDING
 from tillroll.sources.tables import TABLES
 
 T0 = datetime(2024, 1, 31, 11, tzinfo=UTC)
@@ -75,7 +77,7 @@ def stop_before_commit(number: int = 1, under: str = "") -> Iterator[None]:
     publish, commits = Folder.publish_text, count(1)
 
     def failing(folder: Folder, name: str, text: str) -> None:
-        if folder.path.startswith(under) and next(commits) >= number:
+        if name == PENDING and folder.path.startswith(under) and next(commits) >= number:
             raise StoppedError("stopped for the test")
         publish(folder, name, text)
 
@@ -84,6 +86,33 @@ def stop_before_commit(number: int = 1, under: str = "") -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stop_during_swap(after: int) -> Iterator[None]:
+    """Expect the code inside to die in the middle of a swap, after that many of its renames."""
+    rename, renames = Folder.rename, count()
+
+    def failing(folder: Folder, old: str, new: str) -> None:
+        if folder.exists(PENDING) and next(renames) >= after:
+            raise StoppedError("stopped for the test")
+        rename(folder, old, new)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StoppedError):
+        patch.setattr(Folder, "rename", failing)
+        yield
+
+
+@contextmanager
+def another_run() -> Iterator[None]:
+    """The code inside acts as a process of its own, which has written none of the files that exist."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(folders, "_WRITTEN", {})
+        yield
+
+
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

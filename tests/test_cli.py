@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_tables
-from tests.support import assert_rows, at, data_files, event, events, iso, payment, transactions
+from tests.support import another_run, assert_rows, at, data_files, event, events, iso, payment, transactions
 from tillroll.cli import BAD_SETTINGS, FAILED, main
+from tillroll.schema import DOCUMENT_KEYS
 from tillroll.sources.store import DayStore
 
 
@@ -31,7 +32,8 @@ RUN = "run --source @/source --facet @/facets @/saved"
 
 
 def test_both_jobs_run_with_their_own_stores(spark, tmp_path, command, capsys):
-    assert [command(LOAD), command(LOAD)] == [0, 0]
+    with another_run():
+        assert [command(LOAD), command(LOAD)] == [0, 0]
     assert command("load checkpoints --input @/job_details.parquet --store @/saved") == 0
     settings = f"--target-format json --now {iso(at(100))} --window-minutes 45 --retention-days 2"
     assert command(f"{RUN} --combination @/combinations @/saved-too {settings}") == 0
@@ -43,10 +45,10 @@ def test_both_jobs_run_with_their_own_stores(spark, tmp_path, command, capsys):
     summaries = DayStore.open(spark, str(tmp_path / "facets")).read()
     assert_rows(summaries.select("endTime"), [(iso(at(15)),), (iso(at(60)),)])
 
-    assert [command("compact @/source"), command("unused @/source")] == [0, 0]
-    unused = capsys.readouterr().out.split()
-    assert unused
-    assert all(Path(folder).exists() for folder in unused)
+    assert command("unused @/source") == 0
+    [unused] = capsys.readouterr().out.split()
+    assert facet["left_on_disk"] == {unused: 1}
+    assert Path(unused).exists()
 
 
 @pytest.mark.parametrize(
@@ -104,7 +106,7 @@ def test_exports_are_ingested_into_a_source(spark, tmp_path, command):
     assert command("ingest --exports @/exports --store @/source --quarantine @/quarantine") == 0
     source, quarantine = (DayStore.open(spark, str(tmp_path / name)).read() for name in ("source", "quarantine"))
     assert_rows(source.select("order_id", "ts", "outlet_id"), [("a", at(), "shop")])
-    assert_rows(quarantine, [(2, "monday", "{}", "bad_id")])
+    assert_rows(quarantine, [(2, f"file:{tmp_path}/exports/monday", "{}", "bad_id")])
 
 
 def test_a_stream_takes_the_landed_events_and_ends(spark, tmp_path, command):
@@ -120,10 +122,18 @@ def test_a_backfill_since_a_time_leaves_out_the_window_that_it_cuts(spark, tmp_p
     assert_rows(DayStore.open(spark, str(tmp_path / "facets")).read().select("startTime"), [(iso(at(30)),)])
 
 
+def test_entries_with_a_null_key_can_be_split_and_columns_may_have_their_stored_names(spark, tmp_path, command):
+    stored = transactions(spark, [payment(at(), cha=None)]).withColumnsRenamed(DOCUMENT_KEYS)
+    stored.write.parquet(str(tmp_path / "stored"))
+    assert command("backfill facet --source @/stored --plain-source --target @/facets --split-entries") == 0
+    summaries = spark.read.parquet(str(tmp_path / "facets"))
+    assert_rows(summaries.selectExpr("outletId", "size(paymentTransactions)"), [("shop", 3)])
+
+
 def test_a_purge_reports_what_it_deleted(command, capsys):
     command(LOAD)
     assert command(f"purge @/source --through {iso(at(-20))}") == 0
-    assert json.loads(capsys.readouterr().out) == {"purged": 2}
+    assert json.loads(capsys.readouterr().out) == {"purged": 2, "left_on_disk": {}}
 
 
 def test_a_query_writes_its_result_but_never_over_another(spark, tmp_path, command):

@@ -1,11 +1,14 @@
 """Repeats, corrections and late orders in the feed, and repeats in the archive."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests.support import (
     TICK,
     assert_rows,
     at,
+    data_files,
     event,
     events,
     iso,
@@ -58,9 +61,9 @@ def test_a_merge_survives_a_stop_and_can_be_repeated(spark, tmp_path):
     outcomes = [(quiet, "unchanged"), (same, "unchanged"), (moved, "updated"), (new, "inserted")]
     assert_rows(merge_events(store, feed, quarantine), [as_order(row) | {"outcome": how} for row, how in outcomes])
 
-    version = store.version()
+    files = data_files(store.path)
     assert_rows(merge_events(store, feed, quarantine).select("outcome").distinct(), [("unchanged",)])
-    assert store.version() == version
+    assert data_files(store.path) == files
     assert_rows(quarantine.read(), [anonymous])
 
 
@@ -69,10 +72,12 @@ def test_a_repaired_target_equals_one_that_had_all_orders_from_the_start(spark,
     stored = [payment(at(1), order_id="known"), payment(at(2), outlet_id=None), payment(at(40))]
     late = [event(1, at(99), "a", at(3), outlet_id=None), event(2, at(99), "b", at(days=1))]
     feed = events(spark, [*late, event(3, at(99), "known", at(41)), event(4, at(100), "a", at(42))])
-    target = summary_store(spark, str(tmp_path), shape)
-    backfill(shape, transactions(spark, stored), target)
+    store = transaction_store(spark, str(tmp_path / "store"))
+    target = summary_store(spark, str(tmp_path / "target"), shape)
+    store.append(transactions(spark, stored))
+    backfill(shape, store.read(), target)
     for _ in range(2):
-        repaired = repair_windows(shape, transactions(spark, stored), feed, target)
+        repaired = repair_windows(shape, store, feed, target)
         touched = [(None, iso(at()), 1), ("shop", iso(at(days=1)), 1)]
         assert_rows(repaired.select("outletId", "startTime", "late_count"), touched)
         assert_rows(target.read(), rows(shape.rollup(transactions(spark, stored + [*map(as_order, late)]))))
@@ -92,13 +97,30 @@ def test_a_refresh_removes_an_emptied_window_even_if_it_is_stopped(spark, tmp_pa
     assert_rows(target.read(), rows(FACET.rollup(store.read())))
 
 
+@pytest.mark.parametrize("bring_up_to_date", [repair_windows, merge_and_refresh])
+def test_summaries_are_rebuilt_from_the_days_concerned_alone(spark, tmp_path, bring_up_to_date):
+    store, read = transaction_store(spark, str(tmp_path / "store")), set()
+    store.append(transactions(spark, [payment(at(days=day)) for day in range(5)]))
+    of_that_day = set(store.read(at(days=2), at(days=2)).inputFiles())
+
+    def summarise(windowed, length):
+        read.update(file for file in windowed.inputFiles() if store.path in file)
+        return COMBINATION.summarise(windowed, length)
+
+    feed = events(spark, [event(1, at(days=9), "late", at(1, days=2))])
+    target = summary_store(spark, str(tmp_path / "target"), COMBINATION)
+    bring_up_to_date(replace(COMBINATION, summarise=summarise), store, feed, target)
+    assert read == of_that_day
+    assert_rows(target.read().select("filters.count"), [([2],)])
+
+
 def test_the_summaries_of_purged_windows_are_not_rebuilt(spark, tmp_path):
     store = transaction_store(spark, str(tmp_path / "store"))
     target = summary_store(spark, str(tmp_path / "target"), COMBINATION)
     backfill(COMBINATION, transactions(spark, [payment(at()), payment(at())]), target)
     before = rows(target.read())
     feed = events(spark, [event(1, at(days=40), "very late", at(1))])
-    assert repair_windows(COMBINATION, store.read(), feed, target, purged_through=at()).isEmpty()
+    assert repair_windows(COMBINATION, store, feed, target, purged_through=at()).isEmpty()
     merge_and_refresh(COMBINATION, store, feed, target, purged_through=at())
     assert_rows(target.read(), before)
 

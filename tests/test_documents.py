@@ -130,8 +130,8 @@ def test_plain_files_are_numbered_by_line_across_their_blocks(spark, tmp_path, s
     (tmp_path / "monday.jsonl").write_text("\n".join(bodies) + "\n")
     (tmp_path / "tuesday.jsonl").write_text("only")
     session_settings({"spark.sql.files.maxPartitionBytes": "256", "spark.sql.files.openCostInBytes": "0"})
-    expected = [(number, "monday.jsonl", body) for number, body in enumerate(bodies, 1)]
-    assert_rows(ExportFolder(spark, str(tmp_path)).read(), [*expected, (1, "tuesday.jsonl", "only")])
+    expected = [(number, f"file:{tmp_path}/monday.jsonl", body) for number, body in enumerate(bodies, 1)]
+    assert_rows(ExportFolder(spark, str(tmp_path)).read(), [*expected, (1, f"file:{tmp_path}/tuesday.jsonl", "only")])
 
 
 def test_an_order_counts_by_its_first_usable_line_also_in_a_rerun(spark, tmp_path):
@@ -148,7 +148,7 @@ def test_an_order_counts_by_its_first_usable_line_also_in_a_rerun(spark, tmp_pat
     for _ in range(2):
         summarise_exports(COMBINATION, ExportFolder(spark, str(exports)), target, quarantine)
     assert_rows(target.read(), [(None, iso(at()), iso(at(30)), [("cur:EUR", 1)])])
-    assert_rows(quarantine.read(), [(1, "1.jsonl", first[0], "bad_field")])
+    assert_rows(quarantine.read(), [(1, f"file:{exports}/1.jsonl", first[0], "bad_field")])
 
 
 CODES = [("cha", "ECOM"), ("cur", "INR"), ("sloc", "IN"), ("cic", "IN"), ("cic", "UK"), ("sty", "RETURNING")]

@@ -16,7 +16,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWrite
 
 from tests.odd_tables import write_tables
 from tests.support import assert_rows, at, iso, payment
-from tillroll.cli import main
+from tillroll.cli import BAD_SETTINGS, main
 from tillroll.queries.catchup import live_store_catchup_run
 from tillroll.sources import mongodb
 
@@ -103,6 +103,13 @@ def test_a_run_reads_writes_saves_and_deletes_and_a_retry_repeats_nothing(spark,
     assert [order["_id"] for order in database.orders.documents()] == ["a", "b", "undated"]
 
 
+def test_a_missing_client_is_noticed_before_anything_is_written(spark, tmp_path, database, monkeypatch):
+    monkeypatch.setitem(sys.modules, "pymongo", None)
+    line = f"run --source shop.orders --source-format mongodb --facet {tmp_path}/facets {tmp_path}/saved"
+    assert main(line.split(), spark) == BAD_SETTINGS
+    assert not (tmp_path / "saved").exists()
+
+
 def test_the_ready_made_run_uses_the_server_that_the_session_names(spark, tmp_path, database):
     sparse = {"order_id": "a", "ts": at(1), "outlet_id": "shop", "cha": "POS"}
     data_dir = write_tables(tmp_path, transactions=[sparse, payment(at(days=-30))], job_details=[("earlier", at())])

@@ -1,12 +1,26 @@
-"""Stores change in one step, touch only the days concerned, and remove only what they made."""
+"""Stores are plain tables that survive a stop, touch only the days concerned and erase only what this run made."""
 
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from tests.support import TICK, assert_rows, at, data_files, payment, rows, stop_before_commit, table, transactions
+from tests.support import (
+    TICK,
+    another_run,
+    assert_rows,
+    at,
+    data_files,
+    payment,
+    plan_of,
+    rows,
+    stop_before_commit,
+    stop_during_swap,
+    table,
+    transactions,
+)
 from tillroll.operators.shapes import FACET
 from tillroll.plans.stores import summary_store, transaction_store
 from tillroll.schema import DATE, LONG, TEXT, record
@@ -40,7 +54,7 @@ def test_an_empty_result_writes_nothing(store):
     fill(store, [])
     assert store.exists()
     assert store.read().isEmpty()
-    assert not list(Path(store.path).iterdir())
+    assert not [path for path in Path(store.path).rglob("*") if path.is_file()]
 
 
 def test_a_bounded_read_opens_only_its_days(store):
@@ -49,6 +63,7 @@ def test_a_bounded_read_opens_only_its_days(store):
     result = store.read(at(days=1), at(days=2))
     assert_rows(result, wanted)
     assert len(result.inputFiles()) == 2
+    assert re.search(r"PartitionFilters: \[[^]]*epoch_day", plan_of(result))
 
 
 def test_an_upsert_moves_a_row_between_days_and_leaves_other_days_alone(spark, store):
@@ -83,12 +98,12 @@ def test_counts_add_up_once_per_batch_and_vanish_at_zero(spark, tmp_path):
 def test_a_purge_includes_its_cutoff_and_erases_the_expired_rows(spark, store):
     survivors = [payment(at() + TICK), payment(None), payment(at(days=9000))]
     fill(store, [*survivors, payment(at()), payment(at(days=-30_000))])
-    assert store.delete_through(at()) == 2
+    assert DayStore.open(spark, store.path).delete_through(at()) == 2
     assert_rows(store.read(), survivors)
     assert_rows(spark.read.parquet(*map(str, data_files(store.path))), survivors)
-    version = store.version()
+    files = data_files(store.path)
     assert store.delete_through(at()) == 0
-    assert store.version() == version
+    assert (data_files(store.path), store.leftovers(), store.purged_through()) == (files, {}, at())
 
 
 def test_a_stopped_purge_loses_nothing_and_a_restart_finishes_it(spark, store):
@@ -102,22 +117,22 @@ def test_a_stopped_purge_loses_nothing_and_a_restart_finishes_it(spark, store):
     assert_rows(restarted.read(), [survivor])
 
 
-def test_an_append_may_overlap_with_a_purge_but_a_rewrite_of_its_day_may_not(spark, store, monkeypatch):
-    survivor, newcomer = payment(at(2)), payment(at(3))
-    fill(store, [payment(at()), payment(at(1)), survivor])
-    rival, write = DayStore.open(spark, store.path), store._write
-    interruptions = [lambda: fill(rival, [newcomer]), rival.compact, lambda: None]
+@pytest.mark.parametrize("renames", range(5))
+def test_any_reader_sees_the_table_once_a_stopped_change_is_repeated(spark, store, renames):
+    moved, others = payment(at()), [payment(at(1)), payment(at(days=1)), payment(None)]
+    changes = [moved | {"ts": at(days=1)}, payment(at(days=2))]
+    with another_run():
+        fill(store, [moved, *others])
+        with stop_during_swap(after=renames):
+            store.upsert(transactions(spark, changes), ["order_id"], Batch("stream", 0))
+    DayStore.open(spark, store.path).append(transactions(spark, changes), Batch("stream", 0))
+    assert_rows(spark.read.parquet(store.path).drop("epoch_day"), [*changes, *others])
 
-    def interrupted_write(content):
-        interruptions.pop(0)()
-        return write(content)
 
-    monkeypatch.setattr(store, "_write", interrupted_write)
-    assert store.delete_through(at()) == 1
-    with pytest.raises(RuntimeError, match="another writer"):
-        store.delete_through(at(1))
-    assert store.delete_through(at(1)) == 1
-    assert_rows(store.read(), [survivor, newcomer])
+def test_the_number_of_files_can_be_set_where_adaptive_execution_is_off(spark, store, session_settings):
+    session_settings({"spark.sql.adaptive.enabled": "false"})
+    store.append(transactions(spark, [payment(at(days=number % 3)) for number in range(90)]), files_per_day=1)
+    assert len(data_files(store.path)) == 3
 
 
 def test_plain_files_are_not_mistaken_for_an_empty_store(spark, store):
@@ -127,24 +142,16 @@ def test_plain_files_are_not_mistaken_for_an_empty_store(spark, store):
 
 
 def test_files_of_earlier_runs_are_reported_but_never_removed(spark, store):
-    fill(store, [payment(at()), payment(at(days=1))])
-    expired, kept = sorted(data_files(store.path))
-    later_run = DayStore.open(spark, store.path)
-    later_run.delete_through(at())
-    assert data_files(store.path) == {expired, kept}
-    assert later_run.unused_folders() == [str(expired.parent)]
-
-
-def test_compacting_merges_only_scattered_days_and_remembers_batches(spark, store):
-    payments = [payment(at()), payment(at(1)), payment(at(days=1))]
-    for number, row in enumerate(payments):
-        store.append(transactions(spark, [row]), Batch("stream", number))
-    untouched = store.read(at(days=1)).inputFiles()
-    store.compact()
-    assert_rows(store.read(), payments)
-    assert len(store.read().inputFiles()) == 2
-    assert store.read(at(days=1)).inputFiles() == untouched
-    assert store.has(Batch("stream", 2))
+    survivor = payment(at(days=1))
+    with another_run():
+        fill(store, [payment(at()), payment(at(-1)), survivor])
+    before = {file.name for file in data_files(store.path)}
+    fill(store, [payment(at(days=-1))])
+    assert store.delete_through(at()) == 3
+    assert {file.name for file in data_files(store.path)} == before
+    [(folder, count)] = store.leftovers().items()
+    assert count == spark.read.parquet(folder).count() == 2
+    assert_rows(spark.read.parquet(store.path).drop("epoch_day"), [survivor])
 
 
 def test_a_store_of_another_kind_is_refused(spark, store):
@@ -163,12 +170,16 @@ def test_a_published_name_cannot_be_claimed_again(spark, tmp_path):
     assert folder.read_text("note") == "first"
 
 
-def test_a_folder_refuses_to_erase_what_it_did_not_make(spark, tmp_path):
+def test_a_folder_does_not_erase_what_this_run_did_not_make(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    spark.range(1).write.parquet(folder / "shared")
+    folder.note_written("shared")
+    (tmp_path / "shared" / "theirs").write_text("")
     (tmp_path / "theirs").mkdir()
-    for name in ("theirs", ""):
-        with pytest.raises(PermissionError):
-            Folder(spark, str(tmp_path)).erase(name)
-    assert (tmp_path / "theirs").exists()
+    before = set(tmp_path.rglob("*"))
+    for name in ("theirs", "shared/theirs", "shared", ""):
+        folder.erase_if_own(name)
+    assert set(tmp_path.rglob("*")) == before
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -123,16 +123,16 @@ def test_every_export_line_is_taken_exactly_once(spark, tmp_path, feed):
     run()
     (feed.landing / "tuesday").write_text("{}\n")
     run()
-    assert_rows(tables.account(), [("monday", 4, 2, 2, at(), at()), ("tuesday", 1, 0, 1, None, None)])
+    monday, tuesday = (f"file:{feed.landing}/{name}" for name in ("monday", "tuesday"))
+    assert_rows(tables.account(), [(monday, 4, 2, 2, at(), at()), (tuesday, 1, 0, 1, None, None)])
     assert_rows(tables.quarantine.read().select("line_id", "body"), [(2, ""), (3, '{"_id":'), (1, "{}")])
 
 
-@pytest.mark.parametrize("fold_every", [50, 1])
-def test_a_correction_moves_its_order_and_an_emptied_group_disappears(spark, tmp_path, feed, fold_every):
+def test_a_correction_moves_its_order_and_an_emptied_group_disappears(spark, tmp_path, feed):
     counts = counters.daily_count_store(spark, str(tmp_path / "counts"))
 
     def run():
-        await_all([counters.start_corrected_counts(feed.stream, counts, feed.progress, fold_every=fold_every)])
+        await_all([counters.start_corrected_counts(feed.stream, counts, feed.progress)])
         return counts.read().drop("cur", "cha")
 
     today, tomorrow = at().date(), at(days=1).date()
@@ -164,6 +164,46 @@ def test_a_row_of_any_age_counts_once_in_four_sliding_windows(spark, tmp_path, f
     assert_rows(run(), [(at(start), at(start + 120), "shop", *values) for start, values in counts.items()])
 
 
+@pytest.mark.parametrize(
+    ("open_table", "start"),
+    [
+        (counters.daily_count_store, counters.start_corrected_counts),
+        (counters.sliding_volume_store, counters.start_sliding_volume),
+    ],
+    ids=["corrected counts", "sliding volume"],
+)
+def test_a_small_batch_costs_the_same_after_twenty_times_the_history(spark, tmp_path, feed, open_table, start):
+    table, numbers = open_table(spark, str(tmp_path / "table")), count()
+
+    def run(*minutes):
+        feed.deliver(*(event(number := next(numbers), at(), str(number), at(minute)) for minute in minutes))
+        await_all([query := start(feed.stream, table, feed.progress)])
+        return rows_read_and_written(spark, query)
+
+    large = [*range(-200, 200, 2)]
+    run(*large)
+    early = run(1)
+    run(*(minute + 720 * half_days for minute in large for half_days in range(19)))
+    assert run(1) == early
+    assert min(early) > 1
+
+
+def rows_read_and_written(spark, query):
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(query.runId))
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+
+
+def test_a_backlog_comes_in_batches_of_the_chosen_size(spark, feed):
+    for number in range(3):
+        feed.deliver(event(number, at(), "a", at()))
+    stream, sizes = read_landing(spark, str(feed.landing), ORDER_EVENT, batch_bytes=1), []
+    await_all([start_stream(stream, lambda batch, _: sizes.append(batch.count()), feed.progress)])
+    assert sizes == [1, 1, 1]
+
+
 def test_an_alert_opens_during_the_silence_and_closes_after_it(spark, tmp_path, feed):
     alerts = silence.silence_store(spark, str(tmp_path / "alerts"))
 

@@ -2,7 +2,7 @@
 
 from tillroll.operators.shapes import COMBINATION, FACET
 from tillroll.operators.windows import WindowGrid
-from tillroll.plans.backfill import backfill
+from tillroll.plans.backfill import backfill, backfill_source
 from tillroll.plans.catchup import CatchupJob, run_catchup, run_jobs
 from tillroll.plans.stores import checkpoint_store, summary_store, transaction_store
 from tillroll.session import build_session
@@ -15,6 +15,7 @@ __all__ = [
     "DayStore",
     "WindowGrid",
     "backfill",
+    "backfill_source",
     "build_session",
     "checkpoint_store",
     "run_catchup",

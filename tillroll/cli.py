@@ -12,23 +12,24 @@ from pyspark.sql import SparkSession
 
 from tillroll.functions.instants import EPOCH, HALF_HOUR, HOUR, as_utc
 from tillroll.operators.retention import RETENTION_DAYS
-from tillroll.operators.shapes import SHAPES, SummaryShape
+from tillroll.operators.shapes import FACET, SHAPES, SPLIT_FACET, SummaryShape
 from tillroll.operators.windows import WindowGrid
-from tillroll.plans.backfill import backfill
+from tillroll.plans.backfill import backfill_source
 from tillroll.plans.catchup import CatchupJob, run_jobs
 from tillroll.plans.ingest import REJECTED_LINE, load_exports
 from tillroll.plans.stores import checkpoint_store, summary_store, transaction_store
 from tillroll.queries.catalog import all_queries
 from tillroll.schema import ORDER_EVENT
 from tillroll.session import build_session
-from tillroll.sources import mongodb
+from tillroll.sources import document_files, mongodb
+from tillroll.sources.document_files import DocumentFiles
 from tillroll.sources.exports import ExportFolder
 from tillroll.sources.folders import Folder
 from tillroll.sources.interfaces import Source, Store
 from tillroll.sources.store import FILE_FORMATS, DayStore
 from tillroll.sources.tables import PlainTransactions
 from tillroll.streaming.rollups import refused_store, start_rollup
-from tillroll.streaming.runner import await_all, read_landing
+from tillroll.streaming.runner import FILES_PER_DAY, await_all, read_landing
 
 log = logging.getLogger(__name__)
 
@@ -64,10 +65,14 @@ def _prepare_run(spark: SparkSession, settings: argparse.Namespace) -> Work:
     if not places:
         raise ValueError("choose a job with --facet, --combination or both")
     _require_apart([settings.source, *(place for pair in places.values() for place in pair)])
+    retention_days = None if settings.no_purge or settings.plain_source else settings.retention_days
+    if settings.source_format == mongodb.FORMAT and retention_days is not None:
+        mongodb.client_class()
     source = _source(spark, settings)
+    remarks = {"unusable_lines": source.unusable_lines()} if isinstance(source, DocumentFiles) else {}
     jobs = [
         CatchupJob(
-            SHAPES[shape],
+            _shape(shape, settings),
             _target(spark, target, SHAPES[shape], settings.target_format),
             _checkpoints(spark, checkpoints, settings.checkpoint_format),
             settings.window,
@@ -77,20 +82,18 @@ def _prepare_run(spark: SparkSession, settings: argparse.Namespace) -> Work:
     ]
 
     def work() -> None:
-        retention_days = None if settings.no_purge or settings.plain_source else settings.retention_days
         for report in run_jobs(source, jobs, settings.now or datetime.now(UTC), retention_days):
-            print(json.dumps(asdict(report), default=datetime.isoformat))
+            print(json.dumps(asdict(report) | remarks, default=datetime.isoformat))
 
     return work
 
 
 def _prepare_backfill(spark: SparkSession, settings: argparse.Namespace) -> Work:
     _require_apart([settings.source, settings.target])
-    shape, grid = SHAPES[settings.shape], WindowGrid(settings.window, settings.origin)
+    shape, grid = _shape(settings.shape, settings), WindowGrid(settings.window, settings.origin)
     source = _source(spark, settings)
     target = _checked(summary_store(spark, settings.target, shape, settings.target_format))
-    since = grid.next_start(settings.since) if settings.since else None
-    return lambda: backfill(shape, source.read(since), target, grid)
+    return lambda: backfill_source(shape, source, target, grid, settings.since, settings.until)
 
 
 def _prepare_load(spark: SparkSession, settings: argparse.Namespace) -> Work:
@@ -110,14 +113,14 @@ def _prepare_ingest(spark: SparkSession, settings: argparse.Namespace) -> Work:
 
 def _prepare_stream(spark: SparkSession, settings: argparse.Namespace) -> Work:
     _require_apart([settings.events, settings.target, settings.refused, settings.progress])
-    shape = SHAPES[settings.shape]
+    shape = _shape(settings.shape, settings)
     target = _checked(summary_store(spark, settings.target, shape, settings.target_format))
     refused = _checked(refused_store(spark, settings.refused))
 
     def work() -> None:
-        events = read_landing(spark, settings.events, ORDER_EVENT)
+        events = read_landing(spark, settings.events, ORDER_EVENT, batch_bytes=settings.batch_mb << 20)
         timing = (settings.window, settings.wait, settings.every)
-        await_all(start_rollup(shape, events, target, refused, settings.progress, *timing))
+        await_all(start_rollup(shape, events, target, refused, settings.progress, *timing, settings.files_per_day))
 
     return work
 
@@ -137,24 +140,38 @@ def _prepare_purge(spark: SparkSession, settings: argparse.Namespace) -> Work:
     store = DayStore.open(spark, settings.store)
     if store.time_column is None:
         raise ValueError(f"the rows of {settings.store} have no time to purge them by")
-    return lambda: print(json.dumps({"purged": store.delete_through(settings.through)}))
 
+    def work() -> None:
+        print(json.dumps({"purged": store.delete_through(settings.through), "left_on_disk": store.leftovers()}))
 
-def _prepare_compact(spark: SparkSession, settings: argparse.Namespace) -> Work:
-    return DayStore.open(spark, settings.store).compact
+    return work
 
 
 def _prepare_unused(spark: SparkSession, settings: argparse.Namespace) -> Work:
     store = DayStore.open(spark, settings.store)
-    return lambda: print(*store.unused_folders(), sep="\n")
+    return lambda: print(*store.leftovers(), sep="\n")
+
+
+def _shape(name: str, settings: argparse.Namespace) -> SummaryShape:
+    return SPLIT_FACET if settings.split_entries and name == FACET.name else SHAPES[name]
+
+
+def _plain_source(spark: SparkSession, place: str, file_format: str) -> Source:
+    """Files that are no store. JSON lines that date their records by `_ts` are stored documents."""
+    if file_format == mongodb.FORMAT or not Folder(spark, place).exists():
+        raise ValueError(f"there are no {file_format} files at {place}")
+    if file_format == document_files.FORMAT or (file_format == "json" and document_files.are_documents(spark, place)):
+        return DocumentFiles(spark, place)
+    source = PlainTransactions(spark, place, file_format)
+    if source.read().dropna(subset="ts").isEmpty() and not source.read().isEmpty():
+        raise ValueError(f"no row at {place} has a time in ts or _ts")
+    return source
 
 
 def _source(spark: SparkSession, settings: argparse.Namespace) -> Source:
     place, store_format = settings.source, settings.source_format
-    if settings.plain_source:
-        if store_format not in FILE_FORMATS or not Folder(spark, place).exists():
-            raise ValueError(f"there are no {store_format} files at {place}")
-        return PlainTransactions(spark, place, store_format)
+    if settings.plain_source or store_format == document_files.FORMAT:
+        return _plain_source(spark, place, store_format)
     if store_format == mongodb.FORMAT:
         return mongodb.Collection.of_transactions(spark, place)
     store = transaction_store(spark, place, store_format)
@@ -177,7 +194,7 @@ def _checkpoints(spark: SparkSession, place: str, store_format: str) -> Store:
 
 def _checked(store: DayStore) -> DayStore:
     """Fail now, rather than halfway through a run, if the path holds a store of another kind."""
-    store.version()
+    store.exists()
     return store
 
 
@@ -194,10 +211,14 @@ def _instant(text: str) -> datetime:
         raise argparse.ArgumentTypeError(f"expected a time like 2024-03-01T10:30:00Z: {error}") from error
 
 
-def _minutes(text: str) -> timedelta:
+def _positive(text: str) -> int:
     if not text.isdigit() or int(text) == 0:
-        raise argparse.ArgumentTypeError("expected a positive whole number of minutes")
-    return timedelta(minutes=int(text))
+        raise argparse.ArgumentTypeError("expected a positive whole number")
+    return int(text)
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=_positive(text))
 
 
 def _days(text: str) -> int:
@@ -218,9 +239,10 @@ def _parser() -> argparse.ArgumentParser:
 
     source, window, target, store = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--source", required=True, help="the transaction store: a path, or database.collection")
-    source.add_argument("--source-format", choices=_STORE_FORMATS, default="parquet")
+    source.add_argument("--source-format", choices=[*_STORE_FORMATS, document_files.FORMAT], default="parquet")
     source.add_argument("--plain-source", action="store_true", help="the source is plain files, never to be purged")
     window.add_argument("--window-minutes", dest="window", type=_minutes, default=HALF_HOUR, metavar="N")
+    window.add_argument("--split-entries", action="store_true", help="split a channel with a null key by facet")
     target.add_argument("shape", choices=list(SHAPES))
     target.add_argument("--target", required=True, help="the summary store")
     target.add_argument("--target-format", choices=list(FILE_FORMATS), default="parquet")
@@ -239,7 +261,8 @@ def _parser() -> argparse.ArgumentParser:
 
     fill = command("backfill", _prepare_backfill, "summarise the whole source", source, window, target)
     fill.add_argument("--origin", type=_instant, default=EPOCH, help="an instant at which a window starts")
-    fill.add_argument("--since", type=_instant, help="skip the windows that begin earlier, such as half-purged ones")
+    fill.add_argument("--since", type=_instant, help="skip the windows that begin earlier; purged ones always are")
+    fill.add_argument("--until", type=_instant, help="skip the windows that end later")
 
     stream = command("stream", _prepare_stream, "summarise order events as they land", window, target)
     stream.add_argument("--events", required=True, help="the folder in which Parquet files of events land")
@@ -247,6 +270,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--progress", required=True, help="the folder for the stream's state")
     stream.add_argument("--wait-minutes", dest="wait", type=_minutes, default=HOUR, metavar="N", help="for late events")
     stream.add_argument("--every-minutes", dest="every", type=_minutes, metavar="N", help="keep running")
+    stream.add_argument("--batch-mb", type=_positive, default=65_536, metavar="N", help="the most input per batch")
+    stream.add_argument("--files-per-day", type=_positive, default=FILES_PER_DAY, metavar="N", help="for each batch")
 
     load = command("load", _prepare_load, "upsert plain files into a store, by id", store)
     load.add_argument("kind", choices=["transactions", "checkpoints"])
@@ -267,6 +292,5 @@ def _parser() -> argparse.ArgumentParser:
     purge.add_argument("store")
     purge.add_argument("--through", type=_instant, required=True, help="the last instant to delete")
 
-    command("compact", _prepare_compact, "merge the small files of a store").add_argument("store")
     command("unused", _prepare_unused, "list the folders that a store no longer needs").add_argument("store")
     return parser

@@ -10,7 +10,7 @@ A run takes three steps, each all-or-nothing, and can stop anywhere without harm
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -46,7 +46,7 @@ class Position(NamedTuple):
 
 @dataclass(frozen=True)
 class RunReport:
-    """What one job did in one run."""
+    """What one job did in one run. `left_on_disk` names the purged files of earlier runs, with their rows."""
 
     job: str
     windows: int
@@ -55,6 +55,7 @@ class RunReport:
     new_checkpoint: datetime
     purge_cutoff: datetime | None
     purged: int = 0
+    left_on_disk: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -128,7 +129,9 @@ def run_jobs(
     log.info("purged %d transactions at or before %s", purged, cutoff)
     for job, report in owing:
         job.save(Position(report.new_checkpoint))
-    return [replace(report, purge_cutoff=cutoff, purged=purged) for report in reports]
+    if left := source.leftovers():
+        log.warning("%d rows that earlier runs wrote are still on disk, in %d places", sum(left.values()), len(left))
+    return [replace(report, purge_cutoff=cutoff, purged=purged, left_on_disk=left) for report in reports]
 
 
 def run_catchup(

@@ -1,7 +1,7 @@
 """Bring stored transactions and summaries up to date with what the order feed delivered later.
 
-Summaries are rebuilt from the rows. If the source has been purged, pass its cutoff as `purged_through`:
-windows that begin by then keep their summaries, as too few rows are left to count them again.
+Summaries are rebuilt from the rows of just the days concerned. Windows that begin by `purged_through`, which
+defaults to the cutoff of the store's last purge, keep their summaries: too few rows are left to count them again.
 """
 
 from datetime import datetime
@@ -46,20 +46,19 @@ def merge_and_refresh(
     A window that is left empty loses its summaries. The target changes first: after a stop in between,
     the store still differs from the feed in the same orders, so a restart finds the same windows.
     """
-    stored = store.read()
-    changes = materialise(order_changes(stored, events))
+    purged_through = purged_through or store.purged_through()
+    changes = materialise(order_changes(store.read(), events))
     old_and_new = changes.select("ts", "outlet_id").union(changes.select("stored.ts", "stored.outlet_id"))
     touched = materialise(_in_whole_windows(old_and_new, grid, purged_through).select(*_OUTLET_WINDOW).distinct())
-    neighbours = join_on(grid.assign(stored), touched, _OUTLET_WINDOW, "left_semi")
-    arrivals = _in_whole_windows(changes.select(stored.columns), grid, purged_through)
-    current = neighbours.join(changes, "order_id", "left_anti").unionByName(arrivals)
+    arrivals = _in_whole_windows(changes.select(store.schema.names), grid, purged_through)
+    current = _rows_of(touched, store, grid).join(changes, "order_id", "left_anti").unionByName(arrivals)
     target.replace_matching(shape.summarise(current, grid.length), touched.select(*summary_header(grid.length)))
     _apply(changes, store)
 
 
 def repair_windows(
     shape: SummaryShape,
-    transactions: DataFrame,
+    store: DayStore,
     events: DataFrame,
     target: DayStore,
     grid: WindowGrid = HALF_HOURS,
@@ -69,13 +68,19 @@ def repair_windows(
 
     They are recounted from the rows, not added to, so a second repair gives the same summaries.
     """
-    late = materialise(_in_whole_windows(late_orders(transactions, events), grid, purged_through))
+    purged_through = purged_through or store.purged_through()
+    late = materialise(_in_whole_windows(late_orders(store.read(), events), grid, purged_through))
     touched = late.groupBy(*_OUTLET_WINDOW).agg(F.count("*").alias("late_count"))
-    on_time = join_on(grid.assign(transactions), touched, _OUTLET_WINDOW, "left_semi")
+    on_time = _rows_of(touched, store, grid)
     summary_key = ["startTime", "outletId"]
     target.upsert(shape.summarise(on_time.unionByName(late), grid.length), summary_key)
     late_counts = touched.select(*summary_header(grid.length), "late_count").drop("endTime")
-    return join_on(target.read(), late_counts, summary_key)
+    return join_on(target.read_around(late.select("window_start"), grid.length), late_counts, summary_key)
+
+
+def _rows_of(outlet_windows: DataFrame, store: DayStore, grid: WindowGrid) -> DataFrame:
+    days = store.read_around(outlet_windows.select("window_start"), grid.length)
+    return join_on(grid.assign(days), outlet_windows, _OUTLET_WINDOW, "left_semi")
 
 
 def _in_whole_windows(rows: DataFrame, grid: WindowGrid, purged_through: datetime | None) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tillroll.operators.documents import OK, decode, first_versions
 from tillroll.operators.quality import PROBLEMS, split_faulty
 from tillroll.operators.shapes import SummaryShape
+from tillroll.operators.spellings import standardise
 from tillroll.operators.windows import HALF_HOURS, WindowGrid
 from tillroll.plans.backfill import backfill
 from tillroll.schema import EXPORT_LINE, LONG, TEXT, TRANSACTION, record
 from tillroll.sources.exports import ExportFolder
-from tillroll.sources.scratch import cached
+from tillroll.sources.scratch import cached, materialise
 from tillroll.sources.store import Batch, DayStore
 
 DECODED_LINE = record(record(line_id=LONG, export_name=TEXT), TRANSACTION)
@@ -73,9 +74,12 @@ class DocumentTables:
 
 
 def load_exports(exports: ExportFolder, store: DayStore, quarantine: DayStore) -> None:
-    """Upsert the orders of export files into a transaction store, each by its first usable line."""
+    """Add the orders of export files to a transaction store, each by its first usable line.
+
+    An order that is stored already stays as it is, so it does not matter how a series of exports is cut into loads.
+    """
     with _exported_orders(exports, quarantine) as orders:
-        store.upsert(orders, ["order_id"])
+        store.append(orders.join(store.read(), "order_id", "left_anti"))
 
 
 def summarise_exports(
@@ -95,6 +99,17 @@ def split_by_validity(
     quarantine.replace_all(faulty)
 
 
+def repair_spellings(transactions: DataFrame, codes: DataFrame, repaired: DayStore, change_log: DayStore) -> DataFrame:
+    """Rebuild `repaired` from the standardised transactions and `change_log` from each changed value.
+
+    Returns the repaired rows with the numbers of their `changed` and `unresolved` columns.
+    """
+    rows = materialise(standardise(transactions, codes))
+    change_log.replace_all(rows.select("order_id", F.inline("changes")))
+    repaired.replace_all(rows)
+    return rows.select(*TRANSACTION.names, F.size("changes").alias("changed"), "unresolved")
+
+
 @contextmanager
 def _exported_orders(exports: ExportFolder, quarantine: DayStore) -> Iterator[DataFrame]:
     with cached(decode(exports.read())) as decoded:

@@ -5,10 +5,12 @@ from tillroll.queries.common_sql import (
     DAY,
     FACET_DOCUMENTS,
     FACET_ITEMS,
+    HALF_HOUR,
     LABEL,
     TS_DAY,
     combination_items,
     facet_rows,
+    floor_to,
     nested_facets,
     summary_header,
     utc,
@@ -85,3 +87,22 @@ FROM (
     SELECT outlet_id, {TS_DAY} AS utc_day, 'live', count(*)
     FROM transactions WHERE utc_day >= DATE '2024-03-01' GROUP BY ALL
 )"""
+
+ALIGNED_COUNTS = f"""
+WITH spans AS (
+    SELECT *, epoch_us(start_time::TIMESTAMPTZ) AS a, epoch_us(end_time::TIMESTAMPTZ) AS b
+    FROM summary_archive WHERE filters IS NOT NULL
+),
+cuts AS (SELECT DISTINCT outlet_id, unnest([a, b, {floor_to("b", HALF_HOUR)}]) AS cut FROM spans),
+owned AS (
+    SELECT pieces.outlet_id, {floor_to("cut", HALF_HOUR)} AS w, (next_cut - cut) / {HALF_HOUR} AS share,
+           arg_max(filters, summary_id) AS filters
+    FROM (SELECT *, lead(cut) OVER (PARTITION BY outlet_id ORDER BY cut) AS next_cut FROM cuts) AS pieces
+    JOIN spans ON pieces.outlet_id IS NOT DISTINCT FROM spans.outlet_id AND a <= cut AND cut < b
+    GROUP BY pieces.outlet_id, cut, next_cut
+),
+covered AS (SELECT *, sum(share) OVER (PARTITION BY outlet_id, w) AS coverage FROM owned)
+SELECT outlet_id, make_timestamp(w) AS window_start, regexp_replace(item.name, '^,', '') AS name,
+       sum(item.count * share) AS estimated_count, max(coverage) AS coverage
+FROM (SELECT *, unnest(filters) AS item FROM covered)
+GROUP BY ALL"""

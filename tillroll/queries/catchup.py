@@ -20,6 +20,8 @@ from tillroll.plans.job_log import LOGGED_RECORD, insert_records, upsert_checkpo
 from tillroll.plans.stores import checkpoint_store, summary_store, transaction_store
 from tillroll.queries.common import AS_OF, new_target, scratch_path, stored_backlog, with_json_entries, working_copy
 from tillroll.sources import mongodb
+from tillroll.sources.document_files import DocumentFiles
+from tillroll.sources.exports import write_documents
 from tillroll.sources.scratch import materialise
 from tillroll.sources.store import DayStore
 from tillroll.sources.tables import literal_table, read_table
@@ -46,6 +48,14 @@ def combination_catchup_run(spark: SparkSession, data_dir: str, now: datetime =
     return _catch_up(COMBINATION, spark, data_dir, _stored_checkpoints(spark, data_dir), now)
 
 
+def document_catchup_run(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Run the combination job straight over JSON-lines files of documents, purge those, and return the summaries."""
+    files = write_documents(read_table(spark, data_dir, "transaction_docs"), scratch_path(spark, "documents"))
+    target = new_target(spark, COMBINATION)
+    run_catchup(COMBINATION, DocumentFiles(spark, files.path), target, _stored_checkpoints(spark, data_dir), now)
+    return target.read()
+
+
 def first_run_without_checkpoint(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Run the facet job on a new installation, where it begins at the top of the previous hour."""
     return with_json_entries(_catch_up(FACET, spark, data_dir, _no_checkpoints(spark), now))
@@ -64,12 +74,15 @@ def catchup_restart_after_stop(
     def restarted() -> CatchupJob:
         return CatchupJob(FACET, summary_store(spark, target.path, FACET), checkpoint_store(spark, checkpoints.path))
 
+    def files() -> set[str]:
+        return {*target.read().inputFiles(), *checkpoints.read().inputFiles()}
+
     interrupted = restarted()
     interrupted.write(source, interrupted.backlog(interrupted.position(), interrupted_at))
     run_jobs(source, [restarted()], now)
-    recovered = target.version(), checkpoints.version()
+    recovered = files()
     run_jobs(source, [restarted()], now)
-    if (target.version(), checkpoints.version()) != recovered:
+    if files() != recovered:
         raise RuntimeError("a run without new windows changed the target or the checkpoint")
     return window_totals(target.read())
 

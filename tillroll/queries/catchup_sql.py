@@ -15,6 +15,7 @@ from tillroll.queries.common_sql import (
     iso,
     utc,
 )
+from tillroll.queries.documents_sql import EXPORTED_ORDERS
 
 _PENDING_ROWS = in_finished_windows(CHECKPOINT)
 _PURGE_CUTOFF = f"(SELECT max(w) - 30 * {DAY} FROM ({_PENDING_ROWS}))"
@@ -26,6 +27,8 @@ PENDING_FACET_SUMMARIES = facet_summaries(_PENDING_ROWS)
 
 PENDING_COMBINATION_SUMMARIES = combination_summaries(_PENDING_ROWS)
 
+PENDING_DOCUMENT_SUMMARIES = combination_summaries(in_finished_windows(CHECKPOINT, f"({EXPORTED_ORDERS})"))
+
 FIRST_RUN_SUMMARIES = facet_summaries(in_finished_windows(DEFAULT_START))
 
 RECOVERED_WINDOW_TOTALS = f"""

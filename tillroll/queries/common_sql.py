@@ -100,9 +100,9 @@ def finished_windows(start: str) -> str:
     return f"(SELECT unnest(range({start}, {NOW} - {HALF_HOUR}, {HALF_HOUR})) AS w)"
 
 
-def in_finished_windows(start: str) -> str:
+def in_finished_windows(start: str, table: str = "transactions") -> str:
     """A query for the transactions in those windows, both ends included."""
-    return f"SELECT * FROM {finished_windows(start)} JOIN transactions ON epoch_us(ts) BETWEEN w AND w + {HALF_HOUR}"
+    return f"SELECT * FROM {finished_windows(start)} JOIN {table} ON epoch_us(ts) BETWEEN w AND w + {HALF_HOUR}"
 
 
 DEFAULT_START = f"({floor_to(NOW, HOUR)} - {HOUR})"

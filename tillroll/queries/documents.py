@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from tillroll.operators.documents import schema_profile
 from tillroll.operators.quality import completeness
 from tillroll.operators.shapes import COMBINATION, FACET, SummaryShape
+from tillroll.operators.spellings import CHANGED_VALUE
 from tillroll.plans.ingest import (
     FAULTY_TRANSACTION,
     REJECTED_LINE,
     DocumentTables,
     load_exports,
+    repair_spellings,
     split_by_validity,
     summarise_exports,
 )
 from tillroll.plans.stores import transaction_store
 from tillroll.queries.common import AS_OF, new_target, scratch_path, with_json_entries
 from tillroll.schema import TRANSACTION
-from tillroll.sources.exports import ExportFolder, write_exports
+from tillroll.sources.exports import ExportFolder, write_documents, write_exports
 from tillroll.sources.store import DayStore
 from tillroll.sources.tables import read_table
 
@@ -32,9 +34,10 @@ def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load JSON-lines export files of sparse documents into a transaction store, one row per order."""
+    """Load bare JSON lines of sparse documents into a transaction store, one row per order."""
     store = transaction_store(spark, scratch_path(spark, "transactions"))
-    load_exports(_export_files(spark, data_dir), store, _line_quarantine(spark))
+    files = write_documents(read_table(spark, data_dir, "transaction_docs"), scratch_path(spark, "exports"))
+    load_exports(files, store, _line_quarantine(spark))
     return store.read()
 
 
@@ -62,6 +65,14 @@ def validate_transactions(spark: SparkSession, data_dir: str, now: datetime = AS
     return quarantine.read().select("order_id", F.inline("problems"))
 
 
+def standardise_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair miscased and padded codes and outlet ids into a new transaction store, and log every change."""
+    repaired = transaction_store(spark, scratch_path(spark, "transactions"))
+    change_log = DayStore(spark, scratch_path(spark, "changes"), CHANGED_VALUE)
+    codes = read_table(spark, data_dir, "dimension_codes")
+    return repair_spellings(read_table(spark, data_dir, "transactions"), codes, repaired, change_log)
+
+
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per outlet and day how sparse the records are, and how many the facet summaries cannot see."""
     return completeness(read_table(spark, data_dir, "transactions"))

@@ -1,6 +1,6 @@
 """What the queries in `documents` return, in DuckDB's SQL."""
 
-from tillroll.queries.common_sql import NOW, TS_DAY, combination_summaries, facet_summaries, in_half_hours
+from tillroll.queries.common_sql import NOW, TS_DAY, combination_summaries, facet_summaries, in_half_hours, utc
 
 _LINES = """(
     SELECT line_id, export_name,
@@ -35,10 +35,13 @@ UNION ALL BY NAME
 SELECT line_id, status FROM checked WHERE status != 'ok'"""
 
 EXPORTED_ORDERS = f"""
-SELECT * EXCLUDE (line_id, status) FROM ({DECODED_LINES}) WHERE status = 'ok'
-QUALIFY line_id = min(line_id) OVER (PARTITION BY order_id)"""
+SELECT decoded.* EXCLUDE (line_id, status) FROM ({DECODED_LINES}) AS decoded JOIN transaction_docs USING (line_id)
+WHERE status = 'ok'
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY export_name, line_id) = 1"""
 
-_FIRST_VERSIONS = in_half_hours(f"({EXPORTED_ORDERS})")
+_FIRST_VERSIONS = in_half_hours(f"""(
+    SELECT * FROM ({DECODED_LINES}) WHERE status = 'ok' QUALIFY line_id = min(line_id) OVER (PARTITION BY order_id)
+)""")
 
 EXPORTED_FACET_SUMMARIES = facet_summaries(_FIRST_VERSIONS)
 
@@ -75,3 +78,36 @@ SELECT outlet_id, {TS_DAY} AS utc_day, count(*) AS row_count,
        count(*) - count(coalesce(sloc, cic, sty)) AS without_facets
 FROM transactions
 GROUP BY ALL"""
+
+
+def _trimmed(text: str) -> str:
+    return f"trim({text}, ' ' || chr(9) || chr(10) || chr(13))"
+
+
+def _alike(one: str, other: str) -> str:
+    letters = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+    return " = ".join(f"translate({_trimmed(text)}, {letters})" for text in (one, other))
+
+
+def _code_for(dim: str) -> str:
+    return f"""(
+        SELECT first(code ORDER BY code != {dim}, code) FROM dimension_codes
+        WHERE dim = '{dim}' AND {_alike("code", dim)}
+    ) AS new_{dim}"""
+
+
+_CODED = ("cur", "cha", "sloc", "cic", "sty")
+
+STANDARDISED_TRANSACTIONS = f"""
+WITH spellings AS (SELECT {_trimmed("outlet_id")} AS spelling, count(*) AS n FROM transactions GROUP BY ALL),
+matched AS (
+    SELECT *, {", ".join(map(_code_for, _CODED))}, (
+        SELECT first(spelling ORDER BY n DESC, spelling) FROM spellings WHERE {_alike("spelling", "outlet_id")}
+    ) AS new_outlet_id
+    FROM transactions
+)
+SELECT order_id, {utc("ts")} AS ts,
+       {", ".join(f"coalesce(new_{name}, {name}) AS {name}" for name in ("outlet_id", *_CODED))},
+       {" + ".join(f"if(new_{name} != matched.{name}, 1, 0)" for name in ("outlet_id", *_CODED))} AS changed,
+       {" + ".join(f"if(matched.{dim} IS NOT NULL AND new_{dim} IS NULL, 1, 0)" for dim in _CODED)} AS unresolved
+FROM matched"""

@@ -29,8 +29,8 @@ def late_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_window_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the transactions, then repair and return the outlet windows that late orders fall in."""
-    transactions, events = read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "order_events")
-    return repair_windows(COMBINATION, transactions, events, backfilled(COMBINATION, spark, data_dir))
+    store, events = working_copy(spark, data_dir), read_table(spark, data_dir, "order_events")
+    return repair_windows(COMBINATION, store, events, backfilled(COMBINATION, spark, data_dir))
 
 
 def corrected_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

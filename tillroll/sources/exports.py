@@ -1,12 +1,16 @@
 """Folders of JSON-lines exports, read as (`line_id`, `export_name`, `body`) in batch or as a stream."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillroll.functions.joins import spread_join
 from tillroll.schema import EXPORT_LINE
+from tillroll.sources.folders import Folder
 from tillroll.sources.scratch import materialise
 
 EXPORT_FOLDER = "export"
@@ -16,8 +20,8 @@ EXPORT_FOLDER = "export"
 class ExportFolder:
     """Export files at or below `path`.
 
-    A plain file is one export, with one document on each line. In a `numbered` file each line is an
-    envelope, `{"line_id": ..., "export_name": ..., "body": ...}`, so that one export can be spread
+    A plain file is one export, named by its address, with a document on each line. In a `numbered` file each line is
+    an envelope, `{"line_id": ..., "export_name": ..., "body": ...}`, so that one export can be spread
     over many files without losing its order.
     """
 
@@ -30,25 +34,25 @@ class ExportFolder:
         """The columns that put lines of all exports in the order in which they were exported."""
         return ("line_id",) if self.numbered else ("export_name", "line_id")
 
-    def read(self) -> DataFrame:
-        """All lines in the folder."""
-        return self.lines(self._open(self.spark.read))
+    def read(self, files: Sequence[str] | None = None) -> DataFrame:
+        """All lines in the folder, or in some of its files."""
+        literal = None if files is None else [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file) for file in files]
+        return self.lines(self._open(self.spark.read, literal or self.path))
 
-    def stream(self) -> DataFrame:
-        """The files as they land. Pass each micro-batch through `lines`."""
-        return self._open(self.spark.readStream)
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The files as they land, about `batch_bytes` at most at a time. Pass each micro-batch through `lines`."""
+        reader = self.spark.readStream
+        return self._open(reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader, self.path)
 
     def lines(self, files: DataFrame) -> DataFrame:
         """The lines of a batch of files. Those of plain files are numbered from 1 within their file."""
         return files if self.numbered else _number_lines(files)
 
-    def _open(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _open(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
         reader = reader.option("recursiveFileLookup", "true")
         if self.numbered:
-            return reader.json(self.path, schema=EXPORT_LINE, mode="FAILFAST")
-        return reader.text(self.path).select(
-            F.col("value").alias("body"), "_metadata.file_name", "_metadata.file_path", "_metadata.file_block_start"
-        )
+            return reader.json(path, schema=EXPORT_LINE, mode="FAILFAST")
+        return reader.text(path).selectExpr("value AS body", "_metadata.file_path", "_metadata.file_block_start")
 
 
 def export_folder_name() -> Column:
@@ -64,17 +68,32 @@ def write_exports(lines: DataFrame, path: str) -> ExportFolder:
     return ExportFolder(lines.sparkSession, path, numbered=True)
 
 
+def write_documents(lines: DataFrame, path: str) -> ExportFolder:
+    """Write the bare bodies to the new folder `path`. Read by path, they come by `export_name` and then `line_id`.
+
+    Each export gets a numbered subfolder with one file, or several consecutive ones if it is large. A null body
+    becomes an empty line.
+    """
+    number = F.format_string("%09d", F.row_number().over(Window.orderBy("export_name"))).alias(EXPORT_FOLDER)
+    numbered = spread_join(lines, lines.select("export_name").distinct().select("*", number), "export_name", "line_id")
+    in_order = numbered.repartitionByRange(EXPORT_FOLDER, "line_id").sortWithinPartitions(EXPORT_FOLDER, "line_id")
+    in_order.select("body", EXPORT_FOLDER).write.partitionBy(EXPORT_FOLDER).text(path)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    Folder(lines.sparkSession, parent or ".").note_written(name)
+    return ExportFolder(lines.sparkSession, path)
+
+
 def _number_lines(files: DataFrame) -> DataFrame:
     """Number lines without sorting them: count each block's lines, then offset its rows by those before."""
-    block = ["file_name", "file_path", "file_block_start"]
+    block = ["file_path", "file_block_start"]
     # Written down once, because a second scan might cut the files into other blocks.
     rows = materialise(files.withColumn("row", F.monotonically_increasing_id()))
-    up_to_block = Window.partitionBy("file_name").orderBy("file_path", "file_block_start")
+    up_to_block = Window.partitionBy("file_path").orderBy("file_block_start")
     offsets = (
         rows.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
         .select(*block, (F.sum("lines").over(up_to_block) - F.col("last_row")).alias("offset"))
     )
     return rows.join(offsets, block).select(
-        (F.col("row") + F.col("offset")).alias("line_id"), F.col("file_name").alias("export_name"), "body"
+        (F.col("row") + F.col("offset")).alias("line_id"), F.col("file_path").alias("export_name"), "body"
     )

@@ -4,15 +4,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The files that this run wrote, by the path of their folder. No others are ever erased.
+_WRITTEN: dict[str, set[str]] = {}
+
 
 class Folder:
     """A few metadata operations below one path, through Hadoop's file system interface."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._own_names: set[str] = set()
+        self._full_path = self._files.makeQualified(self._new_path(self.path)).toString()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -26,15 +30,18 @@ class Folder:
         self._files.mkdirs(self._at(name))
 
     def names(self, name: str = "") -> list[str]:
-        """The sorted entries of the folder or of a subfolder; none if it is missing."""
+        """The sorted entries of the folder or of a subfolder, but for those that Spark's readers pass over."""
         if not self.exists(name):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
+        found = (status.getPath().getName() for status in self._files.listStatus(self._at(name)))
+        return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name among the entries that match a glob, which may be very many."""
-        in_order = self._files.globStatus(self._at(pattern))
-        return in_order[len(in_order) - 1].getPath().getName() if in_order else None
+    def name_of(self, uri: str) -> str:
+        """The name, relative to this folder, of a file that Spark has given the address of."""
+        path = self._files.makeQualified(self._new_path(self.spark._jvm.java.net.URI(uri))).toString()
+        if not path.startswith(f"{self._full_path}/"):
+            raise ValueError(f"{uri} does not lie in the folder {self.path}")
+        return path.removeprefix(f"{self._full_path}/")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -46,34 +53,56 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new small file appear whole or not at all."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._at(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        _WRITTEN.setdefault(self._full_path, set()).add(draft)
         self.rename(draft, name)
 
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is not yet taken."""
+        parent = new.rpartition("/")[0]
+        if parent and not self.exists(parent):
+            self.create(parent)
         if self.exists(new) or not self._files.rename(self._at(old), self._at(new)):
             raise FileExistsError(f"could not claim {self / new}; is another writer running?")
-
-    def new_name(self, prefix: str) -> str:
-        """A name for a new entry, which this object then owns."""
-        name = f"{prefix}{uuid.uuid4().hex}"
-        self._own_names.add(name)
-        return name
-
-    def owns(self, name: str) -> bool:
-        """Whether `name` is, or lies in, an entry that `new_name` of this very object named."""
-        return name.partition("/")[0] in self._own_names
-
-    def erase(self, name: str) -> None:
-        """Remove something that this object owns. Anything else, such as an earlier run's files, is refused."""
-        if not self.owns(name):
-            raise PermissionError(f"{self / name} was not made by this run")
-        self._files.delete(self._at(name), True)
+        if self._full(old) in _WRITTEN:
+            _WRITTEN[self._full(new)] = _WRITTEN.pop(self._full(old))
+        elif self._forget_file(old):
+            folder, _, file = self._full(new).rpartition("/")
+            _WRITTEN.setdefault(folder, set()).add(file)
+
+    def note_written(self, name: str) -> list[str]:
+        """Note that this run has just had Spark write the new subfolder `name`, and return its entries."""
+        entries = self.names(name)
+        _WRITTEN[self._full(name)] = {entry for entry in entries if "=" not in entry}
+        for partition in (entry for entry in entries if "=" in entry):
+            self.note_written(f"{name}/{partition}")
+        return entries
+
+    def erase_if_own(self, name: str) -> None:
+        """Remove a file that this run wrote, or a folder of only such files. Anything else stays."""
+        if self._forget_file(name) or self._forget_folder(name):
+            self._files.delete(self._at(name), True)
+
+    def _forget_file(self, name: str) -> bool:
+        folder, _, file = self._full(name).rpartition("/")
+        is_own = file in _WRITTEN.get(folder, ())
+        if is_own:
+            _WRITTEN[folder].remove(file)
+        return is_own
+
+    def _forget_folder(self, name: str) -> bool:
+        own = _WRITTEN.pop(self._full(name), None)
+        return own is not None and all(
+            entry in own or self._forget_folder(f"{name}/{entry}") for entry in self.names(name)
+        )
+
+    def _full(self, name: str) -> str:
+        return f"{self._full_path}/{name}"
 
     def _at(self, name: str):
         return self._new_path(self / name)

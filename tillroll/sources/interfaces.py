@@ -15,6 +15,9 @@ class Source(Protocol):
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The rows within the bounds that are given, both included."""
 
+    def purged_through(self) -> datetime | None:
+        """The latest cutoff at which rows are known to have been deleted."""
+
 
 class Store(Source, Protocol):
     """A table that can also be changed. Repeating a change does no harm."""
@@ -27,3 +30,6 @@ class Store(Source, Protocol):
 
     def delete_through(self, cutoff: datetime) -> int:
         """Delete the rows at or before `cutoff`, and return their number."""
+
+    def leftovers(self) -> dict[str, int]:
+        """The places where rows that left the table are still on disk, with their number."""

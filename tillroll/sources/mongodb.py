@@ -26,6 +26,15 @@ URI_SETTING = "spark.mongodb.connection.uri"
 _CHECKPOINT_KEYS = {"job_id": "_id", "end_time": "endTime", "purge_due": "purgeDue"}
 
 
+def client_class() -> type:
+    """The client that a purge needs."""
+    try:
+        from pymongo import MongoClient
+    except ImportError as error:
+        raise ValueError("purging a collection needs pymongo; install tillroll[mongodb]") from error
+    return MongoClient
+
+
 @dataclass(frozen=True)
 class Collection:
     """The collection `namespace`, spelled `database.collection`, as a table with `schema`.
@@ -80,15 +89,18 @@ class Collection:
 
     def delete_through(self, cutoff: datetime) -> int:
         """Have the server delete the documents at or before `cutoff`, and return their number."""
-        try:
-            from pymongo import MongoClient
-        except ImportError as error:
-            raise RuntimeError("purging a collection needs pymongo; install tillroll[mongodb]") from error
         options = self._options()
-        with MongoClient(options["connection.uri"]) as client:
+        with client_class()(options["connection.uri"]) as client:
             collection = client[options["database"]][options["collection"]]
             return collection.delete_many({self._key(self.time_column): {"$lte": cutoff}}).deleted_count
 
+    def purged_through(self) -> None:
+        """A collection keeps no record of its purges."""
+
+    def leftovers(self) -> dict[str, int]:
+        """The server leaves nothing behind."""
+        return {}
+
     def _key(self, column: str) -> str:
         return self.stored_keys.get(column, column)
 

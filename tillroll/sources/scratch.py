@@ -23,6 +23,18 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def written(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialise`, for rows that are needed only for a while. Their files are erased afterwards."""
+    space, name = Folder(rows.sparkSession, _shared_space(rows.sparkSession)), f"step-{uuid.uuid4().hex}"
+    rows.write.parquet(space / name)
+    space.note_written(name)
+    try:
+        yield rows.sparkSession.read.schema(rows.schema).parquet(space / name)
+    finally:
+        space.erase_if_own(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several actions. Their lineage stays, so a lost block is computed again."""

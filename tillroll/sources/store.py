@@ -1,31 +1,25 @@
-"""Tables of plain files, split by UTC day, that change in one step or not at all.
+"""Plain tables that are partitioned by UTC day, and that any reader can open by their path.
 
-Spark's own overwrite deletes before it writes, so a job that stops midway loses rows. Here Spark only
-ever writes to new folders. A change takes effect when one small file appears that lists the folders
-now in use; until then readers see the old table, and a restart simply does the change again.
+    <path>/epoch_day=19783/part-....parquet
 
-    <path>/_commits/0000000007.json
-    <path>/write-<id>/epoch_day=19783/part-....parquet
-
-All row work is done by Spark, and only on the days it concerns. Appends may overlap with each other, a
-purge or a compaction. Any other change fails, and changes nothing, if another was published meanwhile.
+A change rewrites only the days that it concerns, by way of `staging`. One job at a time may work on a table.
 """
 
 import json
-import time
-from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from tillroll.functions.instants import DAY, HOUR, MICROSECOND, is_between, micros, midnight, period_number
+from tillroll.functions.instants import DAY, MICROSECOND, is_between, micros, midnight, period_number, shift
 from tillroll.functions.joins import join_on
+from tillroll.schema import LONG, record
+from tillroll.sources import staging
 from tillroll.sources.folders import Folder
+from tillroll.sources.scratch import written
 from tillroll.sources.tables import conform
 
 # The file formats that hold nested rows, with the options under which they read back equal.
@@ -40,34 +34,22 @@ FILE_FORMATS = {
     },
 }
 
-_COMMITS = "_commits"
-_WRITE_PREFIX = "write-"
-_DAY_COLUMN = "epoch_day"
-
-# How long replaced files stay in place for readers that are still at work on them.
-_READER_GRACE = HOUR
+_LAYOUT = "_layout.json"
 
 
 class Batch(NamedTuple):
-    """One micro-batch of one stream. A store ignores a change whose batch it has seen."""
+    """One micro-batch of one stream. A store ignores the change that a retry of it brings."""
 
     stream: str
     number: int
 
-
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    layout: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def has(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.batches.get(batch.stream, -1)
+    def receipt(self, back: int = 0) -> str:
+        """The file that marks this batch, or an earlier one, as applied."""
+        return f"_batches/{self.stream}-{self.number - back}"
 
 
 class DayStore:
-    """A table at `path`, split by the UTC day of `time_column`, or unsplit without one.
+    """A table at `path`, split by the UTC day of `time_column` or another `period`, or unsplit without one.
 
     The time column may be a timestamp, a date or ISO text. A store that is missing reads as empty
     and is created by its first change.
@@ -80,6 +62,7 @@ class DayStore:
         schema: StructType,
         time_column: str | None = None,
         file_format: str = "parquet",
+        period: timedelta = DAY,
     ):
         if file_format not in FILE_FORMATS:
             raise ValueError(f"unknown file format {file_format!r}; use one of {', '.join(FILE_FORMATS)}")
@@ -88,249 +71,201 @@ class DayStore:
         self.schema = schema
         self.time_column = time_column
         self.file_format = file_format
+        self.period = period
         self._root = Folder(spark, path)
-        self._replaced_at: dict[str, float] = {}
+        self._partition = "epoch_day" if period == DAY else "epoch_period"
+        self._layout = [schema.simpleString(), time_column, file_format, micros(period)]
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "DayStore":
         """Open an existing store with the layout that it was made with."""
-        commit = _last_commit(Folder(spark, path))
-        if not commit.version:
+        root = Folder(spark, path)
+        if not root.exists(_LAYOUT):
             raise ValueError(f"{path} holds no store")
-        layout = commit.layout
-        return cls(spark, path, StructType.fromDDL(layout["schema"]), layout["time_column"], layout["format"])
+        schema, time_column, file_format, period = json.loads(root.read_text(_LAYOUT))
+        return cls(spark, path, StructType.fromDDL(schema), time_column, file_format, period * MICROSECOND)
 
     def exists(self) -> bool:
-        """Whether anything was ever stored here, if only an empty result."""
-        return self.version() > 0 or (self._root.exists() and not self._root.names())
-
-    def version(self) -> int:
-        """How many changes the store has taken. Fails if it was made with another layout."""
-        return self._latest().version
+        """Whether anything was ever stored here, if only an empty result. Fails if the path holds something else."""
+        return bool(self._entries()) or self._root.exists()
 
     def has(self, batch: Batch | None) -> bool:
-        """Whether that micro-batch was applied already."""
-        return self._latest().has(batch)
+        """Whether that micro-batch, which must be one of its stream's last two, was applied already."""
+        staging.finish_swap(self._root)
+        return batch is not None and self._root.exists(batch.receipt())
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
-        """The rows as they are now. With bounds, both included, other days are not even listed."""
-        folders = self._latest().folders
+        """The rows, valid until the next change. With bounds, both included, other days are not even listed."""
         if since is None and until is None:
-            return self._load(folders)
-        return self._load(_between(folders, since, until)).where(is_between(self._time(), since, until))
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows."""
+            return self._rows(self._entries())
+        entries = self._between(since, until)
+        periods = [_period_of(entry) for entry in entries]
+        on_those_days = F.col(self._partition).between(min(periods, default=0), max(periods, default=0))
+        return self._load(entries).where(on_those_days & is_between(self._time(), since, until)).drop(self._partition)
+
+    def read_around(self, starts: DataFrame, length: timedelta) -> DataFrame:
+        """The rows of just those days that spans of `length` touch, given one column with their starts."""
+        start = starts.columns[0]
+        touched = F.sequence(*(period_number(bound, self.period) for bound in (start, shift(start, length))))
+        return self._rows(self._on({period for (period,) in starts.select(F.explode(touched)).distinct().collect()}))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, files_per_day: int | None = None) -> None:
+        """Add rows. Adaptive execution sizes the files; where it is off, as in stateful streams, set their number."""
         if not self.has(batch):
-            added = self._write(rows)
-            self._commit(self._latest(), added, [], batch)
+            self._replace([], rows, batch, files_per_day)
 
     def replace_all(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
-        base = self._latest()
-        if not base.has(batch):
-            self._commit(base, self._write(rows), base.folders, batch)
+        if not self.has(batch):
+            self._replace(self._entries(), rows, batch)
 
     def replace_range(self, rows: DataFrame, start: datetime, end: datetime) -> int:
-        """Add `rows` in place of any stored in [start, end), and return how many were added.
+        """Add `rows`, which lie in [start, end), in place of any stored there, and return their number.
 
         If the range holds nothing yet, this is an append that leaves all stored files alone.
         """
-        base = self._latest()
-        added = self._write(rows)
-        stale, survivors, _ = self._cut_out(base, start, end - MICROSECOND)
-        self._commit(base, added + survivors, stale)
-        return self._load(added).count()
+        stale, survivors, _ = self._cut_out(start, end - MICROSECOND)
+        self._replace(stale, survivors.union(conform(rows, self.schema)) if stale else rows)
+        return self.read(start, end - MICROSECOND).count()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Add `rows` in place of all stored rows with the same `keys`; null equals null."""
-        base = self._latest()
-        if base.has(batch):
-            return
-        if self.time_column is None and base.folders:
-            others = join_on(self._load(base.folders), rows.select(*keys), keys, "left_anti")
-            self._commit(base, self._write(others.union(conform(rows, self.schema))), base.folders, batch)
+        if self.has(batch):
             return
-        added = self._write(rows)
-        incoming = self._load(added).select(*keys).distinct()
-        if self.time_column in keys or not base.folders:
-            days = _days_of(added)
+        if not self._entries():
+            self._replace([], rows, batch)
+        elif self.time_column is None:
+            self._merge(self._entries(), rows, rows.select(*keys), batch)
         else:
-            days = self._days_in(join_on(self._load(base.folders), incoming, keys, "left_semi"))
-        self._swap(base, added, incoming, days, batch)
+            with written(conform(rows, self.schema)) as new:
+                incoming = new.select(*keys).distinct()
+                matched = new if self.time_column in keys else join_on(self.read(), incoming, keys, "left_semi")
+                self._merge(self._holding(matched), new, incoming, batch)
 
     def replace_matching(self, rows: DataFrame, outdated: DataFrame) -> None:
         """Add `rows`, and delete the stored rows that equal a row of `outdated` in all of its columns.
 
         Those have to include the time column, which tells the days to rewrite without a search.
         """
-        self._swap(self._latest(), self._write(rows), outdated, self._days_in(outdated))
+        self._merge(self._holding(outdated), rows, outdated)
 
     def add_counts(self, changes: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Add `changes` to the counts, which are all columns but `keys`. A row of zeros is removed."""
-        base = self._latest()
-        if base.has(batch):
-            return
         counts = [name for name in self.schema.names if name not in keys]
 
         def summed(rows: DataFrame) -> DataFrame:
             totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
             return totals.where(" OR ".join(f"`{name}` != 0" for name in counts))
 
-        added = self._write(summed(changes))
-        stale = _on_days(base.folders, _days_of(added))
-        absorbed = _on_days(added, _days_of(stale))
-        merged = self._write(summed(self._load(stale + absorbed))) if stale else []
-        self._commit(base, added + merged, stale + absorbed, batch)
+        # Computed even for a batch that was applied, because that is what saves a stateful stream's state.
+        with written(summed(changes)) as net:
+            if not self.has(batch):
+                stale = self._holding(net)
+                self._replace(stale, summed(self._rows(stale).unionByName(net)), batch)
 
     def delete_through(self, cutoff: datetime) -> int:
         """Delete the rows at or before `cutoff` and return their number. Undated rows stay.
 
-        Expired days are dropped whole and only the cutoff's own day is rewritten. Files that this
-        object wrote are erased at once; those of earlier runs show up in `unused_folders`.
+        Expired days go whole and only the cutoff's own day is rewritten. Files that this run wrote are
+        erased; those of other runs show up in `leftovers`.
         """
-        stale, survivors, deleted = self._cut_out(self._latest(), None, cutoff)
-        self._commit(self._latest(), survivors, stale)
-        self._erase_replaced(timedelta(0))
+        stale, survivors, deleted = self._cut_out(None, cutoff)
+        if deleted:
+            staging.note_purge(self._root, cutoff)
+            self._replace(stale, survivors)
         return deleted
 
-    def compact(self) -> None:
-        """Rewrite each day that is spread over several folders, as frequent appends leave it."""
-        folders = self._latest().folders
-        scattered = _on_days(folders, {day for day, count in Counter(map(_day_of, folders)).items() if count > 1})
-        if scattered:
-            merged = self._write(self._load(scattered))
-            self._commit(self._latest(), merged, scattered)
-
-    def unused_folders(self) -> list[str]:
-        """The paths that are no part of the table and may be removed while no writer is running."""
-        in_use = set(self._latest().folders)
-        writes_in_use = {folder.partition("/")[0] for folder in in_use}
-        unused = []
-        for write in self._root.names():
-            if write in writes_in_use:
-                unused += [folder for folder in self._folders_of(write) if folder not in in_use]
-            elif write.startswith(_WRITE_PREFIX):
-                unused.append(write)
-        return [self._root / folder for folder in unused]
+    def purged_through(self) -> datetime | None:
+        """The latest cutoff at which a purge deleted rows."""
+        return staging.last_purge(self._root)
+
+    def leftovers(self) -> dict[str, int]:
+        """The paths that other runs wrote and that the table no longer needs, with the number of rows in each."""
+        staging.finish_swap(self._root)
+        return staging.leftovers(self._root, self._reader(self.schema))
 
     def _time(self) -> Column:
         if isinstance(self.schema[self.time_column].dataType, DateType):
             return midnight(self.time_column)
         return F.col(self.time_column).cast("timestamp")
 
-    def _day(self) -> Column:
-        return period_number(self._time(), DAY).alias(_DAY_COLUMN)
-
-    def _layout(self) -> dict:
-        return {"format": self.file_format, "schema": self.schema.simpleString(), "time_column": self.time_column}
-
-    def _load(self, folders: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).options(**FILE_FORMATS[self.file_format])
-        return reader.load([self._root / folder for folder in folders], self.file_format)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write to new folders, which no reader sees yet.
-
-        Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks.
-        """
-        write = self._root.new_name(_WRITE_PREFIX)
-        rows = conform(rows, self.schema)
-        if self.time_column is None:
-            writer = rows.hint("rebalance").write
-        else:
-            writer = rows.select("*", self._day()).hint("rebalance", _DAY_COLUMN).write.partitionBy(_DAY_COLUMN)
-        writer.options(**FILE_FORMATS[self.file_format]).save(self._root / write, self.file_format)
-        folders = self._folders_of(write)
-        if not folders:
-            self._root.erase(write)
-        return folders
-
-    def _folders_of(self, write: str) -> list[str]:
-        if self.time_column is None:
-            return [write]
-        return [f"{write}/{name}" for name in self._root.names(write) if name.startswith(_DAY_COLUMN)]
-
-    def _days_in(self, rows: DataFrame) -> set[int | None]:
-        return {day for (day,) in rows.select(self._day()).distinct().collect()}
-
-    def _swap(
-        self, base: _Commit, added: list[str], outdated: DataFrame, days: set[int | None], batch: Batch | None = None
-    ) -> None:
-        stale = _on_days(base.folders, days)
-        survivors = self._write(join_on(self._load(stale), outdated, outdated.columns, "left_anti")) if stale else []
-        self._commit(base, added + survivors, stale, batch)
-
-    def _cut_out(
-        self, base: _Commit, since: datetime | None, until: datetime
-    ) -> tuple[list[str], list[str], int]:
-        """Prepare to drop a time range: the folders to give up, their replacements and the rows lost."""
-        candidates = _between(base.folders, since, until)
-        if not candidates:
-            return [], [], 0
-        inside = is_between(self._time(), since, until)
-        per_day = self._load(candidates).groupBy(self._day())
-        days = per_day.agg(F.count_if(inside).alias("lost"), F.count_if(~inside).alias("kept")).collect()
-        stale = _on_days(candidates, {day[_DAY_COLUMN] for day in days if day.lost})
-        mixed = _on_days(stale, {day[_DAY_COLUMN] for day in days if day.kept})
-        survivors = self._write(self._load(mixed).where(~inside)) if mixed else []
-        return stale, survivors, sum(day.lost for day in days)
-
-    def _latest(self) -> _Commit:
-        commit = _last_commit(self._root)
-        if commit.version and commit.layout != self._layout():
-            raise ValueError(f"{self.path} holds {commit.layout}, not {self._layout()}")
-        if not commit.version and any(not name.startswith((_COMMITS, _WRITE_PREFIX)) for name in self._root.names()):
+    def _period(self) -> Column:
+        return period_number(self._time(), self.period).alias(self._partition)
+
+    def _entries(self) -> list[str]:
+        """The table's partitions, or its files if it is unsplit."""
+        staging.finish_swap(self._root)
+        entries = self._root.names()
+        if self._root.exists(_LAYOUT):
+            if (layout := json.loads(self._root.read_text(_LAYOUT))) != self._layout:
+                raise ValueError(f"{self.path} holds {layout}, not {self._layout}")
+        elif entries:
             raise ValueError(f"{self.path} holds files that are no store")
-        return commit
+        return entries
 
-    def _commit(self, base: _Commit, added: list[str], removed: list[str], batch: Batch | None = None) -> None:
-        """Publish the version that follows `base`. This fails if another writer has published it first."""
-        if not added and not removed:
-            return
-        if not {*removed} <= {*base.folders, *added}:
-            raise RuntimeError(f"another writer has changed the same days of {self.path}")
-        commit = _Commit(
-            version=base.version + 1,
-            layout=self._layout(),
-            folders=sorted({*base.folders, *added} - {*removed}),
-            batches=base.batches | ({batch.stream: batch.number} if batch else {}),
-        )
-        self._root.publish_text(f"{_COMMITS}/{commit.version:010d}.json", json.dumps(asdict(commit)))
-        self._replaced_at.update(dict.fromkeys(filter(self._root.owns, removed), time.monotonic()))
-        self._erase_replaced(_READER_GRACE)
-
-    def _erase_replaced(self, grace: timedelta) -> None:
-        """Erase folders that this very object both wrote and replaced. No others are ever removed."""
-        deadline = time.monotonic() - grace.total_seconds()
-        for folder in [folder for folder, at in self._replaced_at.items() if at <= deadline]:
-            self._root.erase(folder)
-            del self._replaced_at[folder]
-
-
-def _last_commit(root: Folder) -> _Commit:
-    name = root.last_name(f"{_COMMITS}/*.json")
-    return _Commit(**json.loads(root.read_text(f"{_COMMITS}/{name}"))) if name else _Commit()
-
-
-def _day_of(folder: str) -> int | None:
-    """A folder's day since the epoch; None for undated rows and in unsplit stores."""
-    value = folder.partition("=")[2]
-    return int(value) if value.lstrip("-").isdigit() else None
+    def _on(self, periods: Collection[int | None]) -> list[str]:
+        return [entry for entry in self._entries() if _period_of(entry) in periods]
+
+    def _holding(self, rows: DataFrame) -> list[str]:
+        return self._on({period for (period,) in rows.select(self._period()).distinct().collect()})
 
+    def _between(self, since: datetime | None, until: datetime | None) -> list[str]:
+        first = micros(since) // micros(self.period) if since else float("-inf")
+        last = micros(until) // micros(self.period) if until else float("inf")
+        return [entry for entry in self._entries() if (own := _period_of(entry)) is not None and first <= own <= last]
 
-def _days_of(folders: Iterable[str]) -> set[int | None]:
-    return {_day_of(folder) for folder in folders}
+    def _reader(self, schema: StructType) -> DataFrameReader:
+        return self.spark.read.format(self.file_format).options(**FILE_FORMATS[self.file_format]).schema(schema)
 
+    def _load(self, entries: Iterable[str]) -> DataFrame:
+        schema = record(self.schema, **{self._partition: LONG}) if self.time_column else self.schema
+        paths = [self._root / entry for entry in entries]
+        return self._reader(schema).load(paths, **({"basePath": self.path} if paths else {}))
 
-def _on_days(folders: Iterable[str], days: Collection[int | None]) -> list[str]:
-    return [folder for folder in folders if _day_of(folder) in days]
+    def _rows(self, entries: Iterable[str]) -> DataFrame:
+        return self._load(entries).drop(self._partition)
 
+    def _writer(self, rows: DataFrame, files_per_day: int | None) -> DataFrameWriter:
+        """Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks."""
+        rows, split_by = conform(rows, self.schema), []
+        if self.time_column:
+            rows, split_by = rows.select("*", self._period()), [self._partition]
+        if files_per_day:
+            rows = rows.repartition(*split_by, F.pmod(F.xxhash64(*self.schema.names), F.lit(files_per_day)))
+        else:
+            rows = rows.hint("rebalance", *split_by)
+        return rows.write.partitionBy(*split_by).format(self.file_format).options(**FILE_FORMATS[self.file_format])
 
-def _between(folders: Sequence[str], since: datetime | None, until: datetime | None) -> list[str]:
-    days = _days_of(folders) - {None}
-    if since is not None:
-        days = {day for day in days if day >= micros(since) // micros(DAY)}
-    if until is not None:
-        days = {day for day in days if day <= micros(until) // micros(DAY)}
-    return _on_days(folders, days)
+    def _replace(
+        self, stale: Sequence[str], rows: DataFrame, batch: Batch | None = None, files_per_day: int | None = None
+    ) -> None:
+        """Take the `stale` entries out of the table and put `rows` in."""
+        staying = set(self._entries()) - set(stale)
+        with staging.staged(self._root, self._writer(rows, files_per_day)) as (stage, entries):
+            new = [entry for entry in entries if entry not in staying]
+            new += [f"{day}/{file}" for day in staying & set(entries) for file in self._root.names(f"{stage}/{day}")]
+            if not new and not stale:
+                return
+            if not self._root.exists(_LAYOUT):
+                self._root.publish_text(_LAYOUT, json.dumps(self._layout))
+            staging.swap(self._root, stage, stale, dict(zip(new, new)), batch and batch.receipt())
+        if batch:
+            self._root.erase_if_own(batch.receipt(back=2))
+
+    def _merge(self, stale: Sequence[str], rows: DataFrame, outdated: DataFrame, batch: Batch | None = None) -> None:
+        survivors = join_on(self._rows(stale), outdated, outdated.columns, "left_anti")
+        self._replace(stale, survivors.union(conform(rows, self.schema)), batch)
+
+    def _cut_out(self, since: datetime | None, until: datetime) -> tuple[list[str], DataFrame, int]:
+        """Prepare to drop a time range: the entries to give up, their rows outside it and the number of the others."""
+        candidates, inside = self._between(since, until), is_between(self._time(), since, until)
+        counts = self._load(candidates).groupBy(self._partition).agg(F.count_if(inside), F.count_if(~inside))
+        hit = [(period, lost, kept) for period, lost, kept in (counts.collect() if candidates else ()) if lost]
+        survivors = self._rows(self._on({period for period, _, kept in hit if kept})).where(~inside)
+        return self._on({period for period, _, _ in hit}), survivors, sum(lost for _, lost, _ in hit)
+
+
+def _period_of(entry: str) -> int | None:
+    """A partition's day or other period since the epoch; None for undated rows and in unsplit stores."""
+    value = entry.partition("=")[2]
+    return int(value) if value.lstrip("-").isdigit() else None

@@ -37,9 +37,18 @@ class PlainTransactions:
     file_format: str = "parquet"
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
-        """The rows within the bounds that are given, both included. An absent column reads as null."""
-        rows = self.spark.read.load(self.path, self.file_format, schema.TRANSACTION, mode="FAILFAST")
-        return conform(rows, schema.TRANSACTION).where(is_between(F.col("ts"), since, until))
+        """The rows within the bounds that are given, both included.
+
+        A column may also go by its key in stored documents, and an absent one reads as null.
+        """
+        keys = schema.DOCUMENT_KEYS
+        both = {name: field.dataType for field in schema.TRANSACTION for name in (field.name, keys[field.name])}
+        files = self.spark.read.load(self.path, self.file_format, schema.record(**both), mode="FAILFAST")
+        rows = files.select(*(F.coalesce(name, keys[name]).alias(name) for name in schema.TRANSACTION.names))
+        return rows.where(is_between(F.col("ts"), since, until))
+
+    def purged_through(self) -> None:
+        """What the other system has deleted is not known."""
 
 
 def conform(rows: DataFrame, wanted: StructType) -> DataFrame:

@@ -1,29 +1,27 @@
 """Serving tables of live counts, for streams that come in any order.
 
-No row is ever too late, so no watermark could bound a state store. The serving table is the state
-instead: each micro-batch adds its changes to the days that it touches.
+No row is ever too late, so no watermark could close a count. Each micro-batch adds its changes to the
+partitions of the serving table that it touches, and reads no others.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.instants import HALF_HOUR, HOUR, floor_to, micros, utc_day
 from tillroll.functions.shoppers import is_cross_border, is_new, is_returning
-from tillroll.operators.orders import last_events
-from tillroll.schema import DATE, INSTANT, LONG, TEXT, record
-from tillroll.sources.scratch import cached
+from tillroll.schema import DATE, INSTANT, INT, LONG, TEXT, record
 from tillroll.sources.store import Batch, DayStore
 from tillroll.streaming.runner import start_stream
 
 _DAILY_KEY = record(utc_day=DATE, outlet_id=TEXT, cur=TEXT, cha=TEXT)
 _SLIDING_KEY = record(window_start=INSTANT, window_end=INSTANT, outlet_id=TEXT)
 
-# What an event means for the counts. Its first two fields make versions sort in the order of arrival.
-_VERSION = record(record(arrived_at=INSTANT, event_id=LONG), _DAILY_KEY, sty=TEXT)
-_LEDGER_ENTRY = record(batch=LONG, order_id=TEXT, version=_VERSION, replaces=_VERSION)
+# What an event means for the counts. A version is this as JSON, after digits that sort in the order of arrival.
+_COUNTED = record(day=INT, outlet_id=TEXT, cur=TEXT, cha=TEXT, sty=TEXT)
+_ARRIVAL_DIGITS = 32
 
 
 def daily_count_store(spark: SparkSession, path: str) -> DayStore:
@@ -32,10 +30,10 @@ def daily_count_store(spark: SparkSession, path: str) -> DayStore:
     return DayStore(spark, path, schema, "utc_day")
 
 
-def sliding_volume_store(spark: SparkSession, path: str) -> DayStore:
-    """The serving table of `start_sliding_volume`."""
+def sliding_volume_store(spark: SparkSession, path: str, length: timedelta = 2 * HOUR) -> DayStore:
+    """The serving table of `start_sliding_volume`, split so that all windows of a row lie in two partitions."""
     schema = record(_SLIDING_KEY, row_count=LONG, new_count=LONG, cross_border_count=LONG)
-    return DayStore(spark, path, schema, "window_start")
+    return DayStore(spark, path, schema, "window_start", period=length)
 
 
 def start_sliding_volume(
@@ -67,49 +65,63 @@ def start_sliding_volume(
 
 
 def start_corrected_counts(
-    events: DataFrame, counts: DayStore, progress: str, every: timedelta | None = None, fold_every: int = 50
+    events: DataFrame, counts: DayStore, progress: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep daily order counts per outlet, currency and channel, with each order counted by its last event.
 
-    A ledger in the progress folder notes every version of an order that was counted, and the version
-    it replaces. The counts follow from a micro-batch's entries, so a retry finds the same changes.
-    After each `fold_every` micro-batches, the ledger is cut down to the last version of each order.
+    Spark's keyed state holds the version of each order that is counted. A newer one takes the order out of its
+    old group and puts it into its new one, so a micro-batch costs only its own size.
     """
-    ledger = DayStore(events.sparkSession, f"{progress}/ledger", _LEDGER_ENTRY)
 
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        versions = (
-            last_events(rows)
-            .withColumn("utc_day", utc_day("ts"))
-            .select("order_id", F.struct(*_VERSION.names).alias("version"))
-        )
-        with cached(versions):
-            ledger.append(_newer_versions(versions, ledger.read()).withColumn("batch", F.lit(batch.number)), batch)
-        entries = ledger.read().where(F.col("batch") == batch.number)
-        counts.add_counts(_count_changes(entries), _DAILY_KEY.names, batch)
-        if (batch.number + 1) % fold_every == 0:
-            ledger.replace_all(_last_versions(ledger.read()))
+    def apply(moves: DataFrame, batch: Batch) -> None:
+        counts.add_counts(_count_changes(moves), _DAILY_KEY.names, batch)
+
+    return start_stream(_moves(_versions(events)), apply, progress, every)
+
+
+def _versions(events: DataFrame) -> DataFrame:
+    def sortable(number: Column) -> Column:
+        return F.lpad(F.hex(number.bitwiseXOR(-(2**63))), _ARRIVAL_DIGITS // 2, "0")
+
+    counted = F.to_json(F.struct(F.unix_date(utc_day("ts")).alias("day"), *_COUNTED.names[1:]))
+    version = F.concat(sortable(F.unix_micros("arrived_at")), sortable(F.col("event_id")), counted)
+    return events.select("order_id", version.alias("version")).dropna()
+
 
-    return start_stream(events, apply, f"{progress}/stream", every)
+def _moves(versions: DataFrame) -> DataFrame:
+    """What each changed order counts as `now`, and what it counted as `before`."""
+    import pandas as pd
+    import pyarrow as pa
 
+    columns = pd.Index(["now", "before"])
 
-def _last_versions(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy("order_id").agg(F.max("version").alias("version"))
+    def latest_before_the_shuffle(batches):
+        for batch in batches:
+            latest = pa.table(batch).group_by("order_id", use_threads=False).aggregate([("version", "max")])
+            yield from latest.rename_columns(batch.schema.names).to_batches()
 
+    def follow(_, frames, state):
+        old = state.get[0] if state.exists else ""
+        new = max(version for frame in frames for _, version in frame.to_numpy())
+        if new > old:
+            state.update((new,))
+            if new[_ARRIVAL_DIGITS:] != old[_ARRIVAL_DIGITS:]:
+                yield pd.DataFrame([[new[_ARRIVAL_DIGITS:], old[_ARRIVAL_DIGITS:]]], columns=columns, dtype=object)
 
-def _newer_versions(versions: DataFrame, ledger: DataFrame) -> DataFrame:
-    counted = _last_versions(ledger.join(versions, "order_id", "left_semi")).toDF("order_id", "replaces")
-    return versions.join(counted, "order_id", "left").where("replaces IS NULL OR version > replaces")
+    orders = versions.mapInArrow(latest_before_the_shuffle, versions.schema).groupBy("order_id")
+    return orders.applyInPandasWithState(follow, "now string, before string", "version string", "append", "NoTimeout")
 
 
-def _count_changes(entries: DataFrame) -> DataFrame:
+def _count_changes(moves: DataFrame) -> DataFrame:
     sign = F.col("sign")
     return (
-        entries.selectExpr("stack(2, 1L, version, -1L, replaces) AS (sign, counted)")
+        moves.selectExpr("stack(2, 1L, now, -1L, before) AS (sign, counted)")
+        .withColumn("counted", F.from_json("counted", _COUNTED))
         .select("sign", "counted.*")
-        .where("utc_day IS NOT NULL")
+        .where("day IS NOT NULL")
         .withColumns(
             {
+                "utc_day": F.date_from_unix_date("day"),
                 "order_count": sign,
                 "new_count": F.when(is_new(), sign).otherwise(0),
                 "returning_count": F.when(is_returning(), sign).otherwise(0),

@@ -11,11 +11,15 @@ from tillroll.operators.orders import in_arrival_order, order_identity
 from tillroll.plans.ingest import DocumentTables
 from tillroll.sources.exports import ExportFolder
 from tillroll.sources.store import Batch, DayStore
-from tillroll.streaming.runner import append_once, start_stream
+from tillroll.streaming.runner import FILES_PER_DAY, append_once, start_stream
 
 
 def start_unique_orders(
-    events: DataFrame, store: DayStore, progress: str, every: timedelta | None = None
+    events: DataFrame,
+    store: DayStore,
+    progress: str,
+    every: timedelta | None = None,
+    files_per_day: int = FILES_PER_DAY,
 ) -> StreamingQuery:
     """Append the first event of every order, from a stream that is in order of arrival.
 
@@ -34,15 +38,20 @@ def start_unique_orders(
         .where("only_in_this_batch")
         .select("order_id", "first.*")
     )
-    return start_stream(new_orders, partial(append_once, store), progress, every, output_mode="update")
+    append = partial(append_once, store, files_per_day=files_per_day)
+    return start_stream(new_orders, append, progress, every, output_mode="update")
 
 
 def start_document_ingest(
-    exports: ExportFolder, tables: DocumentTables, progress: str, every: timedelta | None = None
+    exports: ExportFolder,
+    tables: DocumentTables,
+    progress: str,
+    every: timedelta | None = None,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Decode export files as they land, and store or quarantine each of their lines."""
 
     def ingest(files: DataFrame, batch: Batch) -> None:
         tables.append(exports.lines(files), batch)
 
-    return start_stream(exports.stream(), ingest, progress, every)
+    return start_stream(exports.stream(batch_bytes), ingest, progress, every)

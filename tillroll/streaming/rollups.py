@@ -11,7 +11,7 @@ from tillroll.operators.orders import in_arrival_order
 from tillroll.operators.shapes import SummaryShape
 from tillroll.schema import ORDER_EVENT, TEXT, record
 from tillroll.sources.store import Batch, DayStore
-from tillroll.streaming.runner import append_once, start_stream
+from tillroll.streaming.runner import FILES_PER_DAY, append_once, start_stream
 
 
 def refused_store(spark: SparkSession, path: str) -> DayStore:
@@ -42,6 +42,7 @@ def start_rollup(
     window_length: timedelta = HALF_HOUR,
     wait: timedelta = HOUR,
     every: timedelta | None = None,
+    files_per_day: int = FILES_PER_DAY,
 ) -> list[StreamingQuery]:
     """Summarise a stream that is in order of arrival, appending each window once, `wait` after its end.
 
@@ -60,7 +61,7 @@ def start_rollup(
     )
 
     def publish(orders: DataFrame, batch: Batch) -> None:
-        append_once(target, shape.summarise(orders, window_length), batch)
+        append_once(target, shape.summarise(orders, window_length), batch, files_per_day)
 
     return [
         start_stream(closed_orders, publish, f"{progress}/summaries", every),

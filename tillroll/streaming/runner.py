@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillroll.session import is_local, set_defaults
+from tillroll.session import set_defaults
 from tillroll.sources.store import Batch, DayStore
 
 # Used unless the session chooses otherwise: state is kept on disk, and only its changes are uploaded.
@@ -20,14 +20,21 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# How many files a micro-batch of a stateful stream adds to a day, and so how many tasks write them.
+FILES_PER_DAY = 2
 
 _STARTING = threading.Lock()
 
 
-def read_landing(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """Stream the files that land at or below `path`, with a fixed schema."""
-    return spark.readStream.load(path, file_format, schema, recursiveFileLookup="true")
+def read_landing(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", batch_bytes: int | None = None
+) -> DataFrame:
+    """Stream the files that land at or below `path`, with a fixed schema.
+
+    With `batch_bytes`, a backlog comes oldest first in micro-batches of about that size, which bounds their state.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.load(path, file_format, schema, recursiveFileLookup="true", **limit)
 
 
 def start_stream(
@@ -57,7 +64,7 @@ def start_stream(
         return writer.foreachBatch(apply_numbered).start()
 
 
-def append_once(store: DayStore, rows: DataFrame, batch: Batch) -> None:
+def append_once(store: DayStore, rows: DataFrame, batch: Batch, files_per_day: int = FILES_PER_DAY) -> None:
     """Append the output of a stateful stream, unless an earlier attempt at this micro-batch did.
 
     Even then the rows are computed, because that is what saves the stream's state.
@@ -65,7 +72,7 @@ def append_once(store: DayStore, rows: DataFrame, batch: Batch) -> None:
     if store.has(batch):
         rows.write.format("noop").mode("append").save()
     else:
-        store.append(rows, batch)
+        store.append(rows, batch, files_per_day)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -83,16 +90,9 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are needed only for that moment."""
     with _STARTING:
-        before = {key: spark.conf.get(key, None) for key in (*_STATE_SETTINGS, _PARTITIONS)}
-        set_defaults(spark, _STATE_SETTINGS)
-        if is_local(spark):
-            # State partitions are never merged, and a single machine gains nothing from more than its cores.
-            spark.conf.set(_PARTITIONS, min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+        added = set_defaults(spark, _STATE_SETTINGS)
         try:
             yield
         finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+            for key in added:
+                spark.conf.unset(key)
