@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import at
+from tests.support import at, plan_of
 from tillroll.models import anomalies, country_tables
 from tillroll.operators import (
     archive,
@@ -41,10 +41,6 @@ BUDGETS = {
 }
 
 
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(("operator", "source", "scans", "shuffles"), BUDGETS.values(), ids=BUDGETS)
 def test_rows_are_aggregated_before_their_first_shuffle(spark, sample_dir, operator, source, scans, shuffles):
     plan = plan_of(operator(read_table(spark, sample_dir, source)))
@@ -81,7 +77,8 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
         (requests.documents_for, "summary_archive"),
     ],
 )
-def test_requests_need_no_broadcast(spark, sample_dir, session_settings, answer, source):
+def test_requests_need_no_broadcast_and_split_hot_keys(spark, sample_dir, session_settings, answer, source):
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(answer(read_table(spark, sample_dir, "summary_requests"), read_table(spark, sample_dir, source)))
     assert not re.search("Broadcast|Cartesian", plan)
+    assert re.search(r"Join \[outlet_id[^]]*_lane#", plan)

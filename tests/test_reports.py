@@ -18,12 +18,12 @@ from tillroll.schema import LONG, TEXT, record
 from tillroll.sources.tables import read_table
 
 
-@pytest.mark.parametrize("peak_rows_per_day", [0, 10**3, 10**15])
-def test_the_pieces_of_a_range_hold_each_of_its_rows_once(spark, peak_rows_per_day):
-    chance = random.Random(peak_rows_per_day)
+@pytest.mark.parametrize(("depth", "deepest"), [(1, 1), (1, 3), (3, 4), (9, 9)])
+def test_the_pieces_of_a_range_hold_each_of_its_rows_once(spark, depth, deepest):
+    chance = random.Random(depth)
 
     def moment():
-        width = chance.choice(ranges.bucket_widths(10**15, 1))
+        width = chance.choice(ranges.WIDTHS)
         return chance.randint(-1, 1) * ranges.DAY_WIDTH + chance.randint(-3, 3) * width + chance.randint(-1, 1)
 
     times = [moment() for _ in range(200)]
@@ -31,12 +31,18 @@ def test_the_pieces_of_a_range_hold_each_of_its_rows_once(spark, peak_rows_per_d
     points = table(spark, record(outlet_id=TEXT, at=LONG), [("shop", time) for time in times])
     days = points.withColumn("day", ranges.bucket_start(F.col("at"), ranges.DAY_WIDTH))
     slices = ranges.day_slices(table(spark, record(id=LONG, outlet_id=TEXT, start=LONG, end=LONG), spans), days)
-    widths = ranges.bucket_widths(peak_rows_per_day, 10)
-    found = ranges.into_pieces(slices, widths).join(ranges.into_buckets(points, widths), ["level", "bucket"])
+    slices, points = (side.withColumn("depth", F.lit(depth)) for side in (slices, points))
+    cells = ranges.into_buckets(points, deepest).withColumn("at", F.col("bucket")).unionByName(ranges.at_edges(points))
+    found = ranges.into_pieces(slices, deepest).join(cells, ["level", "bucket"])
     expected = Counter(number for number, _, start, end in spans for time in times if start <= time < end)
     assert_rows(found.where("`start` <= `at` AND `at` < `end`").groupBy("id").count(), expected.items())
 
 
+def test_only_busy_outlets_get_finer_buckets(spark):
+    days = table(spark, record(outlet_id=TEXT, count=LONG), [("quiet", 10), ("busy", 5), ("busy", 11), ("hot", 241)])
+    assert_rows(ranges.bucket_depths(days, rows_per_bucket=10), [("busy", 2), ("hot", 3)])
+
+
 def test_finer_buckets_do_not_change_the_answers(spark, tmp_path):
     data_dir = write_odd_tables(tmp_path, seed=11)
     requests, payments = (read_table(spark, data_dir, name) for name in ("summary_requests", "transactions"))

@@ -2,12 +2,12 @@
 
 Joining requests to rows by outlet alone pairs each request for a busy outlet with each of its rows.
 Instead a range is cut into whole days and, towards its two ends, into ever finer buckets, while the
-rows are summed per bucket. Only the last bucket at either end is matched row by row.
+rows are summed per bucket. Only the last bucket at either end is matched row by row. Each outlet uses
+as many widths, its `depth`, as its busiest day calls for.
 
 Times are microseconds since the epoch, and a range is [`start`, `end`).
 """
 
-from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,10 @@ from tillroll.functions.joins import join_on
 DAY_WIDTH = micros(DAY)
 
 # A day, an hour, three minutes, ten seconds and so on; each width divides the one before.
-_WIDTHS = (DAY_WIDTH, 3_600_000_000, 180_000_000, 10_000_000, 500_000, 25_000, 1_000, 40, 1)
+WIDTHS = (DAY_WIDTH, 3_600_000_000, 180_000_000, 10_000_000, 500_000, 25_000, 1_000, 40, 1)
+
+# The level of the buckets that are matched row by row.
+EDGE = -1
 
 
 def bucket_start(at: Column, width: Column | int) -> Column:
@@ -41,41 +44,40 @@ def day_slices(ranges: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def bucket_widths(peak_rows_per_day: int, rows_per_bucket: int) -> Sequence[int]:
-    """As many widths as it takes to get the busiest day down to about `rows_per_bucket` in the finest."""
-    too_coarse = sum(peak_rows_per_day * width > rows_per_bucket * DAY_WIDTH for width in _WIDTHS)
-    return _WIDTHS[: too_coarse + 1]
+def bucket_depths(days: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """How many widths get an outlet's busiest day down to about `rows_per_bucket`, for outlets that need several."""
+    too_coarse = ((F.max("count") > rows_per_bucket * (DAY_WIDTH // width)).cast("int") for width in WIDTHS[:-1])
+    return days.groupBy("outlet_id").agg(sum(too_coarse, F.lit(1)).alias("depth")).where("depth > 1")
 
 
-def into_buckets(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Give each row once per `level`, with its `bucket`. Only the last level keeps the exact time in `at`."""
-    at = F.col("at")
-    places = [(bucket_start(at, width), bucket_start(at, width)) for width in widths]
-    places.append((bucket_start(at, widths[-1]), at))
-    levels = (
-        F.struct(F.lit(level).alias("level"), bucket.alias("bucket"), time.alias("at"))
-        for level, (bucket, time) in enumerate(places)
-    )
-    return rows.select(*rows.drop("at").columns, F.inline(F.array(*levels)))
+def into_buckets(rows: DataFrame, deepest: int) -> DataFrame:
+    """Give each row once for each `level` that its `depth` has, with its `bucket` there."""
+    buckets = F.array(*(bucket_start(F.col("at"), width) for width in WIDTHS[:deepest]))
+    return rows.select("*", F.posexplode(F.slice(buckets, 1, F.col("depth"))).alias("level", "bucket"))
+
 
+def at_edges(rows: DataFrame) -> DataFrame:
+    """Give each row its finest `bucket`, on the level `EDGE`."""
+    return rows.withColumns({"level": F.lit(EDGE), "bucket": bucket_start(F.col("at"), _finest_width())})
 
-def into_pieces(slices: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Cover each day slice exactly with disjoint pieces, each with a `level` and `bucket` of `into_buckets`.
 
-    A piece is a whole bucket, except on the last level, where it is what remains of one.
+def into_pieces(slices: DataFrame, deepest: int) -> DataFrame:
+    """Cover each day slice exactly with disjoint pieces, each with a `level` and a `bucket`.
+
+    A piece is a whole bucket of `into_buckets`, or what remains of one of `at_edges`.
     """
-    start, end = F.col("start"), F.col("end")
+    start, end, depth = F.col("start"), F.col("end"), F.col("depth")
     # The part of the slice that whole buckets of each width can cover.
-    cores = [(-bucket_start(-start, width), bucket_start(end, width)) for width in (*widths, 1)]
+    widths = [*(F.when(depth > level, WIDTHS[level]).otherwise(1) for level in range(deepest)), 1]
+    cores = [(-bucket_start(-start, width), bucket_start(end, width)) for width in widths]
     runs = [(0, *cores[0])]
     for level, ((coarse_start, coarse_end), (fine_start, fine_end)) in enumerate(pairwise(cores), start=1):
         runs.append((level, fine_start, F.least(coarse_start, fine_end)))
         runs.append((level, F.greatest(coarse_start, coarse_end), fine_end))
-    steps = (*widths, widths[-1])
     described = (
         F.struct(
-            F.lit(level).alias("level"),
-            F.lit(steps[level]).cast("long").alias("step"),
+            F.when(depth > level, level).otherwise(EDGE).alias("level"),
+            F.when(depth > level, widths[level]).otherwise(_finest_width()).alias("step"),
             first.alias("run_start"),
             last.alias("run_end"),
         )
@@ -94,3 +96,7 @@ def into_pieces(slices: DataFrame, widths: Sequence[int]) -> DataFrame:
             F.least(start + F.col("step"), "run_end").alias("end"),
         )
     )
+
+
+def _finest_width() -> Column:
+    return F.element_at(F.lit(list(WIDTHS)), F.col("depth"))

@@ -7,11 +7,20 @@ so requests never meet rows by outlet alone; see `ranges`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.joins import salted_join
+from tillroll.functions.joins import join_on, salted_join
 from tillroll.operators.archive import SUMMARY_NAMES, combination_items, newest_combination_documents
 from tillroll.operators.combinations import count_combinations
 from tillroll.operators.facets import histogram_columns
-from tillroll.operators.ranges import DAY_WIDTH, bucket_start, bucket_widths, day_slices, into_buckets, into_pieces
+from tillroll.operators.ranges import (
+    DAY_WIDTH,
+    EDGE,
+    at_edges,
+    bucket_depths,
+    bucket_start,
+    day_slices,
+    into_buckets,
+    into_pieces,
+)
 from tillroll.schema import DIMENSIONS, FACETS
 from tillroll.sources.scratch import materialise
 
@@ -28,17 +37,23 @@ def histograms_for(requests: DataFrame, transactions: DataFrame, rows_per_bucket
         "outlet_id", *DIMENSIONS, F.unix_micros("ts").alias("at")
     )
     days = materialise(_with_day(rows).groupBy("outlet_id", "day").count())
-    widths = bucket_widths(days.agg(F.max("count")).first()[0] or 0, rows_per_bucket)
+    depths = materialise(bucket_depths(days, rows_per_bucket))
+    deepest = depths.agg(F.max("depth")).first()[0] or 1
+
+    def with_depth(of_outlets: DataFrame) -> DataFrame:
+        return join_on(of_outlets, depths, ["outlet_id"], "left").fillna({"depth": 1})
 
     bucket = ["outlet_id", "level", "bucket"]
     question = [*bucket, "start", "end", "wanted"]
     total = F.sum("row_count").alias("row_count")
-    pieces = into_pieces(day_slices(_as_ranges(requests), days), widths)
+    pieces = into_pieces(day_slices(with_depth(_as_ranges(requests)), days), deepest)
     questions = materialise(pieces.select(*question).distinct())
-    # If the questions turn out to be few, Spark moves this filter ahead of the counting.
-    cells = count_combinations(into_buckets(rows, widths), [*bucket, "at"]).join(questions, bucket, "left_semi")
+    whole = count_combinations(into_buckets(with_depth(rows), deepest), bucket).withColumn("at", F.col("bucket"))
+    # Single rows are kept only in the buckets in which some request begins or ends.
+    edges = at_edges(with_depth(rows)).join(questions.where(F.col("level") == EDGE), bucket, "left_semi")
+    cells = whole.unionByName(edges.withColumn("row_count", F.lit(1)).select(*whole.columns))
     answers = (
-        questions.join(cells, bucket)
+        salted_join(questions.withColumn("lot", F.struct("start", "end", "wanted")), cells, bucket, "lot", 1_000)
         .where((F.col("at") >= F.col("start")) & (F.col("at") < F.col("end")) & _is_wanted())
         .unpivot([*question, "row_count"], list(FACETS), "facet", "name")
         .groupBy(*question, "facet", "name")
@@ -59,22 +74,25 @@ def histograms_for(requests: DataFrame, transactions: DataFrame, rows_per_bucket
 def filter_counts_for(requests: DataFrame, archive: DataFrame) -> DataFrame:
     """For every request, the matching transactions and windows according to stored combination summaries.
 
-    Items are first summed per window for each distinct filter, so a request meets one row per window.
+    Items are summed per window for each set of dimensions that is asked about on their day, of which there are at
+    most 32. A request then finds its sums by equality, and meets one row per window.
     """
-    documents = newest_combination_documents(archive)
-    items = _with_window(combination_items(documents))
-    slices = day_slices(_as_ranges(requests), _with_window(archive.select("outlet_id", "start_time", "end_time")))
+    items = _with_window(combination_items(newest_combination_documents(archive)))
+    windows = _with_window(archive.select("outlet_id", "start_time", "end_time"))
+    slices = materialise(day_slices(_as_ranges(requests), windows))
+    is_set = F.struct(*(F.isnotnull(f"wanted.{dim}").alias(dim) for dim in DIMENSIONS))
+    asked = slices.groupBy("outlet_id", "day").agg(F.collect_set(is_set).alias("subsets"))
     question = ["outlet_id", "day", "wanted"]
     per_window = (
-        slices.select(*question)
-        .distinct()
-        .join(items, ["outlet_id", "day"])
-        .where(_is_wanted())
+        join_on(items, asked, ["outlet_id", "day"])
+        .withColumn("subset", F.explode("subsets"))
+        .withColumn("wanted", F.struct(*(F.when(F.col("subset")[dim], F.col(dim)).alias(dim) for dim in DIMENSIONS)))
+        .where(is_set == F.col("subset"))
         .groupBy(*question, "at", "until")
         .agg(F.sum("row_count").alias("row_count"))
     )
     counts = (
-        slices.join(per_window, question)
+        salted_join(slices, per_window, question, spread_by="request_id")
         .where(_holds_window())
         .groupBy("request_id")
         .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("windows"))
