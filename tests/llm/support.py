@@ -41,10 +41,6 @@ def bag(rows):
     return Counter(map(frozen, rows.collect() if hasattr(rows, "collect") else rows))
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def jumbles(random, parts, count, longest):
     """Texts that are strung together from random `parts`."""
     return ["".join(random.choices(parts, k=random.randint(1, longest))) for _ in range(count)]

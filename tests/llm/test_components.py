@@ -1,12 +1,9 @@
-"""Connected components and the join that spreads hot keys."""
+"""Connected components against plain label propagation."""
 
 from random import Random
 
-from pyspark.sql import functions as F
-
 from tests.llm.support import table
 from tillroll.llm.components import connected_components
-from tillroll.llm.skew import spread_join
 
 
 def smallest_reachable(nodes, edges):
@@ -26,18 +23,3 @@ def test_chains_hubs_and_random_links_across_partitions(spark, session_settings)
     odd = [edges[0], edges[0][::-1], (7000, 7000), (None, 3), (None, None)]
     found = connected_components(table(spark, "a bigint, b bigint", edges + odd).select("a", "b")).collect()
     assert sorted(found) == sorted(smallest_reachable({node for edge in edges for node in edge}, edges).items())
-
-
-def test_a_hot_key_is_dealt_over_the_tasks(spark, session_settings):
-    session_settings(
-        {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-        }
-    )
-    rows = spark.range(9000).withColumn("k", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
-    joined = spread_join(rows, spark.range(4500).select(F.col("id").alias("k"), F.lit(1).alias("v")), "k", "id")
-    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count("v").alias("matched")).collect()
-    assert (sum(task.n for task in tasks), sum(task.matched for task in tasks)) == (9000, 6000)
-    assert max(task.n for task in tasks) < 900

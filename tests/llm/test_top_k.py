@@ -6,7 +6,8 @@ import duckdb
 import numpy as np
 import pytest
 
-from tests.llm.support import bag, plan_of, table
+from tests.llm.support import bag, table
+from tests.support import plan_of
 from tillroll.llm import queries
 from tillroll.llm.top_k import SEGMENTS, quantise, segment_statistics, top_inner_products
 
