@@ -7,8 +7,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.llm.support import bag, documents, jumbles, plan_of, table, with_odd_rows
+from tests.llm.support import bag, documents, jumbles, table, with_odd_rows
+from tests.support import plan_of
 from tillroll.llm import boosting, pii, queries
+from tillroll.llm.pii_examples import made_up_examples
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -61,7 +63,7 @@ def test_the_model_adds_what_context_and_format_reveal(spark, span_model):
         "Order 0305550199 has shipped.",
         "It was published on 14.03.1985 in Kiel",
         "Version 2.0 took 1234567 ms in 1998-2004 at 12:30:45, pi is 3.14159265",
-        "Use logo@2x.png and left-pad@latest, ISBN 978-3-16-148410-0",
+        "Use parser@next and left-pad@latest, ISBN 978-3-16-148410-0",
         "The digest 04dbebab9185687123345d33eeaaf9ac and the sum $12345678",
         "x" * 200_000 + "@" + " " + "7" * 200_000 + " 1" * 2000,
         "",
@@ -73,6 +75,16 @@ def test_the_model_adds_what_context_and_format_reveal(spark, span_model):
     assert [row.text for row in sorted(redacted.collect())] == [*personal.values(), *clean]
 
 
+def test_precision_and_recall_on_examples_that_training_never_saw(spark, span_model):
+    unseen = made_up_examples(spark, pii.MAX_EXAMPLES + 1500).offset(pii.MAX_EXAMPLES).collect()
+    result = pii.find_personal_data(documents(spark, enumerate(row.text for row in unseen)), span_model).collect()
+    spans = [(row.doc_id, *span[:4]) for row in result for span in row.spans]
+    true = {(doc, *span) for doc, row in enumerate(unseen) for span in row.spans}
+    added = {span[:4] for span in spans if not span[4]}
+    assert len(added) > 300 and len(added & true) / len(added) > 0.97
+    assert len(true & {span[:4] for span in spans}) / len(true) > 0.97
+
+
 def test_the_search_is_one_scan_without_python(spark, sample_documents, span_model):
     found = pii.find_personal_data(sample_documents.where("doc_id < 0"), span_model)
     assert not re.search("Python|Arrow|Pandas|Exchange|RDD", plan_of(found))

@@ -130,6 +130,7 @@ def _features(kind: Column, value: Column, before: Column, after: Column) -> Col
         F.least(F.length(value), F.lit(64)),
         F.least(F.length(_digits(value)), F.lit(64)),
         F.least(F.regexp_count(value, F.lit("[0-9]+")), F.lit(16)),
+        F.regexp_count(value, F.lit(":")),
         F.least(F.length(F.regexp_extract(value, "[0-9]+", 0)), F.lit(32)),
         F.coalesce(F.regexp_extract(value, "[0-9]", 0).try_cast("int"), F.lit(10)),
         F.when(kind == "card", luhn_remainder(value) == 0).when(kind == "iban", iban_remainder(value) == 1),
@@ -141,6 +142,7 @@ def _features(kind: Column, value: Column, before: Column, after: Column) -> Col
         F.coalesce(*(F.when(kind == name, announces(words)) for name, words in CUES.items())),
         announces(OTHER_CUES),
         before.rlike(r"(?:[\p{L}\p{N}$€£#]|[\p{L}\p{N}][_/-]|\d\.)\z"),
+        before.rlike(r"[a-z]{2}\d{2}(?: \d{4})* \z"),
         after.rlike(r"^(?:[_/-]?[\p{L}\p{N}]|[.,]\d)"),
         after.rlike(rf"^ ?(?:{'|'.join(UNITS)})(?!\p{{L}})"),
     ]

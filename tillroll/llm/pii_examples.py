@@ -1,6 +1,6 @@
 """Labelled sentences for the default model of personal data, so that nobody's real data is needed to train it.
 
-Every value is drawn at random from a layout, in which `#` is a digit, `!` a digit from 2 on, `?` a letter,
+Every value is drawn at random from a layout, in which `#` is a digit, `!` a digit from 2 on, `?` some letters,
 `~` a hexadecimal digit, `=` a card's check digit and `^^` an account's check digits.
 """
 
@@ -14,8 +14,8 @@ from tillroll.llm.pii_candidates import CUES, OTHER_CUES, UNITS, iban_remainder,
 # Layouts that are personal data wherever they stand.
 _EVIDENT = {
     "email": (
-        *("????.?????@?????.com", "??ü???@????.de", "???.##@????#.???????.org", "????? @ ??????.net"),
-        *("????[at]?????[dot]com", "?????? (at) ????.org", "????? at ?????? dot com"),
+        *("?@?.io", "?.?@?.com", "?-?@?.fr", "?ü?@?.de", "?.##@?#.?.org", "? @ ?.net"),
+        *("?[at]?[dot]com", "?.? [at] ? [dot] edu", "? (at) ?.org", "? at ? dot com"),
     ),
     "ip": ("2~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~", "2~~~:~~~::~~~~:~~~", "fe80::~~~~:~~~~:~~~~:~~~~"),
     "card": (
@@ -43,10 +43,10 @@ _POSSIBLE = {
 }
 # Layouts that only look like personal data.
 _HARMLESS = (
-    *("????@#x.png", "??????@#.##.#", "???@?????", "???? @ ??????", "1#:!#:!#", "~~:~~:~~:~~:~~:~~", "???::~~~#"),
+    *("?@#x.png", "?@#.##.#", "?@?", "?-?@?", "? @ ?", "1#:!#:!#", "~~:~~:~~:~~:~~:~~", "?::~~~#"),
     *("978-#-###-#####-#", "978##########", "17###########", "19##-20##", "#.########", "##.###.###", "# ### ###"),
-    *("$#######", "~~~a##########b~~~", "~~f#########c~~~~~", "????/##########/????", "#.##.####.###", "## ## ## ##"),
-    *("XY##################", "20##-0!-1# 1#:!#", "???_#########", "~~e################d~", "#######", "########"),
+    *("$#######", "~~~a##########b~~~", "~~f#########c~~~~~", "?/##########/?", "#.##.####.###", "## ## ## ##"),
+    *("XY##################", "20##-0!-1# 1#:!#", "?_#########", "~~e################d~", "#######", "########"),
 )
 _FILLER = ("", "the", "and then", "see", "with", "as noted", "und", "für die", "et pour", "con el", "It is.", "in 20##")
 _LINKS = (" ", ": ", " is ", " number ", " no. ", "=", " me on ", ":\n")
@@ -103,8 +103,10 @@ def _filled(layout: Column) -> Column:
     alphabets = {"#": "0123456789", "!": "23456789", "?": "abcdefghijklmnopqrstuvwxyz", "~": "0123456789abcdef"}
 
     def symbol(sign: Column, index: Column) -> Column:
+        length = F.when(sign == "?", _draw(8, "length", index) + 2).otherwise(1)
+
         def one_of(alphabet: str) -> Column:
-            return F.lit(alphabet).substr(_draw(len(alphabet), "symbol", index) + 1, F.lit(1))
+            return F.lit(alphabet).substr(_draw(len(alphabet), "symbol", index) + 1, length)
 
         return F.coalesce(*(F.when(sign == mark, one_of(alphabet)) for mark, alphabet in alphabets.items()), sign)
 
