@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql, assert_rows, at, payment, rows, table, transactions
-from tillroll.functions.joins import salted_join
+from tillroll.functions.joins import salted_join, spread_join
 from tillroll.operators import mix, ranges, volume
 from tillroll.operators.rankings import top_shares
 from tillroll.operators.requests import histograms_for
@@ -91,3 +91,18 @@ def test_drift_runs_from_zero_to_one_and_needs_the_week_before(spark):
     monday = at(days=-2).date()
     expected = [(monday + timedelta(weeks=1), 4, 2, 0.0, 0), (monday + timedelta(weeks=2), 3, 4, 1.0, 1)]
     assert_rows(mix.weekly_drift(transactions(spark, payments)).drop("outlet_id", "facet"), expected)
+
+
+def test_a_hot_key_is_dealt_over_the_tasks(spark, session_settings):
+    session_settings(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    rows = spark.range(9000).withColumn("k", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    joined = spread_join(rows, spark.range(4500).select(F.col("id").alias("k"), F.lit(1).alias("v")), "k", "id")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count("v").alias("matched")).collect()
+    assert (sum(task.n for task in tasks), sum(task.matched for task in tasks)) == (9000, 6000)
+    assert max(task.n for task in tasks) < 900
