@@ -44,7 +44,7 @@ def test_the_first_of_equal_stretches_wins():
 
 def test_words_score_above_zero_and_tags_below(weights):
     assert all((weight > 0) == kind.endswith("word") for (kind, _), weight in weights.items())
-    assert weights["list", "unmarked"] < -1 < weights["paragraph", "unmarked"]
+    assert weights["menu", "unmarked"] < -1 < weights["paragraph", "unmarked"]
 
 
 def test_weights_follow_the_labels(spark):
@@ -79,10 +79,11 @@ def test_held_out_pages_without_landmarks_or_class_names(sample_pages, weights):
         ("<body class='has-sidebar'><form><article><p>1 < 2 &amp;amp; &#x41;&eacute;</form>", "1 < 2 &amp; Aé"),
         ("<SCRIPT>a = '</p>'</SCRIPT><!-- <p>no --><main>Yes <span hidden>no</span></main><!-- open", "Yes"),
         ("<p>&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
+        ("<div><p>See <a>a</a> list:<ul><li>one<li>two</ul></div><ul><li><a>Top</a>", "See a list:\n\none\n\ntwo"),
         ("plain text", "plain text"),
         ("<nav>only a menu</nav></div><a href='", ""),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_layouts(weights, page, text):
     assert main_text(page, weights) == text
@@ -98,5 +99,5 @@ def test_odd_rows(spark, weights):
 
 def test_an_empty_table_gives_the_untrained_weights(spark):
     untrained = learn_weights(label_by_landmarks(pages(spark, [])))
-    assert set(untrained.values()) == {1.0, -3.25}
+    assert main_text(f"<p><a>Home</a><div><h1>Hi</h1><p>{PROSE}</div><div>Imprint</div>", untrained) == f"Hi\n\n{PROSE}"
     assert extract_main_text(pages(spark, []), untrained).collect() == []

@@ -30,7 +30,8 @@ _ELEMENTS = {
 }
 _KIND_OF = {name: kind for kind, names in _ELEMENTS.items() for name in names.split()}
 _WORD_KINDS = ("word", "link word")
-_KINDS = (*_WORD_KINDS, *_ELEMENTS, "inline")
+# Whatever its element, a tag is of the kind "menu" if it holds or borders a block that is mostly links.
+_KINDS = (*_WORD_KINDS, *_ELEMENTS, "inline", "menu")
 _BLOCK_KINDS = frozenset(_ELEMENTS) - {"link"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -47,6 +48,8 @@ _LANDMARKS = {"main": 1, "article": 2}
 # The least share that a feature is taken to have of a class, and the least size of a weight.
 _SMOOTHING = 0.002
 _LEAST_WEIGHT = 0.001
+# The scores that the paper found best without training.
+_UNTRAINED = dict.fromkeys(_WORD_KINDS, 1.0) | dict.fromkeys(("container", "frame", "menu"), -3.25)
 
 Weights = Mapping[tuple[str, str], float]
 
@@ -85,7 +88,7 @@ def learn_weights(labelled: DataFrame) -> Weights:
     """Learn a score per kind of token and place, from pages whose content is `html[content_start:content_end]`.
 
     The place tells whether a token is inside or outside the page's landmarks, or the page is unmarked. Rows with a
-    null are ignored. Without any labelled page, a word scores 1 and a tag -3.25, the paper's untrained values.
+    null are ignored. Without any labelled page, words score 1, and tags around menus and containers -3.25.
     """
     pages = labelled.select(text_of("html"), "content_start", "content_end").dropna()
     features = "tokens array<struct<position: int, kind: string, place: string, count: int>>"
@@ -102,7 +105,7 @@ def learn_weights(labelled: DataFrame) -> Weights:
 
     def weight(kind: str, place: str) -> float:
         if not totals[True]:
-            return 1.0 if kind in _WORD_KINDS else -3.25
+            return _UNTRAINED.get(kind, -_LEAST_WEIGHT)
         odds = evidence(kind) + evidence(place)
         return max(odds, _LEAST_WEIGHT) if kind in _WORD_KINDS else min(odds, -_LEAST_WEIGHT)
 
@@ -122,11 +125,11 @@ def extract_main_text(pages: DataFrame, weights: Weights, keep: Sequence[str] =
 
 def main_text(page: str, weights: Weights) -> str:
     """The main text of one page."""
-    tokens, places = _placed_tokens(page)
+    tokens = list(_tokens(page))
     start, end = best_stretch(
         [
-            weights[token.kind, place] * token.count if token.text or token.kind not in _WORD_KINDS else 0.0
-            for token, place in zip(tokens, places)
+            weights[kind, place] * token.count if token.text or kind not in _WORD_KINDS else 0.0
+            for token, kind, place in zip(tokens, _kinds(tokens), _places(tokens))
         ]
     )
     if start == end:
@@ -153,21 +156,39 @@ def best_stretch(scores: Sequence[float]) -> tuple[int, int]:
 
 
 def _landmark_region(page: str) -> tuple[int, int] | None:
-    runs = groupby(zip(*_placed_tokens(page)), lambda pair: pair[1])
+    tokens = list(_tokens(page))
+    runs = groupby(zip(tokens, _places(tokens)), lambda pair: pair[1])
     regions = [[token.position for token, _ in run] for place, run in runs if place == "inside"]
     return (regions[0][0], regions[0][-1] + 1) if len(regions) == 1 else None
 
 
 def _features(page: str) -> list[tuple[int, str, str, int]]:
-    return [(token.position, token.kind, place, token.count) for token, place in zip(*_placed_tokens(page))]
-
-
-def _placed_tokens(page: str) -> tuple[list[_Token], list[str]]:
     tokens = list(_tokens(page))
+    described = zip(tokens, _kinds(tokens), _places(tokens))
+    return [(token.position, kind, place, token.count) for token, kind, place in described]
+
+
+def _kinds(tokens: Sequence[_Token]) -> list[str]:
+    """The kind of each token, with the tags of menus told apart from those of lists and links in prose."""
+    kinds = [token.kind for token in tokens]
+    start, words, linked, after_menu = 0, 0, 0, False
+    for end, token in enumerate([*tokens, _Token(0, "frame", 0, 1, "")]):
+        if token.kind in _WORD_KINDS:
+            words, linked = words + token.count, linked + token.count * (token.kind == "link word")
+        elif words and token.kind in _BLOCK_KINDS:
+            is_menu = 2 * linked > words
+            for index in range(start, end) if is_menu or after_menu else ():
+                if kinds[index] in _BLOCK_KINDS or (is_menu and kinds[index] not in _WORD_KINDS):
+                    kinds[index] = "menu"
+            start, words, linked, after_menu = end, 0, 0, is_menu
+    return kinds
+
+
+def _places(tokens: Sequence[_Token]) -> list[str]:
     surest = max((token.landmark for token in tokens if token.kind == "word" and token.count and token.text), default=0)
     if not surest:
-        return tokens, ["unmarked"] * len(tokens)
-    return tokens, ["inside" if token.landmark >= surest else "outside" for token in tokens]
+        return ["unmarked"] * len(tokens)
+    return ["inside" if token.landmark >= surest else "outside" for token in tokens]
 
 
 def _tokens(page: str) -> Iterator[_Token]:
