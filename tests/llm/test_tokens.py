@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import json
 from pathlib import Path
 from random import Random
 
@@ -42,6 +43,23 @@ def test_spliced_counts_equal_whole_counts(spark, whole_count, chunk, overlap):
     assert bag(counts) == bag((doc, len((text or "").encode()), whole_count(text or "")) for doc, text in rows)
 
 
+def test_every_character_is_counted_as_the_library_counts_it(spark, whole_count):
+    # An apostrophe joins punctuation, but begins a pre-token after a letter, digit or space.
+    probes = [f"{chr(code)}'s" for code in range(0x33500) if not 0xD800 <= code < 0xE000]
+    rows = [(start, "".join(probes[start : start + 500])) for start in range(0, len(probes), 500)]
+    counts = count_tokens(documents(spark, rows), vocabulary_path(queries.TOKENIZER_FILE))
+    assert bag(counts.drop("n_bytes")) == bag((doc, whole_count(text)) for doc, text in rows)
+
+
+def test_merges_that_ranks_cannot_stand_for_are_followed_as_listed(spark, tmp_path):
+    config = json.loads(Path(vocabulary_path(queries.TOKENIZER_FILE)).read_text())
+    tokens = [*(token for token in config["model"]["vocab"] if len(token) == 1), "ab", "bc", "abc"]
+    merges = [["a", "b"], ["b", "c"], ["a", "bc"]]
+    config["model"] |= {"vocab": {token: number for number, token in enumerate(tokens)}, "merges": merges}
+    (tmp_path / "small.json").write_text(json.dumps(config | {"added_tokens": []}))
+    assert count_tokens(documents(spark, [(1, "abc")]), str(tmp_path / "small.json")).first().n_tokens == 2
+
+
 def test_the_sample_counts(spark, sample_dir, sample_texts, whole_count):
     counts = {doc: whole_count(text) for doc, text in sample_texts.items()}
     expected = [(doc, len(sample_texts[doc].encode()), count, count > 1024) for doc, count in counts.items()]

@@ -9,7 +9,7 @@ import struct
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -21,10 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillroll.llm.texts import SLICE_BYTES, map_slices, text_of
-from tillroll.llm.vocabularies import remembering
-
-# How the 50,000-token byte-level vocabularies cut a text into pre-tokens.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tillroll.llm.vocabularies import SPLIT_PATTERN
 
 # Byte b is the letter U+0100 + b, so no piece holds anything that sentencepiece treats specially.
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
@@ -35,6 +32,8 @@ _NORMAL, _UNKNOWN, _CONTROL = 1, 2, 3
 _BPE = 2
 
 _PRE_TOKENS_AT_ONCE = 100_000
+# A task forgets the ids of its pre-tokens when it knows more than this many, which is about 60 MB.
+_MAX_REMEMBERED = 400_000
 
 
 @dataclass(frozen=True)
@@ -100,17 +99,15 @@ def decode(rows: DataFrame, model: BytePairModel) -> DataFrame:
 
 
 def _encoder(processor: SentencePieceProcessor, pattern: str) -> Callable[[list[str]], pa.Array]:
-    splitter = regex.compile(pattern)
-
-    def packed_ids(pre_tokens: list[str]) -> list[bytes]:
-        spelled = [_letters(pre_token.encode()) for pre_token in pre_tokens]
-        return [array("i", ids).tobytes() for ids in processor.encode(spelled, num_threads=1)]
-
-    table_for = remembering(packed_ids)
+    splitter, known = regex.compile(pattern), {}
 
     def packed(split: list[list[str]]) -> list[bytes]:
-        ids_of = table_for(split).__getitem__
-        return [b"".join(map(ids_of, pre_tokens)) for pre_tokens in split]
+        if len(known) > _MAX_REMEMBERED:
+            known.clear()
+        if new := list(set(chain.from_iterable(split)).difference(known)):
+            encoded = processor.encode([_letters(pre_token.encode()) for pre_token in new], num_threads=1)
+            known.update(zip(new, (array("i", ids).tobytes() for ids in encoded)))
+        return [b"".join(map(known.__getitem__, pre_tokens)) for pre_tokens in split]
 
     def packed_by_parts(text: str) -> bytes:
         pre_tokens = (found[0] for found in splitter.finditer(text))

@@ -7,20 +7,20 @@ none, as inside a very long word, the text is cut again with a wider overlap.
 """
 
 import json
-import os
 import re
 from collections.abc import Callable
 from functools import reduce
-from itertools import takewhile
 from pathlib import Path
+from typing import NamedTuple
 
+import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm.spans import blocks_of, let
 from tillroll.llm.texts import map_slices, row_key, text_of
-from tillroll.llm.vocabularies import remembering
+from tillroll.llm.vocabularies import SPLIT_PATTERN
 from tillroll.sources.scratch import materialise
 
 CHUNK_CHARS = 16_384
@@ -29,9 +29,17 @@ OVERLAP_CHARS = 128
 _WIDENING = 16
 # How far beyond a pre-token its pattern may look.
 _LOOKAHEAD = 3
-# Unicode's white space. A pre-token always ends where it follows anything else.
-_SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
+# A pre-token always ends where a space or line break follows anything but white space.
+_WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
+_UP_TO_LAST_WORD_END = re.compile(rf".*{_WORD_END.pattern}", re.DOTALL)
+
+
+class _Vocabulary(NamedTuple):
+    """A tokenizer's definition, its special tokens, and its merges as ranks of bytes if that loses nothing."""
+
+    definition: str
+    special: list[str]
+    ranks: dict[bytes, int] | None
 
 
 def count_tokens(
@@ -45,15 +53,15 @@ def count_tokens(
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap has to be positive and no longer than a chunk")
-    definition, guard = _load(tokenizer_path)
+    vocabulary = _load(tokenizer_path)
     texts = documents.select(row_key(), text_of()).withColumn("n_bytes", F.octet_length("text").cast("bigint"))
     is_huge = F.length("text") > chunk_chars
     one_chunk = texts.where(~is_huge).select("key.doc_id", "n_bytes", "text")
-    counted = [map_slices(one_chunk, "n_tokens bigint", lambda: _seamless_counter(definition))]
+    counted = [map_slices(one_chunk, "n_tokens bigint", lambda: _Encoder(vocabulary).counts)]
 
     pending = texts.where(is_huge)
     while True:
-        chunks = materialise(_encode_chunks(pending, definition, guard, chunk_chars, overlap_chars))
+        chunks = materialise(_encode_chunks(pending, vocabulary, chunk_chars, overlap_chars))
         totals = _splice(chunks)
         rows = chunks.where("number = 0").select("key", "n_bytes")
         counted.append(rows.join(totals.where("aligned"), "key").select("key.doc_id", "n_bytes", "n_tokens"))
@@ -65,35 +73,15 @@ def count_tokens(
         chunk_chars = max(chunk_chars, overlap_chars)
 
 
-def _encode_chunks(texts: DataFrame, definition: str, guard: int, stride: int, overlap: int) -> DataFrame:
+def _encode_chunks(texts: DataFrame, vocabulary: _Vocabulary, stride: int, overlap: int) -> DataFrame:
     """Per chunk its `n_tokens`, and for its `head` and `tail` the tokens before each possible splice point."""
 
     def overlapping(blocks: Column) -> Column:
         return F.transform(blocks, lambda own, at: F.concat_ws("", own, F.left(F.get(blocks, at + 1), F.lit(overlap))))
 
     def prepare() -> Callable[[list[str]], list]:
-        tokenizer = _tokenizer(definition)
-
-        def encode(chunk: str) -> tuple[int, list, list]:
-            encoding = tokenizer.encode(chunk, add_special_tokens=False)
-            count = len(encoding)
-
-            def position(token: int) -> int:
-                return encoding.token_to_chars(token)[0] if token < count else len(chunk)
-
-            def begins_pre_token(token: int) -> bool:
-                return token in (0, count) or encoding.token_to_word(token) != encoding.token_to_word(token - 1)
-
-            trusted = len(chunk) - guard if len(chunk) == stride + overlap else len(chunk)
-            head = filter(begins_pre_token, takewhile(lambda token: position(token) <= overlap, range(count + 1)))
-            tail = filter(begins_pre_token, takewhile(lambda token: position(token) >= stride, range(count, -1, -1)))
-            return (
-                count,
-                [(position(token), token) for token in head],
-                [(position(token) - stride, token) for token in tail if position(token) <= trusted],
-            )
-
-        return lambda chunks: list(zip(*map(encode, chunks)))
+        encoder = _Encoder(vocabulary)
+        return lambda chunks: list(zip(*(encoder.with_seams(chunk, stride, overlap) for chunk in chunks)))
 
     cut = F.posexplode_outer(let(blocks_of(F.col("text"), stride), overlapping)).alias("number", "text")
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -110,26 +98,52 @@ def _splice(chunks: DataFrame) -> DataFrame:
     return seams.groupBy("key").agg(F.sum(share).alias("n_tokens"), F.every(share.isNotNull()).alias("aligned"))
 
 
-def _seamless_counter(definition: str) -> Callable[[list[str]], list]:
-    """A text that fits one chunk needs no offsets, so a word that recurs is encoded only once."""
-    tokenizer = _tokenizer(definition)
-    table_for = remembering(lambda words: map(len, tokenizer.encode_batch_fast(words, add_special_tokens=False)))
-
-    def count(texts: list[str]) -> list:
-        split = list(map(_WORD.findall, texts))
-        size_of = table_for(split).__getitem__
-        return [[sum(map(size_of, words)) for words in split]]
-
-    return count
-
-
-def _tokenizer(definition: str) -> Tokenizer:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Tokenizer.from_str(definition)
-
-
-def _load(path: str) -> tuple[str, int]:
-    """A tokenizer's definition, and how many characters before a cut the cut may affect."""
+class _Encoder:
+    """Encodes the overlaps with offsets. The rest is only counted, which ranks do six times as fast."""
+
+    def __init__(self, vocabulary: _Vocabulary):
+        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self._special = vocabulary.special
+        # How many characters before a cut the cut may affect.
+        self._guard = _LOOKAHEAD + max(map(len, vocabulary.special), default=0)
+        self._by_rank = vocabulary.ranks and tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        )
+
+    def counts(self, texts: list[str]) -> list[list[int]]:
+        """The number of tokens in each text, as the only column."""
+        return [[self._count(text) for text in texts]]
+
+    def with_seams(self, chunk: str, stride: int, overlap: int) -> tuple[int, list, list]:
+        """The tokens of a chunk, and (position, tokens before it) for the splice points of its head and its tail."""
+        after_head, before_tail = _WORD_END.search(chunk, overlap), _UP_TO_LAST_WORD_END.match(chunk, 0, stride + 1)
+        head_end = after_head.start() if after_head else len(chunk)
+        tail_start = max(before_tail.end() if before_tail else 0, head_end)
+        starts = self._pre_token_starts(chunk[:head_end], 0, 0)
+        before = starts[head_end] + self._count(chunk[head_end:tail_start])
+        starts |= self._pre_token_starts(chunk[tail_start:], tail_start, before)
+        trusted = len(chunk) - self._guard if len(chunk) == stride + overlap else len(chunk)
+        return (
+            starts[len(chunk)],
+            [(position, tokens) for position, tokens in starts.items() if position <= overlap],
+            [(position - stride, tokens) for position, tokens in starts.items() if stride <= position <= trusted],
+        )
+
+    def _count(self, text: str) -> int:
+        if self._by_rank and not any(token in text for token in self._special):
+            return len(self._by_rank.encode_to_numpy(text, disallowed_special=()))
+        return len(self._tokenizer.encode(text, add_special_tokens=False))
+
+    def _pre_token_starts(self, part: str, position: int, tokens: int) -> dict[int, int]:
+        """The tokens before each pre-token and before the end, for a part that begins after so many of each."""
+        encoding = self._tokenizer.encode(part, add_special_tokens=False)
+        words, offsets = encoding.word_ids, encoding.offsets
+        firsts = (token for token, word in enumerate(words) if token == 0 or word != words[token - 1])
+        starts = {offsets[token][0]: token for token in firsts} | {len(part): len(words)}
+        return {position + start: tokens + token for start, token in starts.items()}
+
+
+def _load(path: str) -> _Vocabulary:
     config = json.loads(Path(path).read_text(encoding="utf-8"))
     splitter, added = config.get("pre_tokenizer") or {}, config.get("added_tokens") or []
     if (
@@ -138,8 +152,24 @@ def _load(path: str) -> tuple[str, int]:
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        or any(len(_WORD.findall(token["content"])) > 1 for token in added)
+        or any(re.search(r"\s", token["content"]) for token in added)
     ):
         raise ValueError(f"splice points can be proven only for plain byte-level tokenizers, and {path} is none")
-    config |= {"truncation": None, "padding": None, "post_processor": None}
-    return json.dumps(config), _LOOKAHEAD + max((len(token["content"]) for token in added), default=0)
+    definition = json.dumps(config | {"truncation": None, "padding": None, "post_processor": None})
+    ranks = _ranks(config["model"].get("merges", []), Tokenizer.from_str(definition))
+    return _Vocabulary(definition, [token["content"] for token in added], ranks)
+
+
+def _ranks(merges: list, tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """Merging by the rank of the result equals merging by the list, provided that every token encodes to itself."""
+    # In the file, printable bytes stand for themselves, and the others for the characters from U+0100 on.
+    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
+    others = sorted(set(range(256)) - set(printable))
+    byte_of = dict(zip([*printable, *range(256, 512)], [*printable, *others]))
+    tokens = [*map(chr, byte_of), *("".join(pair).replace(" ", "") for pair in merges)]
+    model = tokenizer.model
+    if not merges or model.ignore_merges or len(set(tokens)) < len(tokens):
+        return None
+    if any([piece.value for piece in model.tokenize(token)] != [token] for token in tokens):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): rank for rank, token in enumerate(tokens)}

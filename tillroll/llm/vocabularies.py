@@ -1,12 +1,10 @@
 """What the two tokenising operators share."""
 
 import os
-from collections.abc import Callable, Sequence
-from itertools import chain
 from pathlib import Path
 
-# A task forgets its words when it knows more than this many, which is about 60 MB.
-_MAX_REMEMBERED = 400_000
+# How byte-level tokenizers cut a text into pre-tokens.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -15,17 +13,3 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     if not folder:
         raise ValueError(f"give the folder that holds {name}, or set TOKENIZER_DIR")
     return str(Path(folder, name))
-
-
-def remembering(encode: Callable[[list[str]], Sequence]) -> Callable[[Sequence[Sequence[str]]], dict]:
-    """From a function of many words, make one that gives a table of some texts' words and encodes only new ones."""
-    known = {}
-
-    def table_for(texts: Sequence[Sequence[str]]) -> dict:
-        if len(known) > _MAX_REMEMBERED:
-            known.clear()
-        new = list(set(chain.from_iterable(texts)).difference(known))
-        known.update(zip(new, encode(new) if new else ()))
-        return known
-
-    return table_for
