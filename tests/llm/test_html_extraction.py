@@ -80,10 +80,12 @@ def test_held_out_pages_without_landmarks_or_class_names(sample_pages, weights):
         ("<SCRIPT>a = '</p>'</SCRIPT><!-- <p>no --><main>Yes <span hidden>no</span></main><!-- open", "Yes"),
         ("<p>&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
         ("<div><p>See <a>a</a> list:<ul><li>one<li>two</ul></div><ul><li><a>Top</a>", "See a list:\n\none\n\ntwo"),
+        (f"<main><article><h1>Hi</h1>Short.</article><article><p>{PROSE}</article></main>", "Hi\n\nShort."),
+        (f"<div class=siteHeader>{PROSE}</div><div class=post-header>Hi</div><div id=cookieBar>{PROSE}</div>", "Hi"),
         ("plain text", "plain text"),
         ("<nav>only a menu</nav></div><a href='", ""),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_layouts(weights, page, text):
     assert main_text(page, weights) == text

@@ -21,7 +21,8 @@ MAX_TRAINING_PAGES = 2000
 
 # HTML elements by the kind of token that their tags are. Any other element is an "inline" one.
 _ELEMENTS = {
-    "paragraph": "p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption address hr summary",
+    "title": "h1",
+    "paragraph": "p h2 h3 h4 h5 h6 blockquote pre figure figcaption address hr summary",
     "list": "ul ol li dl dt dd",
     "table": "table caption thead tbody tfoot tr td th",
     "container": "div section center details hgroup fieldset",
@@ -40,8 +41,11 @@ _FURNITURE = frozenset("nav footer aside form menu dialog button select noscript
 _FURNITURE_NAME = re.compile(
     r"(?<!\S)(?!(?:has|with|no|tag|category)[-_])(?:\S*[-_])?(?:ad|advert|advertisement|sponsor|sponsored|promo|banner"
     r"|cookie|consent|notice|alert|popup|modal|newsletter|subscribe|nav|navbar|navigation|menu|breadcrumb|masthead"
-    r"|side|sidebar|complementary|widget|related|share|social|foot|footer|contentinfo|comment|reply|replies)s?(?![a-z])"
+    r"|topbar|side|sidebar|complementary|widget|related|share|social|foot|footer|contentinfo|copyright"
+    r"|comment|reply|replies)s?(?![a-z])"
 )
+_PAGE_HEADER = re.compile(r"(?<!\S)(?:(?:site|page|top|main)[-_]?)?head(?:er)?(?!\S)")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 # How surely an element says that it holds the content.
 _LANDMARKS = {"main": 1, "article": 2}
 
@@ -54,19 +58,24 @@ _UNTRAINED = dict.fromkeys(_WORD_KINDS, 1.0) | dict.fromkeys(("container", "fram
 Weights = Mapping[tuple[str, str], float]
 
 
+class _Landmark(NamedTuple):
+    sureness: int = 0
+    position: int = 0
+
+
 class _Token(NamedTuple):
     """A tag, or a run of `count` words. Furniture has no `text`."""
 
     position: int
     kind: str
-    landmark: int
+    landmark: _Landmark
     count: int
     text: str
 
 
 class _Element(NamedTuple):
     name: str
-    landmark: int = 0
+    landmark: _Landmark = _Landmark()
     furniture: str = ""
     link: bool = False
 
@@ -185,10 +194,14 @@ def _kinds(tokens: Sequence[_Token]) -> list[str]:
 
 
 def _places(tokens: Sequence[_Token]) -> list[str]:
-    surest = max((token.landmark for token in tokens if token.kind == "word" and token.count and token.text), default=0)
+    """Inside are the surest landmarks that have text. If some of them have a title, the others are mere teasers."""
+    marked = {token.landmark for token in tokens if token.kind == "word" and token.count and token.text}
+    surest = max(marked, default=_Landmark()).sureness
     if not surest:
         return ["unmarked"] * len(tokens)
-    return ["inside" if token.landmark >= surest else "outside" for token in tokens]
+    inside = {landmark for landmark in marked if landmark.sureness == surest}
+    inside = inside & {token.landmark for token in tokens if token.kind == "title"} or inside
+    return ["inside" if token.landmark in inside else "outside" for token in tokens]
 
 
 def _tokens(page: str) -> Iterator[_Token]:
@@ -216,26 +229,30 @@ def _tokens(page: str) -> Iterator[_Token]:
             if name == stack[-1].name and name in ("li", "dt", "dd", "td", "th", "a"):
                 close(name)
             if name not in _VOID and not (kind == "inline" and source.endswith("/")):
-                stack.append(_open(name, source, stack[-1]))
+                stack.append(_open(name, source, position, stack[-1]))
                 opened[name] += 1
             here = stack[-1]
         yield _Token(position, kind, here.landmark, 1, " " if name == "br" else "")
 
 
-def _open(name: str, source: str, parent: _Element) -> _Element:
+def _open(name: str, source: str, position: int, parent: _Element) -> _Element:
     """What holds within a new element, given its attributes and its parent."""
     given = markup.attributes(source) if source and not parent.furniture else {}
-    names = " ".join(given.get(key, "") for key in ("class", "id", "role")).lower() if given else ""
-    landmark = _LANDMARKS.get(name) or _LANDMARKS.get(given.get("role"), 0)
+    sureness = _LANDMARKS.get(name) or _LANDMARKS.get(given.get("role"), 0)
     # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
-    furniture = "" if name == "main" or (landmark and parent.furniture == "form") else parent.furniture
-    if name not in ("html", "body", "main") and (
-        name in _FURNITURE
-        or "hidden" in given
-        or "display:none" in given.get("style", "").replace(" ", "")
-        or (not parent.landmark and (name == "header" or "header" in names.split()))
-        or (names and _FURNITURE_NAME.search(names))
-    ):
-        furniture = name
-    landmark = parent.landmark if furniture else max(landmark, parent.landmark)
+    furniture = "" if name == "main" or (sureness and parent.furniture == "form") else parent.furniture
+    if name not in ("html", "body", "main") and _is_furniture(name, given, parent.landmark.sureness > 0):
+        furniture = furniture or name
+    is_landmark = sureness >= max(parent.landmark.sureness, 1) and not furniture
+    landmark = _Landmark(sureness, position) if is_landmark else parent.landmark
     return _Element(name, landmark, furniture, parent.link or name == "a")
+
+
+def _is_furniture(name: str, given: Mapping[str, str], in_landmark: bool) -> bool:
+    if name in _FURNITURE or (name == "header" and not in_landmark):
+        return True
+    if not given:
+        return False
+    names = _CAMEL_HUMP.sub("-", " ".join(given.get(key, "") for key in ("class", "id", "role"))).lower()
+    is_hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+    return is_hidden or bool(_FURNITURE_NAME.search(names) or (not in_landmark and _PAGE_HEADER.search(names)))
