@@ -2,8 +2,12 @@
 
 Each stage takes (`spark`, `docs`, `sf_dir`), where `sf_dir` is the folder of the tables, and works on all that the
 stage before it kept. All but the last return the columns that they were given. An empty table stays empty.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from tillroll.llm import byte_bpe, decontamination, language_id, pii, simhash
 from tillroll.llm.queries import RANKS_FILE, read
 from tillroll.llm.texts import text_of
 from tillroll.llm.vocabularies import vocabulary_path
+from tillroll.session import build_session
 from tillroll.sources.scratch import materialise
 
 
@@ -58,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    settings = parser.parse_args()
+    run(build_session(), settings.data).write.parquet(settings.output)
