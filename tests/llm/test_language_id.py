@@ -83,6 +83,11 @@ def test_odd_rows(spark, model):
     assert bag(result.select("doc_id", "text")) == bag(kept)
 
 
+def test_without_any_label_only_texts_without_letters_are_dropped(spark):
+    docs = table(spark, DOCUMENT, [(1, "some words"), (2, "42"), (3, None)])
+    assert bag(drop_unidentified(docs, train_text_model(docs)).select("doc_id")) == bag([(1,)])
+
+
 def test_the_query_judges_all_documents_and_pages(spark, sample_dir, sample_texts):
     judged = queries.languages(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in judged if row.page_id is None) == sorted(sample_texts)

@@ -14,7 +14,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.joins import spread_join
@@ -77,9 +77,10 @@ def train_text_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> T
     shares = F.lit([2 * max_examples / sizes[language] for language in languages]).cast("array<double>")
     label = (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("int")
     drawn = texts.select(label.alias("label"), "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("lot"))
-    drawn = drawn.where(F.col("lot") <= F.get(shares, "label")).distinct()
-    place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
-    sample = drawn.withColumn("place", place).where(F.col("place") <= max_examples)
+    # About twice the sample is drawn. Only their lots, not their texts, then meet to settle the last that gets in.
+    drawn = materialise(drawn.where(F.col("lot") <= F.get(shares, "label")).distinct())
+    last_lot = F.array_max(F.slice(F.sort_array(F.collect_list("lot")), 1, max_examples)).alias("last")
+    sample = drawn.join(F.broadcast(drawn.groupBy("label").agg(last_lot)), "label").where("lot <= last")
 
     shape = (len(languages) + 1, 1 << _BUCKET_BITS)
     alphabet = Alphabet(_LETTERS)
@@ -146,9 +147,13 @@ def drop_unidentified(
     wanted: Collection[str] | None = None,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """The documents that are accepted, in any known language or one of `wanted`, with all their columns."""
+    """The documents that are accepted, in any known language or one of `wanted`, with all their columns.
+
+    A model that has seen no label has no grounds to reject anything but texts without letters.
+    """
     judged = identify_languages(documents.select(row_key(), "text", *document_clues()), model, ["key"], min_confidence)
-    stays = F.col("accepted") & (F.lit(True) if wanted is None else F.col("language").isin(*wanted))
+    accepted = F.col("accepted") if len(model.languages) > 1 else F.col("confidence") > 0
+    stays = accepted & (F.lit(True) if wanted is None else F.col("language").isin(*wanted))
     return without(documents, materialise(judged.where(~stays).select("key")))
 
 
