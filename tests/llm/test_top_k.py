@@ -1,5 +1,6 @@
 """The pruned search against scoring every pair."""
 
+import re
 from math import floor
 
 import duckdb
@@ -38,7 +39,7 @@ def test_smooth_noisy_and_tied_vectors(spark, block_rows):
     rows = list(enumerate(random.permutation(np.vstack([smooth, noisy, noisy[[0] * 500]])).tolist()))
     vectors = quantise(table(spark, EMBEDDING, rows), 64)
     found = top_inner_products(vectors.where("vec_id % 12 = 0"), vectors, 5, block_rows)
-    assert "Join" not in plan_of(found)
+    assert not re.search(r"Join|hashpartitioning\(tile", plan_of(found))
     assert bag(found) == bag(brute_force(rows, 5, every=12))
 
 

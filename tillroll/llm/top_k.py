@@ -9,7 +9,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.scratch import materialise
@@ -53,11 +53,13 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
     blocks = [max(1, ceil(side.count() / block_rows)) for side in sides]
     own = [F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int") for count in blocks]
     every = [F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in blocks]
-    tiles = [
-        side.select("*", row.alias("row"), column.alias("column")).repartition(blocks[0] * blocks[1], "row", "column")
-        for side, row, column in ((sides[0], own[0], every[1]), (sides[1], every[0], own[1]))
-    ]
-    paired = tiles[0].groupBy("row", "column").cogroup(tiles[1].groupBy("row", "column"))
+
+    def tiles(side: DataFrame, row: Column, column: Column) -> GroupedData:
+        placed = side.select("*", row.alias("row"), column.alias("column"))
+        numbered = placed.select(*side.columns, (F.col("row") * blocks[1] + F.col("column")).alias("tile"))
+        return numbered.repartitionById(blocks[0] * blocks[1], "tile").groupBy("tile")
+
+    paired = tiles(sides[0], own[0], every[1]).cogroup(tiles(sides[1], every[0], own[1]))
     scored = "query_id bigint, vec_id bigint, score bigint"
     best = paired.applyInArrow(lambda left, right: _search(left, right, k), scored)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -109,11 +111,11 @@ def _leaders(pairs: np.ndarray, k: int, floors: np.ndarray) -> np.ndarray:
 
 
 def _matrices(sides: list[pa.ListArray]) -> list[np.ndarray]:
-    """Vectors as rows of equal width, of Python's unbounded integers if a product might overflow."""
+    """Vectors as rows of equal width, of floats if those hold every product exactly and else of unbounded integers."""
     lengths = [side.value_lengths().to_numpy() for side in sides]
     width = max(1, *(own.max() for own in lengths))
     matrices = [np.zeros((len(side), width), np.int64) for side in sides]
     for matrix, side, own in zip(matrices, sides, lengths):
         matrix[np.arange(width) < own[:, None]] = side.flatten().to_numpy()
     reach = np.prod([np.linalg.norm(matrix, axis=1).max() for matrix in matrices])
-    return matrices if reach < 2.0**62 else [matrix.astype(object) for matrix in matrices]
+    return [matrix.astype(float if reach < 2.0**52 else object) for matrix in matrices]
