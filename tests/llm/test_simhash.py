@@ -9,6 +9,7 @@ import xxhash
 
 from tests.llm.support import bag, documents, table
 from tests.llm.test_components import smallest_reachable
+from tests.support import plan_of
 from tillroll.llm import queries, simhash
 
 ALL_BITS = (1 << 64) - 1
@@ -56,7 +57,8 @@ def test_the_sample_and_edited_copies_of_it_match_brute_force(spark, sample_text
     assert bag(queries.near_duplicates(spark, str(tmp_path))) == bag(expected)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     copies = [(5, "a b c"), (5, "a b c"), (9, "A  b C"), (None, "a b c")]
     rows = [*copies, (3, None), (2, ""), (None, "x y"), (None, "p q")]
     docs = documents(spark, [*rows, (9, "the same id with another text")])
@@ -64,6 +66,7 @@ def test_odd_rows(spark):
     assert bag(groups) == bag([(5, 5), (5, 5), (9, 5), (None, 5), (3, 2), (2, 2), (None, None), (None, None), (9, 9)])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert "Exchange" not in plan_of(kept).partition("Join")[0]
     assert bag(kept.select("doc_id")) == bag([(5,), (2,), (None,), (None,), (9,)])
 
 

@@ -85,8 +85,9 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep exactly one row of each group, with all its columns: the one with the smallest id, null ids last."""
-    kept = _members(documents, shingle_words, max_distance).where("key = first.key").select("key")
-    return keyed(documents).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    kept = _members(documents, shingle_words, max_distance).where("key = first.key").select("key").distinct()
+    # The left key is the one that stays. The other needs a cast, after which the texts would be shuffled again.
+    return kept.join(keyed(documents), "key").dropDuplicates(["key"]).select("row.*")
 
 
 def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
