@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.instants import instant
-from tillroll.functions.joins import join_on
+from tillroll.functions.joins import join_on, spread_join
 from tillroll.schema import DOUBLE, INT, TEXT, record
 from tillroll.sources.store import DayStore
 
@@ -92,9 +92,9 @@ def predict(transactions: DataFrame, rules: DataFrame) -> DataFrame:
         join_on(lookups, rules, ["level", *FEATURES])
         .groupBy("features")
         .agg(F.min_by(F.struct("predicted_cic", "confidence"), "level").alias("answer"))
-        .select("features.*", "answer.*")
+        .select("features", "answer.*")
     )
-    return join_on(transactions, answers, FEATURES, "left")
+    return spread_join(transactions.select("*", features), answers, "features", "order_id").drop("features")
 
 
 def accuracy(predictions: DataFrame, rules: DataFrame) -> Accuracy:

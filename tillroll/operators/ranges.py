@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.instants import DAY, micros
-from tillroll.functions.joins import join_on
+from tillroll.functions.joins import spread_join
 
 DAY_WIDTH = micros(DAY)
 
@@ -37,7 +37,7 @@ def day_slices(ranges: DataFrame, rows: DataFrame) -> DataFrame:
     """
     calendars = rows.where("outlet_id IS NOT NULL").groupBy("outlet_id").agg(F.collect_set("day").alias("days"))
     return (
-        join_on(ranges, calendars, ["outlet_id"])
+        spread_join(ranges, calendars, "outlet_id", *ranges.columns, how="inner")
         .select(*ranges.columns, F.explode("days").alias("day"))
         .withColumns({"start": F.greatest("start", "day"), "end": F.least("end", F.col("day") + DAY_WIDTH)})
         .where("start < end")
