@@ -1,8 +1,11 @@
 """The streaming jobs, delivery by delivery, with stops at the worst moments."""
 
 import json
+from collections import Counter
 from datetime import timedelta
 from itertools import chain, count, pairwise
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +15,7 @@ from tests.support import (
     arrow_table,
     assert_rows,
     at,
+    data_files,
     event,
     iso,
     payment,
@@ -175,25 +179,28 @@ def test_a_row_of_any_age_counts_once_in_four_sliding_windows(spark, tmp_path, f
 def test_a_small_batch_costs_the_same_after_twenty_times_the_history(spark, tmp_path, feed, open_table, start):
     table, numbers = open_table(spark, str(tmp_path / "table")), count()
 
+    def stored_rows():
+        readable = (file for file in data_files(tmp_path) if file.read_bytes() != b"unreadable")
+        return Counter({file: pq.read_metadata(file).num_rows for file in readable})
+
     def run(*minutes):
+        """The rows that came in, that changed in the state, that were replaced in any file and that were written."""
+        before = stored_rows()
         feed.deliver(*(event(number := next(numbers), at(), str(number), at(minute)) for minute in minutes))
         await_all([query := start(feed.stream, table, feed.progress)])
-        return rows_read_and_written(spark, query)
+        after, progress = stored_rows(), query.lastProgress
+        updated = sum(state.numRowsUpdated for state in progress.stateOperators)
+        return progress.numInputRows, updated, (before - after).total(), (after - before).total()
 
     large = [*range(-200, 200, 2)]
     run(*large)
     early = run(1)
     run(*(minute + 720 * half_days for minute in large for half_days in range(19)))
+    # Damage that is made up for the test: a batch that read a later day would fail.
+    for address in table.read(at(days=1)).inputFiles():
+        Path(urlsplit(address).path).write_bytes(b"unreadable")
     assert run(1) == early
-    assert min(early) > 1
-
-
-def rows_read_and_written(spark, query):
-    context = spark.sparkContext
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(query.runId))
-    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
-    return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+    assert 0 < early[-1] <= 8
 
 
 def test_a_backlog_comes_in_batches_of_the_chosen_size(spark, feed):
