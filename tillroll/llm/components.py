@@ -30,8 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialise(ends.where("high != low").distinct().mapInArrow(_contract_blocks, ends.schema))
     while not _all_stars(links):
         links = materialise(_small_star(materialise(_large_star(links))))
-    leaves = links.toDF("node", "component")
-    return leaves.union(leaves.select("component").distinct().select("component", "component"))
+    return links.select(F.explode(F.array("high", "low")), "low").toDF("node", "component").distinct()
 
 
 def _contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
