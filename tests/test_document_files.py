@@ -68,7 +68,10 @@ def test_a_purge_that_stops_between_two_files_is_finished_by_the_next_run(spark,
     (tmp_path / "2.gz").write_bytes(gzip.compress(f"{line('b', CUTOFF)}\n{line('c', at())}".encode()))
     with stop_during_swap(after=2):
         DocumentFiles(spark, str(tmp_path)).delete_through(CUTOFF)
-    assert_rows(DocumentFiles(spark, str(tmp_path)).read().select("order_id"), [("c",)])
+    restarted = DocumentFiles(spark, str(tmp_path))
+    assert_rows(restarted.read().select("order_id"), [("c",)])
+    left = sorted((Path(path).parent.name, lines) for path, lines in restarted.leftovers().items())
+    assert left == [("_retired", 1), ("_retired", 2), ("_staging", 0)]
 
 
 def test_one_load_and_two_give_the_same_store_and_equal_names_lose_no_line(spark, tmp_path):

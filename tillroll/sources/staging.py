@@ -6,6 +6,7 @@ erased if this run wrote them; those of other runs are set aside in `_retired`,
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -39,7 +40,7 @@ def staged(folder: Folder, writer: DataFrameWriter) -> Iterator[tuple[str, list[
 def swap(folder: Folder, stage: str, old: Sequence[str], new: Mapping[str, str], receipt: str | None = None) -> None:
     """Take the entries `old` out and give the staged entries in `new` their names. Then `receipt` appears."""
     change = stage.rpartition("/")[2]
-    renames = [(entry, f"{_RETIRED}/{change}-{number}") for number, entry in enumerate(old)]
+    renames = [(entry, f"{_RETIRED}/{change}-{number}{_ending(entry)}") for number, entry in enumerate(old)]
     renames += [(f"{stage}/{entry}", name) for entry, name in new.items()]
     folder.publish_text(PENDING, json.dumps([*renames, (PENDING, receipt or f"{stage}/_done")]))
     finish_swap(folder)
@@ -77,3 +78,8 @@ def note_purge(folder: Folder, cutoff: datetime) -> None:
 def last_purge(folder: Folder) -> datetime | None:
     """The latest cutoff of a purge that deleted anything."""
     return from_micros(max(map(int, folder.names(_PURGES)), default=None))
+
+
+def _ending(name: str) -> str:
+    """The end of a file's name, which tells readers how it is compressed."""
+    return re.search(r"(\.[a-z0-9]+)?\Z", name)[0]
