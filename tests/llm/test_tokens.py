@@ -34,6 +34,12 @@ def library_encoder(name):
     return encoding.encode_ordinary
 
 
+def character_probes():
+    """An apostrophe joins punctuation, but begins a pre-token after a letter, digit or space."""
+    probes = [f"{chr(code)}'s" for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    return [(start, "".join(probes[start : start + 500])) for start in range(0, len(probes), 500)]
+
+
 @pytest.mark.parametrize("chunk, overlap", [(37, 24), (16_384, 128)])
 def test_spliced_counts_equal_whole_counts(spark, whole_count, chunk, overlap):
     exact_fits = ["a" * chunk + "b", "a " * chunk, "7" * (chunk + overlap)]
@@ -44,9 +50,7 @@ def test_spliced_counts_equal_whole_counts(spark, whole_count, chunk, overlap):
 
 
 def test_every_character_is_counted_as_the_library_counts_it(spark, whole_count):
-    # An apostrophe joins punctuation, but begins a pre-token after a letter, digit or space.
-    probes = [f"{chr(code)}'s" for code in range(0x33500) if not 0xD800 <= code < 0xE000]
-    rows = [(start, "".join(probes[start : start + 500])) for start in range(0, len(probes), 500)]
+    rows = character_probes()
     counts = count_tokens(documents(spark, rows), vocabulary_path(queries.TOKENIZER_FILE))
     assert bag(counts.drop("n_bytes")) == bag((doc, whole_count(text)) for doc, text in rows)
 
@@ -88,6 +92,14 @@ def test_every_token_of_the_vocabulary_encodes_as_in_the_library(spark):
     assert encoded.first().token_ids == expected_ids(text)
 
 
+def test_every_character_is_cut_as_the_library_cuts_it(spark):
+    path, expected_ids = vocabulary_path(queries.RANKS_FILE), library_encoder(queries.RANKS_FILE)
+    rows = character_probes()
+    rows.append((-1, "".join(text for _, text in rows) * 2))
+    encoded = dict(byte_bpe.encode(documents(spark, rows), byte_bpe.load_model(path)).collect())
+    assert [doc for doc, text in rows if encoded[doc] != expected_ids(text)] == []
+
+
 def test_ids_that_name_no_token_decode_to_null(spark):
     cases = [([64, 65], b"ab"), ([], b""), ([127], b"\xc3"), *((ids, None) for ids in (None, [None], [-1], [50_256]))]
     rows = table(spark, "token_ids array<int>", [*cases, ([99_999],)])

@@ -15,11 +15,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tillroll.llm.pre_tokens import PreTokeniser
 from tillroll.llm.texts import SLICE_BYTES, map_slices, text_of
 from tillroll.llm.vocabularies import SPLIT_PATTERN
 
@@ -38,10 +38,10 @@ _MAX_REMEMBERED = 400_000
 
 @dataclass(frozen=True)
 class BytePairModel:
-    """A serialised sentencepiece model whose piece numbers are the ranks, and the pattern for pre-tokens."""
+    """A serialised sentencepiece model whose piece numbers are the ranks, and what cuts texts into pre-tokens."""
 
     serialised: bytes
-    pattern: str = SPLIT_PATTERN
+    splitter: PreTokeniser
 
 
 def load_model(path: str, pattern: str = SPLIT_PATTERN) -> BytePairModel:
@@ -62,7 +62,7 @@ def load_model(path: str, pattern: str = SPLIT_PATTERN) -> BytePairModel:
     # Neither a space in front, nor merged spaces, nor a stand-in for them.
     normaliser = _field(1, b"identity") + _field(3, 0) + _field(4, 0) + _field(5, 0)
     serialised = b"".join([*pieces, piece("<unk>", 0.0, _UNKNOWN), _field(2, trainer), _field(3, normaliser)])
-    return BytePairModel(serialised, pattern)
+    return BytePairModel(serialised, PreTokeniser(pattern))
 
 
 def encode(
@@ -76,7 +76,7 @@ def encode(
 
     def prepare() -> Callable[[list[str]], list]:
         processor = SentencePieceProcessor(model_proto=model.serialised)
-        to_ids, to_bytes = _encoder(processor, model.pattern), _decoder(processor) if verify else None
+        to_ids, to_bytes = _encoder(processor, model.splitter), _decoder(processor) if verify else None
 
         def columns(texts: list[str]) -> list:
             ids = to_ids(texts)
@@ -98,8 +98,8 @@ def decode(rows: DataFrame, model: BytePairModel) -> DataFrame:
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
-def _encoder(processor: SentencePieceProcessor, pattern: str) -> Callable[[list[str]], pa.Array]:
-    splitter, known = regex.compile(pattern), {}
+def _encoder(processor: SentencePieceProcessor, splitter: PreTokeniser) -> Callable[[list[str]], pa.Array]:
+    known = {}
 
     def packed(split: list[list[str]]) -> list[bytes]:
         if len(known) > _MAX_REMEMBERED:
@@ -110,12 +110,12 @@ def _encoder(processor: SentencePieceProcessor, pattern: str) -> Callable[[list[
         return [b"".join(map(known.__getitem__, pre_tokens)) for pre_tokens in split]
 
     def packed_by_parts(text: str) -> bytes:
-        pre_tokens = (found[0] for found in splitter.finditer(text))
+        pre_tokens = splitter.one_by_one(text)
         parts = iter(lambda: list(islice(pre_tokens, _PRE_TOKENS_AT_ONCE)), [])
         return b"".join(packed([part])[0] for part in parts)
 
     def to_ids(texts: list[str]) -> pa.Array:
-        short = iter(packed([splitter.findall(text) for text in texts if len(text) <= SLICE_BYTES]))
+        short = iter(packed([splitter.split(text) for text in texts if len(text) <= SLICE_BYTES]))
         rows = [next(short) if len(text) <= SLICE_BYTES else packed_by_parts(text) for text in texts]
         ends = np.cumsum([0, *map(len, rows)]) // 4
         return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), np.int32))
