@@ -7,7 +7,14 @@ import pytest
 
 from tests.llm.support import bag, documents, table
 from tillroll.llm import queries
-from tillroll.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps, flag_contamination
+from tillroll.llm.decontamination import (
+    MAX_CONTEXTS,
+    OverlapRule,
+    candidate_pairs,
+    drop_contaminated,
+    find_overlaps,
+    flag_contamination,
+)
 from tillroll.llm.words import Alphabet
 
 PASSAGE = " ".join(f"wört{number}" for number in range(20))
@@ -44,6 +51,51 @@ def test_seeds_find_exactly_the_overlaps_that_every_alignment_shows(spark):
     assert bag(found.select("key.doc_id", "item_id")) == bag(expected)
 
 
+def shared_words(document, item):
+    """The places of the document's words that agree with the item within some overlap."""
+    found = set()
+    for shift in range(-len(item), len(document)):
+        agreeing = [at for at, word in enumerate(item, shift) if 0 <= at < len(document) and document[at] == word]
+        for first in agreeing if len(item) >= 8 else ():
+            window = [at for at in agreeing if first <= at < first + 13]
+            found.update(window if len(window) >= min(len(item), 11) else ())
+    return found
+
+
+@pytest.mark.parametrize("max_contexts", [0, 3, 1000])
+def test_longer_seeds_give_the_same_item_and_words_as_every_alignment(spark, max_contexts):
+    random = Random(4)
+
+    def words(count):
+        return [f"w{random.randrange(6)}" for _ in range(count)]
+
+    openings = [words(length) for length in (7, 9, 15)]
+    items = [words(random.randrange(2)) + random.choice(openings) + words(random.randrange(7)) for _ in range(40)]
+    copies = [[word if random.random() > 0.15 else "other" for word in random.choice(items)] for _ in range(200)]
+    texts = [words(random.randrange(4)) + copy + words(random.randrange(4)) for copy in copies]
+    expected = []
+    for doc, text in enumerate(texts):
+        shared = [shared_words(text, item) for item in items]
+        expected += [(doc, item, min(places), max(places)) for item, places in enumerate(shared) if places][:1]
+    assert 50 < len(expected) < 180
+    tables = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
+    found = find_overlaps(*tables, max_contexts=max_contexts)
+    assert bag(found.select("key.doc_id", "item_id", "first_word", "last_word")) == bag(expected)
+
+
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark):
+    opening = "which of the following is not a kind of"
+    docs = documents(spark, [(doc, f"text {doc} {PASSAGE if doc % 2 else opening} and so on") for doc in range(10)])
+
+    def pairs_with(count):
+        texts = [f"{phrase} a{item} b{item} c{item} d{item}" for item in range(count) for phrase in (opening, PASSAGE)]
+        return bag(candidate_pairs(docs, benchmark(spark, enumerate(texts))).select("key.doc_id", "item_id"))
+
+    few = pairs_with(MAX_CONTEXTS + 1)
+    assert set(few) == {(doc, 1) for doc in range(1, 10, 2)}
+    assert pairs_with(10 * MAX_CONTEXTS) == few
+
+
 def test_masks_that_can_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         OverlapRule(masks=("1111111", "111010111"))
@@ -62,9 +114,9 @@ def test_odd_rows(spark):
     rows = [(1, long), (2, PASSAGE), (2, PASSAGE), (2, "clean"), (None, PASSAGE), (None, "clean"), (3, None), (4, "")]
     docs = documents(spark, rows)
     items = benchmark(spark, [(7, PASSAGE), (7, PASSAGE), (6, PASSAGE), (8, None), (None, "")])
-    hit, clean = (True, 2, "item 6 at words 0-19"), (False, 0, None)
+    hit, clean = (True, "item 6 at words 0-19"), (False, None)
     assert bag(flag_contamination(docs, items)) == bag(
-        [(1, True, 2, "item 6 at words 100000-100019"), (2, *hit), (2, *hit), (None, *hit)]
+        [(1, True, "item 6 at words 100000-100019"), (2, *hit), (2, *hit), (None, *hit)]
         + [(doc, *clean) for doc in (2, None, 3, 4)]
     )
     kept = drop_contaminated(docs, items)

@@ -3,8 +3,13 @@
 A seed is the hash of the words under the ones of a mask, so it survives a substitution under a zero. Seeds of
 the benchmark and of the documents are joined. Each brings the words around it along, which lets the join
 verify the overlap without reading the texts again.
+
+A stock phrase, such as the opening of a thousand questions, would pair every document that has it with all those
+items. So a seed with many different surroundings in the benchmark is crowded, and both sides replace it by longer
+seeds that each cover a whole overlap. The work per word of a document thus has a bound that no benchmark can raise.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -18,7 +23,12 @@ from tillroll.llm.texts import map_texts, row_key, text_of, without
 from tillroll.llm.words import Alphabet, multipliers
 from tillroll.sources.scratch import materialise
 
-_SEEDS = "seeds array<struct<seed: bigint, start: int, end: int, n_words: int, around: array<int>>>"
+# A seed with more different surroundings in the benchmark than this is crowded.
+MAX_CONTEXTS = 32
+
+_SEEDS = "seeds array<struct<seed: bigint, start: int, n_words: int, around: array<int>>>"
+# What stands for no word. Word hashes are odd, so neither equals any word, nor the other.
+_DOCUMENT_BLANK, _ITEM_BLANK = 0, 2
 
 # The Bloom filter has at most 2**22 slots of 64 bits (32 MB). A seed sets three bits of one slot.
 _MAX_SLOT_BITS = 22
@@ -55,67 +65,118 @@ class OverlapRule:
         """How many words before a seed a window that holds it may begin."""
         return self.window - min(map(len, self.masks))
 
+    def extensions(self) -> dict[str, np.ndarray]:
+        """Per mask, the longer masks that replace it, as rows of truth values over the words around its seed.
+
+        Every way in which just enough words can agree is one row, under the first mask that fits into it.
+        """
+        needed = self.window - self.substitutions
+        shapes = [{0, *rest} for rest in combinations(range(1, self.window), needed - 1)]
+        shapes += [set(range(length)) for length in range(self.min_words, needed)]
+        around, rows = range(-self.reach, self.window), {mask: [] for mask in self.masks}
+        for shape in shapes:
+            mask, start = next(
+                (mask, start)
+                for mask in self.masks
+                for start in sorted(shape)
+                if all(bit == "0" or start + offset in shape for offset, bit in enumerate(mask))
+            )
+            rows[mask].append([start + offset in shape for offset in around])
+        return {mask: np.array(own, bool).reshape(-1, len(around)) for mask, own in rows.items()}
 
-def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """One row per overlapping document `key` and `item_id`, with the `first_word` and `last_word` of their seeds.
 
-    Words are runs of letters and digits, in any case. A Bloom filter of bounded size keeps the seeds of clean text
-    out of the shuffle; a benchmark that overfills it makes the join larger, but changes no result.
+def candidate_pairs(
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), max_contexts: int = MAX_CONTEXTS
+) -> DataFrame:
+    """Each seed of a document, with the words `around` it, beside the words that the benchmark has `expected` there.
+
+    A seed meets about `max_contexts` rows at most. A Bloom filter of bounded size keeps the seeds of clean text out
+    of the shuffle; a benchmark that overfills it makes the join larger. Neither bound loses an overlap.
+    """
+    sizes = _contexts(benchmark, rule).groupBy("seed").count()
+    crowded_seeds = materialise(sizes.where(F.col("count") > max_contexts).select("seed"))
+    crowded = _bloom_filter(crowded_seeds)
+    items = materialise(_contexts(benchmark, rule, crowded))
+    wanted = _bloom_filter(items.select("seed").union(crowded_seeds))
+    hits = materialise(_seeds(documents.select(row_key(), text_of()), rule, _DOCUMENT_BLANK, crowded, wanted))
+    return spread_join(hits, items, "seed", "key", "start", how="inner")
+
+
+def find_overlaps(
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), max_contexts: int = MAX_CONTEXTS
+) -> DataFrame:
+    """One row per contaminated document `key`: the smallest `item_id` that it overlaps, null last, and the
+    `first_word` and `last_word` that it has of that item. Words are runs of letters and digits, in any case.
     """
-    items = _seeds(benchmark.select("item_id", text_of()), rule, padding=2).where(F.col("n_words") >= rule.min_words)
-    needed = F.least("n_words", F.lit(rule.window - rule.substitutions)).alias("needed")
-    items = materialise(items.select("seed", "item_id", needed, F.col("around").alias("expected")).distinct())
-    hits = materialise(_seeds(documents.select(row_key(), text_of()), rule, padding=0, bloom=_bloom_filter(items)))
+    agreeing, more = F.col("agreeing"), F.col("needed") - 1
+    origin = F.col("start") - rule.reach
+    places = F.transform("around", lambda word, index: F.when(word == F.col("expected")[index], origin + index))
+    # An overlap runs from one agreeing word to another if enough of them lie within a window.
+    firsts = F.filter(agreeing, lambda place, index: F.get(agreeing, index + more) - place < rule.window)
+    lasts = F.filter(agreeing, lambda place, index: place - F.get(agreeing, index - more) < rule.window)
 
-    pairs = spread_join(hits, items, "seed", "key", "start", how="inner")
-    equal = F.zip_with("around", "expected", lambda found, expected: found == expected)
-    verified = F.exists(
-        F.sequence(F.lit(1), F.lit(rule.reach + 1)),
-        lambda first: F.size(F.array_remove(F.slice(equal, first, rule.window), False)) >= F.col("needed"),
-    )
-    overlaps = pairs.where(verified).groupBy("key", "item_id")
-    return overlaps.agg(F.min("start").alias("first_word"), (F.max("end") - 1).alias("last_word"))
+    pairs = candidate_pairs(documents, benchmark, rule, max_contexts).withColumn("agreeing", F.array_compact(places))
+    bounds = (F.min(F.array_min(firsts)).alias("first_word"), F.max(F.array_max(lasts)).alias("last_word"))
+    overlaps = pairs.groupBy("key", "item_id").agg(*bounds).dropna(subset="first_word")
+    smallest = F.min(F.struct(F.isnull("item_id"), "item_id", "first_word", "last_word")).alias("hit")
+    return overlaps.groupBy("key").agg(smallest).select("key", "hit.item_id", "hit.first_word", "hit.last_word")
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """Give each row its `doc_id`, whether it is `contaminated`, by how many items, and the `evidence` for the first.
+    """Give each row its `doc_id`, whether it is `contaminated`, and the `evidence` if so.
 
     Null and empty texts overlap nothing, and texts are searched whole. Each row is judged by its own text, even if
-    its id is null or repeated. Items that share an id, null included, count as one; the first is the one that begins
-    earliest, and then has the smallest id. Other columns are ignored. An empty benchmark leaves everything clean.
+    its id is null or repeated. Items that share an id, null included, count as one, and of several items the evidence
+    names the smallest. Other columns are ignored. An empty benchmark leaves everything clean.
     """
-    first = F.min(F.struct("first_word", "item_id", "last_word")).alias("hit")
-    found = find_overlaps(documents, benchmark, rule).groupBy("key").agg(F.count("*").alias("n"), first)
-    evidence = F.format_string("item %s at words %d-%d", "hit.item_id", "hit.first_word", "hit.last_word")
-    return documents.select(row_key()).join(found, "key", "left").select(
-        "key.doc_id",
-        F.col("n").isNotNull().alias("contaminated"),
-        F.coalesce("n", F.lit(0)).alias("n_items"),
-        F.when(F.col("n").isNotNull(), evidence).alias("evidence"),
-    )
+    found = F.col("first_word").isNotNull()
+    evidence = F.when(found, F.format_string("item %s at words %d-%d", "item_id", "first_word", "last_word"))
+    judged = documents.select(row_key()).join(find_overlaps(documents, benchmark, rule), "key", "left")
+    return judged.select("key.doc_id", found.alias("contaminated"), evidence.alias("evidence"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows that overlap no item of the benchmark, with all their columns."""
-    return without(documents, materialise(find_overlaps(documents, benchmark, rule).select("key").distinct()))
+    return without(documents, materialise(find_overlaps(documents, benchmark, rule).select("key")))
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, padding: int, bloom: np.ndarray | None = None) -> DataFrame:
-    """A row for each seed that the filter lets through. `padding`, an even number, stands beyond a text's ends."""
+def _contexts(benchmark: DataFrame, rule: OverlapRule, crowded: np.ndarray | None = None) -> DataFrame:
+    """Each seed's distinct surroundings, with how many words are `needed` and the smallest item that has them."""
+    seeds = _seeds(benchmark.select("item_id", text_of()), rule, _ITEM_BLANK, crowded)
+    needed = F.least("n_words", F.lit(rule.window - rule.substitutions))
+    usable = (F.col("n_words") >= rule.min_words) & (F.size(F.array_remove("around", _ITEM_BLANK)) >= needed)
+    contexts = seeds.where(usable).groupBy("seed", needed.alias("needed"), F.col("around").alias("expected"))
+    return contexts.agg(F.min("item_id").alias("item_id"))
+
+
+def _seeds(
+    texts: DataFrame, rule: OverlapRule, blank: int, crowded: np.ndarray | None, wanted: np.ndarray | None = None
+) -> DataFrame:
+    """A row for each seed that passes the filter `wanted`, with longer seeds for those that pass `crowded`."""
     alphabet = Alphabet(r"\p{L}\p{M}\p{N}")
-    kernels = [multipliers(mask, len(mask)) * np.array([bit == "1" for bit in mask]) for mask in rule.masks]
-    reach, window = rule.reach, rule.window
+    reach, window, extensions = rule.reach, rule.window, rule.extensions()
+    kernels = {mask: multipliers(mask, len(mask)) * np.array([bit == "1" for bit in mask]) for mask in rule.masks}
+    long_kernels = {mask: multipliers(f"{mask}+", reach + window) * rows for mask, rows in extensions.items()}
+
+    def selected(seeds: np.ndarray) -> Sequence[int]:
+        return range(len(seeds)) if wanted is None else _passing(seeds, wanted)
+
+    def extended(mask: str, around: np.ndarray) -> list[tuple]:
+        seeds = long_kernels[mask] @ around.astype(np.uint64)
+        return [(seeds[row], np.where(extensions[mask][row], around, blank)) for row in selected(seeds)]
 
     def seeds_of(text: str) -> list[tuple]:
         words = alphabet.word_hashes(text)
-        wide, padded, found = words.astype(np.uint64), None, []
-        for kernel in (kernel for kernel in kernels if len(kernel) <= len(words)):
-            seeds = np.correlate(wide, kernel)
-            for start in range(len(seeds)) if bloom is None else _passing(seeds, bloom):
-                if padded is None:
-                    padded = np.pad(words, (reach, window), constant_values=padding).view(np.int32)
-                around = padded[start : start + reach + window]
-                found.append((seeds[start].view(np.int64), start, start + len(kernel), len(words), around))
+        wide, found = words.astype(np.uint64), []
+        for mask in (mask for mask in kernels if len(mask) <= len(words)):
+            seeds = np.correlate(wide, kernels[mask])
+            if starts := selected(seeds):
+                padded = np.pad(words, (reach, window), constant_values=blank)
+                replaced = set() if crowded is None else set(_passing(seeds[starts], crowded))
+                for number, start in enumerate(starts):
+                    around = padded[start : start + reach + window]
+                    for seed, shown in extended(mask, around) if number in replaced else [(seeds[start], around)]:
+                        found.append((seed.view(np.int64), start, len(words), shown.view(np.int32)))
         return found
 
     return map_texts(texts, _SEEDS, seeds_of).select("*", F.inline("seeds")).drop("seeds")
