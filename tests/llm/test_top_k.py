@@ -43,6 +43,14 @@ def test_smooth_noisy_and_tied_vectors(spark, block_rows):
     assert bag(found) == bag(brute_force(rows, 5, every=12))
 
 
+@pytest.mark.parametrize("k", [2, 11])
+def test_a_later_wave_wins_ties_by_id_and_fills_short_lists(spark, k):
+    rows = [(vec, [[1.0], [0.0], [1e12], [-1e12]][vec % 4]) for vec in range(12)]
+    vectors = quantise(table(spark, EMBEDDING, rows), 64)
+    found = top_inner_products(vectors.where("vec_id % 3 = 0"), vectors, k, block_rows=1)
+    assert bag(found) == bag(brute_force(rows, k, every=3))
+
+
 def test_odd_rows(spark):
     huge = [(3, [1e12, 1.0]), (4, [-1e12]), (5, [2e12])]
     usable = [(-1, [0.5, -0.01]), (0, [0.5]), (1, []), (2, [0.0, 0.0, 1.0]), *huge]

@@ -17,12 +17,15 @@ from tillroll.sources.scratch import materialise
 # The numbers of segments, from coarse to fine.
 SEGMENTS = (4, 16, 32)
 BLOCK_ROWS = 8192
+# The first wave has so many blocks of candidates, and each later one multiplies the number seen by as much.
+WAVE_GROWTH = 8
 
 # A task compares so many queries with so many candidates at once.
 _STRIP_QUERIES, _STRIP_CANDIDATES = 64, 512
 # Bounds are raised by this share of |x||y|, far more than floating point can lose.
 _SLACK = 1e-9
 _LONG = np.iinfo(np.int64)
+_SCORED = "query_id bigint, vec_id bigint, score bigint"
 
 
 def quantise(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -45,25 +48,24 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
     an empty result.
 
     Both sides are hashed by id into blocks of about `block_rows`, and a task gets one block of each. So nothing is
-    broadcast, copies of a vector spread evenly, and only k rows per query leave a task.
+    broadcast, and copies of a vector spread evenly. Candidates come in growing waves, and each wave starts from the
+    k-th results so far. That prunes harder the more rows there are, and only improvements leave a task.
     """
     if k < 1:
         raise ValueError("k has to be positive")
-    sides = [materialise(side.select("vec_id", "vector")) for side in (queries, candidates)]
-    blocks = [max(1, ceil(side.count() / block_rows)) for side in sides]
-    own = [F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int") for count in blocks]
-    every = [F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in blocks]
-
-    def tiles(side: DataFrame, row: Column, column: Column) -> GroupedData:
-        placed = side.select("*", row.alias("row"), column.alias("column"))
-        numbered = placed.select(*side.columns, (F.col("row") * blocks[1] + F.col("column")).alias("tile"))
-        return numbered.repartitionById(blocks[0] * blocks[1], "tile").groupBy("tile")
-
-    paired = tiles(sides[0], own[0], every[1]).cogroup(tiles(sides[1], every[0], own[1]))
-    scored = "query_id bigint, vec_id bigint, score bigint"
-    best = paired.applyInArrow(lambda left, right: _search(left, right, k), scored)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    queries, candidates = (materialise(side.select("vec_id", "vector")) for side in (queries, candidates))
+    rows, columns = (max(1, ceil(side.count() / block_rows)) for side in (queries, candidates))
+    candidates = candidates.withColumn("column", _block(columns))
+
+    wave = range(min(WAVE_GROWTH, columns))
+    unbounded = queries.withColumns(dict.fromkeys(("kth_score", "kth_id"), F.lit(None).cast("bigint")))
+    best = _ranked(_search_wave(unbounded, rows, candidates, wave, k), k)
+    while wave := range(wave.stop, min(wave.stop * WAVE_GROWTH, columns)):
+        best = materialise(best)
+        last = best.where(F.col("rank") == k).select("query_id", "score", "vec_id")
+        bounded = materialise(queries.join(last.toDF("vec_id", "kth_score", "kth_id"), "vec_id", "left"))
+        best = _ranked(best.drop("rank").unionByName(_search_wave(bounded, rows, candidates, wave, k)), k)
+    return best
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -74,17 +76,50 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.column_stack([*columns, np.sqrt(_SLACK) * np.linalg.norm(values, axis=1)])
 
 
+def _block(count: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+
+
+def _ranked(scored: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _search_wave(queries: DataFrame, rows: int, candidates: DataFrame, wave: range, k: int) -> DataFrame:
+    """Pair each of `rows` blocks of queries with each of the wave's blocks of candidates, in a task of its own."""
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def tiles(side: DataFrame, row: Column, place: Column) -> GroupedData:
+        placed = side.select("*", row.alias("row"), place.alias("place"))
+        numbered = placed.select(*side.columns, (F.col("row") * len(wave) + F.col("place")).alias("tile"))
+        return numbered.repartitionById(rows * len(wave), "tile").groupBy("tile")
+
+    offered = candidates.where(F.col("column").between(wave[0], wave[-1]))
+    asking = tiles(queries, _block(rows), every(len(wave)))
+    paired = asking.cogroup(tiles(offered, every(rows), F.col("column") - wave.start))
+    return paired.applyInArrow(lambda left, right: _search(left, right, k), _SCORED)
+
+
 def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """The best k of one tile. Candidates come in the order of their ids, so a later one has to beat the k-th score."""
+    """The best k of one tile, as far as they rank before a query's `kth_score` and `kth_id` of earlier waves.
+
+    Candidates come in the order of their ids, so a later one has to beat the tile's own k-th score.
+    """
     found = [np.empty((3, 0), np.int64)]
     if len(queries) and len(candidates):
         sides = (queries, candidates.sort_by("vec_id"))
         query_ids, ids = (side["vec_id"].to_numpy() for side in sides)
         asked, offered = _matrices([side["vector"].combine_chunks() for side in sides])
+        kth_scores = queries["kth_score"].fill_null(_LONG.min).to_numpy()
+        kth_ids = queries["kth_id"].fill_null(_LONG.max).to_numpy()
+        # A tie with an earlier wave may still win by its id.
+        known_floors = np.where(kth_scores > _LONG.min, kth_scores - 0.5, -np.inf)
         levels = [(segment_statistics(asked, count), segment_statistics(offered, count)) for count in SEGMENTS]
         for first in range(0, len(asked), _STRIP_QUERIES):
             rows = slice(first, first + _STRIP_QUERIES)
-            best, floors = np.empty((3, 0), np.int64), np.full(len(asked[rows]), -np.inf)
+            best, floors = np.empty((3, 0), np.int64), known_floors[rows]
             for start in range(0, len(offered), _STRIP_CANDIDATES):
                 columns = np.arange(start, min(start + _STRIP_CANDIDATES, len(offered)))
                 alive = query_ids[rows, None] != ids[columns]
@@ -96,8 +131,9 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
                 scores = np.concatenate([offered[columns[own]] @ vector for vector, own in zip(asked[rows], alive)])
                 exact = np.stack([query, ids[columns[column]], scores.clip(_LONG.min, _LONG.max).astype(np.int64)])
                 best = _leaders(np.hstack([best, exact[:, exact[2] >= floors[query]]]), k, floors)
+            kth_score, kth_id = kth_scores[rows][best[0]], kth_ids[rows][best[0]]
             best[0] = query_ids[rows][best[0]]
-            found.append(best)
+            found.append(best[:, (best[2] > kth_score) | ((best[2] == kth_score) & (best[1] <= kth_id))])
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
 
