@@ -91,6 +91,35 @@ def test_layouts(weights, page, text):
     assert main_text(page, weights) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=content-sidebar-wrap><article>{}</article><div class=sidebar>Also read</div></div>",
+        "<article class='post comments-open'>{}<div class=comment><p>Well said</div></article>",
+        "<form><div class=layout-with-menu><nav>Home</nav><div>{}</div><footer>Imprint</footer></div></form>",
+        "<div class=widget>" * 30_000 + "{}",
+    ],
+    ids=range(4),
+)
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(weights, layout):
+    assert main_text(layout.format(f"<h1>Hi</h1><p>{PROSE}</p>"), weights) == f"Hi\n\n{PROSE}"
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<article>Short.</article><div id=comments><h1>Replies</h1><p>{PROSE}</div>", "Short."),
+        (f"<h1>Hi</h1><div class=sidebar><h1>More</h1><p>{PROSE}</div>", "Hi"),
+        (f"<div class=cookie-notice><h1>Cookies</h1><p>{PROSE}</div>", ""),
+        (f"<footer><h1>Imprint</h1><p>{PROSE}</footer>", ""),
+        ("<form><h1>Sign in</h1><p>Your name</form>", ""),
+    ],
+    ids=range(5),
+)
+def test_furniture_with_a_title_of_its_own_stays_out(weights, page, text):
+    assert main_text(page, weights) == text
+
+
 def test_odd_rows(spark, weights):
     long = "<article>" + "<div><p>word " * 30_000
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<p>a b"), (3, "u", "<p>c"), (3, "u", "<p>c"), (4, "u", long)]

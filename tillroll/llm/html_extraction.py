@@ -6,7 +6,7 @@ learned from labelled pages, and one linear scan finds the stretch with the high
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from itertools import groupby
 from math import log
 from typing import NamedTuple
@@ -45,6 +45,9 @@ _FURNITURE_NAME = re.compile(
     r"|comment|reply|replies)s?(?![a-z])"
 )
 _PAGE_HEADER = re.compile(r"(?<!\S)(?:(?:site|page|top|main)[-_]?)?head(?:er)?(?!\S)")
+# Some sites wrap the whole article in a form, or in an element that is named after what lies beside the article.
+_WRAPPER_NAME = re.compile("form|side|widget|comment|menu|nav|foot")
+_LEAST_WRAPPED_WORDS = 25
 _CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 # How surely an element says that it holds the content.
 _LANDMARKS = {"main": 1, "article": 2}
@@ -63,23 +66,27 @@ class _Landmark(NamedTuple):
     position: int = 0
 
 
+class _Element(NamedTuple):
+    """An open element. `furniture` is the name that makes it, or an element around it, furniture."""
+
+    name: str
+    position: int = -1
+    parent: "_Element | None" = None
+    landmark: _Landmark = _Landmark()
+    furniture: str = ""
+    link: bool = False
+
+
 class _Token(NamedTuple):
     """A tag, or a run of `count` words. Furniture has no `text`."""
 
     position: int
     kind: str
-    landmark: _Landmark
+    element: _Element
     count: int
     text: str
 
 
-class _Element(NamedTuple):
-    name: str
-    landmark: _Landmark = _Landmark()
-    furniture: str = ""
-    link: bool = False
-
-
 def label_by_landmarks(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> DataFrame:
     """Label pages without a person: those with exactly one article or main element say where their content lies.
 
@@ -134,7 +141,7 @@ def extract_main_text(pages: DataFrame, weights: Weights, keep: Sequence[str] =
 
 def main_text(page: str, weights: Weights) -> str:
     """The main text of one page."""
-    tokens = list(_tokens(page))
+    tokens = _read(page)
     start, end = best_stretch(
         [
             weights[kind, place] * token.count if token.text or kind not in _WORD_KINDS else 0.0
@@ -165,14 +172,14 @@ def best_stretch(scores: Sequence[float]) -> tuple[int, int]:
 
 
 def _landmark_region(page: str) -> tuple[int, int] | None:
-    tokens = list(_tokens(page))
+    tokens = _read(page)
     runs = groupby(zip(tokens, _places(tokens)), lambda pair: pair[1])
     regions = [[token.position for token, _ in run] for place, run in runs if place == "inside"]
     return (regions[0][0], regions[0][-1] + 1) if len(regions) == 1 else None
 
 
 def _features(page: str) -> list[tuple[int, str, str, int]]:
-    tokens = list(_tokens(page))
+    tokens = _read(page)
     described = zip(tokens, _kinds(tokens), _places(tokens))
     return [(token.position, kind, place, token.count) for token, kind, place in described]
 
@@ -181,7 +188,7 @@ def _kinds(tokens: Sequence[_Token]) -> list[str]:
     """The kind of each token, with the tags of menus told apart from those of lists and links in prose."""
     kinds = [token.kind for token in tokens]
     start, words, linked, after_menu = 0, 0, 0, False
-    for end, token in enumerate([*tokens, _Token(0, "frame", 0, 1, "")]):
+    for end, token in enumerate([*tokens, _Token(0, "frame", _Element(""), 1, "")]):
         if token.kind in _WORD_KINDS:
             words, linked = words + token.count, linked + token.count * (token.kind == "link word")
         elif words and token.kind in _BLOCK_KINDS:
@@ -195,16 +202,42 @@ def _kinds(tokens: Sequence[_Token]) -> list[str]:
 
 def _places(tokens: Sequence[_Token]) -> list[str]:
     """Inside are the surest landmarks that have text. If some of them have a title, the others are mere teasers."""
-    marked = {token.landmark for token in tokens if token.kind == "word" and token.count and token.text}
+    marked = {token.element.landmark for token in tokens if token.kind == "word" and token.count and token.text}
     surest = max(marked, default=_Landmark()).sureness
     if not surest:
         return ["unmarked"] * len(tokens)
     inside = {landmark for landmark in marked if landmark.sureness == surest}
-    inside = inside & {token.landmark for token in tokens if token.kind == "title"} or inside
-    return ["inside" if token.landmark in inside else "outside" for token in tokens]
+    inside = inside & {token.element.landmark for token in tokens if token.kind == "title"} or inside
+    return ["inside" if token.element.landmark in inside else "outside" for token in tokens]
 
 
-def _tokens(page: str) -> Iterator[_Token]:
+def _read(page: str) -> list[_Token]:
+    """The tokens of a page, which is read once more if what looked like furniture holds its article."""
+    tokens = list(_tokens(page))
+    return list(_tokens(page, wrappers)) if (wrappers := _wrappers(tokens)) else tokens
+
+
+def _wrappers(tokens: Sequence[_Token]) -> set[int]:
+    """Where the elements around a hidden title begin, if most words are hidden with it and no article shows."""
+    words, titles = Counter(), {}
+    for token in tokens:
+        if token.kind == "word":
+            if token.count and token.text and token.element.landmark.sureness == _LANDMARKS["article"]:
+                return set()
+            words[token.element.furniture] += token.count
+        elif token.kind == "title":
+            titles.setdefault(token.element.furniture, token.element)
+    name = max(words, key=words.get, default="")
+    is_article = words[name] >= _LEAST_WRAPPED_WORDS and 2 * words[name] > words.total() and "" not in titles
+    element, positions = titles.get(name) if is_article and _WRAPPER_NAME.search(name) else None, set()
+    while element:
+        if element.name == "form" or element.name not in _FURNITURE:
+            positions.add(element.position)
+        element = element.parent
+    return positions
+
+
+def _tokens(page: str, wrappers: Collection[int] = ()) -> Iterator[_Token]:
     """Follow the open elements through a page. An end tag closes whatever was left open within its element."""
     stack, opened = [_Element("")], Counter()
 
@@ -218,7 +251,7 @@ def _tokens(page: str) -> Iterator[_Token]:
         name, here = tag.lstrip("/"), stack[-1]
         if not tag:
             text = "" if here.furniture else source
-            yield _Token(position, "link word" if here.link else "word", here.landmark, len(source.split()), text)
+            yield _Token(position, "link word" if here.link else "word", here, len(source.split()), text)
             continue
         kind = _KIND_OF.get(name, "inline")
         if name != tag:
@@ -229,30 +262,32 @@ def _tokens(page: str) -> Iterator[_Token]:
             if name == stack[-1].name and name in ("li", "dt", "dd", "td", "th", "a"):
                 close(name)
             if name not in _VOID and not (kind == "inline" and source.endswith("/")):
-                stack.append(_open(name, source, position, stack[-1]))
+                stack.append(_open(name, source, position, stack[-1], position in wrappers))
                 opened[name] += 1
             here = stack[-1]
-        yield _Token(position, kind, here.landmark, 1, " " if name == "br" else "")
+        yield _Token(position, kind, here, 1, " " if name == "br" else "")
 
 
-def _open(name: str, source: str, position: int, parent: _Element) -> _Element:
+def _open(name: str, source: str, position: int, parent: _Element, is_wrapper: bool) -> _Element:
     """What holds within a new element, given its attributes and its parent."""
     given = markup.attributes(source) if source and not parent.furniture else {}
     sureness = _LANDMARKS.get(name) or _LANDMARKS.get(given.get("role"), 0)
-    # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
     furniture = "" if name == "main" or (sureness and parent.furniture == "form") else parent.furniture
-    if name not in ("html", "body", "main") and _is_furniture(name, given, parent.landmark.sureness > 0):
-        furniture = furniture or name
+    if name not in ("html", "body", "main") and not is_wrapper:
+        furniture = furniture or _furniture_name(name, given, parent.landmark.sureness > 0)
     is_landmark = sureness >= max(parent.landmark.sureness, 1) and not furniture
     landmark = _Landmark(sureness, position) if is_landmark else parent.landmark
-    return _Element(name, landmark, furniture, parent.link or name == "a")
+    return _Element(name, position, parent, landmark, furniture, parent.link or name == "a")
 
 
-def _is_furniture(name: str, given: Mapping[str, str], in_landmark: bool) -> bool:
+def _furniture_name(name: str, given: Mapping[str, str], in_landmark: bool) -> str:
+    """What marks an element as furniture; empty if nothing does."""
     if name in _FURNITURE or (name == "header" and not in_landmark):
-        return True
+        return name
     if not given:
-        return False
+        return ""
+    if "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
+        return "hidden"
     names = _CAMEL_HUMP.sub("-", " ".join(given.get(key, "") for key in ("class", "id", "role"))).lower()
-    is_hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-    return is_hidden or bool(_FURNITURE_NAME.search(names) or (not in_landmark and _PAGE_HEADER.search(names)))
+    found = _FURNITURE_NAME.search(names) or (not in_landmark and _PAGE_HEADER.search(names))
+    return found[0] if found else ""
