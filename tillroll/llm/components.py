@@ -2,6 +2,7 @@
 
 Every link points from a `high` node to a `low` one. The steps move links towards smaller nodes and never add
 any, until each component is a star around its smallest node. A chain of n nodes takes about log n passes.
+Both sides of every join grow with the links, so none is broadcast: each pass would collect the graph anew.
 """
 
 from collections.abc import Iterator
@@ -51,14 +52,16 @@ def _contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour."""
     parents = links.groupBy("high").agg(F.min("low").alias("parent")).toDF("low", "parent")
-    return spread_join(links, parents, "low", "high").select("high", F.coalesce("parent", "low").alias("low"))
+    with_parent = spread_join(links, parents, "low", "high", may_broadcast=False)
+    return with_parent.select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     parents = links.groupBy("high").agg(F.min("low").alias("parent"))
     moved = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return spread_join(links, parents, "high", "low").select(moved, "parent").toDF("high", "low").distinct()
+    with_parent = spread_join(links, parents, "high", "low", may_broadcast=False)
+    return with_parent.select(moved, "parent").toDF("high", "low").distinct()
 
 
 def _all_stars(links: DataFrame) -> bool:
