@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.instants import MINUTE, micros, shift
+from tillroll.functions.sieve import sieve
 from tillroll.operators.windows import HALF_HOURS, WindowGrid
 from tillroll.schema import ORDER_EVENT, TRANSACTION
 
@@ -55,7 +56,8 @@ def _one_per_order(events: DataFrame, winner: Column) -> DataFrame:
 
 def order_changes(transactions: DataFrame, events: DataFrame) -> DataFrame:
     """The orders whose last event differs from their `stored` fields, as 'inserted' or 'updated'."""
-    stored = transactions.select("order_id", F.struct(*ORDER_FIELDS).alias("stored"))
+    mentioned = sieve(transactions, events, ["order_id"]).candidates
+    stored = mentioned.select("order_id", F.struct(*ORDER_FIELDS).alias("stored"))
     outcome = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     return (
         last_events(events)

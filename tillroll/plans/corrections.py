@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.instants import instant
 from tillroll.functions.joins import join_on
+from tillroll.functions.sieve import sieve
 from tillroll.operators.orders import late_orders, order_changes
 from tillroll.operators.shapes import SummaryShape
 from tillroll.operators.windows import HALF_HOURS, WindowGrid, summary_header
@@ -51,7 +52,10 @@ def merge_and_refresh(
     old_and_new = changes.select("ts", "outlet_id").union(changes.select("stored.ts", "stored.outlet_id"))
     touched = materialise(_in_whole_windows(old_and_new, grid, purged_through).select(*_OUTLET_WINDOW).distinct())
     arrivals = _in_whole_windows(changes.select(store.schema.names), grid, purged_through)
-    current = _rows_of(touched, store, grid).join(changes, "order_id", "left_anti").unionByName(arrivals)
+    # Replaced orders are dropped first, so that the others are shuffled without their ids.
+    suspects, others = sieve(_candidates_for(touched, store, grid), _replaced(changes), ["order_id"])
+    staying = others.unionByName(suspects.join(_replaced(changes), "order_id", "left_anti"))
+    current = join_on(staying, touched, _OUTLET_WINDOW, "left_semi").unionByName(arrivals)
     target.replace_matching(shape.summarise(current, grid.length), touched.select(*summary_header(grid.length)))
     _apply(changes, store)
 
@@ -71,16 +75,17 @@ def repair_windows(
     purged_through = purged_through or store.purged_through()
     late = materialise(_in_whole_windows(late_orders(store.read(), events), grid, purged_through))
     touched = late.groupBy(*_OUTLET_WINDOW).agg(F.count("*").alias("late_count"))
-    on_time = _rows_of(touched, store, grid)
+    on_time = join_on(_candidates_for(touched, store, grid), touched, _OUTLET_WINDOW, "left_semi")
     summary_key = ["startTime", "outletId"]
     target.upsert(shape.summarise(on_time.unionByName(late), grid.length), summary_key)
     late_counts = touched.select(*summary_header(grid.length), "late_count").drop("endTime")
     return join_on(target.read_around(late.select("window_start"), grid.length), late_counts, summary_key)
 
 
-def _rows_of(outlet_windows: DataFrame, store: DayStore, grid: WindowGrid) -> DataFrame:
+def _candidates_for(outlet_windows: DataFrame, store: DayStore, grid: WindowGrid) -> DataFrame:
+    """All stored rows of these outlet windows, and a few more."""
     days = store.read_around(outlet_windows.select("window_start"), grid.length)
-    return join_on(grid.assign(days), outlet_windows, _OUTLET_WINDOW, "left_semi")
+    return sieve(grid.assign(days), outlet_windows, _OUTLET_WINDOW).candidates
 
 
 def _in_whole_windows(rows: DataFrame, grid: WindowGrid, purged_through: datetime | None) -> DataFrame:
@@ -88,5 +93,9 @@ def _in_whole_windows(rows: DataFrame, grid: WindowGrid, purged_through: datetim
     return windowed.where(F.col("window_start") > instant(purged_through)) if purged_through else windowed
 
 
+def _replaced(changes: DataFrame) -> DataFrame:
+    return changes.where("stored IS NOT NULL").select("order_id", "stored.ts")
+
+
 def _apply(changes: DataFrame, store: DayStore) -> None:
-    store.replace_matching(changes, changes.where("stored IS NOT NULL").select("order_id", "stored.ts"))
+    store.replace_matching(changes, _replaced(changes))
