@@ -152,6 +152,22 @@ def test_a_correction_moves_its_order_and_an_emptied_group_disappears(spark, tmp
     assert_rows(run(), [(today, "shop", 1, 0, 1), (tomorrow, "shop", 1, 1, 0)])
 
 
+def test_orders_are_followed_back_and_forth_without_a_python_call_each(spark, tmp_path, feed):
+    counts = counters.daily_count_store(spark, str(tmp_path / "counts"))
+    retries = [event(number, at(5), "a", at()) for number in range(300)]
+    deliveries = [
+        (retries, "INR"),
+        ([event(301, at(7), "a", at(), cur="USD"), event(300, at(7), "a", at(), cur="EUR")], "USD"),
+        ([*retries, event(302, at(6), "a", at(), cur="EUR")], "USD"),
+        ([event(303, at(8), "a", at())], "INR"),
+    ]
+    for delivery, currency in deliveries:
+        feed.deliver(*delivery)
+        await_all([query := counters.start_corrected_counts(feed.stream, counts, feed.progress)])
+        assert_rows(counts.read().select("cur", "order_count"), [(currency, 1)])
+        assert [state.operatorName for state in query.lastProgress.stateOperators] == ["stateStoreSave"]
+
+
 def test_a_row_of_any_age_counts_once_in_four_sliding_windows(spark, tmp_path, feed):
     volumes = counters.sliding_volume_store(spark, str(tmp_path / "volumes"))
 

@@ -69,14 +69,15 @@ def start_corrected_counts(
 ) -> StreamingQuery:
     """Keep daily order counts per outlet, currency and channel, with each order counted by its last event.
 
-    Spark's keyed state holds the version of each order that is counted. A newer one takes the order out of its
-    old group and puts it into its new one, so a micro-batch costs only its own size.
+    A streaming aggregate holds the versions of each order, of which the latest is counted. A newer one takes the
+    order out of its old group and puts it into its new one, so a micro-batch touches only its own orders. Of the
+    versions that arrive side by side, as a burst of retries does, only the latest is kept.
     """
 
     def apply(moves: DataFrame, batch: Batch) -> None:
         counts.add_counts(_count_changes(moves), _DAILY_KEY.names, batch)
 
-    return start_stream(_moves(_versions(events)), apply, progress, every)
+    return start_stream(_moves(_versions(events)), apply, progress, every, output_mode="update")
 
 
 def _versions(events: DataFrame) -> DataFrame:
@@ -90,26 +91,27 @@ def _versions(events: DataFrame) -> DataFrame:
 
 def _moves(versions: DataFrame) -> DataFrame:
     """What each changed order counts as `now`, and what it counted as `before`."""
-    import pandas as pd
     import pyarrow as pa
 
-    columns = pd.Index(["now", "before"])
-
     def latest_before_the_shuffle(batches):
         for batch in batches:
             latest = pa.table(batch).group_by("order_id", use_threads=False).aggregate([("version", "max")])
             yield from latest.rename_columns(batch.schema.names).to_batches()
 
-    def follow(_, frames, state):
-        old = state.get[0] if state.exists else ""
-        new = max(version for frame in frames for _, version in frame.to_numpy())
-        if new > old:
-            state.update((new,))
-            if new[_ARRIVAL_DIGITS:] != old[_ARRIVAL_DIGITS:]:
-                yield pd.DataFrame([[new[_ARRIVAL_DIGITS:], old[_ARRIVAL_DIGITS:]]], columns=columns, dtype=object)
+    def counted(entries: Column) -> Column:
+        return F.substr(F.array_max(entries["version"]), F.lit(_ARRIVAL_DIGITS + 1))
 
-    orders = versions.mapInArrow(latest_before_the_shuffle, versions.schema).groupBy("order_id")
-    return orders.applyInPandasWithState(follow, "now string, before string", "version string", "append", "NoTimeout")
+    # In a stream this is the start of the micro-batch, and so tells its versions from those of earlier ones.
+    this_batch = F.current_timestamp()
+    earlier = F.filter("seen", lambda entry: entry["batch"] != this_batch)
+    return (
+        versions.mapInArrow(latest_before_the_shuffle, versions.schema)
+        .withColumn("batch", this_batch)
+        .groupBy("order_id")
+        .agg(F.collect_list(F.struct("version", "batch")).alias("seen"))
+        .select(counted(F.col("seen")).alias("now"), counted(earlier).alias("before"))
+        .where("NOT now <=> before")
+    )
 
 
 def _count_changes(moves: DataFrame) -> DataFrame:
