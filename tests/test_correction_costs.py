@@ -1,5 +1,7 @@
 """A small feed does not send the whole store through a shuffle, even where no join is broadcast."""
 
+from collections import Counter
+
 import pytest
 
 from tests.support import at, event, events, payment, rows, transactions
@@ -37,3 +39,9 @@ def test_a_refresh_shuffles_only_the_windows_that_changed(spark, data_dir):
     summaries, shuffled = with_shuffled_rows(spark, orders.corrected_window_refresh, data_dir)
     assert [count for *_, [(_, count)] in summaries] == [249, 251, 251, *[250] * 17]
     assert 0 < shuffled < STORED / 3
+
+
+def test_a_merge_shuffles_only_the_orders_of_the_feed(spark, data_dir):
+    merged, shuffled = with_shuffled_rows(spark, orders.merge_order_events, data_dir)
+    assert Counter(outcome for *_, outcome in merged) == {"unchanged": STORED - 1, "updated": 1, "inserted": 1}
+    assert 0 < shuffled < STORED / 10

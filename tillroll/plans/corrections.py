@@ -30,8 +30,9 @@ def merge_events(store: DayStore, events: DataFrame, quarantine: DayStore) -> Da
     quarantine.upsert(events.where("order_id IS NULL").distinct(), ["event_id"])
     changes = materialise(order_changes(store.read(), events))
     _apply(changes, store)
-    merged = store.read().join(changes.select("order_id", "outcome"), "order_id", "left")
-    return merged.fillna({"outcome": "unchanged"})
+    suspects, others = sieve(store.read(), changes, ["order_id"])
+    judged = suspects.join(changes.select("order_id", "outcome"), "order_id", "left")
+    return judged.unionByName(others, allowMissingColumns=True).fillna({"outcome": "unchanged"})
 
 
 def merge_and_refresh(
