@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, payment, transactions
 from tillroll.operators.combinations import weekly_subtotals
+from tillroll.operators.shapes import FACET
 
 
 @pytest.fixture
@@ -26,3 +27,7 @@ def growth_of_largest_task(spark, tmp_path, monkeypatch):
 
 def test_subtotal_tasks_keep_their_size(growth_of_largest_task):
     assert growth_of_largest_task(weekly_subtotals) < 2
+
+
+def test_facet_summary_tasks_keep_their_size(growth_of_largest_task):
+    assert growth_of_largest_task(FACET.rollup) < 2
