@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.support import at, payment, transactions
 from tillroll.operators.combinations import weekly_subtotals
+from tillroll.operators.facets import split_channels
 from tillroll.operators.shapes import FACET
+from tillroll.operators.windows import HALF_HOURS
 
 
 @pytest.fixture
@@ -31,3 +33,7 @@ def test_subtotal_tasks_keep_their_size(growth_of_largest_task):
 
 def test_facet_summary_tasks_keep_their_size(growth_of_largest_task):
     assert growth_of_largest_task(FACET.rollup) < 2
+
+
+def test_histogram_merge_tasks_keep_their_size(growth_of_largest_task):
+    assert growth_of_largest_task(lambda rows: split_channels(HALF_HOURS.assign(rows))) < 2
