@@ -45,3 +45,9 @@ def test_a_merge_shuffles_only_the_orders_of_the_feed(spark, data_dir):
     merged, shuffled = with_shuffled_rows(spark, orders.merge_order_events, data_dir)
     assert Counter(outcome for *_, outcome in merged) == {"unchanged": STORED - 1, "updated": 1, "inserted": 1}
     assert 0 < shuffled < STORED / 10
+
+
+def test_a_repair_shuffles_only_the_windows_of_late_orders(spark, data_dir):
+    repaired, shuffled = with_shuffled_rows(spark, orders.late_window_repair, data_dir)
+    assert [(count, late) for *_, [(_, count)], late in repaired] == [(251, 1)]
+    assert 0 < shuffled < STORED / 5

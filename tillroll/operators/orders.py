@@ -95,7 +95,8 @@ def correction_report(events: DataFrame, grid: WindowGrid = HALF_HOURS) -> DataF
 def late_orders(transactions: DataFrame, events: DataFrame) -> DataFrame:
     """The dated orders, by their first event, that the feed has and the stored transactions lack."""
     dated = first_events(events).where("ts IS NOT NULL")
-    return dated.join(transactions.select("order_id"), "order_id", "left_anti").select(*TRANSACTION.names)
+    mentioned = sieve(transactions.select("order_id"), events, ["order_id"]).candidates
+    return dated.join(mentioned, "order_id", "left_anti").select(*TRANSACTION.names)
 
 
 def lateness_report(

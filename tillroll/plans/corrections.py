@@ -75,7 +75,7 @@ def repair_windows(
     """
     purged_through = purged_through or store.purged_through()
     late = materialise(_in_whole_windows(late_orders(store.read(), events), grid, purged_through))
-    touched = late.groupBy(*_OUTLET_WINDOW).agg(F.count("*").alias("late_count"))
+    touched = materialise(late.groupBy(*_OUTLET_WINDOW).agg(F.count("*").alias("late_count")))
     on_time = join_on(_candidates_for(touched, store, grid), touched, _OUTLET_WINDOW, "left_semi")
     summary_key = ["startTime", "outletId"]
     target.upsert(shape.summarise(on_time.unionByName(late), grid.length), summary_key)
