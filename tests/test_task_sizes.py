@@ -1,14 +1,23 @@
 """Where rows multiply after the last shuffle, more input gives more tasks and not larger ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, payment, transactions
-from tillroll.operators.combinations import weekly_subtotals
+from tests.support import at, payment, plan_of, transactions
+from tillroll.operators.combinations import count_combinations, weekly_subtotals
 from tillroll.operators.facets import split_channels
-from tillroll.operators.shapes import FACET
+from tillroll.operators.shapes import COMBINATION, FACET
 from tillroll.operators.windows import HALF_HOURS
 
+PERIOD_COUNTERS = {
+    "histogram merge": lambda rows: split_channels(HALF_HOURS.assign(rows)),
+    "facet summaries": FACET.rollup,
+    "combination summaries": COMBINATION.rollup,
+    "subtotals": weekly_subtotals,
+}
+
 
 @pytest.fixture
 def growth_of_largest_task(spark, tmp_path, monkeypatch):
@@ -37,3 +46,42 @@ def test_facet_summary_tasks_keep_their_size(growth_of_largest_task):
 
 def test_histogram_merge_tasks_keep_their_size(growth_of_largest_task):
     assert growth_of_largest_task(lambda rows: split_channels(HALF_HOURS.assign(rows))) < 2
+
+
+@pytest.fixture
+def table_worth(spark, tmp_path, monkeypatch):
+    """A function that gives eight equal files with nulls and a hot outlet, sized as so many tasks per core."""
+    outlets = [*map(str, range(20)), None, *["hot"] * 100]
+    payments = [payment(at(), outlet_id=outlet, sloc=place) for outlet in outlets for place in ("DE", None)]
+    for _ in range(8):
+        transactions(spark, payments).coalesce(1).write.mode("append").parquet(str(tmp_path))
+    size = sum(file.stat().st_size for file in tmp_path.glob("part-*"))
+
+    def table(tasks_per_core):
+        share = size / (tasks_per_core * spark.sparkContext.defaultParallelism)
+        monkeypatch.setattr("tillroll.functions.tasks.INPUT_BYTES_PER_TASK", share)
+        return spark.read.parquet(str(tmp_path))
+
+    return table
+
+
+@pytest.mark.parametrize("operator", PERIOD_COUNTERS.values(), ids=PERIOD_COUNTERS)
+def test_every_shuffle_of_a_large_input_follows_its_size(spark, table_worth, operator):
+    small, large, larger = (operator(table_worth(tasks_per_core)) for tasks_per_core in (0.01, 8, 32))
+    tasks = [re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(result)) for result in (large, larger)]
+    assert [round(int(more) / int(fewer)) for fewer, more in zip(*tasks)] == [4, 4]
+    assert large.dtypes == small.dtypes
+    assert sorted(large.collect(), key=str) == sorted(small.collect(), key=str)
+
+
+def test_a_hot_window_of_a_large_input_is_counted_in_several_tasks(table_worth, session_settings, monkeypatch):
+    session_settings({"spark.sql.files.minPartitionNum": "8"})
+    shares = []
+
+    def watched(rows, keys):
+        shares.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return count_combinations(rows, keys)
+
+    monkeypatch.setattr("tillroll.operators.combinations.count_combinations", watched)
+    COMBINATION.rollup(table_worth(32).where("outlet_id = 'hot'"))
+    assert sum(shares) == 1600 and max(shares) <= 800
