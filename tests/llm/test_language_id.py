@@ -14,6 +14,7 @@ from tillroll.llm.language_id import (
     page_clues,
     train_text_model,
 )
+from tillroll.llm.texts import SLICE_BYTES, slices
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string"
 
@@ -83,6 +84,23 @@ def test_odd_rows(spark, model):
     assert bag(result.select("doc_id", "text")) == bag(kept)
 
 
+def test_a_task_gets_its_texts_a_little_at_a_time(spark, model, monkeypatch):
+    seen, oversized = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            oversized.add(batch.nbytes > 2 * SLICE_BYTES)
+            yield from slices([batch])
+
+    monkeypatch.setattr("tillroll.llm.texts.slices", watched)
+    text = F.concat(F.lit("the and of that with " * 1000), F.col("id")).alias("text")
+    rows = spark.range(400, numPartitions=1).select("id", text, F.lit("").alias("declared"), F.lit("").alias("host"))
+    assert bag(identify_languages(rows, model, ["id"]).select("language")) == {("en",): 400}
+    assert (seen.value, oversized.value) == (400, 0)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_without_any_label_only_texts_without_letters_are_dropped(spark):
     docs = table(spark, DOCUMENT, [(1, "some words"), (2, "42"), (3, None)])
     assert bag(drop_unidentified(docs, train_text_model(docs)).select("doc_id")) == bag([(1,)])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.joins import spread_join
 from tillroll.llm.spans import let
-from tillroll.llm.texts import map_texts, pieces, row_key, text_of, without
+from tillroll.llm.texts import map_texts, pieces, row_key, small_batches, text_of, without
 from tillroll.llm.urls import host_of
 from tillroll.llm.words import Alphabet, multipliers
 from tillroll.sources.scratch import materialise
@@ -93,7 +93,8 @@ def train_text_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> T
                     np.add.at(seen[index], buckets, 1)
         yield pa.record_batch([np.flatnonzero(seen), seen[seen > 0]], names=["cell", "n"])
 
-    cells = sample.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow()
+    with small_batches(labelled.sparkSession):
+        cells = sample.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow()
     counts = np.zeros(shape, np.float32)
     counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
     counts[-1] = 1
@@ -128,7 +129,9 @@ def identify_languages(
     known = F.when(F.array_contains(languages, declared), declared)
     clues = rows.select(F.struct(*keep).alias("row"), known.alias("declared"), host.alias("host"), text_of())
     alphabet = Alphabet(_LETTERS)
-    scored = materialise(map_texts(clues, "fit array<double>", lambda text: _log_likelihoods(text, model, alphabet)))
+    fits = map_texts(clues, "fit array<double>", lambda text: _log_likelihoods(text, model, alphabet))
+    with small_batches(rows.sparkSession):
+        scored = materialise(fits)
 
     fused = _with_posterior(scored.withColumn("vote", _normalised(F.col("fit"))), model.languages)
     best = F.array_max("posterior")

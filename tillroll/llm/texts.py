@@ -2,15 +2,18 @@
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.session import set_defaults
+
 # A task works on about this much text at a time, and on this much of any one text.
 SLICE_BYTES = 1 << 20
 PIECE_CHARS = 1 << 16
@@ -56,6 +59,20 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, let Spark send Python about `SLICE_BYTES` at a time, unless the session has chosen a size.
+
+    A batch is held several times over outside the executor's heap, and by default may be 64 times as large.
+    """
+    changed = set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+
+
 def map_slices(rows: DataFrame, added: str, prepare: Callable[[], Callable[[list[str]], Sequence]]) -> DataFrame:
     """Put the columns that `added` declares in place of `text`, which must not be null.
 
