@@ -1,6 +1,8 @@
 """Build small tables and compare results."""
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -109,6 +111,22 @@ def another_run() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Gives a counter that afterwards holds how many rows the code inside has `read` from files and `shuffled`."""
+    context, group, cost = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield cost
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in map(metrics.lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        cost.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

standardise_transactions: pass over the rows four times, not six

Symptom: The repair read the transactions three times, read all repaired rows three more times, and built five separate code lookups.
Evidence: On 2.3 million transactions it read 13.8 million rows in 24 stages. One scan only found the lanes of the outlet join, and the change log read every row to find the 11,447 changed ones.
Fix: One count gives both the usual spellings and the lanes, and only miswritten outlet ids are joined. Change lists are built only for changed rows, which go to files of their own for the log. All dimensions share one code lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1041 -> 616 s, shuffle 4.95 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.43 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 390 -> 235 MB; at 6 GB of input CPU 4186 -> 2672 s, shuffle 30.84 -> 14.99 GB, spill 0.00 -> 0.00 GB, read 27.08 -> 20.82 GB, longest task 15 -> 29 s, peak JVM execution memory of a task 508 -> 436 MB; with hot keys, at 1 GB of input CPU 884 -> 490 s, shuffle 4.78 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.42 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 390 -> 235 MB.

@@ -33,16 +33,29 @@ def salted_join(
     return dealt.join(repeated, [*keys, "_lanes", "_lane"]).drop("_lanes", "_lane")
 
 
+def lane_counts(rows: DataFrame, key: str, *spread_by: str) -> DataFrame:
+    """The `count` of `rows` for each `key` and each `_lane` that `spread_join` deals it into."""
+    return _in_lanes(rows, spread_by).groupBy(key, "_lane").count()
+
+
 def spread_join(
     rows: DataFrame, table: DataFrame, key: str, *spread_by: str, how: str = "left", may_broadcast: bool = True
 ) -> DataFrame:
     """Join `rows` with the rows of `table` that have their `key`, dealing each key over many tasks.
 
     Rows go into lanes by the hash of `spread_by`, and a row of `table` is repeated only in the lanes that its key
-    really uses. So a rare key repeats nothing. `rows` is read twice and should be cheap to compute.
+    really uses. So a rare key repeats nothing. `rows` is read twice and should be cheap to compute, unless `table`
+    was made from its `lane_counts` and has kept their `_lane`.
     Without `may_broadcast`, both sides stay on the executors, however small Spark estimates them to be.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.lit(lanes)))
-    repeated = dealt.select(key, "_lane").distinct().join(table if may_broadcast else table.hint("merge"), key)
+    dealt = _in_lanes(rows, spread_by)
+    if "_lane" in table.columns:
+        repeated = table
+    else:
+        repeated = dealt.select(key, "_lane").distinct().join(table if may_broadcast else table.hint("merge"), key)
     return dealt.join(repeated if may_broadcast else repeated.hint("merge"), [key, "_lane"], how).drop("_lane")
+
+
+def _in_lanes(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.lit(lanes)))

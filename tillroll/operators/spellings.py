@@ -1,13 +1,13 @@
 """Repair codes and outlet ids that differ from the right ones only in padding or in the case of A to Z."""
 
 from functools import reduce
-from operator import add
+from operator import add, or_
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.joins import spread_join
+from tillroll.functions.joins import lane_counts, spread_join
 from tillroll.schema import DIMENSIONS, TEXT, TRANSACTION, record
 from tillroll.sources.scratch import materialise
 
@@ -25,21 +25,24 @@ def standardise(transactions: DataFrame, codes: DataFrame, max_broadcast_bytes:
     A dimension that is no code becomes the smallest code that is alike, if there is one. An outlet id becomes the
     commonest trimmed spelling of those that are alike, and of equally common ones the smallest.
     """
-    spellings = transactions.groupBy(_trimmed("outlet_id").alias("spelling")).count()
-    commonest = F.min(F.struct(-F.col("count"), "spelling"))["spelling"].alias("usual_outlet_id")
-    usual = spellings.groupBy(_likeness("spelling").alias("likeness")).agg(commonest)
-    rows = spread_join(transactions.withColumn("likeness", _likeness("outlet_id")), usual, "likeness", "order_id")
+    rows = spread_join(transactions, materialise(_miswritten_outlets(transactions)), "outlet_id", "order_id")
 
     is_small = codes.agg(F.zeroifnull(F.sum(F.octet_length("code") + 1))).first()[0] <= max_broadcast_bytes
-    new = {"outlet_id": F.col("usual_outlet_id")}
+    # One table for all dimensions, so that their joins share a single broadcast.
+    alike = (
+        codes.where(F.col("dim").isin(*DIMENSIONS))
+        .groupBy("dim", _code_likeness(F.col("dim"), "code").alias("likeness"))
+        .agg(F.collect_set("code").alias("codes"))
+    )
+    new = {"outlet_id": F.coalesce("usual_outlet_id", "outlet_id")}
     for dim in DIMENSIONS:
-        of_dim = codes.where(F.col("dim") == dim).groupBy(_likeness("code").alias("likeness"))
-        alike = of_dim.agg(F.collect_set("code").alias(f"{dim}_codes"))
-        rows = rows.withColumn("likeness", _likeness(dim))
+        lookup = ["likeness", F.col("codes").alias(f"{dim}_codes")]
+        rows = rows.withColumn("likeness", _code_likeness(F.lit(dim), dim))
         if is_small:
-            rows = rows.join(F.broadcast(alike), "likeness", "left")
+            rows = rows.join(F.broadcast(alike.select(lookup)), "likeness", "left")
         else:
-            rows = spread_join(materialise(rows), alike, "likeness", "order_id")
+            of_dim = alike.where(F.col("dim") == dim).select(lookup)
+            rows = spread_join(materialise(rows), of_dim, "likeness", "order_id")
         is_miswritten = ~F.array_contains(f"{dim}_codes", F.col(dim))
         new[dim] = F.when(is_miswritten, F.array_min(f"{dim}_codes")).otherwise(F.col(dim))
 
@@ -47,17 +50,35 @@ def standardise(transactions: DataFrame, codes: DataFrame, max_broadcast_bytes:
         entry = F.struct(F.lit(name).alias("column"), F.col(name).alias("old"), new[name].alias("new"))
         return F.when(new[name] != F.col(name), entry)
 
+    is_changed = reduce(or_, (new[name] != F.col(name) for name in _REPAIRED))
     unresolved = ((F.isnotnull(dim) & F.isnull(f"{dim}_codes")).cast("int") for dim in DIMENSIONS)
     return rows.select(
         *(new.get(name, F.col(name)).alias(name) for name in TRANSACTION.names),
-        F.array_compact(F.array(*map(change, _REPAIRED))).alias("changes"),
+        F.when(is_changed, F.array_compact(F.array(*map(change, _REPAIRED)))).otherwise(F.array()).alias("changes"),
         reduce(add, unresolved).alias("unresolved"),
     )
 
 
+def _miswritten_outlets(transactions: DataFrame) -> DataFrame:
+    """The outlet ids that differ from their `usual_outlet_id`, once for each lane of the join in which they occur."""
+    counts = lane_counts(transactions, "outlet_id", "order_id")
+    commonest = F.min(F.struct(-F.col("uses"), "spelling")).over(Window.partitionBy("likeness"))
+    return (
+        counts.withColumns({"spelling": _trimmed("outlet_id"), "likeness": _likeness("outlet_id")})
+        .repartition("likeness")
+        .withColumn("uses", F.sum("count").over(Window.partitionBy("likeness", "spelling")))
+        .select("outlet_id", "_lane", commonest["spelling"].alias("usual_outlet_id"))
+        .where("usual_outlet_id != outlet_id")
+    )
+
+
 def _trimmed(text: str) -> Column:
     return F.btrim(text, F.lit(" \t\n\r"))
 
 
 def _likeness(text: str) -> Column:
     return F.translate(_trimmed(text), ascii_uppercase, ascii_lowercase)
+
+
+def _code_likeness(dim: Column, text: str) -> Column:
+    return F.concat(dim, F.lit(":"), _likeness(text))

@@ -104,8 +104,9 @@ def repair_spellings(transactions: DataFrame, codes: DataFrame, repaired: DaySto
 
     Returns the repaired rows with the numbers of their `changed` and `unresolved` columns.
     """
-    rows = materialise(standardise(transactions, codes))
-    change_log.replace_all(rows.select("order_id", F.inline("changes")))
+    rows = standardise(transactions, codes).withColumn("is_changed", F.size("changes") > 0)
+    rows = materialise(rows, split_by="is_changed")
+    change_log.replace_all(rows.where("is_changed").select("order_id", F.inline("changes")))
     repaired.replace_all(rows)
     return rows.select(*TRANSACTION.names, F.size("changes").alias("changed"), "unresolved")
 

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Results never depend on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +47,14 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     for key in unset:
         spark.conf.set(key, defaults[key])
     return unset
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within this, a task that writes to just a few partitions keeps a file open for each, and sorts no rows."""
+    added = set_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": "8"})
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.session import is_local
+from tillroll.session import is_local, unsorted_writes
 from tillroll.sources.folders import Folder
 
 
@@ -16,10 +16,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, f"{_shared_space(spark)}/{purpose}-{uuid.uuid4().hex}")
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared scratch space, where they outlive any executor."""
+def materialise(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    """Compute `rows` once into shared scratch space, where they outlive any executor.
+
+    `split_by` names a column with a few values. It comes last, and a filter on it reads only the rows that pass.
+    """
     path = scratch_folder(rows.sparkSession, "step").path
-    rows.write.parquet(path)
+    if split_by:
+        with unsorted_writes(rows.sparkSession):
+            rows.write.parquet(path, partitionBy=split_by)
+    else:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
