@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, payment, plan_of, transactions
 from tillroll.operators.combinations import count_combinations, weekly_subtotals
-from tillroll.operators.facets import split_channels
+from tillroll.operators.facets import multi_grain_counts, split_channels
 from tillroll.operators.shapes import COMBINATION, FACET
 from tillroll.operators.windows import HALF_HOURS
 
@@ -48,6 +48,10 @@ def test_histogram_merge_tasks_keep_their_size(growth_of_largest_task):
     assert growth_of_largest_task(lambda rows: split_channels(HALF_HOURS.assign(rows))) < 2
 
 
+def test_multi_grain_tasks_keep_their_size(growth_of_largest_task):
+    assert growth_of_largest_task(multi_grain_counts) < 2
+
+
 @pytest.fixture
 def table_worth(spark, tmp_path, monkeypatch):
     """A function that gives eight equal files with nulls and a hot outlet, sized as so many tasks per core."""

multi_grain_facet_counts: split into facets after the shuffles

Symptom: The job shuffled 519 MB for 69 MB of transactions.
Evidence: Each transaction became up to three facet rows before both counting shuffles (134 and 144 MB), and the finished counts were shuffled in no order for the write (241 MB).
Fix: Counts of whole combinations are shuffled by channel and week, and are split into facets and grains afterwards. Those tasks follow the input size and, on large inputs, emit their sums channel by channel, which compresses better. The write skips its sort, so fuller tasks need no more memory. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 746 -> 587 s, shuffle 5.62 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.44 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 839 -> 403 MB; at 6 GB of input CPU 3040 -> 2401 s, shuffle 35.14 -> 22.33 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.48 GB, longest task 17 -> 28 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 621 -> 570 s, shuffle 5.14 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.42 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 872 -> 403 MB.

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.instants import first_of_month, midnight, monday_of, utc_day
 from tillroll.functions.items import count_item, gather, sorted_list
-from tillroll.functions.tasks import repartition_for_expansion
-from tillroll.operators.combinations import count_period_combinations
+from tillroll.functions.tasks import repartition_for_expansion, tasks_for
+from tillroll.operators.combinations import count_combinations, count_period_combinations
 from tillroll.operators.windows import HALF_HOURS, summary_header
 from tillroll.schema import FACETS
 
 CHANNEL_KEYS = ("outlet_id", "cur", "cha")
 
+# Counts at all grains get this many times the tasks of half-hour counts alone.
+_ALL_GRAINS_SHARE = 2
+
 
 def facet_values(rows: DataFrame, keep: Sequence[str], facets: Sequence[str] = tuple(FACETS)) -> DataFrame:
     """Turn each row into one (`facet`, `name`) row per facet that it has a value for.
@@ -114,25 +117,37 @@ def window_totals(summaries: DataFrame) -> DataFrame:
 def multi_grain_counts(transactions: DataFrame) -> DataFrame:
     """Flat facet counts per outlet, currency and channel by half hour, day, week and month.
 
-    All grains are summed from the half-hour counts, within one shuffle by series. A series has at most
-    one row per half hour, however busy its outlet is.
+    Only counts of whole combinations are shuffled; facets, days and weeks are summed from them afterwards.
+    Months do not consist of weeks and are counted from the start. So what has to meet in one task is a channel's
+    week, with at most one row per half hour and combination, however busy its outlet is.
     """
-    series = [*CHANNEL_KEYS, "facet", "name"]
-    day = utc_day("window_start")
-    starts = {
-        "half_hour": F.col("window_start"),
-        "day": midnight(day),
-        "week": midnight(monday_of(day)),
-        "month": midnight(first_of_month(day)),
-    }
-    periods = (F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items())
-    return (
-        count_facets(HALF_HOURS.assign(transactions), ["window_start", *CHANNEL_KEYS])
-        .repartition(*series)
-        .select(F.inline(F.array(*periods)), *series, "row_count")
-        .groupBy("grain", "period_start", *series)
-        .agg(F.sum("row_count").alias("row_count"))
+
+    def period(grain: str, start: Column) -> Column:
+        return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
+
+    start, day, is_month = F.col("window_start"), utc_day("window_start"), F.col("is_month")
+    half_hours_and_months = (
+        HALF_HOURS.assign(transactions)
+        .withColumn("is_month", F.explode(F.lit([False, True])))
+        .withColumn("window_start", F.when(is_month, midnight(first_of_month(day))).otherwise(start))
     )
+    combinations = count_combinations(half_hours_and_months, ["is_month", "window_start", "outlet_id"])
+    weeks = _by_channel_week(combinations.withColumn("week", monday_of(day)))
+    up_to_weeks = F.array(period("half_hour", start), period("day", midnight(day)), period("week", midnight("week")))
+    periods = weeks.select("*", F.inline(F.when(is_month, F.array(period("month", start))).otherwise(up_to_weeks)))
+    return count_facets(periods, ["grain", "period_start", *CHANNEL_KEYS, "week"], weight="row_count").drop("week")
+
+
+def _by_channel_week(counts: DataFrame) -> DataFrame:
+    """Partition by channel and week, into as many tasks as the size of the input calls for.
+
+    A large input is also sorted. Its sums then leave each task channel by channel, and compress much better
+    in the shuffle and the files that follow.
+    """
+    keys = [*CHANNEL_KEYS, "week"]
+    tasks, usual = tasks_for(counts), int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = counts.repartition(max(_ALL_GRAINS_SHARE * tasks, usual), *keys)
+    return dealt.sortWithinPartitions(*keys, "window_start") if tasks >= usual else dealt
 
 
 def _window_counts(windowed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from tillroll.operators.facets import multi_grain_counts, split_channels
 from tillroll.operators.shapes import COMBINATION, FACET
 from tillroll.operators.windows import HALF_HOURS, WindowGrid, boundary_differences
 from tillroll.queries.common import backfilled, scratch_path, with_json_entries
+from tillroll.session import unsorted_writes
 from tillroll.sources.store import DayStore
 from tillroll.sources.tables import read_table
 
@@ -36,7 +37,8 @@ def multi_grain_facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a flat table of facet counts by half hour, day, week and month, and return it."""
     counts = multi_grain_counts(read_table(spark, data_dir, "transactions"))
     table = DayStore(spark, scratch_path(spark, "facet-counts"), counts.schema, "period_start")
-    table.replace_all(counts)
+    with unsorted_writes(spark):
+        table.replace_all(counts)
     return table.read()
 
 
