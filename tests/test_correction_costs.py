@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import at, event, events, payment, rows, transactions
+from tests.support import at, event, events, measured, payment, rows, transactions
 from tillroll.queries import orders
 
 STORED = 5000
@@ -47,6 +47,12 @@ def test_a_merge_shuffles_only_the_orders_of_the_feed(spark, data_dir):
     assert 0 < shuffled < STORED / 10
 
 
+def test_a_merge_reads_the_store_once_each_to_copy_compare_rewrite_and_return_it(spark, data_dir):
+    with measured(spark) as cost:
+        assert len(rows(orders.merge_order_events(spark, data_dir))) == STORED + 1
+    assert STORED < cost["read"] < 4.1 * STORED
+
+
 def test_a_repair_shuffles_only_the_windows_of_late_orders(spark, data_dir):
     repaired, shuffled = with_shuffled_rows(spark, orders.late_window_repair, data_dir)
     assert [(count, late) for *_, [(_, count)], late in repaired] == [(251, 1)]

@@ -67,6 +67,41 @@ def test_a_merge_survives_a_stop_and_can_be_repeated(spark, tmp_path):
     assert_rows(quarantine.read(), [anonymous])
 
 
+@pytest.fixture
+def merge(spark, tmp_path):
+    """A function that merges a feed into a new store, and gives the result and that store's rows."""
+
+    def merged(stored, feed):
+        store = transaction_store(spark, str(tmp_path / "store"))
+        store.append(transactions(spark, stored))
+        quarantine = DayStore(spark, str(tmp_path / "quarantine"), ORDER_EVENT)
+        return merge_events(store, events(spark, feed), quarantine), store.read()
+
+    return merged
+
+
+def test_a_merge_keeps_the_rows_that_a_crowded_filter_mistakes_for_the_feeds(merge, monkeypatch):
+    monkeypatch.setattr("tillroll.functions.sieve._MAX_BLOCKS", 1)
+    quiet = [payment(ts) for ts in (at(), at(days=1), None) for _ in range(40)] + [payment(at(), order_id=None)] * 2
+    new = [event(number, at(), f"new-{number}", at(days=1)) for number in range(150)]
+    moved = [event(150, at(), "dated", None, **dict.fromkeys(TRANSACTION.names[2:])), event(151, at(), "undated", at())]
+    result, stored = merge([*quiet, payment(at(), order_id="dated"), payment(None, order_id="undated")], new + moved)
+    outcomes = {"unchanged": quiet, "inserted": new, "updated": moved}
+    assert_rows(result, [as_order(row) | {"outcome": how} for how, own in outcomes.items() for row in own])
+    assert_rows(stored, map(as_order, quiet + new + moved))
+
+
+def test_a_merge_returns_what_is_left_of_an_order_that_was_stored_twice(merge):
+    last = event(1, at(), "a", at())
+    result, stored = merge([as_order(last), as_order(last) | {"cur": "EUR"}], [last])
+    assert_rows(result, [as_order(last) | {"outcome": "updated"}])
+    assert_rows(stored, [as_order(last)])
+
+
+def test_a_merge_of_no_events_into_no_store_is_empty(merge):
+    assert [rows(merged) for merged in merge([], [])] == [[], []]
+
+
 @pytest.mark.parametrize("shape", [FACET, COMBINATION], ids=lambda shape: shape.name)
 def test_a_repaired_target_equals_one_that_had_all_orders_from_the_start(spark, tmp_path, shape):
     stored = [payment(at(1), order_id="known"), payment(at(2), outlet_id=None), payment(at(40))]

@@ -6,11 +6,11 @@ a ranking window: it combines on the map side, so an order that is retried witho
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.instants import MINUTE, micros, shift
-from tillroll.functions.sieve import sieve
+from tillroll.functions.sieve import BloomFilter, sieve
 from tillroll.operators.windows import HALF_HOURS, WindowGrid
 from tillroll.schema import ORDER_EVENT, TRANSACTION
 
@@ -54,17 +54,26 @@ def _one_per_order(events: DataFrame, winner: Column) -> DataFrame:
     return identified.groupBy("order_id").agg(winner.alias("event")).select("order_id", "event.*")
 
 
-def order_changes(transactions: DataFrame, events: DataFrame) -> DataFrame:
-    """The orders whose last event differs from their `stored` fields, as 'inserted' or 'updated'."""
-    mentioned = sieve(transactions, events, ["order_id"]).candidates
-    stored = mentioned.select("order_id", F.struct(*ORDER_FIELDS).alias("stored"))
-    outcome = F.when(F.isnull("stored"), "inserted").otherwise("updated")
-    return (
+def order_changes(
+    transactions: DataFrame, events: DataFrame, in_feed: BloomFilter | None = None, keep_unchanged: bool = False
+) -> DataFrame:
+    """The orders whose last event differs from their `stored` fields, as 'inserted' or 'updated'.
+
+    `in_feed` is a filter of the events' order ids, if there is one already. With `keep_unchanged`, all other
+    transactions that pass it are listed as 'unchanged', and `copies` tells how often a row's order id is stored.
+    """
+    mentioned = sieve(transactions, in_feed or events, ["order_id"]).candidates
+    copies = F.count("*").over(Window.partitionBy("order_id"))
+    stored = mentioned.select("order_id", F.struct(*ORDER_FIELDS).alias("stored"), copies.alias("copies"))
+    outcome = F.when(F.isnull("stored"), "inserted").when(F.col("latest") != F.col("stored"), "updated")
+    compared = (
         last_events(events)
-        .join(stored, "order_id", "left")
-        .where(~F.struct(*ORDER_FIELDS).eqNullSafe(F.col("stored")))
-        .select(*TRANSACTION.names, "stored", outcome.alias("outcome"))
+        .select("order_id", F.struct(*ORDER_FIELDS).alias("latest"))
+        .join(stored, "order_id", "full" if keep_unchanged else "left")
+        .withColumn("merged", F.coalesce("latest", "stored"))
+        .select("order_id", "merged.*", "stored", outcome.otherwise("unchanged").alias("outcome"), "copies")
     )
+    return compared if keep_unchanged else compared.where("outcome != 'unchanged'").drop("copies")
 
 
 def correction_report(events: DataFrame, grid: WindowGrid = HALF_HOURS) -> DataFrame:

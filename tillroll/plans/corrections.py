@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.instants import instant
 from tillroll.functions.joins import join_on
-from tillroll.functions.sieve import sieve
+from tillroll.functions.sieve import bloom_filter, sieve
 from tillroll.operators.orders import late_orders, order_changes
 from tillroll.operators.shapes import SummaryShape
 from tillroll.operators.windows import HALF_HOURS, WindowGrid, summary_header
 from tillroll.sources.scratch import materialise
-from tillroll.sources.store import DayStore
+from tillroll.sources.store import DayStore, Extract
 
 _OUTLET_WINDOW = ("window_start", "outlet_id")
 
@@ -25,13 +25,23 @@ def merge_events(store: DayStore, events: DataFrame, quarantine: DayStore) -> Da
     """Upsert each order's last event, and return the merged store with each order's `outcome`.
 
     Only days with a changed order are rewritten, also the day that a corrected time has left. Events
-    without an order id go to the quarantine.
+    without an order id go to the quarantine. The stored rows that the feed may concern are looked for once, and
+    then serve the comparison, the rewrite and the result.
     """
     quarantine.upsert(events.where("order_id IS NULL").distinct(), ["event_id"])
-    changes = materialise(order_changes(store.read(), events))
-    _apply(changes, store)
-    suspects, others = sieve(store.read(), changes, ["order_id"])
-    judged = suspects.join(changes.select("order_id", "outcome"), "order_id", "left")
+    in_feed = bloom_filter(events.select(F.col("order_id").cast(store.schema["order_id"].dataType)).dropna())
+    in_feed = in_feed._replace(words=materialise(in_feed.words))
+    compared = materialise(order_changes(store.read(), events, in_feed, keep_unchanged=True), split_by="outcome")
+    changes = compared.where("outcome != 'unchanged'")
+    mentioned = compared.where("outcome != 'inserted'").select("order_id", "stored.*")
+    _apply(changes, store, Extract(mentioned, in_feed, ["order_id"]))
+
+    suspects, others = sieve(store.read(), in_feed, ["order_id"])
+    if changes.where("copies > 1").count():
+        # The rows of an order that is stored twice affect each other, so only the store tells what is left of them.
+        judged = suspects.join(changes.select("order_id", "outcome"), "order_id", "left")
+    else:
+        judged = compared.drop("stored", "copies")
     return judged.unionByName(others, allowMissingColumns=True).fillna({"outcome": "unchanged"})
 
 
@@ -95,8 +105,8 @@ def _in_whole_windows(rows: DataFrame, grid: WindowGrid, purged_through: datetim
 
 
 def _replaced(changes: DataFrame) -> DataFrame:
-    return changes.where("stored IS NOT NULL").select("order_id", "stored.ts")
+    return changes.where("outcome = 'updated'").select("order_id", "stored.ts")
 
 
-def _apply(changes: DataFrame, store: DayStore) -> None:
-    store.replace_matching(changes, _replaced(changes))
+def _apply(changes: DataFrame, store: DayStore, extract: Extract | None = None) -> None:
+    store.replace_matching(changes, _replaced(changes), extract)
